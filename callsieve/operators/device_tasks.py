@@ -1,0 +1,56 @@
+"""The steps of the device analysis that run inside Python tasks, each on a bounded number of links."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict, deque
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Send this module's code along with the tasks, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each batch, give every node the lowest-drawn node it is connected to as its ``piece``."""
+    for edges in batches:
+        parents: dict[tuple[int, str], tuple[int, str]] = {}
+        for high, low in zip(zip(edges.high_draw, edges.high), zip(edges.low_draw, edges.low)):
+            roots = _root(parents, high), _root(parents, low)
+            parents[max(roots)] = min(roots)
+        yield pd.DataFrame([(node[1], _root(parents, node)[1]) for node in parents], columns=["node", "piece"])
+
+
+def search_group(links: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first search of one group from all its starts at once; the starts are not returned.
+
+    The queue begins in the order of the starts' numbers and keeps that order at each distance,
+    so the first start to reach a subscriber is the smallest of the nearest.
+    """
+    devices_of, users_of = defaultdict(list), defaultdict(list)
+    for msisdn, imei in zip(links.msisdn, links.imei):
+        devices_of[msisdn].append(imei)
+        users_of[imei].append(msisdn)
+
+    seen = set(links.msisdn[links.is_start])
+    queue = deque((start, 0, start) for start in sorted(seen))
+    found = []
+    while queue:
+        msisdn, hops, nearest = queue.popleft()
+        for imei in devices_of[msisdn]:
+            for user in users_of.pop(imei, ()):
+                if user not in seen:
+                    seen.add(user)
+                    found.append((user, hops + 1, nearest))
+                    queue.append(found[-1])
+    return pd.DataFrame(found, columns=["msisdn", "hops", "nearest"])
+
+
+def _root(parents: dict, node: tuple[int, str]) -> tuple[int, str]:
+    """Follow parents to the top, shortening the path on the way."""
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parent
+    return node
