@@ -10,37 +10,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
-    """Integer division, with no detour through floating point."""
-    return F.call_function("div", numerator, F.lit(denominator))
-
-
-def ceiling_quotient(numerator: Column, denominator: int) -> Column:
-    """Division of a non-negative integer, rounded up."""
-    return whole_quotient(numerator + (denominator - 1), denominator)
-
-
-def rounded_quotient(numerator: Column, denominator: Column, decimals: int = 2) -> Column:
-    """An integer over a count, rounded with halves away from zero; null if the count is 0.
+def rounded_quotient(numerator: str, denominator: str, decimals: int = 2) -> Column:
+    """An integer over a count, both given in SQL, rounded with halves away from zero; null over 0.
 
     Rules compare these values with thresholds, so the last digit matters. Floating point gets it
     wrong (23 / 160 * 100 falls just short of 14.375), which is why this works on integers.
     """
     scale = 10**decimals
-    size, divisor = F.abs(numerator.cast("long")), denominator.cast("long")
-    fraction = whole_quotient((size % divisor) * (2 * scale) + divisor, divisor * 2)
-    units = F.signum(numerator).cast("long") * (whole_quotient(size, divisor) * scale + fraction)
-    return F.when(divisor > 0, units / scale)
+    size, divisor = f"abs(bigint({numerator}))", f"bigint({denominator})"
+    units = f"{size} div {divisor} * {scale} + ({size} % {divisor} * {2 * scale} + {divisor}) div (2 * {divisor})"
+    return F.expr(f"if({divisor} > 0, if({numerator} < 0, -1, 1) * ({units}) / {scale}, NULL)")
 
 
-def rounded_percent(part: Column, whole: Column, decimals: int = 2) -> Column:
+def rounded_percent(part: str, whole: str, decimals: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, rounded like :func:`rounded_quotient`."""
-    return rounded_quotient(part.cast("long") * 100, whole, decimals)
+    return rounded_quotient(f"100 * bigint({part})", whole, decimals)
 
 
-def hundredths(value: Column) -> Column:
-    """A two-decimal value as an exact integer, fit for adding and comparing."""
-    return F.round(value * 100).cast("long")
+def ceiling_quotient(count: str, divisor: int) -> Column:
+    """A count divided by a positive number and rounded up."""
+    return F.expr(f"(`{count}` + {divisor - 1}) div {divisor}")
+
+
+def hundredths(name: str) -> Column:
+    """A two-decimal column as an exact integer, fit for adding and comparing."""
+    return F.expr(f"bigint(round(`{name}` * 100))")
 
 
 def share(part: Column, whole: Column, if_empty: float = 0.0) -> Column:
@@ -63,11 +57,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
-def any_true(conditions: Iterable[Column]) -> Column:
-    """Whether at least one of the conditions holds in a row."""
-    return reduce(operator.or_, conditions)
-
-
 def random_draw(seed: int, *key: Column | str) -> Column:
     """A pseudo-random 64-bit integer that depends only on the seed and the key.
 

@@ -6,33 +6,31 @@ which spreads a busy key over the cluster, and only partial counts then travel t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.functions.arithmetic import any_true, total
-
 
 @dataclass(frozen=True)
 class Total:
-    """A column folded by a function that can also fold its own results: sum, min or max."""
+    """A SQL expression folded by a function that can also fold its own results: sum, min or max."""
 
-    column: str
-    fold: Callable[[Column | str], Column] = F.sum
+    value: str
+    fold: str = "sum"
 
 
 @dataclass(frozen=True)
 class Distinct:
-    """The number of different non-null values of a column.
+    """The number of different non-null values of a SQL expression.
 
-    ``mark`` names an integer column with at most one bit set. Rows where it is 0 are left out, and
-    a value counts once for each bit it is seen with. Counts that differ only in their mark, such
-    as the places called from and the places called at, share one pass over the values.
+    ``mark`` is an integer expression with at most one bit set. Rows where it is 0 are left out, and
+    a value counts once for each bit it is seen with. Counts that differ only in their mark, such as
+    the places called from and the places called at, share one pass over the values.
     """
 
-    column: str
+    value: str
     mark: str | None = None
 
 
@@ -41,7 +39,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Total
     totals = {name: measure for name, measure in measures.items() if isinstance(measure, Total)}
     distincts = {name: measure for name, measure in measures.items() if isinstance(measure, Distinct)}
     if not distincts:
-        return rows.groupBy(*keys).agg(*_folds(totals))
+        return rows.selectExpr(*keys, *_amounts(totals)).groupBy(*keys).agg(*_folds(totals))
     plan = _aggregate_stream if rows.isStreaming else _aggregate_batch
     return plan(rows, keys, totals, distincts)
 
@@ -52,39 +50,48 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
 
 
-def _folds(totals: Mapping[str, Total]) -> list[Column]:
-    return [measure.fold(measure.column).alias(name) for name, measure in totals.items()]
+def _amounts(totals: Mapping[str, Total]) -> list[str]:
+    return [f"{total.value} AS {name}" for name, total in totals.items()]
+
+
+def _folds(totals: Mapping[str, Total], where: str = "true") -> list[Column]:
+    return [F.expr(f"{total.fold}({name}) FILTER (WHERE {where}) AS {name}") for name, total in totals.items()]
 
 
 def _aggregate_batch(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], distincts: Mapping[str, Distinct]
 ) -> DataFrame:
-    """One grouping set per counted column, where ``count_distinct`` would need one per count."""
-    values = {}
-    for column in dict.fromkeys(measure.column for measure in distincts.values()):
-        its_marks = [measure.mark for measure in distincts.values() if measure.column == column]
-        counted = any_true(F.col(mark) != 0 if mark else F.lit(True) for mark in its_marks)
-        values[f"_{column}"] = F.when(counted, F.col(column))
-    marks = dict.fromkeys(measure.mark for measure in distincts.values() if measure.mark)
-
-    # Every grouping set sees each row once, so the totals are taken from the first set alone.
+    """One grouping set per counted value, where ``count_distinct`` would need one per count."""
+    values = {distinct.value: f"_{name}_value" for name, distinct in distincts.items()}
+    marks = {distinct.mark: f"_{name}_mark" for name, distinct in distincts.items() if distinct.mark}
+
+    def where_counted(value: str) -> str:
+        its_marks = [distinct.mark or "1" for distinct in distincts.values() if distinct.value == value]
+        return f"if(({' | '.join(its_marks)}) <> 0, {value}, NULL)"
+
+    def count(distinct: Distinct) -> str:
+        each = f"bit_count({marks[distinct.mark]})" if distinct.mark else "1"
+        return f"sum(if({values[distinct.value]} IS NULL, 0, {each}))"
+
+    columns = list(values.values())
     per_value = (
-        rows.withColumns(values)
-        .groupingSets([[*keys, value] for value in values], *keys, *values)
+        rows.selectExpr(
+            *keys,
+            *_amounts(totals),
+            *[f"{where_counted(value)} AS {column}" for value, column in values.items()],
+            *[f"{mark} AS {column}" for mark, column in marks.items()],
+        )
+        .groupingSets([[*keys, column] for column in columns], *keys, *columns)
         .agg(
-            (F.grouping(next(iter(values))) == 0).alias("_first_set"),
+            F.expr(f"grouping({columns[0]}) = 0 AS _in_first_set"),
             *_folds(totals),
-            *[F.bit_or(mark).alias(f"_{mark}") for mark in marks],
+            *[F.expr(f"bit_or({column}) AS {column}") for column in marks.values()],
         )
     )
-
-    def count(measure: Distinct) -> Column:
-        value = F.col(f"_{measure.column}")
-        return total(F.when(value.isNotNull(), F.bit_count(f"_{measure.mark}"))) if measure.mark else F.count(value)
-
+    # Every grouping set has seen each row once, so the totals are taken from one set alone.
     return per_value.groupBy(*keys).agg(
-        *[measure.fold(F.when(F.col("_first_set"), F.col(name))).alias(name) for name, measure in totals.items()],
-        *[count(measure).alias(name) for name, measure in distincts.items()],
+        *_folds(totals, where="_in_first_set"),
+        *[F.expr(f"{count(distinct)} AS {name}") for name, distinct in distincts.items()],
     )
 
 
@@ -93,19 +100,15 @@ def _aggregate_stream(
 ) -> DataFrame:
     """Count first sightings. The state has one small entry per value seen, not a growing set per key."""
     sightings = [
-        F.struct(
-            F.lit(position).alias("_measure"),
-            F.col(measure.column).cast("string").alias("_value"),
-            (F.col(measure.mark) if measure.mark else F.lit(1)).alias("_mark"),
-        )
-        for position, measure in enumerate(distincts.values())
+        f"{position}, string({distinct.value}), {distinct.mark or 1}"
+        for position, distinct in enumerate(distincts.values())
     ]
     first_sightings = (
-        rows.select(*keys, F.inline(F.array(*sightings)))
-        .where(F.col("_value").isNotNull() & (F.col("_mark") != 0))
+        rows.selectExpr(*keys, f"stack({len(sightings)}, {', '.join(sightings)}) AS (_measure, _value, _mark)")
+        .where("_value IS NOT NULL AND _mark <> 0")
         .dropDuplicates()
         .select(*keys, "_measure")
     )
-    amounts = rows.select(*dict.fromkeys([*keys, *(measure.column for measure in totals.values())]))
-    counts = [F.count_if(F.col("_measure") == position).alias(name) for position, name in enumerate(distincts)]
-    return amounts.unionByName(first_sightings, allowMissingColumns=True).groupBy(*keys).agg(*_folds(totals), *counts)
+    both = rows.selectExpr(*keys, *_amounts(totals)).unionByName(first_sightings, allowMissingColumns=True)
+    counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(distincts)]
+    return both.groupBy(*keys).agg(*_folds(totals), *counts)

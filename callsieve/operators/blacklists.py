@@ -112,7 +112,7 @@ def known_target_callers(calls: DataFrame, targets: DataFrame, suspects: DataFra
             F.count("target").alias("targets_called"),
         )
         .where(F.col("targets_called") > 0)
-        .withColumn("target_call_pct", rounded_percent(F.col("target_calls"), F.col("out_calls")))
+        .withColumn("target_call_pct", rounded_percent("target_calls", "out_calls"))
     )
     flags = suspects.select("msisdn", F.lit(True).alias("on_blacklist"))
     finding = (

@@ -17,6 +17,7 @@ from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import random_draw
 from callsieve.operators import device_tasks
 from callsieve.operators.joins import salted_lookup, with_membership
+from callsieve.operators.ordering import with_rank
 from callsieve.session import materialize
 
 # A group with more links than this is searched by the whole cluster rather than inside one task.
@@ -28,6 +29,28 @@ def device_links(calls: DataFrame) -> DataFrame:
     return calls.select("msisdn", "imei").where((F.col("msisdn") != "") & call.has_real_device()).distinct()
 
 
+def suspect_devices(links: DataFrame, suspects: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The devices used by a suspect or by confirmed fraud, the most incriminated first.
+
+    ``bystanders`` counts a device's users who are neither, and whom barring it would also cut off.
+    """
+    marked = suspects.select("msisdn", F.lit(True).alias("suspect")).join(
+        confirmed.select("msisdn", F.lit(True).alias("confirmed")), "msisdn", "full"
+    )
+    used = (
+        salted_lookup(materialize(links), marked, "msisdn", spread_by="imei", how="left")
+        .groupBy("imei")
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.count("confirmed").alias("confirmed"),
+            F.count("suspect").alias("suspects"),
+            F.count_if(F.coalesce("suspect", "confirmed").isNull()).alias("bystanders"),
+        )
+        .where("bystanders < subscribers")
+    )
+    return with_rank(used, [F.desc("confirmed"), F.desc("suspects"), "bystanders", "imei"]).drop("rank_total")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)`` between text keys: each ``node`` and a ``component`` shared by all it reaches.
 

@@ -90,9 +90,8 @@ def paged(
 ) -> DataFrame:
     """Add each row's ``rank`` and ``page`` in its list, and the list's ``total`` rows and ``pages``."""
     ranked = with_rank(rows, order, by).withColumnRenamed("rank_total", "total")
-    return ranked.withColumns(
-        {"page": ceiling_quotient(F.col("rank"), page_size), "pages": ceiling_quotient(F.col("total"), page_size)}
-    )
+    pages = {"page": ceiling_quotient("rank", page_size), "pages": ceiling_quotient("total", page_size)}
+    return ranked.withColumns(pages)
 
 
 def rank_taught_suspects(training_rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def lookup_subscribers(requests: DataFrame, profiles: DataFrame, keep_unmatched:
 
 def _sort_key(order: str) -> Column:
     """A number whose ascending order is the named one. Hundredths keep the difference exact."""
-    duration, diversity = hundredths(F.col("out_avg_duration")), hundredths(F.col("out_diversity"))
+    duration, diversity = hundredths("out_avg_duration"), hundredths("out_diversity")
     value_and_sign = {
         "default": (F.col("out_calls"), -1),
         "shortest": (duration, 1),

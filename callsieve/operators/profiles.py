@@ -64,50 +64,20 @@ OUTLIER_FEATURES = (
     "in_locations",
 )
 
-_MICROS_PER_SECOND = 1_000_000
-
-
-def _hours_between(start: Column, end: Column) -> Column:
-    micros = (end - start).cast("decimal(20,6)") * _MICROS_PER_SECOND
-    return rounded_quotient(micros.cast("long"), F.lit(3600 * _MICROS_PER_SECOND))
-
-
-def _record_facts() -> dict[str, Column]:
-    """What one record contributes, under the names that the measures use."""
-    outgoing, incoming = call.is_outgoing().cast("int"), call.is_incoming().cast("int")
-    duration = F.col("duration_seconds")
-    seconds, timed = F.coalesce(duration, F.lit(0)), duration.isNotNull().cast("int")
-    return {
-        "one": F.lit(1),
-        "outgoing": outgoing,
-        "incoming": incoming,
-        "outgoing_hour": F.call_function("shiftleft", outgoing, F.hour("call_time")),
-        "seconds": seconds,
-        "out_seconds": seconds * outgoing,
-        "in_seconds": seconds * incoming,
-        "timed": timed,
-        "out_timed": timed * outgoing,
-        "in_timed": timed * incoming,
-        "short": F.when(duration < call.SHORT_CALL_SECONDS, 1).otherwise(0),
-        "peer": call.peer(),
-        "location": call.location(),
-        "day": F.unix_date(call.call_date()),
-    }
-
-
+# A record's own contribution to each measure, in SQL over its columns and those of ``_described``.
 _MEASURES = {
-    "calls": Total("one"),
+    "calls": Total("1"),
     "out_calls": Total("outgoing"),
     "in_calls": Total("incoming"),
-    "short_calls": Total("short"),
+    "short_calls": Total(f"if(duration_seconds < {call.SHORT_CALL_SECONDS}, 1, 0)"),
     "timed_calls": Total("timed"),
-    "out_timed_calls": Total("out_timed"),
-    "in_timed_calls": Total("in_timed"),
+    "out_timed_calls": Total("timed * outgoing"),
+    "in_timed_calls": Total("timed * incoming"),
     "total_duration": Total("seconds"),
-    "out_duration": Total("out_seconds"),
-    "in_duration": Total("in_seconds"),
-    "first_call": Total("call_time", F.min),
-    "last_call": Total("call_time", F.max),
+    "out_duration": Total("seconds * outgoing"),
+    "in_duration": Total("seconds * incoming"),
+    "first_call": Total("call_time", fold="min"),
+    "last_call": Total("call_time", fold="max"),
     "out_peers": Distinct("peer", mark="outgoing"),
     "in_peers": Distinct("peer", mark="incoming"),
     "callees": Distinct("called_number"),
@@ -118,9 +88,15 @@ _MEASURES = {
     "areas": Distinct("lac"),
     "devices": Distinct("imei"),
     "active_days": Distinct("day"),
-    "active_hours": Distinct("day", mark="outgoing_hour"),
+    "active_hours": Distinct("day", mark="shiftleft(outgoing, hour(call_time))"),
 }
 
+
+def _hours_between(start: str, end: str) -> Column:
+    microseconds = f"CAST({end} - {start} AS DECIMAL(20, 6)) * 1000000"
+    return rounded_quotient(microseconds, "3600000000")
+
+
 # Features that are a formula over two measures. Diversity is different peers per 100 calls.
 _FORMULAS = {
     "avg_duration": (rounded_quotient, "total_duration", "timed_calls"),
@@ -147,20 +123,33 @@ def build_profiles(
     ``counting`` names further conditions whose matching records are counted in the same scan.
     """
     per, counting = per or {}, counting or {}
-    measures = {name: Total(name) for name in counting}
+    measures = {name: Total(f"if({name}, 1, 0)") for name in counting}
     columns = []
     for feature in features:
         formula, *inputs = _FORMULAS.get(feature, (None, feature))
         measures.update({name: _MEASURES[name] for name in inputs})
-        columns.append(formula(*map(F.col, inputs)).alias(feature) if formula else feature)
+        columns.append(formula(*inputs).alias(feature) if formula else feature)
 
-    counted = {name: F.when(condition, 1).otherwise(0) for name, condition in counting.items()}
-    facts = calls.withColumns({**_record_facts(), **per, **counted})
     keys = [*per, "msisdn"]
-    return aggregate(facts, keys, measures).select(*keys, *columns, *counting)
+    records = _described(calls).withColumns({**per, **counting})
+    return aggregate(records, keys, measures).select(*keys, *columns, *counting)
 
 
 def clean_features(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """The other columns, then ``features`` in that order as doubles with every gap set to 0."""
     others = [name for name in profiles.columns if name not in features]
     return profiles.select(*others, *[number_or_zero(name).alias(name) for name in features])
+
+
+def _described(calls: DataFrame) -> DataFrame:
+    return calls.withColumns(
+        {
+            "outgoing": call.is_outgoing().cast("int"),
+            "incoming": call.is_incoming().cast("int"),
+            "timed": F.expr("int(duration_seconds IS NOT NULL)"),
+            "seconds": F.expr("coalesce(duration_seconds, 0)"),
+            "peer": call.peer(),
+            "location": call.location(),
+            "day": F.unix_date(call.call_date()),
+        }
+    )

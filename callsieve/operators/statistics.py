@@ -8,7 +8,6 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.functions.arithmetic import whole_quotient
 from callsieve.models.scaler import Scaler
 from callsieve.operators.ordering import SortedRows
 from callsieve.operators.profiles import clean_features
@@ -73,9 +72,6 @@ def feature_correlation(profiles: DataFrame, features: Sequence[str]) -> DataFra
             r[a, b] = r[b, a] = "CAST(NULL AS DOUBLE)"
         else:
             r[a, b] = r[b, a] = "1D" if a == b else f"greatest(-1D, least(1D, sum(`{a}` * `{b}`) / count(*)))"
-    matrix = F.expr(f"array({', '.join(r[pair] for pair in product(features, repeat=2))})")
-    cells = scaler.transform(profiles).agg(matrix.alias("matrix")).select(F.posexplode("matrix").alias("cell", "r"))
-    names, cell = F.lit(list(features)), F.col("cell")
-    return cells.select(
-        names[whole_quotient(cell, len(features))].alias("feature_a"), names[cell % len(features)].alias("feature_b"), "r"
-    )
+    cells = [f"('{a}' AS feature_a, '{b}' AS feature_b, {r[a, b]} AS r)" for a, b in product(features, repeat=2)]
+    matrix = F.expr(f"array({', '.join(cells)}) AS matrix")
+    return scaler.transform(profiles).agg(matrix).select(F.inline("matrix"))

@@ -25,7 +25,7 @@ def traffic_summary(profiles: DataFrame) -> DataFrame:
     return profiles.agg(
         F.count("msisdn").alias("subscribers"),
         total("calls").alias("calls"),
-        rounded_quotient(F.sum("total_duration"), F.sum("timed_calls")).alias("avg_duration"),
+        rounded_quotient("sum(total_duration)", "sum(timed_calls)").alias("avg_duration"),
         F.min("first_call").alias("first_call"),
         F.max("last_call").alias("last_call"),
     )
@@ -72,21 +72,20 @@ def hourly_traffic(calls: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def fraud_kpis(profiles: DataFrame, rule: Rule = BroadRule()) -> DataFrame:
     """One row: population, suspects, fraud rate and the typical subscriber's usage."""
-    subscribers, suspects = F.count("*"), F.count_if(rule.matches())
-
-    def whole_mean(value: Column) -> Column:
-        return rounded_quotient(F.sum(value), subscribers, decimals=0)
-
-    duration = F.col("out_avg_duration")
-    return profiles.agg(
-        subscribers.alias("subscribers"),
-        suspects.alias("suspects"),
-        rounded_percent(suspects, subscribers, decimals=4).alias("fraud_rate_pct"),
-        whole_mean(F.col("out_calls") + F.col("in_calls")).alias("avg_calls"),
-        whole_mean(F.col("out_calls")).alias("avg_out_calls"),
-        whole_mean(F.col("in_calls")).alias("avg_in_calls"),
-        rounded_quotient(F.sum(hundredths(duration)), F.count(duration) * 100, decimals=1).alias("avg_out_duration"),
-        whole_mean(F.col("locations")).alias("avg_locations"),
+    rows = profiles.withColumns({"suspect": rule.matches(), "centiseconds": hundredths("out_avg_duration")})
+
+    def whole_mean(value: str) -> Column:
+        return rounded_quotient(f"sum({value})", "count(*)", decimals=0)
+
+    return rows.agg(
+        F.count("*").alias("subscribers"),
+        F.count_if("suspect").alias("suspects"),
+        rounded_percent("count_if(suspect)", "count(*)", decimals=4).alias("fraud_rate_pct"),
+        whole_mean("out_calls + in_calls").alias("avg_calls"),
+        whole_mean("out_calls").alias("avg_out_calls"),
+        whole_mean("in_calls").alias("avg_in_calls"),
+        rounded_quotient("sum(centiseconds)", "100 * count(centiseconds)", decimals=1).alias("avg_out_duration"),
+        whole_mean("locations").alias("avg_locations"),
     ).fillna(0)
 
 

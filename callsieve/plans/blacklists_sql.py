@@ -101,3 +101,6 @@ FROM (
 )
 WHERE target_calls > 0
 """
+
+
+KNOWN_TARGET_CALLERS = callers_of("known_targets")

@@ -24,6 +24,17 @@ def hops_from_confirmed_fraud(spark: SparkSession, data_dir: str, workspace: Wor
     """Lead from confirmed fraud to further SIMs, by how few shared devices lie between them."""
     run = Run(spark, data_dir, workspace)
     usage = materialize(run.calls().select("msisdn", "imei").where(F.col("msisdn") != "").distinct())
-    confirmed = run.verdicts().where(F.col("status") == CONFIRMED)
-    starts = confirmed.join(usage.select("msisdn").distinct(), "msisdn", "left_semi")
+    starts = _confirmed(run).join(usage.select("msisdn").distinct(), "msisdn", "left_semi")
     return devices.hops_from(devices.device_links(usage), starts).withColumnRenamed("nearest", "nearest_confirmed")
+
+
+def suspect_devices(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+) -> DataFrame:
+    """Rank the devices worth barring, since a box outlives the SIMs that are blocked in it."""
+    run = Run(spark, data_dir, workspace)
+    return devices.suspect_devices(devices.device_links(run.calls()), run.suspects(rule), _confirmed(run))
+
+
+def _confirmed(run: Run) -> DataFrame:
+    return run.verdicts().where(F.col("status") == CONFIRMED)

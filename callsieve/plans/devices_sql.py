@@ -33,3 +33,16 @@ WITH RECURSIVE {_LINKS}, reached (msisdn, hops, nearest_confirmed) USING KEY (ms
 )
 SELECT * FROM reached
 """
+
+SUSPECT_DEVICES = f"""
+WITH {_LINKS}, used AS (
+    SELECT imei, count(*) AS subscribers, count(v.status) AS confirmed, count(s.out_calls) AS suspects,
+        count(*) FILTER (v.status IS NULL AND s.out_calls IS NULL) AS bystanders
+    FROM links
+    LEFT JOIN ({SUSPECTS}) s USING (msisdn)
+    LEFT JOIN (SELECT * FROM verdicts WHERE status = 'confirmed') v USING (msisdn)
+    GROUP BY imei
+)
+SELECT *, row_number() OVER (ORDER BY confirmed DESC, suspects DESC, bystanders, imei) AS rank
+FROM used WHERE confirmed + suspects > 0
+"""

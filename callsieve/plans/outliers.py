@@ -14,6 +14,8 @@ from callsieve.plans.run import Run, Workspace
 from callsieve.session import concurrently, materialize
 from callsieve.sources.formats import CSV
 
+_OUTLIER_FOREST = "outlier_forest"
+
 # What the lists of the most anomalous subscribers show, for each feature set.
 _SHOWN_OUTLIER_COLUMNS = ("out_calls", "in_calls", "out_avg_duration", "out_diversity", "locations", "votes")
 _SHOWN_BASIC_COLUMNS = ("calls", "avg_duration", "short_call_pct", "cells")
@@ -90,7 +92,7 @@ def outlier_consensus(
     plotted = judged.select("msisdn", "suspect", *datasets.PLOTTED_FEATURES)
     concurrently(
         spark,
-        lambda: run.save_model("outlier_forest", model),
+        lambda: run.save_model(_OUTLIER_FOREST, model),
         lambda: run.table("outliers", CSV).replace(judged),
         lambda: run.report("outliers", correlation=statistics.feature_correlation(judged, OUTLIER_FEATURES)),
         lambda: run.report("outliers", sample=sampling.sample_by_class(plotted, "suspect", datasets.PLOTTED_ROWS)),
@@ -151,6 +153,14 @@ def anomaly_label_overlap(
     return outliers.label_overlap(scored)
 
 
+def saved_forest(run: Run, settings: ForestSettings) -> IsolationForest:
+    """The outlier forest as read from its files. It is fitted first unless the workspace is being reused."""
+    if not run.workspace.reuse:
+        forest, _ = IsolationForest.fit_and_score(_outlier_profiles(run), OUTLIER_FEATURES, settings)
+        run.save_model(_OUTLIER_FOREST, forest)
+    return run.load_model(_OUTLIER_FOREST, IsolationForest)
+
+
 def _basic_profiles(run: Run) -> DataFrame:
     return materialize(run.profiles(BASIC_FEATURES))
 

@@ -2,6 +2,11 @@
 
 from callsieve.plans.profiles_sql import BASIC_FEATURES, OUTLIER_FEATURES
 
+_NAMES = """
+    'calls', 'out_calls', 'in_calls', 'total_duration', 'out_duration', 'in_duration', 'out_avg_duration',
+    'in_avg_duration', 'out_diversity', 'in_diversity', 'locations', 'out_locations', 'in_locations'
+"""
+
 
 def _readings(profiles: str) -> str:
     """One row per subscriber and feature, with its value ``x`` and z-score."""
@@ -26,19 +31,17 @@ SELECT msisdn, feature, x AS feature_value, z FROM ({_readings(BASIC_FEATURES)})
 """
 
 FEATURE_CORRELATION = f"""
-WITH readings AS ({_readings(OUTLIER_FEATURES)})
-SELECT a.feature AS feature_a, b.feature AS feature_b,
-    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS r
-FROM readings a JOIN readings b ON a.msisdn IS NOT DISTINCT FROM b.msisdn
-GROUP BY a.feature, b.feature
+WITH readings AS ({_readings(OUTLIER_FEATURES)}), correlations AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.x, b.x) AS r
+    FROM readings a JOIN readings b ON a.msisdn IS NOT DISTINCT FROM b.msisdn
+    GROUP BY a.feature, b.feature HAVING min(a.x) < max(a.x) AND min(b.x) < max(b.x)
+)
+SELECT * FROM (SELECT *, unnest([{_NAMES}]) AS feature_b FROM (SELECT unnest([{_NAMES}]) AS feature_a))
+LEFT JOIN correlations USING (feature_a, feature_b)
 """
 
 STANDARDIZE_FEATURES = f"""
-SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)}))
-PIVOT (max(z) FOR feature IN (
-    'calls', 'out_calls', 'in_calls', 'total_duration', 'out_duration', 'in_duration', 'out_avg_duration',
-    'in_avg_duration', 'out_diversity', 'in_diversity', 'locations', 'out_locations', 'in_locations'
-))
+SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)})) PIVOT (max(z) FOR feature IN ({_NAMES}))
 """
 
 ZSCORE_OUTLIERS = f"""

@@ -1,4 +1,4 @@
-"""Jobs that apply a saved classifier."""
+"""Jobs that apply a saved model."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.models.classifier import Learner
+from callsieve.models.isolation_forest import ForestSettings
 from callsieve.operators import labels, listings
-from callsieve.operators.profiles import PROFILE_FEATURES, clean_features
+from callsieve.operators.joins import join_null_safe
+from callsieve.operators.profiles import OUTLIER_FEATURES, PROFILE_FEATURES, clean_features
+from callsieve.operators.refresh import Cohort
+from callsieve.operators.uploads import accepted_records
+from callsieve.plans.outliers import saved_forest
 from callsieve.plans.run import Run, Workspace
 from callsieve.plans.training import BLACKLIST_MODEL, RULE_MODEL
 from callsieve.plans.uploads import ingest_call_uploads, refresh_features_with_uploads
+from callsieve.sources.schemas import CALLS
 
 
 def score_with_saved_model(
@@ -28,6 +34,24 @@ def score_with_saved_model(
     return run.table("scores").replace(scored)
 
 
+def score_with_saved_forest(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Rescore the subscribers in the delivered files with the saved outlier forest, without refitting it.
+
+    The threshold stays where it was, so a change from ``previous_score`` is the subscriber's own.
+    """
+    run = Run(spark, data_dir, workspace)
+    model = saved_forest(run, forest)
+    calls, arrivals = run.calls(), accepted_records(run.input("cdr_uploads")).select(CALLS.names)
+    touched = Cohort(arrivals)
+    before = model.score(touched.profiles(calls, OUTLIER_FEATURES))
+    after = model.score(touched.profiles(calls.unionByName(arrivals), OUTLIER_FEATURES))
+    previous = before.select("msisdn", F.col("anomaly_score").alias("previous_score"))
+    both = join_null_safe(after, previous, ["msisdn"], "left")
+    return both.select("msisdn", "previous_score", "anomaly_score", "is_anomaly")
+
+
 def predict_requested_subscribers(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,8 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +36,14 @@ class Database:
 
     def read(self, table: str, split_on: str | None = None, connections: int = 8) -> DataFrame:
         """A whole table. Name a numeric or time column in ``split_on`` to read ranges of it in parallel."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
-        if split_on:
-            column = _checked(split_on)
-            extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {_checked(table)}) extent"
-            low, high = reader.load(dbtable=extent, preferTimestampNTZ=True).first()
-            if low is not None:
-                reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=connections)
-        return reader.load(dbtable=_checked(table), preferTimestampNTZ=True)
+        ranges = self._ranges(_checked(table), split_on, connections) if split_on else None
+        return self._load(_checked(table), ranges)
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
     def replace(self, table: str, rows: DataFrame, connections: int = 8) -> None:
         """Make ``rows`` the content of ``table``, creating it if need be.
@@ -49,14 +51,14 @@ class Database:
         Executors load a staging table in parallel, and one transaction then swaps the content. The
         table keeps its indexes and grants, and its readers never see a partial list.
         """
-        rows = materialize(rows)
+        rows, names = materialize(rows), ", ".join(map(self._quoted, rows.columns))
         self._append(_checked(table), rows.limit(0), connections)
         for _ in range(_STAGING_ATTEMPTS):
             with self._staging_table(table, rows) as staging:
                 self._append(staging, rows, connections)
                 # A task that is lost just after its commit runs again and stages its rows twice.
                 if self._count(staging) == rows.count():
-                    self._swap(table, staging, rows.columns)
+                    self.execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
                     return
         raise RuntimeError(f"Rows for {table} were staged twice in every attempt; is speculation switched on?")
 
@@ -70,13 +72,23 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def _swap(self, table: str, staging: str, columns: list[str]) -> None:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        names = ", ".join(dialect.quoteIdentifier(column) for column in columns)
-        with self._transaction() as connection:
-            statement = connection.createStatement()
-            statement.executeUpdate(f"DELETE FROM {table}")
-            statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+    def _load(self, source: str, conditions: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=properties)
+
+    def _ranges(self, table: str, column: str, count: int) -> list[str] | None:
+        """Conditions that cut the column's span into ``count`` equal parts and together cover every row."""
+        name = self._quoted(column)
+        low, high = self._load(f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) extent").first()
+        if low == high or count < 2:
+            return None
+        cuts = [low + (high - low) * part // count for part in range(1, count)]
+        cuts = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+        inner = [f"{name} >= {start} AND {name} < {end}" for start, end in pairwise(cuts)]
+        return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     @contextmanager
     def _staging_table(self, table: str, like: DataFrame) -> Iterator[str]:
@@ -85,8 +97,7 @@ class Database:
         try:
             yield staging
         finally:
-            with self._transaction() as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -109,5 +120,5 @@ class Database:
 def _checked(name: str) -> str:
     """Names end up in SQL text, so only plain ones are let through."""
     if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"Not a plain table or column name: {name!r}")
+        raise ValueError(f"Not a plain table name: {name!r}")
     return name

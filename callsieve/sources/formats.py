@@ -29,7 +29,10 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-JSON = FileFormat("json", write_options={"ignoreNullFields": False}, read_options={"mode": "FAILFAST"})
+# Text formats would otherwise cut times to milliseconds.
+_FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+JSON = FileFormat("json", write_options={**_FULL_TIMES, "ignoreNullFields": False}, read_options={"mode": "FAILFAST"})
 
 _CSV_DIALECT = {
     "header": True,
@@ -43,7 +46,7 @@ _CSV_DIALECT = {
 # for null is something else, so it is given a word that no value holds.
 CSV = FileFormat(
     "csv",
-    write_options=_CSV_DIALECT,
+    write_options={**_CSV_DIALECT, **_FULL_TIMES},
     read_options={
         **_CSV_DIALECT,
         "nullValue": uuid.uuid4().hex,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callsieve.sources.database import Database
 from callsieve.sources.files import Files, MissingTableError, escape_glob
 from callsieve.sources.schemas import INPUT_TABLES
 
@@ -19,10 +20,12 @@ CATALOG_PREFIX = "catalog:"
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of the input tables, with its declared schema.
 
-    ``source`` is a folder that holds ``<name>.parquet``, be it a file or a folder of files, or
-    ``catalog:<database>`` for tables registered in the session's catalog.
+    ``source`` is a folder that holds ``<name>.parquet``, be it a file or a folder of files; or
+    ``catalog:<database>`` for tables registered in the session's catalog; or a JDBC url.
     """
     schema = INPUT_TABLES[name]
+    if source.startswith("jdbc:"):
+        return conform(Database(spark, source).read(name, split_on="call_time" if name == "cdr" else None), schema)
     if source.startswith(CATALOG_PREFIX):
         table = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
         if not spark.catalog.tableExists(table):
