@@ -12,13 +12,14 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callsieve import plans, streaming
 from callsieve.plans.run import Workspace, log
 from callsieve.session import build_session
 from callsieve.sources.files import MissingTableError
 from callsieve.sources.formats import CSV, JSON, PARQUET
+from callsieve.sources.versions import superseded_folders
 
 Job = Callable[..., DataFrame]
 
@@ -55,6 +56,12 @@ def job_options(job: Job, assignments: Sequence[str] = ()) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> int:
     jobs, parser = find_jobs(), _parser()
     args = parser.parse_args(argv)
+    if (args.reuse or args.superseded) and args.workspace is None:
+        parser.error("--reuse and --superseded need a --workspace")
+    if args.superseded:
+        for folder in superseded_folders(_session(args), args.workspace):
+            print(folder)
+        return 0
     if args.job is None:
         for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -63,20 +70,25 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no job {args.job!r}; run without arguments for the list")
     if args.data is None:
         parser.error("--data is required to run a job")
-    if args.reuse and args.workspace is None:
-        parser.error("--reuse needs a --workspace")
     try:
         options = job_options(jobs[args.job], args.set)
     except ValueError as error:
         parser.error(str(error))
+    return _run(jobs[args.job], options, args)
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+
 
+def _run(job: Job, options: dict[str, Any], args: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+    spark = _session(args)
     workspace = Workspace(args.workspace, args.reuse) if args.workspace else Workspace.scratch(spark)
     log.info("Running %s in workspace %s", args.job, workspace.folder)
     try:
-        result = jobs[args.job](spark, args.data, workspace, **options)
+        result = job(spark, args.data, workspace, **options)
     except MissingTableError as error:
         log.error("%s", error)
         return 1
@@ -108,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="new folder to write the result to, instead of showing it")
     parser.add_argument("--format", choices=_FORMATS, default="parquet", help="file format of --output")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    parser.add_argument("--superseded", action="store_true", help="list the workspace's folders that are out of use")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser

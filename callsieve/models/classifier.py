@@ -24,13 +24,13 @@ from callsieve.sources.tables import small_frame
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-# A smaller gain is floating-point noise in a node whose rows all agree.
-_MIN_GAIN = 1e-12
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss.
+
+    A split must gain at least one row's worth, which keeps late trees from fitting noise.
+    """
 
     name = "boosted_trees"
     trees: int = 200
@@ -39,26 +39,28 @@ class BoostedTrees:
     bins: int = 256
     seed: int = SEED
 
-    def estimator(self) -> Estimator:
+    def estimator(self, rows: int) -> Estimator:
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             maxBins=self.bins,
-            minInfoGain=_MIN_GAIN,
+            minInfoGain=1 / rows,
             seed=self.seed,
         )
 
 
 @dataclass(frozen=True)
 class RandomForest:
+    """Independent trees on bootstrap samples, which Spark grows all at once."""
+
     name = "random_forest"
     trees: int = 100
     depth: int = 10
     bins: int = 256
     seed: int = SEED
 
-    def estimator(self) -> Estimator:
+    def estimator(self, rows: int) -> Estimator:
         return RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed)
 
 
@@ -69,7 +71,7 @@ class Logistic:
     name = "logistic"
     penalty: float = 0.05
 
-    def estimator(self) -> Estimator:
+    def estimator(self, rows: int) -> Estimator:
         return LogisticRegression(regParam=self.penalty)
 
 
@@ -115,7 +117,7 @@ class Classifier:
         rows = labelled.select("msisdn", "label", *features).repartition(tasks, "msisdn").sortWithinPartitions("msisdn")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         examples = assembler.transform(clean_features(rows, features)).select("features", "label", weight.alias("weight"))
-        model = learner.estimator().setWeightCol("weight").fit(materialize(examples))
+        model = learner.estimator(normals + frauds).setWeightCol("weight").fit(materialize(examples))
         return cls(PipelineModel([assembler, model]))
 
     @property

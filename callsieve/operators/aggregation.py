@@ -6,9 +6,11 @@ which spreads a busy key over the cluster, and only partial counts then travel t
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,12 +105,24 @@ def _aggregate_stream(
         f"{position}, string({distinct.value}), {distinct.mark or 1}"
         for position, distinct in enumerate(distincts.values())
     ]
-    first_sightings = (
-        rows.selectExpr(*keys, f"stack({len(sightings)}, {', '.join(sightings)}) AS (_measure, _value, _mark)")
-        .where("_value IS NOT NULL AND _mark <> 0")
-        .dropDuplicates()
-        .select(*keys, "_measure")
-    )
+    seen = rows.selectExpr(*keys, f"stack({len(sightings)}, {', '.join(sightings)}) AS (_measure, _value, _mark)")
+    seen = _without_nearby_repeats(seen.where("_value IS NOT NULL AND _mark <> 0"))
+    first_sightings = seen.dropDuplicates().select(*keys, "_measure")
     both = rows.selectExpr(*keys, *_amounts(totals)).unionByName(first_sightings, allowMissingColumns=True)
     counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(distincts)]
     return both.groupBy(*keys).agg(*_folds(totals), *counts)
+
+
+def _without_nearby_repeats(rows: DataFrame, batches_at_once: int = 64) -> DataFrame:
+    """Drop repeats inside each task, a bounded stretch of rows at a time.
+
+    On a stream, ``dropDuplicates`` shuffles every row. All calls of a busy number from its one
+    device would then land in the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while stretch := list(islice(batches, batches_at_once)):
+            table = pa.Table.from_batches(stretch)
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -41,10 +41,9 @@ def strict_suspects(profiles: DataFrame, cell_list: DataFrame, rule: Rule = Stri
     return profiles.where(rule.matches()).join(cell_list, "msisdn", "left_semi")
 
 
-def hotlist_suspects(profiles: DataFrame, calls: DataFrame, hotlist: DataFrame, rule: Rule = StrictRule()) -> DataFrame:
-    """The strict suspects of all cells in ``hotlist`` at once, each with its cell."""
-    watched = _sole_cells(_calls_per_cell(calls)).join(hotlist, CELL, "left_semi")
-    return watched.join(profiles.where(rule.matches()), "msisdn")
+def hotlist_subscribers(calls: DataFrame, hotlist: DataFrame) -> DataFrame:
+    """Subscribers who make all their calls from one and the same cell of ``hotlist``, with that cell."""
+    return _sole_cells(_calls_per_cell(calls)).join(hotlist, CELL, "left_semi")
 
 
 def suspect_cells(calls: DataFrame, suspects: DataFrame, hotlist: DataFrame) -> DataFrame:

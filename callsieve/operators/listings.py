@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import ceiling_quotient, hundredths
 from callsieve.functions.text import matches_search, stripped
+from callsieve.operators.evaluation import THRESHOLD
 from callsieve.operators.joins import salted_lookup
 from callsieve.operators.ordering import top_ranked, with_rank
 
@@ -94,21 +95,26 @@ def paged(
     return ranked.withColumns(pages)
 
 
-def rank_taught_suspects(training_rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per model run, the subscribers it learnt from as fraud, with their profiles, busiest first."""
-    taught = training_rows.where(F.col("label") == 1).select("run_name", "msisdn").distinct()
-    return _rank_per_run(taught, profiles, busiest_first())
+def taught_suspects(training_rows: DataFrame) -> DataFrame:
+    """Per model run, the subscribers that it learnt from as fraud."""
+    return training_rows.where(F.col("label") == 1).select("run_name", "msisdn").distinct()
 
 
-def rank_flagged_suspects(test_rows: DataFrame, profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per model run, the subscribers it scored above ``threshold``, with their profiles, highest first."""
-    flagged = (
+def flagged_suspects(test_rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per model run, the subscribers that it scored above ``threshold``, with their highest score and its band."""
+    return (
         test_rows.where((F.col("score") > threshold) & (F.col("score") <= 1))
         .groupBy("run_name", "msisdn")
         .agg(F.max("score").alias("score"))
         .withColumn("score_band", F.when(F.col("score") >= CRITICAL_SCORE, "high").otherwise("medium"))
     )
-    return _rank_per_run(flagged, profiles, [F.desc("score"), "msisdn"], "score", "score_band")
+
+
+def rank_per_run(listed: DataFrame, profiles: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Each run's ``listed`` subscribers that still have a profile, with that profile, ranked and paged."""
+    shown = listed.join(profiles.select("msisdn", *SHOWN_FEATURES).fillna(0), "msisdn")
+    details = [*listed.drop("run_name", "msisdn").columns, *SHOWN_FEATURES]
+    return paged(shown, order, by=["run_name"]).select("run_name", "msisdn", "rank", "page", "total", *details)
 
 
 def severity_bands(suspects: DataFrame) -> DataFrame:
@@ -149,9 +155,3 @@ def _sort_key(order: str) -> Column:
         raise ValueError(f"Unknown sort order {order!r}; choose from {', '.join(SORT_ORDERS)}")
     value, sign = value_and_sign[order]
     return F.coalesce((value * sign).cast("double"), F.lit(sign * float("inf")))
-
-
-def _rank_per_run(listed: DataFrame, profiles: DataFrame, order: Sequence[Column | str], *extras: str) -> DataFrame:
-    shown = listed.join(profiles.select("msisdn", *SHOWN_FEATURES).fillna(0), "msisdn")
-    ranked = paged(shown, order, by=["run_name"])
-    return ranked.select("run_name", "msisdn", "rank", "page", "total", *extras, *SHOWN_FEATURES)

@@ -1,66 +1,61 @@
 """Ranks, running sums and neighbours over groups of any size.
 
-A plain window sends a whole group to one task. Here the sorted rows are cut into evenly sized
-slices instead. Windows run inside each slice, and a summary with one row per slice and group
-carries what is needed across the cuts.
+A plain window sends a whole group to one task. Here the rows are sorted across the cluster and cut
+into slices of bounded size. Windows run inside each slice, and a summary with one row per slice and
+group carries what is needed across the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callsieve.session import materialize
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
+
+# A slice ends after 2**16 rows, or earlier where a partition of the sort ends.
+_SLICE_BITS = 16
 
 
 @dataclass(frozen=True)
 class SortedRows:
-    """Rows cut into consecutive slices of a sort order."""
+    """Rows with their place in a sort order. Positions rise throughout, and within a slice by exactly 1."""
 
     _sliced: DataFrame
-    _order: Sequence[Column | str]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> SortedRows:
-        """Sort within the groups ``by``. Rows that tie share a slice, so ``order`` should break ties.
+        """Sort within the groups ``by``. Rows that tie are sorted by one task, so ``order`` should break ties.
 
-        Spark picks the cuts by sampling. The slices are stored so that all later steps see the same ones.
+        Spark divides a sort by sampling. The result is stored so that all later steps see the same cuts.
         """
-        labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*by) if by else F.lit(0)}
-        return cls(materialize(rows.repartitionByRange(*by, *order).withColumns(labels)), order)
+        labels = {_POSITION: F.monotonically_increasing_id(), _GROUP: F.struct(*by) if by else F.lit(0)}
+        placed = materialize(rows.orderBy(*by, *order).withColumns(labels))
+        return cls(placed.withColumn(_SLICE, F.shiftright(_POSITION, _SLICE_BITS)))
 
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_GROUP, _SLICE)
+        return self._sliced.drop(_GROUP, _SLICE, _POSITION)
 
-    def where(self, condition: Column) -> SortedRows:
-        return replace(self, _sliced=self._sliced.where(condition))
+    def with_rank(self, name: str = "rank") -> SortedRows:
+        """Number each group's rows from 1 as ``name``, and give the group's size as ``name_total``."""
+        offsets = self._offsets({name: F.lit(1)})
+        rank = F.col(f"_{name}_before") + F.col(_POSITION) - F.col("_first_position") + 1
+        ranked = self._sliced.join(offsets, [_GROUP, _SLICE]).withColumn(name, rank)
+        return SortedRows(ranked.drop("_first_position", f"_{name}_before"))
 
     def with_running_sums(self, **amounts: Column) -> SortedRows:
         """For each ``name``, add the sum up to and including the row, and the group's sum as ``name_total``."""
-        group = Window.partitionBy(_GROUP)
-        earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._sliced.groupBy(_GROUP, _SLICE)
-            .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-            .select(
-                _GROUP,
-                _SLICE,
-                *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_{name}") for name in amounts],
-                *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-            )
-        )
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         summed = (
             self._sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-            .join(carried, [_GROUP, _SLICE])
-            .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
+            .join(self._offsets(amounts), [_GROUP, _SLICE])
+            .withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in amounts})
         )
-        return replace(self, _sliced=summed.drop(*[f"_{name}" for name in amounts]))
+        return SortedRows(summed.drop("_first_position", *[f"_{name}_before" for name in amounts]))
 
     def with_previous(self, name: str, *columns: str) -> SortedRows:
         """Add a struct of ``columns`` from the row before; null on a group's first row."""
@@ -70,29 +65,43 @@ class SortedRows:
         """Add a struct of ``columns`` from the row after; null on a group's last row."""
         return self._with_neighbour(name, F.struct(*columns), step=1)
 
+    def _offsets(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """Per group and slice: its first position, and each amount's sum before it and over the whole group."""
+        group = Window.partitionBy(_GROUP)
+        earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        per_slice = self._sliced.groupBy(_GROUP, _SLICE).agg(F.min(_POSITION).alias("_first_position"), *sums)
+        return per_slice.select(
+            _GROUP,
+            _SLICE,
+            "_first_position",
+            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_before") for name in amounts],
+            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
+        )
+
     def _with_neighbour(self, name: str, value: Column, step: int) -> SortedRows:
-        within = self._within_slice()
+        within, across = _within_slice(), Window.partitionBy(_GROUP).orderBy(_SLICE)
         at_cut = F.lead(F.lit(1), -step).over(within).isNull()
-        across = Window.partitionBy(_GROUP).orderBy(_SLICE)
         carried = (
             self._sliced.select(_GROUP, _SLICE, value.alias("_carried"), at_cut.alias("_at_cut"))
             .where("_at_cut")
             .select(_GROUP, _SLICE, F.lead("_carried", step).over(across).alias("_carried"))
-            .where(F.col("_carried").isNotNull())
+            .where("_carried IS NOT NULL")
         )
         joined = self._sliced.withColumn(name, F.lead(value, step).over(within)).join(carried, [_GROUP, _SLICE], "left")
-        return replace(self, _sliced=joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_GROUP, _SLICE).orderBy(*self._order)
+        return SortedRows(joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """Number each group's rows from 1 as ``name``, and give the group's size as ``name_total``."""
-    return SortedRows.of(rows, order, by).with_running_sums(**{name: F.lit(1)}).rows()
+    """Sort and number the rows in one step; see :meth:`SortedRows.with_rank`."""
+    return SortedRows.of(rows, order, by).with_rank(name).rows()
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``rank``. Each task passes on only its own first ``count``."""
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(rank.alias("rank"), "*")
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy(_GROUP, _SLICE).orderBy(_POSITION)

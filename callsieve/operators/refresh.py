@@ -36,7 +36,11 @@ class Cohort:
         """
         if self._fits_broadcast:
             return build_profiles(join_null_safe(calls, F.broadcast(self._numbers), ["msisdn"], "left_semi"), features)
-        return join_null_safe(build_profiles(calls, features), self._numbers, ["msisdn"])
+        return self.pick(build_profiles(calls, features))
+
+    def pick(self, profiles: DataFrame) -> DataFrame:
+        """The cohort's rows of a table with one row per subscriber."""
+        return join_null_safe(profiles, self._numbers, ["msisdn"])
 
 
 def upsert_profiles(profiles: DataFrame, all_calls: DataFrame, arrivals: DataFrame) -> DataFrame:

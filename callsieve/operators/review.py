@@ -122,8 +122,8 @@ def rule_precision(profiles: DataFrame, verdicts: DataFrame, rules: Sequence[Rul
     per_rule = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.count_if(F.col(rule.name) & (F.col("rules_matched") == 1)).alias("flagged_alone"),
-            *_outcomes(F.col(rule.name)),
+            F.expr(f"count_if({rule.name} AND rules_matched = 1) AS flagged_alone"),
+            *_outcomes(rule.name),
         )
         for rule in rules
     ]
@@ -151,7 +151,7 @@ def threshold_sweep(
     for values in product(*choices.values()):
         thresholds = dict(zip(choices, values))
         labels = [F.lit(value).alias(name) for name, value in thresholds.items()]
-        variants.append(F.struct(*labels, *_outcomes(replace(rule, **thresholds).matches())))
+        variants.append(F.struct(*labels, *_outcomes(replace(rule, **thresholds).condition())))
     return _with_status(profiles, verdicts).agg(F.array(*variants).alias("variants")).select(F.inline("variants"))
 
 
@@ -159,9 +159,9 @@ def _with_status(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     return profiles.join(verdicts.select("msisdn", "status"), "msisdn", "left")
 
 
-def _outcomes(flagged: Column) -> list[Column]:
+def _outcomes(flagged: str) -> list[Column]:
     return [
-        F.count_if(flagged).alias("flagged"),
-        F.count_if(flagged & (F.col("status") == CONFIRMED)).alias("confirmed"),
-        F.count_if(flagged & (F.col("status") == FALSE_POSITIVE)).alias("false_positives"),
+        F.expr(f"count_if({flagged}) AS flagged"),
+        F.expr(f"count_if(({flagged}) AND status = '{CONFIRMED}') AS confirmed"),
+        F.expr(f"count_if(({flagged}) AND status = '{FALSE_POSITIVE}') AS false_positives"),
     ]

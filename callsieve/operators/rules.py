@@ -14,7 +14,6 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import col
 
 from callsieve.functions.arithmetic import count_true
 
@@ -26,11 +25,12 @@ class Rule(ABC):
     features: ClassVar[tuple[str, ...]]
 
     @abstractmethod
-    def _condition(self) -> Column: ...
+    def condition(self) -> str:
+        """The rule as a SQL predicate."""
 
     def matches(self) -> Column:
         """True or false for each profile, never null."""
-        return F.coalesce(self._condition(), F.lit(False))
+        return F.expr(f"coalesce({self.condition()}, false)")
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,8 @@ class BypassRule(Rule):
     min_diversity: float = 100
     min_calls: int = 30
 
-    def _condition(self) -> Column:
-        diverse = col("out_diversity") >= self.min_diversity
-        return diverse & (col("in_duration") == 0) & (col("out_calls") >= self.min_calls)
+    def condition(self) -> str:
+        return f"out_diversity >= {self.min_diversity} AND in_duration = 0 AND out_calls >= {self.min_calls}"
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,8 @@ class DeviceRotationRule(Rule):
     min_devices: int = 3
     min_calls: int = 3
 
-    def _condition(self) -> Column:
-        return (col("devices") >= self.min_devices) & (col("out_calls") >= self.min_calls)
+    def condition(self) -> str:
+        return f"devices >= {self.min_devices} AND out_calls >= {self.min_calls}"
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,11 @@ class FixedLocationRule(Rule):
     min_diversity: float = 85
     min_calls: int = 15
 
-    def _condition(self) -> Column:
-        fixed = col("locations") <= self.max_locations
-        return fixed & (col("out_diversity") >= self.min_diversity) & (col("out_calls") >= self.min_calls)
+    def condition(self) -> str:
+        return (
+            f"locations <= {self.max_locations} AND out_diversity >= {self.min_diversity}"
+            f" AND out_calls >= {self.min_calls}"
+        )
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,11 @@ class BurstRule(Rule):
     min_diversity: float = 100
     min_calls: int = 7
 
-    def _condition(self) -> Column:
-        brief = col("active_hours") <= self.max_hours
-        return brief & (col("out_diversity") >= self.min_diversity) & (col("out_calls") >= self.min_calls)
+    def condition(self) -> str:
+        return (
+            f"active_hours <= {self.max_hours} AND out_diversity >= {self.min_diversity}"
+            f" AND out_calls >= {self.min_calls}"
+        )
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,8 @@ class OffnetRule(Rule):
     min_diversity: float = 95
     min_incoming: int = 15
 
-    def _condition(self) -> Column:
-        return (col("out_diversity") >= self.min_diversity) & (col("in_calls") >= self.min_incoming)
+    def condition(self) -> str:
+        return f"out_diversity >= {self.min_diversity} AND in_calls >= {self.min_incoming}"
 
 
 @dataclass(frozen=True)
@@ -114,11 +117,11 @@ class BroadRule(Rule):
     min_devices: int = 3
     max_locations: int = 3
 
-    def _condition(self) -> Column:
-        diverse = col("out_diversity") >= self.min_diversity
-        rotated = col("devices") >= self.min_devices
-        fixed = col("locations") <= self.max_locations
-        return (col("out_calls") >= self.min_calls) & (diverse | rotated | fixed)
+    def condition(self) -> str:
+        return (
+            f"out_calls >= {self.min_calls} AND (out_diversity >= {self.min_diversity}"
+            f" OR devices >= {self.min_devices} OR locations <= {self.max_locations})"
+        )
 
 
 @dataclass(frozen=True)
@@ -135,10 +138,12 @@ class StrictRule(Rule):
     max_locations: int = 3
     diversity_floor: float = 50
 
-    def _condition(self) -> Column:
-        active = col("msisdn").isNotNull() & (col("out_calls") >= self.min_calls)
-        boxlike = (col("out_diversity") >= self.min_diversity) | (col("locations") <= self.max_locations)
-        return active & boxlike & (col("out_peers") * 100 >= col("out_calls") * self.diversity_floor)
+    def condition(self) -> str:
+        return (
+            f"msisdn IS NOT NULL AND out_calls >= {self.min_calls}"
+            f" AND (out_diversity >= {self.min_diversity} OR locations <= {self.max_locations})"
+            f" AND 100 * out_peers >= {self.diversity_floor} * out_calls"
+        )
 
 
 @dataclass(frozen=True)
@@ -149,8 +154,8 @@ class VolumeRule(Rule):
     features = ("calls",)
     calls_above: int = 50
 
-    def _condition(self) -> Column:
-        return col("calls") > self.calls_above
+    def condition(self) -> str:
+        return f"calls > {self.calls_above}"
 
 
 @dataclass(frozen=True)
@@ -164,9 +169,9 @@ class ShortCallRule(Rule):
     min_devices: int = 3
     per_day: bool = False
 
-    def _condition(self) -> Column:
-        busy = col("calls_per_day" if self.per_day else "calls") > self.calls_above
-        return busy & (col("avg_duration") < self.duration_below) & (col("devices") >= self.min_devices)
+    def condition(self) -> str:
+        volume = "calls_per_day" if self.per_day else "calls"
+        return f"{volume} > {self.calls_above} AND avg_duration < {self.duration_below} AND devices >= {self.min_devices}"
 
 
 @dataclass(frozen=True)
@@ -184,18 +189,20 @@ class VoteRule(Rule):
 
     def votes(self) -> Column:
         """How many of the five signs a profile shows."""
-        return count_true(
-            [
-                col("calls") > self.calls_above,
-                col("short_call_pct") > self.short_call_pct_above,
-                col("cells") <= self.max_cells,
-                col("devices") >= self.min_devices,
-                col("calls_per_day") > self.calls_per_day_above,
-            ]
-        )
+        return F.expr(self._votes())
+
+    def condition(self) -> str:
+        return f"{self._votes()} >= {self.min_votes}"
 
-    def _condition(self) -> Column:
-        return self.votes() >= self.min_votes
+    def _votes(self) -> str:
+        signs = [
+            f"calls > {self.calls_above}",
+            f"short_call_pct > {self.short_call_pct_above}",
+            f"cells <= {self.max_cells}",
+            f"devices >= {self.min_devices}",
+            f"calls_per_day > {self.calls_per_day_above}",
+        ]
+        return " + ".join(f"if({sign}, 1, 0)" for sign in signs)
 
 
 SCREENING_RULES = (BypassRule(), DeviceRotationRule(), FixedLocationRule(), BurstRule(), OffnetRule(), BroadRule())
@@ -209,4 +216,4 @@ def features_for(rules: Sequence[Rule], *also: str) -> tuple[str, ...]:
 def match_rules(profiles: DataFrame, rules: Sequence[Rule] = SCREENING_RULES) -> DataFrame:
     """Add one flag per rule, named after it, and their number as ``rules_matched``."""
     flagged = profiles.withColumns({rule.name: rule.matches() for rule in rules})
-    return flagged.withColumn("rules_matched", count_true(col(rule.name) for rule in rules))
+    return flagged.withColumn("rules_matched", count_true(F.col(rule.name) for rule in rules))

@@ -87,4 +87,4 @@ def _shuffled(seed: int, key: str) -> list[Column | str]:
 
 def _split_at(shuffled: SortedRows, training_rows: Column) -> DataFrame:
     split = F.when(F.col("place") <= training_rows, TRAIN).otherwise(TEST)
-    return shuffled.with_running_sums(place=F.lit(1)).rows().select(*shuffled.rows().columns, split.alias("split"))
+    return shuffled.with_rank("place").rows().select(*shuffled.rows().columns, split.alias("split"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.operators.joins import salted_lookup
+from callsieve.session import materialize
 from callsieve.sources.schemas import CALLS
 
 _ALL_FIELDS = rf"\A[^,]*+(?:,[^,]*+){{{len(CALLS) - 1}}}\z"
@@ -44,16 +45,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return checked.select("line_id", "file_name", "line_no", "raw_line", "reason").dropna(subset=["reason"])
 
 
-def file_quality(lines: DataFrame) -> DataFrame:
-    """Per file, its rejected lines and all its lines after the header."""
-    per_file = _without_headers(lines).groupBy("file_name")
-    return per_file.agg(F.count(rejection_reason()).alias("file_rejects"), F.count("*").alias("file_lines"))
-
-
 def quarantine_report(lines: DataFrame) -> DataFrame:
     """The rejected lines, each with the counts of its file, which tell a glitch from a broken switch."""
-    rejected = rejected_lines(lines)
-    counted = salted_lookup(rejected, file_quality(lines), "file_name", spread_by="line_id")
+    rejected = materialize(rejected_lines(lines))
+    rejects = rejected.groupBy("file_name").agg(F.count("*").alias("file_rejects"))
+    sizes = _without_headers(lines).groupBy("file_name").agg(F.count("*").alias("file_lines"))
+    counted = salted_lookup(rejected, rejects.join(sizes, "file_name"), "file_name", spread_by="line_id")
     return counted.select(*rejected.columns, "file_rejects", "file_lines")
 
 

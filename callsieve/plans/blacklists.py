@@ -101,7 +101,8 @@ def hotlist_blacklist(
 ) -> DataFrame:
     """Apply the strict rule to all cells of the hotlist at once."""
     run = Run(spark, data_dir, workspace)
-    return blacklists.hotlist_suspects(run.profiles(rule.features), run.calls(), run.input("hotlist_cells"), rule)
+    watched = materialize(blacklists.hotlist_subscribers(run.calls(), run.input("hotlist_cells")))
+    return watched.join(run.profiles_of(watched, rule.features).where(rule.matches()), "msisdn")
 
 
 def suspect_cells(
@@ -164,7 +165,7 @@ def publish_blacklist_to_database(
     """
     database = Database(spark, url) if url else Database.in_process(spark)
     database.replace(table, Run(spark, data_dir, workspace).suspects(rule, *PROFILE_FEATURES))
-    return database.read(table)
+    return database.read(table, split_on="active_days")
 
 
 def cell_list_name(cell: Cell) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.operators import listings
 from callsieve.operators.rules import BroadRule
@@ -65,12 +66,13 @@ def severity_bands(
 def rank_train_suspects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List whom each past model run was taught as fraud, with today's profiles, busiest first."""
     run = Run(spark, data_dir, workspace)
-    taught = run.input("past_scores").where(is_train())
-    return listings.rank_taught_suspects(taught, run.profiles(listings.SHOWN_FEATURES))
+    taught = listings.taught_suspects(run.input("past_scores").where(is_train()))
+    return listings.rank_per_run(taught, run.profiles_of(taught, listings.SHOWN_FEATURES), listings.busiest_first())
 
 
 def rank_test_suspects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List whom each past model run flagged among its held-out subscribers, highest score first."""
     run = Run(spark, data_dir, workspace)
-    held_out = run.input("past_scores").where(is_test())
-    return listings.rank_flagged_suspects(held_out, run.profiles(listings.SHOWN_FEATURES))
+    flagged = listings.flagged_suspects(run.input("past_scores").where(is_test()))
+    profiles = run.profiles_of(flagged, listings.SHOWN_FEATURES)
+    return listings.rank_per_run(flagged, profiles, [F.desc("score"), "msisdn"])

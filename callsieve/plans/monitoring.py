@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsieve.functions.calls import call_date
+from callsieve.functions.calls import calendar_hour
 from callsieve.operators import monitoring
 from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
 from callsieve.operators.rules import BroadRule
@@ -18,16 +18,15 @@ def call_data_quality(spark: SparkSession, data_dir: str, workspace: Workspace |
     return monitoring.call_defects(Run(spark, data_dir, workspace).calls())
 
 
-def feature_drift(spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, days: int = 7) -> DataFrame:
-    """Compare the profiles of the last ``days`` with those of the ``days`` before, feature by feature.
+def feature_drift(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Compare the profiles of the later half of the period with those of the earlier half, by feature.
 
     Marked drift is the cue to revisit the rules' thresholds and to retrain.
     """
     calls = Run(spark, data_dir, workspace).calls()
-    last_date = calls.agg(F.max(call_date())).first()[0]
-    age = F.datediff(F.lit(last_date).cast("date"), call_date())
-    periods = materialize(build_profiles(calls.where(age < 2 * days), per={"is_recent": age < days}))
-    return monitoring.feature_drift(periods.where("NOT is_recent"), periods.where("is_recent"), PROFILE_FEATURES)
+    midpoint = calls.agg((F.min(calendar_hour()) + F.max(calendar_hour())) / 2).first()[0] or 0
+    halves = materialize(build_profiles(calls, per={"is_later": calendar_hour() > midpoint}))
+    return monitoring.feature_drift(halves.where("NOT is_later"), halves.where("is_later"), PROFILE_FEATURES)
 
 
 def revenue_at_risk(

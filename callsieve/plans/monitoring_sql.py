@@ -16,21 +16,22 @@ FROM cdr
 GROUP BY 1
 """
 
-_LAST_TWO_WEEKS = """(
-    SELECT *, (max(call_time::DATE) OVER () - call_time::DATE) // 7 AS weeks_ago FROM cdr QUALIFY weeks_ago < 2
+_HALVED_CALLS = """(
+    SELECT *, 2 * hours > min(hours) OVER () + max(hours) OVER () AS is_later
+    FROM (SELECT *, epoch(date_trunc('hour', call_time)) / 3600 AS hours FROM cdr)
 )"""
 
 FEATURE_DRIFT = f"""
 WITH readings AS (
     UNPIVOT (
-        SELECT weeks_ago, coalesce(COLUMNS(* EXCLUDE (weeks_ago, msisdn)), 0)::DOUBLE
-        FROM ({profiles_of(_LAST_TWO_WEEKS, "weeks_ago, msisdn")})
-    ) ON COLUMNS(* EXCLUDE weeks_ago) INTO NAME feature VALUE x
+        SELECT is_later, coalesce(COLUMNS(* EXCLUDE (is_later, msisdn)), 0)::DOUBLE
+        FROM ({profiles_of(_HALVED_CALLS, "is_later, msisdn")})
+    ) ON COLUMNS(* EXCLUDE is_later) INTO NAME feature VALUE x
 ), deciles AS (
     SELECT feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
-    FROM readings WHERE weeks_ago = 1 GROUP BY feature
+    FROM readings WHERE NOT is_later GROUP BY feature
 ), bins AS (
-    SELECT feature, count(*) FILTER (weeks_ago = 1) AS earlier, count(*) FILTER (weeks_ago = 0) AS later
+    SELECT feature, count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later
     FROM readings JOIN deciles USING (feature) GROUP BY feature, len([cut FOR cut IN cuts IF x > cut + 1e-9])
 ), shares AS (
     SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY feature) AS p,

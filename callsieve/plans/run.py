@@ -16,6 +16,7 @@ from callsieve.models.isolation_forest import IsolationForest
 from callsieve.models.scaler import Scaler
 from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
+from callsieve.operators.refresh import Cohort
 from callsieve.operators.rules import Rule, features_for
 from callsieve.session import concurrently, shared_folder
 from callsieve.sources.call_store import CallStore
@@ -108,6 +109,11 @@ class Run:
             rows = join_null_safe(rows, self.stored_profiles().select("msisdn", *lacking), ["msisdn"])
         return rows.select("msisdn", *features)
 
+    def profiles_of(self, subscribers: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Like :meth:`profiles`, for just the numbers in ``subscribers``, which spares most of the work."""
+        cohort = Cohort(subscribers)
+        return cohort.pick(self.profiles(features)) if self.workspace.reuse else cohort.profiles(self.calls(), features)
+
     def suspects(self, rule: Rule, *also: str) -> DataFrame:
         """The profiles that meet ``rule``, with its own features and those in ``also``."""
         return self.profiles(features_for([rule], *also)).where(rule.matches())

@@ -39,12 +39,12 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries; none if the folder does not exist."""
+    def folders_in(self, folder: str) -> list[str]:
+        """The names of a folder's subfolders; none if it does not exist."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return [entry.getPath().getName() for entry in system.listStatus(location)]
+        return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

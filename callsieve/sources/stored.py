@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsieve.operators.aggregation import latest_per_key
+from callsieve.operators.joins import join_null_safe
 from callsieve.sources.formats import PARQUET, FileFormat
 from callsieve.sources.versions import Version, VersionedFolder
 
@@ -33,7 +34,7 @@ class _Table(VersionedFolder):
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            raise self.missing()
+            raise self._missing()
         schema = StructType.fromJson(versions[0].notes["schema"])
         folders = [version.folder for version in versions]
         return self._format.read(self.spark, schema, *folders, basePath=self.path).select(schema.names)
@@ -59,11 +60,11 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``. Appending again under the same ``batch`` number adds nothing."""
-        self._write(rows, batch, partition_by)
+        self._write(rows, batch, partition_by, whole=False)
 
     def read(self, after: int = -1) -> DataFrame:
         """All rows, or those of the appends numbered above ``after``."""
-        return self._scan([version for version in self.history() if version.number > after])
+        return self._scan([version for version in self.in_force() if version.number > after])
 
 
 class KeyedTable(_Table):
@@ -86,30 +87,24 @@ class KeyedTable(_Table):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn(_BATCH, F.lit(batch).cast("long"))
 
-        earlier = self._versions_in_force(before=batch)
+        earlier = self.in_force(before=batch)
         compact = len(earlier) >= self._compact_every
         if compact:
             changes = latest_per_key(self._scan(earlier).unionByName(changes), self.key, [_BATCH])
             changes = changes.where(~F.col(_DELETED))
         self._write(changes, batch, whole=compact or not earlier)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was when batch ``before`` began."""
-        versions = self._versions_in_force(before)
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table now or as batch ``before`` found it; all of it, or just the keys that ``keys_of`` has."""
+        versions = self.in_force(before)
         rows = self._scan(versions)
+        if keys_of is not None:
+            rows = join_null_safe(rows, keys_of.select(self.key).distinct(), self.key, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.key, [_BATCH])
         return rows.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or replaced."""
-        rows = self._scan(self._versions_in_force(before=batch + 1)[:1])
+        rows = self._scan(self.in_force(before=batch + 1)[:1])
         return rows.where((F.col(_BATCH) == batch) & ~F.col(_DELETED)).drop(_BATCH, _DELETED)
-
-    def _versions_in_force(self, before: int | None) -> list[Version]:
-        versions = []
-        for version in self.history(before):
-            versions.append(version)
-            if version.notes["whole"]:
-                break
-        return versions

@@ -17,14 +17,20 @@ from pyspark.sql import SparkSession
 
 from callsieve.sources.files import Files, MissingTableError
 
+# The folder beside a stream's tables that belongs to Spark.
+CHECKPOINT = "checkpoint"
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"version=(\d+)-\w+")
 
 
 @dataclass(frozen=True)
 class Version:
+    """A finished write. A ``whole`` one stands alone; any other adds to the versions before it."""
+
     number: int
     folder: str
+    whole: bool
     notes: dict[str, Any]
 
 
@@ -35,36 +41,72 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
+        self._finished: dict[str, Version] = {}
 
-    def commit(self, write: Callable[[str], object], number: int | None = None, **notes: Any) -> Version:
+    def commit(
+        self, write: Callable[[str], object], number: int | None = None, whole: bool = True, **notes: Any
+    ) -> Version:
         """Let ``write`` fill a new folder, then mark it finished and keep ``notes`` with it.
 
         Of several commits under one number only one is ever read, so a repeat must hold the same data.
         """
         if number is None:
-            latest = next(self.history(), None)
+            latest = next(self._history(), None)
             number = latest.number + 1 if latest else 0
         folder = f"{self.path}/version={number:09d}-{uuid.uuid4().hex[:12]}"
         write(folder)
-        self._files.create_text(f"{folder}/{_MARKER}", json.dumps(notes))
-        return Version(number, folder, notes)
-
-    def history(self, before: int | None = None) -> Iterator[Version]:
-        """The finished versions, newest first; with ``before``, only those numbered below it."""
-        for name in sorted(self._files.names_in(self.path), reverse=True):
-            match = _FOLDER_NAME.fullmatch(name)
-            marker = f"{self.path}/{name}/{_MARKER}"
-            if match and (before is None or int(match[1]) < before) and self._files.exists(marker):
-                before = int(match[1])
-                yield Version(before, f"{self.path}/{name}", json.loads(self._files.read_text(marker)))
+        self._files.create_text(f"{folder}/{_MARKER}", json.dumps({"whole": whole, "notes": notes}))
+        return Version(number, folder, whole, notes)
 
     def exists(self, before: int | None = None) -> bool:
-        return next(self.history(before), None) is not None
+        return next(self._history(before), None) is not None
 
     def latest(self) -> Version:
-        for version in self.history():
+        for version in self._history():
             return version
-        raise self.missing()
-
-    def missing(self) -> MissingTableError:
+        raise self._missing()
+
+    def in_force(self, before: int | None = None) -> list[Version]:
+        """The versions that make up the output now, or did before number ``before``; newest first."""
+        versions = []
+        for version in self._history(before):
+            versions.append(version)
+            if version.whole:
+                break
+        return versions
+
+    def _history(self, before: int | None = None) -> Iterator[Version]:
+        for name in sorted(self._files.folders_in(self.path), reverse=True):
+            match = _FOLDER_NAME.fullmatch(name)
+            if match and (before is None or int(match[1]) < before):
+                version = self._read_marker(int(match[1]), f"{self.path}/{name}")
+                if version:
+                    before = version.number
+                    yield version
+
+    def _read_marker(self, number: int, folder: str) -> Version | None:
+        marker = f"{folder}/{_MARKER}"
+        if folder not in self._finished and self._files.exists(marker):
+            self._finished[folder] = Version(number, folder, **json.loads(self._files.read_text(marker)))
+        return self._finished.get(folder)
+
+    def _missing(self) -> MissingTableError:
         return MissingTableError(f"Nothing is stored at {self.path}; run the job that builds it first")
+
+
+def superseded_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The version folders anywhere under ``root`` that no job will read again, for whoever frees space.
+
+    What was in force before the latest write is spared: a running reader or a replayed batch may need it.
+    """
+    output = VersionedFolder(spark, root)
+    oldest_needed = 0
+    if output.exists():
+        latest = output.latest()
+        oldest_needed = [latest, *output.in_force(before=latest.number)][-1].number
+    for name in sorted(Files(spark).folders_in(root)):
+        match = _FOLDER_NAME.fullmatch(name)
+        if match and int(match[1]) < oldest_needed:
+            yield f"{output.path}/{name}"
+        elif not match and name != CHECKPOINT:
+            yield from superseded_folders(spark, f"{output.path}/{name}")

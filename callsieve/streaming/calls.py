@@ -87,7 +87,7 @@ def stream_volume_alerts(
     crossed_at = F.get("earliest", rule.calls_above).alias("crossed_at")
 
     def count(calls: DataFrame, batch: int) -> None:
-        before = counters.read(before=batch) if counters.exists(before=batch) else None
+        before = counters.read(before=batch, keys_of=calls) if counters.exists(before=batch) else None
         counters.merge(batch, _advance_counters(before, calls, keep=rule.calls_above + 1))
         crossing = counters.written_in(batch).where(rule.matches() & (F.col("calls_before") <= rule.calls_above))
         notices.append(crossing.select("msisdn", "calls", crossed_at), batch)
@@ -99,7 +99,7 @@ def stream_volume_alerts(
 
 
 def _advance_counters(before: DataFrame | None, calls: DataFrame, keep: int) -> DataFrame:
-    """For the subscribers in ``calls``: records before and after, and the ``keep`` earliest call times.
+    """Add ``calls`` to their subscribers' counters: records before and after, and the ``keep`` earliest times.
 
     The cut by row number is applied inside each task before the shuffle, so a busy number sends on
     no more than ``keep`` times per task.
@@ -109,8 +109,7 @@ def _advance_counters(before: DataFrame | None, calls: DataFrame, keep: int) ->
     counts = calls.groupBy("msisdn").agg(F.count("*").alias("calls"), F.lit(0).cast("long").alias("calls_before"))
     parts = counts.unionByName(times.select("msisdn", F.array("call_time").alias("earliest")), allowMissingColumns=True)
     if before is not None:
-        carried = join_null_safe(before, counts, ["msisdn"], "left_semi")
-        parts = parts.unionByName(carried.withColumn("calls_before", F.col("calls")))
+        parts = parts.unionByName(before.withColumn("calls_before", F.col("calls")))
     return parts.groupBy("msisdn").agg(
         F.sum("calls").alias("calls"),
         F.sum("calls_before").alias("calls_before"),

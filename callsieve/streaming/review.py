@@ -24,7 +24,7 @@ def stream_verdict_upserts(
 
     def apply(requests: DataFrame, batch: int) -> None:
         requested = requested_verdicts(requests)
-        contested = verdicts.read(before=batch).join(requested.select("msisdn").distinct(), "msisdn", "left_semi")
+        contested = verdicts.read(before=batch, keys_of=requested)
         rejected.append(rejected_requests(requests), batch)
         verdicts.merge(batch, prevailing_verdicts(contested, requested))
 

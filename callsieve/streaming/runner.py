@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from callsieve.operators.joins import join_null_safe
 from callsieve.plans.run import Run
 from callsieve.sources.stored import AppendTable, KeyedTable
 from callsieve.sources.tables import stream_table
+from callsieve.sources.versions import CHECKPOINT
 
 # State grows with the distinct values seen, so it is kept on disk rather than on the heap.
 _STATE_STORE_DEFAULTS = {
@@ -69,7 +69,7 @@ class Stream:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_once_computed).trigger(**trigger)
         with _defaults(self._run.spark, _STATE_STORE_DEFAULTS):
-            query = writer.start(checkpointLocation=f"{self._folder}/checkpoint")
+            query = writer.start(checkpointLocation=f"{self._folder}/{CHECKPOINT}")
         try:
             query.awaitTermination()
         finally:
@@ -78,9 +78,7 @@ class Stream:
 
 def keep_matching(table: KeyedTable, changed: DataFrame, batch: int, belongs: Column) -> None:
     """Put the changed rows that belong on a list into it, and take off those that no longer do."""
-    leavers = None
-    if table.exists(before=batch):
-        leavers = join_null_safe(table.read(before=batch), changed.where(~belongs), table.key, "left_semi")
+    leavers = table.read(before=batch, keys_of=changed.where(~belongs)) if table.exists(before=batch) else None
     table.merge(batch, changed.where(belongs), leavers)
 
 

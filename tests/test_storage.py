@@ -10,6 +10,7 @@ from callsieve.sources.files import MissingTableError
 from callsieve.sources.formats import CSV, JSON, PARQUET
 from callsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from callsieve.sources.tables import read_table, small_frame
+from callsieve.sources.versions import superseded_folders
 from tests.awkward import ODD_NUMBERS, SKIPPED_HOUR
 from tests.builders import at, call, frame, write_tables
 from tests.comparison import assert_same_rows
@@ -114,3 +115,14 @@ def test_inputs_come_from_a_folder_or_the_catalog(spark, path):
     for source in (path, "catalog:global_temp"):
         with pytest.raises(MissingTableError, match="verdicts"):
             read_table(spark, source, "verdicts")
+
+
+def test_only_versions_that_nothing_needs_are_called_superseded(spark, path, pairs):
+    snapshots, appends = SnapshotTable(spark, f"{path}/lists/a"), AppendTable(spark, f"{path}/log")
+    keyed = KeyedTable(spark, f"{path}/keyed", ["key"], compact_every=2)
+    for batch in range(4):
+        snapshots.replace(pairs(("a", batch)))
+        appends.append(pairs(("a", batch)))
+        keyed.merge(batch, pairs((str(batch), batch)))
+    listed = [folder.removeprefix(path).rpartition("-")[0] for folder in superseded_folders(spark, path)]
+    assert listed == [f"/{table}/version={number:09d}" for table in ("keyed", "lists/a") for number in (0, 1)]

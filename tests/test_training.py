@@ -56,7 +56,7 @@ def blacklist_run(spark, large_sample_dir, tmp_path_factory):
 
 
 def test_default_ensembles():
-    settings = [recipe.learner.estimator() for recipe in (VOTE_MODEL, RULE_MODEL, BLACKLIST_MODEL)]
+    settings = [recipe.learner.estimator(rows=1000) for recipe in (VOTE_MODEL, RULE_MODEL, BLACKLIST_MODEL)]
     assert [each.getMaxIter() for each in settings] == [200, 200, 300]
     assert {(each.getMaxDepth(), each.getStepSize(), each.getLossType()) for each in settings} == {(6, 0.1, "logistic")}
 
