@@ -101,13 +101,16 @@ def _run(job: Job, options: dict[str, Any], args: argparse.Namespace) -> int:
 
 def _parse(text: str, like: Any) -> Any:
     """Read a value as JSON, except that an option which holds text takes it as it stands."""
+    if isinstance(like, str):
+        return text
+    if dataclasses.is_dataclass(like[0] if isinstance(like, tuple) else like):
+        raise ValueError(f"{like!r} cannot be replaced from the command line")
     try:
-        value = json.loads(text)
+        return json.loads(text)
     except json.JSONDecodeError:
-        if like is not None and not isinstance(like, str):
-            raise ValueError(f"{text!r} cannot stand in for {like!r}") from None
-        return text
-    return text if isinstance(like, str) else value
+        if like is None:
+            return text
+        raise ValueError(f"{text!r} cannot stand in for {like!r}") from None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -57,6 +57,11 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
+def fingerprint(value: Column) -> Column:
+    """A 64-bit stand-in for a value that is only compared with others; null stays null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
 def random_draw(seed: int, *key: Column | str) -> Column:
     """A pseudo-random 64-bit integer that depends only on the seed and the key.
 

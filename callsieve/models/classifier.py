@@ -111,12 +111,12 @@ class Classifier:
             raise ValueError("There are no labelled rows to train on")
         if fraud_weight is None:
             fraud_weight = balancing_weight(normals, frauds)
-        weight = F.when(F.col("label") == 1, float(fraud_weight)).otherwise(1.0)
+        weight = F.when(F.col("label") == 1, float(fraud_weight)).otherwise(1.0).alias("weight")
 
         tasks = _training_tasks(labelled.sparkSession, normals + frauds)
         rows = labelled.select("msisdn", "label", *features).repartition(tasks, "msisdn").sortWithinPartitions("msisdn")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        examples = assembler.transform(clean_features(rows, features)).select("features", "label", weight.alias("weight"))
+        examples = assembler.transform(clean_features(rows, features)).select("features", "label", weight)
         model = learner.estimator(normals + frauds).setWeightCol("weight").fit(materialize(examples))
         return cls(PipelineModel([assembler, model]))
 

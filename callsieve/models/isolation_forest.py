@@ -128,4 +128,5 @@ def _grow_trees(scaled: DataFrame, features: Sequence[str], population: int, set
 
 
 def _collect_trees(trees: DataFrame) -> list[Tree]:
-    return [(np.array(row.features), np.array(row.thresholds), np.array(row.lengths)) for row in sorted(trees.collect())]
+    """Fetch the forest, which is a few kilobytes per tree, in the order of the trees' numbers."""
+    return [tuple(map(np.array, arrays)) for _, *arrays in sorted(trees.collect())]

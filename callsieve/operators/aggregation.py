@@ -6,7 +6,7 @@ which spreads a busy key over the cluster, and only partial counts then travel t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -46,6 +46,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Total
     return plan(rows, keys, totals, distincts)
 
 
+def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, from one scan and even if there is nothing to aggregate."""
+    return rows.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's last row in ``order``. Tasks pick their own candidates first, so busy keys stay cheap."""
     latest = F.max_by(F.struct(*rows.columns), F.struct(*order))

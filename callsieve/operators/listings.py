@@ -95,6 +95,16 @@ def paged(
     return ranked.withColumns(pages)
 
 
+def searched(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose number matches a search text."""
+    return rows.where(matches_search(F.col("msisdn"), text))
+
+
+def on_page(ranked: DataFrame, page: int | None) -> DataFrame:
+    """One page of a paged list, or all of them."""
+    return ranked if page is None else ranked.where(F.col("page") == page)
+
+
 def taught_suspects(training_rows: DataFrame) -> DataFrame:
     """Per model run, the subscribers that it learnt from as fraud."""
     return training_rows.where(F.col("label") == 1).select("run_name", "msisdn").distinct()

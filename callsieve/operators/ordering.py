@@ -80,15 +80,15 @@ class SortedRows:
         )
 
     def _with_neighbour(self, name: str, value: Column, step: int) -> SortedRows:
-        within, across = _within_slice(), Window.partitionBy(_GROUP).orderBy(_SLICE)
-        at_cut = F.lead(F.lit(1), -step).over(within).isNull()
+        facing_row = F.max_by if step < 0 else F.min_by
         carried = (
-            self._sliced.select(_GROUP, _SLICE, value.alias("_carried"), at_cut.alias("_at_cut"))
-            .where("_at_cut")
-            .select(_GROUP, _SLICE, F.lead("_carried", step).over(across).alias("_carried"))
+            self._sliced.groupBy(_GROUP, _SLICE)
+            .agg(facing_row(value, _POSITION).alias("_carried"))
+            .withColumn("_carried", F.lead("_carried", step).over(Window.partitionBy(_GROUP).orderBy(_SLICE)))
             .where("_carried IS NOT NULL")
         )
-        joined = self._sliced.withColumn(name, F.lead(value, step).over(within)).join(carried, [_GROUP, _SLICE], "left")
+        inside = self._sliced.withColumn(name, F.lead(value, step).over(_within_slice()))
+        joined = inside.join(carried, [_GROUP, _SLICE], "left")
         return SortedRows(joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
 
 

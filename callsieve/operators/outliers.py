@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import count_true, number_or_zero, share
 from callsieve.models.scaler import Scaler
+from callsieve.operators.aggregation import aggregate_to_rows
 from callsieve.operators.ordering import top_ranked
 from callsieve.operators.sampling import TEST, TRAIN
 from callsieve.operators.statistics import exact_quantiles
@@ -86,7 +87,7 @@ def label_overlap(scored: DataFrame) -> DataFrame:
             F.count_if(inside & labelled & anomalous).alias("overlap"),
         )
 
-    splits = scored.agg(F.array(counts(TRAIN), counts(TEST)).alias("splits")).select(F.inline("splits"))
+    splits = aggregate_to_rows(scored, [counts(TRAIN), counts(TEST)])
     return splits.withColumn("anomaly_pct", share(F.col("anomalous") * 100, F.col("subscribers")))
 
 

@@ -16,7 +16,7 @@ from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import build_profiles
 from callsieve.session import materialize
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 64
 
 

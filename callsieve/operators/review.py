@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.text import or_empty, stripped
-from callsieve.operators.aggregation import latest_per_key
+from callsieve.operators.aggregation import aggregate_to_rows, latest_per_key
 from callsieve.operators.listings import busiest_first
 from callsieve.operators.ordering import with_rank
 from callsieve.operators.rules import SCREENING_RULES, BroadRule, Rule, match_rules
@@ -124,14 +124,12 @@ def rule_precision(profiles: DataFrame, verdicts: DataFrame, rules: Sequence[Rul
             F.lit(rule.name).alias("rule_name"),
             F.expr(f"count_if({rule.name} AND rules_matched = 1) AS flagged_alone"),
             *_outcomes(rule.name),
+            F.count_if(F.col("status") == CONFIRMED).alias("all_confirmed"),
         )
         for rule in rules
     ]
-    counts = match_rules(_with_status(profiles, verdicts), rules).agg(
-        F.array(*per_rule).alias("rules"), F.count_if(F.col("status") == CONFIRMED).alias("all_confirmed")
-    )
     reviewed = F.col("confirmed") + F.col("false_positives")
-    return counts.select(F.inline("rules"), "all_confirmed").select(
+    return aggregate_to_rows(match_rules(_with_status(profiles, verdicts), rules), per_rule).select(
         "rule_name",
         "flagged",
         "flagged_alone",
@@ -152,7 +150,7 @@ def threshold_sweep(
         thresholds = dict(zip(choices, values))
         labels = [F.lit(value).alias(name) for name, value in thresholds.items()]
         variants.append(F.struct(*labels, *_outcomes(replace(rule, **thresholds).condition())))
-    return _with_status(profiles, verdicts).agg(F.array(*variants).alias("variants")).select(F.inline("variants"))
+    return aggregate_to_rows(_with_status(profiles, verdicts), variants)
 
 
 def _with_status(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -171,7 +171,10 @@ class ShortCallRule(Rule):
 
     def condition(self) -> str:
         volume = "calls_per_day" if self.per_day else "calls"
-        return f"{volume} > {self.calls_above} AND avg_duration < {self.duration_below} AND devices >= {self.min_devices}"
+        return (
+            f"{volume} > {self.calls_above} AND avg_duration < {self.duration_below}"
+            f" AND devices >= {self.min_devices}"
+        )
 
 
 @dataclass(frozen=True)

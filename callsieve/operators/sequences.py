@@ -7,13 +7,11 @@ subscriber is described by how often it takes each kind of step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
-from callsieve.functions.arithmetic import count_true, share
+from callsieve.functions.arithmetic import count_true, fingerprint
 from callsieve.operators.ordering import SortedRows
 
 _STATES = ("short_out", "long_out", "in", "other")
@@ -35,14 +33,9 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
     A record that was delivered twice is one event.
     """
-    events = calls.select(
-        "msisdn",
-        "call_time",
-        _state().alias("state"),
-        call.peer().alias("peer"),
-        call.location().alias("cell"),
-        F.when(call.has_real_device(), F.col("imei")).alias("device"),
-    ).distinct()
+    device = F.when(call.has_real_device(), F.col("imei"))
+    compared = [fingerprint(value).alias(name) for name, value in zip(_CHANGES, (call.peer(), call.location(), device))]
+    events = calls.select("msisdn", "call_time", _state().alias("state"), *compared).distinct()
     details = ["call_time", "state", *_CHANGES]
     steps = SortedRows.of(events, details, by=["msisdn"]).with_previous("before", *details).rows()
     before = F.col("before")
@@ -50,20 +43,19 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return steps.select(
         "msisdn",
         (before["state"] * len(_STATES) + F.col("state")).alias("transition"),
-        F.when(pause.isNotNull(), _band(pause, _PAUSE_SECONDS)).alias("pause"),
+        F.when(pause.isNotNull(), count_true(pause > bound for bound in _PAUSE_SECONDS)).alias("pause"),
         *[(F.col(change) != before[change]).cast("int").alias(change) for change in _CHANGES],
     )
 
 
 def step_profiles(calls: DataFrame) -> DataFrame:
     """Per subscriber, its number of ``steps`` and, for each of ``STEP_FEATURES``, the share of that kind."""
-    steps = F.count("transition")
     shares = [
-        share(F.count_if(F.col(aspect) == code), steps).alias(kind)
+        F.expr(f"count_if({aspect} = {code}) / greatest(count(transition), 1) AS {kind}")
         for aspect, kinds in _ASPECTS.items()
         for code, kind in enumerate(kinds)
     ]
-    return call_steps(calls).groupBy("msisdn").agg(steps.alias("steps"), *shares)
+    return call_steps(calls).groupBy("msisdn").agg(F.count("transition").alias("steps"), *shares)
 
 
 def _state() -> Column:
@@ -74,7 +66,3 @@ def _state() -> Column:
         .when(call.is_incoming(), _STATES.index("in"))
         .otherwise(_STATES.index("other"))
     )
-
-
-def _band(value: Column, bounds: Sequence[int]) -> Column:
-    return count_true(value > bound for bound in bounds)

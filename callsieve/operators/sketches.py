@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
-from callsieve.functions.arithmetic import total
+from callsieve.functions.arithmetic import fingerprint, total
 from callsieve.operators.evaluation import is_evaluable
 from callsieve.operators.outliers import is_outside, with_fences
 from callsieve.operators.statistics import QUARTILES, feature_values
@@ -36,18 +36,21 @@ def approx_profiles(calls: DataFrame, bits: int = SUBSCRIBER_SKETCH_BITS) -> Dat
         "devices": F.col("imei"),
         "active_hours": F.when(outgoing, call.calendar_hour()),
     }
-    profiles = calls.groupBy("msisdn").agg(
-        F.count_if(outgoing).alias("out_calls"),
-        F.count_if(incoming).alias("in_calls"),
-        *[F.hll_sketch_estimate(_sketch(value, bits)).alias(name) for name, value in counted.items()],
+    records = calls.select("msisdn", outgoing.alias("outgoing"), incoming.alias("incoming"), *_hashed(counted))
+    profiles = records.groupBy("msisdn").agg(
+        F.count_if("outgoing").alias("out_calls"),
+        F.count_if("incoming").alias("in_calls"),
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(name, bits)).alias(name) for name in counted],
     )
     return profiles.withColumn("out_diversity", F.try_divide(F.least("out_peers", "out_calls") * 100, "out_calls"))
 
 
 def daily_sketches(calls: DataFrame, bits: int = DAILY_SKETCH_BITS) -> DataFrame:
     """Per date, the number of records and a sketch each of its subscribers, devices and callees."""
-    sketches = [_sketch(F.col(column), bits).alias(name) for name, column in _REACH.items()]
-    return calls.groupBy(call.call_date().alias("call_date")).agg(F.count("*").alias("calls"), *sketches)
+    counted = {name: F.col(column) for name, column in _REACH.items()}
+    records = calls.select(call.call_date().alias("call_date"), *_hashed(counted))
+    sketches = [F.hll_sketch_agg(name, bits).alias(name) for name in counted]
+    return records.groupBy("call_date").agg(F.count("*").alias("calls"), *sketches)
 
 
 def reach(sketches: DataFrame) -> DataFrame:
@@ -101,6 +104,6 @@ def approx_auc(scored: DataFrame, by: str = "run_name", points: int = 1000) -> D
     )
 
 
-def _sketch(value: Column, bits: int) -> Column:
-    """A sketch of the non-null values. They are hashed first because the sketch would skip empty text."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
+def _hashed(values: Mapping[str, Column]) -> list[Column]:
+    """Sketches are fed fingerprints, which are narrower than text, and unlike empty text are never skipped."""
+    return [fingerprint(value).alias(name) for name, value in values.items()]

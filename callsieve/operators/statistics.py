@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.models.scaler import Scaler
+from callsieve.operators.aggregation import aggregate_to_rows
 from callsieve.operators.ordering import SortedRows
 from callsieve.operators.profiles import clean_features
 
@@ -45,18 +46,13 @@ def exact_quantiles(
 
 def describe_features(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature: count, mean, sample deviation, extremes and exact quartiles."""
-    moments = (
-        feature_values(profiles, features)
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("subscribers"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
-    )
-    described = moments.join(exact_quantiles(profiles, features), "feature")
+    per_feature = [
+        f"('{name}' AS feature, count(*) AS subscribers, avg({name}) AS mean, stddev_samp({name}) AS std,"
+        f" min({name}) AS minimum, max({name}) AS maximum)"
+        for name in features
+    ]
+    moments = aggregate_to_rows(clean_features(profiles, features), map(F.expr, per_feature))
+    described = moments.join(exact_quantiles(profiles, features), "feature", "left")
     return described.select("feature", "subscribers", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
@@ -73,5 +69,4 @@ def feature_correlation(profiles: DataFrame, features: Sequence[str]) -> DataFra
         else:
             r[a, b] = r[b, a] = "1D" if a == b else f"greatest(-1D, least(1D, sum(`{a}` * `{b}`) / count(*)))"
     cells = [f"('{a}' AS feature_a, '{b}' AS feature_b, {r[a, b]} AS r)" for a, b in product(features, repeat=2)]
-    matrix = F.expr(f"array({', '.join(cells)}) AS matrix")
-    return scaler.transform(profiles).agg(matrix).select(F.inline("matrix"))
+    return aggregate_to_rows(scaler.transform(profiles), map(F.expr, cells))

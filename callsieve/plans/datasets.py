@@ -15,7 +15,7 @@ from callsieve.operators.rules import BroadRule, StrictRule, VoteRule, features_
 from callsieve.operators.sampling import SEED, TEST, TRAIN, Holdout, is_train
 from callsieve.plans.blacklists import STRICT_BLACKLIST, strict_blacklist
 from callsieve.plans.profiles import basic_features, subscriber_features
-from callsieve.plans.run import BASIC_PROFILES, Run, Workspace
+from callsieve.plans.run import Run, Workspace
 from callsieve.session import concurrently, materialize
 from callsieve.sources.formats import CSV
 
@@ -33,7 +33,7 @@ def export_train_test_files(
     """Split the stored basic profiles into a training and a test CSV file, and describe their features."""
     run = Run(spark, data_dir, workspace)
     run.require(basic_features)
-    profiles = run.table(BASIC_PROFILES).read().fillna(0)
+    profiles = run.stored_basic_profiles().fillna(0)
     concurrently(
         spark,
         lambda: run.report("feature_files", statistics=statistics.describe_features(profiles, BASIC_FEATURES)),

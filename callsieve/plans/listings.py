@@ -1,4 +1,7 @@
-"""Jobs that serve the lists that analysts page through."""
+"""Jobs that serve the lists that analysts page through.
+
+A ``search`` text narrows a list before it is ranked, and ``page`` then picks one page of it.
+"""
 
 from __future__ import annotations
 
@@ -23,11 +26,14 @@ def rank_blacklist(
     *,
     rule: BroadRule = BroadRule(),
     orders: Sequence[str] = listings.SORT_ORDERS,
+    search: str = "",
+    page: int | None = None,
 ) -> DataFrame:
     """Rank the whole blacklist by volume, by shortest calls, by diversity, and by the last two together."""
     suspects = Run(spark, data_dir, workspace).suspects(rule, *listings.SORT_FEATURES)
     shown = ["msisdn", *listings.SORT_FEATURES]
-    return listings.rank_suspects(suspects.select(shown), orders).select("sort_order", "rank", "page", *shown)
+    ranked = listings.rank_suspects(listings.searched(suspects, search).select(shown), orders)
+    return listings.on_page(ranked, page).select("sort_order", "rank", "page", *shown)
 
 
 def search_blacklist(
@@ -63,16 +69,21 @@ def severity_bands(
     return listings.severity_bands(Run(spark, data_dir, workspace).suspects(rule, *listings.SEVERITY_BOUNDS))
 
 
-def rank_train_suspects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def rank_train_suspects(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, search: str = "", page: int | None = None
+) -> DataFrame:
     """List whom each past model run was taught as fraud, with today's profiles, busiest first."""
     run = Run(spark, data_dir, workspace)
-    taught = listings.taught_suspects(run.input("past_scores").where(is_train()))
-    return listings.rank_per_run(taught, run.profiles_of(taught, listings.SHOWN_FEATURES), listings.busiest_first())
+    taught = listings.searched(listings.taught_suspects(run.input("past_scores").where(is_train())), search)
+    profiles = run.profiles_of(taught, listings.SHOWN_FEATURES)
+    return listings.on_page(listings.rank_per_run(taught, profiles, listings.busiest_first()), page)
 
 
-def rank_test_suspects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def rank_test_suspects(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, search: str = "", page: int | None = None
+) -> DataFrame:
     """List whom each past model run flagged among its held-out subscribers, highest score first."""
     run = Run(spark, data_dir, workspace)
-    flagged = listings.flagged_suspects(run.input("past_scores").where(is_test()))
+    flagged = listings.searched(listings.flagged_suspects(run.input("past_scores").where(is_test())), search)
     profiles = run.profiles_of(flagged, listings.SHOWN_FEATURES)
-    return listings.rank_per_run(flagged, profiles, [F.desc("score"), "msisdn"])
+    return listings.on_page(listings.rank_per_run(flagged, profiles, [F.desc("score"), "msisdn"]), page)

@@ -9,8 +9,9 @@ SELECT call_time::DATE AS call_date, count(*) AS records, count(*) - count(DISTI
         AS unknown_call_type,
     count(*) FILTER (regexp_full_match(coalesce(imei, ''), '0*')) AS missing_device,
     count(*) FILTER (coalesce(lac, '') = '' OR coalesce(cell_id, '') = '') AS missing_location,
-    count(*) FILTER ({OUTGOING} AND coalesce(called_number, '') = '' OR {INCOMING} AND coalesce(calling_number, '') = '')
-        AS missing_peer,
+    count(*) FILTER (
+        {OUTGOING} AND coalesce(called_number, '') = '' OR {INCOMING} AND coalesce(calling_number, '') = ''
+    ) AS missing_peer,
     count(*) FILTER (({OUTGOING} OR {INCOMING}) AND coalesce(duration_seconds, -1) < 0) AS bad_duration
 FROM cdr
 GROUP BY 1

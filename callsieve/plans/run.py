@@ -15,7 +15,7 @@ from callsieve.models.classifier import Classifier
 from callsieve.models.isolation_forest import IsolationForest
 from callsieve.models.scaler import Scaler
 from callsieve.operators.joins import join_null_safe
-from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
+from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES, build_profiles
 from callsieve.operators.refresh import Cohort
 from callsieve.operators.rules import Rule, features_for
 from callsieve.session import concurrently, shared_folder
@@ -98,12 +98,14 @@ class Run:
     def stored_profiles(self) -> DataFrame:
         return self.table(PROFILES).read().select("msisdn", *PROFILE_FEATURES)
 
+    def stored_basic_profiles(self) -> DataFrame:
+        return self.table(BASIC_PROFILES).read().select("msisdn", *BASIC_FEATURES)
+
     def profiles(self, features: Sequence[str]) -> DataFrame:
         """Just these features: from the stored profiles if they are reused, else straight from the calls."""
         if not self.workspace.reuse:
             return build_profiles(self.calls(), features)
-        basic = [feature for feature in features if feature not in PROFILE_FEATURES]
-        rows = self.table(BASIC_PROFILES).read() if basic else self.stored_profiles()
+        rows = self.stored_profiles() if set(features) <= set(PROFILE_FEATURES) else self.stored_basic_profiles()
         lacking = [feature for feature in features if feature not in rows.columns]
         if lacking:
             rows = join_null_safe(rows, self.stored_profiles().select("msisdn", *lacking), ["msisdn"])

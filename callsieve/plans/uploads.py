@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve.operators import blacklists, refresh, uploads
 from callsieve.operators.rules import BroadRule
 from callsieve.plans.profiles import subscriber_features
-from callsieve.plans.run import PROFILES, Run, Workspace
+from callsieve.plans.run import BASIC_PROFILES, PROFILES, Run, Workspace
 from callsieve.session import concurrently
 from callsieve.sources.schemas import CALLS
+from callsieve.sources.stored import SnapshotTable
 
 
 def ingest_call_uploads(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -29,18 +30,14 @@ def upload_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace |
 def refresh_features_with_uploads(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Bring the stored profiles up to date with the records that reached the call store since.
 
-    The profile table notes the last load it has seen, in the same commit as its rows. A rerun thus
+    A profile table notes the last load it has seen, in the same commit as its rows. A rerun thus
     finds nothing left to do, and a restart repeats only work that never took effect.
     """
     run = Run(spark, data_dir, workspace)
     concurrently(spark, lambda: run.require(subscriber_features), lambda: run.require(ingest_call_uploads))
-    table, records = run.table(PROFILES), run.call_store().records
-    applied, newest = table.latest().notes.get("last_load", -1), records.latest().number
-    if applied >= newest:
-        return table.read()
-    all_calls = run.calls().unionByName(records.read().select(CALLS.names))
-    profiles = refresh.upsert_profiles(run.stored_profiles(), all_calls, arrivals=records.read(after=applied))
-    return table.replace(profiles, sort_by="msisdn", last_load=newest)
+    if run.table(BASIC_PROFILES).exists():
+        _catch_up(run, run.table(BASIC_PROFILES))
+    return _catch_up(run, run.table(PROFILES))
 
 
 def blacklist_changes(
@@ -52,3 +49,13 @@ def blacklist_changes(
     touched = refresh.Cohort(arrivals)
     old, new = touched.profiles(calls, rule.features), touched.profiles(calls.unionByName(arrivals), rule.features)
     return blacklists.list_changes(old, new, rule)
+
+
+def _catch_up(run: Run, table: SnapshotTable) -> DataFrame:
+    records = run.call_store().records
+    applied, newest = table.latest().notes.get("last_load", -1), records.latest().number
+    if applied >= newest:
+        return table.read()
+    all_calls = run.calls().unionByName(records.read().select(CALLS.names))
+    profiles = refresh.upsert_profiles(table.read().drop("outcome"), all_calls, arrivals=records.read(after=applied))
+    return table.replace(profiles, sort_by="msisdn", last_load=newest)

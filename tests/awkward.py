@@ -11,7 +11,8 @@ from tests.builders import WATCHED, as_line, at, box_calls, call, case, request,
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_NUMBERS = [None, "", " ", "+155 ", "+155", "0047", 'a"b,c', "two\nlines", "cr\r\nlf", "\\N", "1%3", "～", "😀"]
 CALL_TYPES = [OUTGOING] * 6 + [INCOMING] * 4 + ["sms", "callForwarding", None, "MSOriginating", OUTGOING + " "]
-PLACES = [("412", "54312"), ("0412", "54312"), ("1-2", "3"), ("1", "2-3"), (None, "1"), ("7", None), ("", ""), ("7", "7")]
+PLACES = [("412", "54312"), ("0412", "54312"), ("1-2", "3"), ("1", "2-3")]
+PLACES += [(None, "1"), ("7", None), ("", ""), ("7", "7")]
 DURATIONS = [None, -37, -1, 0, 1, 29, 30, 31, 600, 2**31 - 1]
 
 # A time that clocks skip in the tests' session zone.
@@ -28,7 +29,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "known_targets": [{"called_number": number} for number in ("callee 1", "callee 2", "callee 2", "p3", None)],
         "lookup_requests": [
             {"request_id": number, "msisdn": typed, "requested_at": at()}
-            for number, typed in enumerate([*ODD_NUMBERS, "\t+155 ", "　box\r\n", "box", "b%", "b ox", "155"])
+            for number, typed in enumerate([*ODD_NUMBERS, "\t+155\u00a0", "\u3000box\r\n", "box", "b%", "b ox", "155"])
         ],
         **_review_tables(),
     }
@@ -150,9 +151,9 @@ def _review_tables() -> dict[str, list[dict]]:
         ],
         "case_entries": [
             case(3, "already there"),
-            case(10, " +155\t", " false_positive\n", origin="　tip ", remark=" a  b "),
+            case(10, "\u00a0+155\t", " false_positive\n", origin="\u3000tip ", remark=" a  b "),
             case(11, None),
-            case(12, "  "),
+            case(12, " \u2003"),
             case(13, "x", "FALSE_POSITIVE"),
             case(14, "x", None),
             case(15, "deleted at once"),

@@ -55,8 +55,8 @@ def as_line(record: Mapping) -> str:
 def upload(lines: Sequence[str | None], file_name: str = "a.csv", first_id: int = 0) -> list[dict]:
     """The rows of one delivered file: a header, then ``lines``."""
     return [
-        {"line_id": first_id + number, "file_name": file_name, "line_no": number, "received_at": START, "raw_line": line}
-        for number, line in enumerate([",".join(CALLS.names), *lines], start=1)
+        {"line_id": first_id + place, "file_name": file_name, "line_no": place, "received_at": START, "raw_line": line}
+        for place, line in enumerate([",".join(CALLS.names), *lines], start=1)
     ]
 
 

@@ -32,7 +32,7 @@ def test_options_reach_into_rules_and_keep_codes_as_text():
     assert options == {"cell": Cell("413", "54312"), "rule": StrictRule(min_calls=5), "as_of": "2025-04-02"}
 
 
-@pytest.mark.parametrize("assignment", ["colour=red", "rule.colour=red", "rule.min_calls=many"])
+@pytest.mark.parametrize("assignment", ["colour=red", "rule.colour=red", "rule.min_calls=many", "rule=3"])
 def test_a_mistaken_option_is_refused(assignment):
     with pytest.raises(SystemExit):
         cli.main(["strict_blacklist", "--data", "anywhere", "--set", assignment])

@@ -51,7 +51,7 @@ def test_all_unicode_white_space_is_stripped_from_the_ends_only(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace() and chr(code) not in separators]
     padded = [(f"{space}{space}a{space}b{space}",) for space in spaces]
     assert evaluate(spark, stripped("x"), padded, "x STRING") == [f"a{space}b" for space in spaces]
-    assert evaluate(spark, stripped("x"), [(None,), (" \n",), ("​a",)], "x STRING") == ["", "", "​a"]
+    assert evaluate(spark, stripped("x"), [(None,), (" \n",), ("\u200ba",)], "x STRING") == ["", "", "\u200ba"]
 
 
 def test_a_long_run_of_inner_spaces_is_no_trouble(spark):

@@ -25,7 +25,10 @@ def cloud(spark):
     """2,000 points around the origin, one with a gap, of which the first ten lie far out."""
     far = "if(id < 10, 12, 0)"
     return spark.range(2000, numPartitions=4).selectExpr(
-        "string(id) AS msisdn", f"randn(1) + {far} AS x", f"if(id = 50, NULL, randn(2) - {far}) AS y", "0.1D AS constant"
+        "string(id) AS msisdn",
+        f"randn(1) + {far} AS x",
+        f"if(id = 50, NULL, randn(2) - {far}) AS y",
+        "0.1D AS constant",
     )
 
 
@@ -137,7 +140,8 @@ def test_delivered_records_are_rescored_with_the_stored_forest(spark, consensus,
 
 def test_the_holdout_forest_and_its_overlap_with_the_labels(spark, awkward_dir, workspace):
     result = outliers.isolation_forest_holdout(spark, awkward_dir, workspace)
-    assert_matches_sql(result.select("msisdn", "label"), awkward_dir, f"SELECT msisdn, label FROM ({datasets_sql.VOTES})")
+    labels = f"SELECT msisdn, label FROM ({datasets_sql.VOTES})"
+    assert_matches_sql(result.select("msisdn", "label"), awkward_dir, labels)
     train, test = ([row for row in result.collect() if row.split == split] for split in ("train", "test"))
     assert abs(sum(row.is_anomaly for row in train) - len(train) / 20) <= 1
 

@@ -9,7 +9,7 @@ import pytest
 
 from callsieve.operators import blacklists
 from callsieve.operators.profiles import build_profiles
-from callsieve.plans import evaluation, listings, outliers, review, traffic
+from callsieve.plans import evaluation, listings, review, traffic
 from callsieve.session import shared_folder
 from callsieve.sources.tables import read_table
 
@@ -50,7 +50,13 @@ def test_the_cell_list_filters_at_the_scan(calls, plan_of):
 
 @pytest.mark.parametrize(
     "job",
-    [listings.rank_blacklist, review.list_cases, evaluation.roc_curve, outliers.describe_features, traffic.hourly_traffic],
+    [
+        listings.rank_blacklist,
+        review.list_cases,
+        evaluation.roc_curve,
+        evaluation.score_histogram,
+        traffic.hourly_traffic,
+    ],
 )
 def test_nothing_funnels_through_one_task_or_pairs_all_rows(spark, awkward_dir, plan_of, job):
     plan = plan_of(job(spark, awkward_dir))

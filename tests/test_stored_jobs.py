@@ -72,6 +72,25 @@ def test_lists_are_served_from_stored_profiles(spark, awkward_dir, workspace):
         assert_matches_sql(job(spark, NO_INPUT, workspace.reused()), awkward_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("job", "per_list", "sql"),
+    [
+        (listings.rank_blacklist, "sort_order", listings_sql.RANK_BLACKLIST),
+        (listings.rank_train_suspects, "run_name", listings_sql.RANK_TRAIN_SUSPECTS),
+        (listings.rank_test_suspects, "run_name", listings_sql.RANK_TEST_SUSPECTS),
+    ],
+    ids=["blacklist", "train", "test"],
+)
+def test_a_list_is_searched_first_and_paged_after(spark, sample_dir, job, per_list, sql):
+    page = job(spark, sample_dir, search="2%7", page=2).select(per_list, "msisdn", "rank")
+    expected = f"""
+        SELECT {per_list}, msisdn, row_number() OVER (PARTITION BY {per_list} ORDER BY place) AS rank
+        FROM (SELECT * RENAME (rank AS place) FROM ({sql})) WHERE msisdn LIKE '%2%7%' QUALIFY rank BETWEEN 21 AND 40
+    """
+    assert not page.isEmpty()
+    assert_matches_sql(page, sample_dir, expected)
+
+
 def test_the_volume_list_comes_busiest_first_with_a_traffic_report(spark, awkward_dir, workspace, run):
     volumes = [row.calls for row in blacklists.volume_blacklist(spark, awkward_dir, workspace).collect()]
     assert volumes == sorted(volumes, reverse=True)
@@ -150,6 +169,7 @@ def test_each_refresh_takes_in_only_the_loads_it_has_not_seen(spark, tmp_path, w
         rows = uploads.refresh_features_with_uploads(spark, data_dir, target).collect()
         return {row.msisdn: (row.out_calls, row.out_peers, row.active_days, row.outcome) for row in rows}
 
+    profiles.basic_features(spark, data_dir, workspace)
     first = refresh(workspace)
     untouched = (1, 1, 1, "kept")
     assert first == {"a": (4, 3, 1, "updated"), "b": untouched, "c": untouched, "new": (1, 1, 1, "inserted")}
@@ -159,3 +179,5 @@ def test_each_refresh_takes_in_only_the_loads_it_has_not_seen(spark, tmp_path, w
     uploads.ingest_call_uploads(spark, data_dir, workspace)
     second = refresh(workspace.reused())
     assert second == {"a": (4, 3, 1, "kept"), "b": (2, 1, 2, "updated"), "c": untouched, "new": untouched}
+    basic = Run(spark, data_dir, workspace).stored_basic_profiles()
+    assert dict(basic.select("msisdn", "calls").collect()) == {"a": 4, "b": 2, "c": 1, "new": 1}

@@ -40,7 +40,8 @@ def held_out(result):
 @pytest.fixture(scope="module")
 def examples(spark):
     """Fraud is rare here, and decided by two of three features."""
-    rows = spark.range(3000).selectExpr("string(id) AS msisdn", "id % 50 AS a", "nullif(id % 7, 0) AS b", "id % 11 AS c")
+    features = ["id % 50 AS a", "nullif(id % 7, 0) AS b", "id % 11 AS c"]
+    rows = spark.range(3000).selectExpr("string(id) AS msisdn", *features)
     return rows.withColumn("label", F.expr("if(a >= 48 AND b > 2, 1, 0)"))
 
 
@@ -127,7 +128,8 @@ def test_the_rule_model_and_its_later_use(spark, sample_dir, workspace):
     assert compared["random_forest"].f1 > 0.8 and compared["random_forest"].test_size == len(tested)
 
     scores = scoring.score_with_saved_model(spark, sample_dir, learner=SHORT)
-    labels = f"SELECT msisdn, {profiles_sql.BROAD_RULE}::INT AS label FROM ({uploads_sql.REFRESH_FEATURES_WITH_UPLOADS})"
+    refreshed = uploads_sql.REFRESH_FEATURES_WITH_UPLOADS
+    labels = f"SELECT msisdn, {profiles_sql.BROAD_RULE}::INT AS label FROM ({refreshed})"
     assert_matches_sql(scores.select("msisdn", "label"), sample_dir, labels)
     assert f1(scores.collect()) > 0.8
 
@@ -143,7 +145,8 @@ def test_the_blacklist_model_publishes_lists_and_metrics(blacklist_run):
 
     taught, flagged = (by_key(run.table(f"blacklist_model/{split}_suspects").read()) for split in ("train", "test"))
     assert taught.keys() == by_key(result.where("split = 'train' AND label = 1")).keys()
-    assert {key: row.score for key, row in flagged.items()} == {row.msisdn: row.score for row in tested if row.prediction}
+    predicted = {row.msisdn: row.score for row in tested if row.prediction}
+    assert {key: row.score for key, row in flagged.items()} == predicted
     assert run.load_model("blacklist_model", Classifier).features == list(PROFILE_FEATURES)
 
 
