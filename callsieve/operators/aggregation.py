@@ -1,7 +1,7 @@
 """Totals and exact distinct counts per key, at rest or on a stream, however busy one key is.
 
-The values of a key are never gathered in one place. Rows are first grouped by key *and* value,
-which spreads a busy key over the cluster, and only partial counts then travel to the key's task.
+Rows are first grouped by key *and* value, and those groups are then counted per key. No step holds
+the values of a key as a set, and every step can spill to disk.
 """
 
 from __future__ import annotations
@@ -14,6 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.operators.skew import KeyLoad
+from callsieve.session import shuffle_partitions
+
+_ROWS_PER_TASK = 200_000
+_MAX_EXTRA_TASKS = 2000
+
 
 @dataclass(frozen=True)
 class Total:
@@ -33,7 +39,7 @@ class Distinct:
     """
 
     value: str
-    mark: str | None = None
+    mark: str = "1"
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Total | Distinct]) -> DataFrame:
@@ -68,47 +74,62 @@ def _folds(totals: Mapping[str, Total], where: str = "true") -> list[Column]:
 def _aggregate_batch(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], distincts: Mapping[str, Distinct]
 ) -> DataFrame:
-    """One grouping set per counted value, where ``count_distinct`` would need one per count."""
-    values = {distinct.value: f"_{name}_value" for name, distinct in distincts.items()}
-    marks = {distinct.mark: f"_{name}_mark" for name, distinct in distincts.items() if distinct.mark}
+    """Shuffle each row once, where ``count_distinct`` would shuffle a copy of it for each count.
+
+    The rows of an ordinary key travel to one task and are split into their values only there. Those
+    of a busy key are split and combined first and travel by value, which spreads them over all tasks.
+    """
+    values = list(dict.fromkeys(distinct.value for distinct in distincts.values()))
+    marks = {distinct.mark: f"_{name}_mark" for name, distinct in distincts.items()}
 
     def where_counted(value: str) -> str:
-        its_marks = [distinct.mark or "1" for distinct in distincts.values() if distinct.value == value]
+        its_marks = [distinct.mark for distinct in distincts.values() if distinct.value == value]
         return f"if(({' | '.join(its_marks)}) <> 0, {value}, NULL)"
 
-    def count(distinct: Distinct) -> str:
-        each = f"bit_count({marks[distinct.mark]})" if distinct.mark else "1"
-        return f"sum(if({values[distinct.value]} IS NULL, 0, {each}))"
-
-    columns = list(values.values())
-    per_value = (
-        rows.selectExpr(
-            *keys,
-            *_amounts(totals),
-            *[f"{where_counted(value)} AS {column}" for value, column in values.items()],
-            *[f"{mark} AS {column}" for mark, column in marks.items()],
-        )
-        .groupingSets([[*keys, column] for column in columns], *keys, *columns)
-        .agg(
-            F.expr(f"grouping({columns[0]}) = 0 AS _in_first_set"),
-            *_folds(totals),
-            *[F.expr(f"bit_or({column}) AS {column}") for column in marks.values()],
+    def per_value(part: DataFrame) -> DataFrame:
+        kinds = ", ".join(f"{kind}, string(_value{kind})" for kind in range(len(values)))
+        return (
+            part.selectExpr("*", f"stack({len(values)}, {kinds}) AS (_kind, _value)")
+            .where("_kind = 0 OR _value IS NOT NULL")
+            .groupBy(*keys, "_kind", "_value")
+            .agg(*_folds(totals), *[F.expr(f"bit_or({mark}) AS {mark}") for mark in marks.values()])
         )
+
+    def count(distinct: Distinct) -> str:
+        is_its_value = f"_kind = {values.index(distinct.value)} AND _value IS NOT NULL"
+        return f"sum(if({is_its_value}, bit_count({marks[distinct.mark]}), 0))"
+
+    narrow = rows.selectExpr(
+        *keys,
+        *_amounts(totals),
+        *[f"{where_counted(value)} AS _value{kind}" for kind, value in enumerate(values)],
+        *[f"{mark} AS {column}" for mark, column in marks.items()],
     )
-    # Every grouping set has seen each row once, so the totals are taken from one set alone.
-    return per_value.groupBy(*keys).agg(
-        *_folds(totals, where="_in_first_set"),
-        *[F.expr(f"{count(distinct)} AS {name}") for name, distinct in distincts.items()],
+    load = KeyLoad.estimate(rows, keys)
+    ordinary, busy = _by_key(narrow.where(~load.is_busy), keys, load.rows), narrow.where(load.is_busy)
+    # Every row has exactly one value of the first kind, null or not, so the totals are taken from those.
+    return (
+        per_value(ordinary)
+        .unionByName(per_value(busy))
+        .groupBy(*keys)
+        .agg(*_folds(totals, "_kind = 0"), *[F.expr(f"{count(each)} AS {name}") for name, each in distincts.items()])
     )
 
 
+def _by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition by key as the session would, or more finely where a low setting would make tasks spill."""
+    wanted = min(size // _ROWS_PER_TASK, _MAX_EXTRA_TASKS)
+    if wanted > shuffle_partitions(rows.sparkSession):
+        return rows.repartition(wanted, *keys)
+    return rows.repartition(*keys)
+
+
 def _aggregate_stream(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], distincts: Mapping[str, Distinct]
 ) -> DataFrame:
     """Count first sightings. The state has one small entry per value seen, not a growing set per key."""
     sightings = [
-        f"{position}, string({distinct.value}), {distinct.mark or 1}"
-        for position, distinct in enumerate(distincts.values())
+        f"{position}, string({distinct.value}), {distinct.mark}" for position, distinct in enumerate(distincts.values())
     ]
     seen = rows.selectExpr(*keys, f"stack({len(sightings)}, {', '.join(sightings)}) AS (_measure, _value, _mark)")
     seen = _without_nearby_repeats(seen.where("_value IS NOT NULL AND _mark <> 0"))

@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.operators.skew import KeyLoad
+from callsieve.session import shuffle_partitions
+
 _SALT = "_salt"
+_MAX_SALTS = 2000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,12 +27,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, though one key may fill most of ``rows``.
 
-    The rows of a key are dealt over all partitions by their ``spread_by`` value. A table row is
-    copied only to the partitions that ask for it, so neither side need be small or is multiplied.
+    The rows of a busy key are dealt over many tasks by their ``spread_by`` value, and its one row of
+    the table is copied to each of them. All other keys join as usual, and neither side need be small.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, _SALT).distinct().join(table, key)
+    is_busy = KeyLoad.estimate(rows, [key]).is_busy
+    salts = F.when(is_busy, min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 

@@ -117,10 +117,10 @@ def build_profiles(
     per: Mapping[str, Column] | None = None,
     counting: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per subscriber with ``features``, from one scan. Only what they need is computed.
+    """One row per subscriber with ``features``. Only what they need is computed.
 
     ``calls`` may be a stream. ``per`` names further keys, such as the week, to profile apart.
-    ``counting`` names further conditions whose matching records are counted in the same scan.
+    ``counting`` names further conditions whose matching records are counted on the way.
     """
     per, counting = per or {}, counting or {}
     measures = {name: Total(f"if({name}, 1, 0)") for name in counting}

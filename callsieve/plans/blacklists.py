@@ -41,7 +41,7 @@ def volume_blacklist(
 ) -> DataFrame:
     """Rebuild the list of subscribers with many records, busiest first, and report on all traffic.
 
-    The list and the report come from one scan of the calls.
+    The list and the report come from one aggregation of the calls.
     """
     run = Run(spark, data_dir, workspace)
     features = features_for([rule], *_VOLUME_FEATURES, *traffic.SUMMARY_FEATURES)

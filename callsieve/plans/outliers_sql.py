@@ -1,11 +1,10 @@
 """The statistical jobs' results in DuckDB SQL."""
 
+from callsieve.operators import profiles
 from callsieve.plans.profiles_sql import BASIC_FEATURES, OUTLIER_FEATURES
 
-_NAMES = """
-    'calls', 'out_calls', 'in_calls', 'total_duration', 'out_duration', 'in_duration', 'out_avg_duration',
-    'in_avg_duration', 'out_diversity', 'in_diversity', 'locations', 'out_locations', 'in_locations'
-"""
+_BASIC_NAMES = ", ".join(map(repr, profiles.BASIC_FEATURES))
+_OUTLIER_NAMES = ", ".join(map(repr, profiles.OUTLIER_FEATURES))
 
 
 def _readings(profiles: str) -> str:
@@ -21,9 +20,10 @@ WINDOW feature AS (PARTITION BY feature)
 
 
 DESCRIBE_FEATURES = f"""
-SELECT feature, count(*) AS subscribers, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
+SELECT feature, count(x) AS subscribers, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
     quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum
-FROM ({_readings(BASIC_FEATURES)}) GROUP BY feature
+FROM unnest([{_BASIC_NAMES}]) features (feature) LEFT JOIN ({_readings(BASIC_FEATURES)}) USING (feature)
+GROUP BY feature
 """
 
 ABNORMAL_FEATURES = f"""
@@ -36,12 +36,12 @@ WITH readings AS ({_readings(OUTLIER_FEATURES)}), correlations AS (
     FROM readings a JOIN readings b ON a.msisdn IS NOT DISTINCT FROM b.msisdn
     GROUP BY a.feature, b.feature HAVING min(a.x) < max(a.x) AND min(b.x) < max(b.x)
 )
-SELECT * FROM (SELECT *, unnest([{_NAMES}]) AS feature_b FROM (SELECT unnest([{_NAMES}]) AS feature_a))
+SELECT * FROM (SELECT *, unnest([{_OUTLIER_NAMES}]) AS feature_b FROM (SELECT unnest([{_OUTLIER_NAMES}]) AS feature_a))
 LEFT JOIN correlations USING (feature_a, feature_b)
 """
 
 STANDARDIZE_FEATURES = f"""
-SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)})) PIVOT (max(z) FOR feature IN ({_NAMES}))
+SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)})) PIVOT (max(z) FOR feature IN ({_OUTLIER_NAMES}))
 """
 
 ZSCORE_OUTLIERS = f"""

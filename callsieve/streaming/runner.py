@@ -6,6 +6,7 @@ the same rows. The tables are written under the batch's number, so such a replay
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Stream:
 
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_once_computed).trigger(**trigger)
-        with _defaults(self._run.spark, _STATE_STORE_DEFAULTS):
+        with _STARTING, _defaults(self._run.spark, _STATE_STORE_DEFAULTS):
             query = writer.start(checkpointLocation=f"{self._folder}/{CHECKPOINT}")
         try:
             query.awaitTermination()

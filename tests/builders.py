@@ -19,6 +19,9 @@ from callsieve.sources.schemas import CALLS, INPUT_TABLES
 START = datetime(2025, 3, 3)
 WATCHED = {"lac": "412", "cell_id": "54312"}
 
+# Under these settings small inputs take the paths of large ones: several partitions and no automatic broadcasts.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callsieve.sources.schemas import INPUT_TABLES
 
@@ -42,6 +43,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{got} is not {wanted}"
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def _flatten(row: Iterable) -> tuple:
     values = []
     for value in row.values() if isinstance(row, dict) else row:

@@ -11,7 +11,7 @@ from callsieve.plans.run import Workspace
 from callsieve.session import build_session
 from callsieve.sources.schemas import INPUT_TABLES
 from tests.awkward import awkward_tables
-from tests.builders import settings, write_tables
+from tests.builders import CLUSTER_LIKE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +60,5 @@ def workspace(tmp_path) -> Workspace:
 
 @pytest.fixture
 def cluster_like(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: several partitions and no automatic broadcasts."""
-    with settings(
-        spark,
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from callsieve.cli import find_jobs
+from tests.builders import CLUSTER_LIKE, settings
 from tests.comparison import assert_matches_sql
 
 
@@ -22,22 +24,29 @@ def _statements() -> dict[str, str]:
 
 JOBS, STATEMENTS = find_jobs(), _statements()
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(JOBS[name](spark, data_dir).drop("detected_at"), data_dir, STATEMENTS[name])
+# The sample tables have no list of known targets.
+CASES = [
+    (tables, name)
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in STATEMENTS
+    if (tables, name) != ("sample_dir", "known_target_callers")
+]
 
 
-# The sample tables have no list of known targets.
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"known_target_callers"}))
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[str, Future]:
+    """The outcomes of the selected jobs on one set of tables. Small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir).drop("detected_at"), data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, cluster_like, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    with settings(spark, CLUSTER_LIKE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+        names = [case["name"] for case in cases if case["comparisons"] == request.param]
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("comparisons", "name"), CASES, indirect=["comparisons"], scope="module")
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -1,4 +1,4 @@
-"""The sliced windows, joins and quantiles against their plain counterparts, with one group a third of all rows."""
+"""The sliced windows and quantiles against their plain counterparts, with one group a third of all rows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callsieve.operators.joins import salted_lookup
 from callsieve.operators.ordering import SortedRows, with_rank
 from callsieve.operators.statistics import exact_quantiles
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, largest_partition
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -27,10 +26,6 @@ def order():
     return [F.desc_nulls_first("points"), "id"]
 
 
-def largest_partition(rows) -> int:
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_ranks(rows, by):
     group = Window.partitionBy(*by)
@@ -51,12 +46,11 @@ def test_a_single_group_is_spread_over_all_tasks(rows):
     assert largest_partition(SortedRows.of(rows.withColumn("team", F.lit(1)), order(), ["team"]).rows()) < ROWS / 4
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(rows, how):
-    table = rows.where("team <> '1'").groupBy("team").count()
-    joined = salted_lookup(rows, table, "team", spread_by="id", how=how)
-    assert_same_rows(joined.collect(), rows.join(table, "team", how).collect())
-    assert largest_partition(joined.where("count > 0")) < ROWS / 4
+def test_ranks_and_sums_carry_over_when_a_partition_holds_several_slices(spark):
+    sliced = SortedRows.of(spark.range(700_000), ["id"]).with_rank().with_running_sums(so_far=F.col("id"))
+    rows = sliced.with_previous("before", "id").rows()
+    right = "rank = id + 1 AND 2 * so_far = id * rank AND before.id <=> nullif(id - 1, -1)"
+    assert rows.where(right).count() == 700_000
 
 
 def test_quantiles_equal_numpy(rows):

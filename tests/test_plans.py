@@ -34,9 +34,10 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_profiles_take_one_scan_and_two_shuffles_and_gather_no_sets(calls, plan_of):
-    names = steps(plan_of(build_profiles(calls)))
-    assert [names.count(step) for step in ("Scan", "Expand", "Exchange")] == [1, 1, 2]
+def test_profiles_shuffle_the_calls_once_and_gather_no_sets(calls, plan_of):
+    names = [name for name in steps(plan_of(build_profiles(calls))) if name not in ("Project", "Filter")]
+    assert names[:5] == ["Scan", "Exchange", "Generate", "HashAggregate", "HashAggregate"]
+    assert names.count("Scan") == 1
     assert {name for name in names if name.endswith("Aggregate")} == {"HashAggregate"}
 
 
