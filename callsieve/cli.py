@@ -103,14 +103,15 @@ def _parse(text: str, like: Any) -> Any:
     """Read a value as JSON, except that an option which holds text takes it as it stands."""
     if isinstance(like, str):
         return text
-    if dataclasses.is_dataclass(like[0] if isinstance(like, tuple) else like):
-        raise ValueError(f"{like!r} cannot be replaced from the command line")
     try:
-        return json.loads(text)
+        value = json.loads(text)
     except json.JSONDecodeError:
-        if like is None:
-            return text
-        raise ValueError(f"{text!r} cannot stand in for {like!r}") from None
+        value = text
+    is_number = isinstance(like, (int, float)) and isinstance(value, (int, float))
+    is_list = isinstance(like, tuple) and isinstance(value, list) and not any(map(dataclasses.is_dataclass, like))
+    if not (like is None or is_number or is_list):
+        raise ValueError(f"{text!r} cannot stand in for {like!r}")
+    return value
 
 
 def _parser() -> argparse.ArgumentParser:

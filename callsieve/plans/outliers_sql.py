@@ -41,7 +41,8 @@ LEFT JOIN correlations USING (feature_a, feature_b)
 """
 
 STANDARDIZE_FEATURES = f"""
-SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)})) PIVOT (max(z) FOR feature IN ({_OUTLIER_NAMES}))
+SELECT * FROM (SELECT msisdn, feature, z FROM ({_readings(OUTLIER_FEATURES)}))
+PIVOT (max(z) FOR feature IN ({_OUTLIER_NAMES}))
 """
 
 ZSCORE_OUTLIERS = f"""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.operators import listings, sketches
 from callsieve.operators.profiles import (
@@ -13,6 +16,7 @@ from callsieve.operators.profiles import (
     clean_features,
 )
 from callsieve.plans.run import BASIC_PROFILES, PROFILES, Run, Workspace
+from callsieve.sources.tables import small_frame
 
 
 def subscriber_features(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -44,8 +48,23 @@ def clean_feature_matrix(spark: SparkSession, data_dir: str, workspace: Workspac
     return clean_features(run.stored_profiles(), PROFILE_FEATURES)
 
 
-def lookup_subscribers(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Answer each of the analysts' look-up requests with the stored profile of the typed number."""
+def lookup_subscribers(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Answer each of the analysts' look-up requests, or just ``numbers``, with the stored profile."""
     run = Run(spark, data_dir, workspace)
     run.require(subscriber_features)
-    return listings.lookup_subscribers(run.input("lookup_requests"), run.stored_profiles())
+    return listings.lookup_subscribers(*requests_and_profiles(run, numbers))
+
+
+def requests_and_profiles(run: Run, numbers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The requests to answer and the stored profiles to answer them from.
+
+    A few ``numbers`` take the place of the request table. They are pushed into the scan, which then
+    reads only the parts of the sorted profile table that can hold them.
+    """
+    if not numbers:
+        return run.input("lookup_requests"), run.stored_profiles()
+    requests = small_frame(run.spark, list(enumerate(numbers, start=1)), "request_id BIGINT, msisdn STRING")
+    wanted = [row.msisdn for row in listings.typed_numbers(requests).collect()]
+    return requests, run.stored_profiles().where(F.col("msisdn").isin(wanted))

@@ -126,7 +126,8 @@ class Run:
         def store(name: str, rows: DataFrame) -> None:
             stored = self.table(f"reports/{topic}/{name}", JSON).replace(rows)
             if log.isEnabledFor(logging.INFO):
-                log.info("%s, %s:\n%s", topic, name, stored.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
+                lines = "".join(f"\n  {row.asDict()}" for row in stored.head(_LOGGED_ROWS))
+                log.info("%s, %s:%s", topic, name, lines)
 
         concurrently(self.spark, *[partial(store, name, rows) for name, rows in reports.items()])
 

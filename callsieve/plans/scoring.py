@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from callsieve.operators.profiles import OUTLIER_FEATURES, PROFILE_FEATURES, cle
 from callsieve.operators.refresh import Cohort
 from callsieve.operators.uploads import accepted_records
 from callsieve.plans.outliers import saved_forest
+from callsieve.plans.profiles import requests_and_profiles
 from callsieve.plans.run import Run, Workspace
 from callsieve.plans.training import BLACKLIST_MODEL, RULE_MODEL
 from callsieve.plans.uploads import ingest_call_uploads, refresh_features_with_uploads
@@ -58,16 +61,17 @@ def predict_requested_subscribers(
     workspace: Workspace | None = None,
     *,
     learner: Learner = BLACKLIST_MODEL.learner,
+    numbers: Sequence[str] = (),
 ) -> DataFrame:
-    """Answer each prediction request with a verdict, a probability and the profile behind them.
+    """Answer each prediction request, or just ``numbers``, with a verdict, a probability and the profile.
 
     A blank or unknown number gets that as its ``status`` and does not stop the batch.
     """
     run = Run(spark, data_dir, workspace)
     model = BLACKLIST_MODEL.saved_model(run, learner)
-    requests = run.input("lookup_requests")
+    requests, profiles = requests_and_profiles(run, numbers)
     wanted = listings.typed_numbers(requests).select("msisdn").distinct()
-    profiles = clean_features(run.stored_profiles().join(wanted, "msisdn", "left_semi"), PROFILE_FEATURES)
+    profiles = clean_features(profiles.join(wanted, "msisdn", "left_semi"), PROFILE_FEATURES)
     judged = model.score(profiles).select(
         "msisdn",
         F.lit("scored").alias("status"),

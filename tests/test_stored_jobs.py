@@ -70,6 +70,8 @@ def test_lists_are_served_from_stored_profiles(spark, awkward_dir, workspace):
         (listings.severity_bands, listings_sql.SEVERITY_BANDS),
     ]:
         assert_matches_sql(job(spark, NO_INPUT, workspace.reused()), awkward_dir, sql)
+    found = profiles.lookup_subscribers(spark, NO_INPUT, workspace.reused(), numbers=["nobody", " box\n", ""])
+    assert [row[:3] for row in found.collect()] == [(2, "box", 51)]
 
 
 @pytest.mark.parametrize(
