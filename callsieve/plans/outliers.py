@@ -11,7 +11,7 @@ from callsieve.operators.profiles import BASIC_FEATURES, OUTLIER_FEATURES
 from callsieve.operators.sampling import is_test, is_train
 from callsieve.plans import datasets
 from callsieve.plans.run import Run, Workspace
-from callsieve.session import concurrently, materialize
+from callsieve.session import concurrently
 from callsieve.sources.formats import CSV
 
 _OUTLIER_FOREST = "outlier_forest"
@@ -23,7 +23,8 @@ _SHOWN_BASIC_COLUMNS = ("calls", "avg_duration", "short_call_pct", "cells")
 
 def describe_features(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Give the count, mean, spread, extremes and exact quartiles of each basic feature."""
-    return statistics.describe_features(_basic_profiles(Run(spark, data_dir, workspace)), BASIC_FEATURES)
+    profiles = Run(spark, data_dir, workspace).settled_profiles(BASIC_FEATURES)
+    return statistics.describe_features(profiles, BASIC_FEATURES)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def abnormal_features(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, deviations: float = 2
 ) -> DataFrame:
     """Explain each subscriber by naming the basic features on which it is unusual."""
-    profiles = _basic_profiles(Run(spark, data_dir, workspace))
+    profiles = Run(spark, data_dir, workspace).settled_profiles(BASIC_FEATURES)
     return outliers.abnormal_features(profiles, Scaler.fit(profiles, BASIC_FEATURES), deviations)
 
 
@@ -161,12 +162,8 @@ def saved_forest(run: Run, settings: ForestSettings) -> IsolationForest:
     return run.load_model(_OUTLIER_FOREST, IsolationForest)
 
 
-def _basic_profiles(run: Run) -> DataFrame:
-    return materialize(run.profiles(BASIC_FEATURES))
-
-
 def _outlier_profiles(run: Run) -> DataFrame:
-    return materialize(run.profiles(OUTLIER_FEATURES).fillna(0))
+    return run.settled_profiles(OUTLIER_FEATURES).fillna(0)
 
 
 def _judge_by_three_methods(run: Run, settings: ForestSettings) -> tuple[IsolationForest, DataFrame]:

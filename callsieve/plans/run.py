@@ -18,7 +18,7 @@ from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES, build_profiles
 from callsieve.operators.refresh import Cohort
 from callsieve.operators.rules import Rule, features_for
-from callsieve.session import concurrently, shared_folder
+from callsieve.session import concurrently, materialize, shared_folder
 from callsieve.sources.call_store import CallStore
 from callsieve.sources.formats import JSON, PARQUET, FileFormat
 from callsieve.sources.stored import SnapshotTable
@@ -111,6 +111,12 @@ class Run:
             rows = join_null_safe(rows, self.stored_profiles().select("msisdn", *lacking), ["msisdn"])
         return rows.select("msisdn", *features)
 
+    def settled_profiles(self, features: Sequence[str]) -> DataFrame:
+        """Like :meth:`profiles`, for a job that goes over them several times."""
+        in_one_table = any(set(features) <= set(stored) for stored in (PROFILE_FEATURES, BASIC_FEATURES))
+        rows = self.profiles(features)
+        return rows if self.workspace.reuse and in_one_table else materialize(rows)
+
     def profiles_of(self, subscribers: DataFrame, features: Sequence[str]) -> DataFrame:
         """Like :meth:`profiles`, for just the numbers in ``subscribers``, which spares most of the work."""
         cohort = Cohort(subscribers)

@@ -8,7 +8,6 @@ from callsieve.operators import listings, sketches, traffic
 from callsieve.operators.profiles import build_profiles
 from callsieve.operators.rules import BroadRule, features_for
 from callsieve.plans.run import Run, Workspace
-from callsieve.session import materialize
 
 
 def preview_calls(
@@ -47,7 +46,7 @@ def dashboard_kpis(
 ) -> DataFrame:
     """Give the dashboard's headline figures, and store the data of its two charts beside them."""
     run = Run(spark, data_dir, workspace)
-    profiles = materialize(run.profiles(features_for([rule], *traffic.KPI_FEATURES)))
+    profiles = run.settled_profiles(features_for([rule], *traffic.KPI_FEATURES))
     run.report(
         "dashboard",
         call_volumes=traffic.call_volume_distribution(profiles),
