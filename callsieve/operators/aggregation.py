@@ -118,10 +118,9 @@ def _aggregate_batch(
 
 def _by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Partition by key as the session would, or more finely where a low setting would make tasks spill."""
-    wanted = min(size // _ROWS_PER_TASK, _MAX_EXTRA_TASKS)
-    if wanted > shuffle_partitions(rows.sparkSession):
-        return rows.repartition(wanted, *keys)
-    return rows.repartition(*keys)
+    usual = shuffle_partitions(rows.sparkSession)
+    factor = round(min(size / _ROWS_PER_TASK, _MAX_EXTRA_TASKS) / usual)
+    return rows.repartition(factor * usual, *keys) if factor > 1 else rows.repartition(*keys)
 
 
 def _aggregate_stream(

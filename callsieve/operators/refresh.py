@@ -6,42 +6,13 @@ The subscribers that the new records touch are therefore profiled again over all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.functions.arithmetic import total
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import join_null_safe
-from callsieve.operators.profiles import build_profiles
 from callsieve.session import materialize
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 64
-
-
-class Cohort:
-    """The subscribers who occur in some rows."""
-
-    def __init__(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._numbers = materialize(rows.select("msisdn").distinct())
-        size = self._numbers.agg(total(F.octet_length("msisdn")) + F.count("*") * _BYTES_PER_ENTRY).first()[0]
-        self._fits_broadcast = size <= max_broadcast_bytes
-
-    def profiles(self, calls: DataFrame, features: Sequence[str]) -> DataFrame:
-        """The cohort's profiles over ``calls``.
-
-        A cohort of checked size is broadcast, and other subscribers' records end at the scan. A
-        larger one is picked out after aggregation, so that raw calls never meet a join on the number.
-        """
-        if self._fits_broadcast:
-            return build_profiles(join_null_safe(calls, F.broadcast(self._numbers), ["msisdn"], "left_semi"), features)
-        return self.pick(build_profiles(calls, features))
-
-    def pick(self, profiles: DataFrame) -> DataFrame:
-        """The cohort's rows of a table with one row per subscriber."""
-        return join_null_safe(profiles, self._numbers, ["msisdn"])
-
 
 def upsert_profiles(profiles: DataFrame, all_calls: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The profiles after ``arrivals``, which ``all_calls`` includes, with each one's ``outcome``.

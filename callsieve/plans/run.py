@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve.models.classifier import Classifier
 from callsieve.models.isolation_forest import IsolationForest
 from callsieve.models.scaler import Scaler
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES, build_profiles
-from callsieve.operators.refresh import Cohort
 from callsieve.operators.rules import Rule, features_for
 from callsieve.session import concurrently, materialize, shared_folder
 from callsieve.sources.call_store import CallStore

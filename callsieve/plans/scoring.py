@@ -12,14 +12,11 @@ from callsieve.models.isolation_forest import ForestSettings
 from callsieve.operators import labels, listings
 from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import OUTLIER_FEATURES, PROFILE_FEATURES, clean_features
-from callsieve.operators.refresh import Cohort
-from callsieve.operators.uploads import accepted_records
 from callsieve.plans.outliers import saved_forest
 from callsieve.plans.profiles import requests_and_profiles
 from callsieve.plans.run import Run, Workspace
 from callsieve.plans.training import BLACKLIST_MODEL, RULE_MODEL
-from callsieve.plans.uploads import ingest_call_uploads, refresh_features_with_uploads
-from callsieve.sources.schemas import CALLS
+from callsieve.plans.uploads import around_delivery, ingest_call_uploads, refresh_features_with_uploads
 
 
 def score_with_saved_model(
@@ -46,10 +43,7 @@ def score_with_saved_forest(
     """
     run = Run(spark, data_dir, workspace)
     model = saved_forest(run, forest)
-    calls, arrivals = run.calls(), accepted_records(run.input("cdr_uploads")).select(CALLS.names)
-    touched = Cohort(arrivals)
-    before = model.score(touched.profiles(calls, OUTLIER_FEATURES))
-    after = model.score(touched.profiles(calls.unionByName(arrivals), OUTLIER_FEATURES))
+    before, after = map(model.score, around_delivery(run, OUTLIER_FEATURES))
     previous = before.select("msisdn", F.col("anomaly_score").alias("previous_score"))
     both = join_null_safe(after, previous, ["msisdn"], "left")
     return both.select("msisdn", "previous_score", "anomaly_score", "is_anomaly")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import blacklists, refresh, uploads
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.rules import BroadRule
 from callsieve.plans.profiles import subscriber_features
 from callsieve.plans.run import BASIC_PROFILES, PROFILES, Run, Workspace
-from callsieve.session import concurrently
+from callsieve.session import concurrently, materialize
 from callsieve.sources.schemas import CALLS
 from callsieve.sources.stored import SnapshotTable
 
@@ -47,11 +50,14 @@ def blacklist_changes(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
 ) -> DataFrame:
     """Preview who would enter and who would leave the blacklist once the delivered records count."""
-    run = Run(spark, data_dir, workspace)
-    calls, arrivals = run.calls(), uploads.accepted_records(run.input("cdr_uploads")).select(CALLS.names)
-    touched = refresh.Cohort(arrivals)
-    old, new = touched.profiles(calls, rule.features), touched.profiles(calls.unionByName(arrivals), rule.features)
-    return blacklists.list_changes(old, new, rule)
+    return blacklists.list_changes(*around_delivery(Run(spark, data_dir, workspace), rule.features), rule)
+
+
+def around_delivery(run: Run, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The profiles of the subscribers in the delivered files, without and with the delivered records."""
+    calls, arrivals = run.calls(), materialize(uploads.accepted_records(run.input("cdr_uploads")).select(CALLS.names))
+    touched = Cohort(arrivals)
+    return touched.profiles(calls, features), touched.profiles(calls.unionByName(arrivals), features)
 
 
 def _catch_up(run: Run, table: SnapshotTable) -> DataFrame:

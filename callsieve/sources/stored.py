@@ -25,12 +25,17 @@ class _Table(VersionedFolder):
         self._format = file_format
 
     def _write(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = (), **notes: Any
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        whole: bool = True,
+        **notes: Any,
     ) -> Version:
         def write(folder: str) -> None:
             self._format.write(rows, folder, partition_by)
 
-        return self.commit(write, number, schema=rows.schema.jsonValue(), **notes)
+        return self.commit(write, number, whole, schema=rows.schema.jsonValue(), **notes)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:

@@ -49,8 +49,13 @@ class Stream:
         self._folder = run.path(f"streams/{name}")
 
     def source(self, table: str) -> DataFrame:
+        """An input table, taken in at the stream's pace."""
         return stream_table(self._run.spark, self._run.data_dir, table, self._pace.files_per_batch)
 
+    def history(self, table: str) -> DataFrame:
+        """An input table that is taken in whole with the first batch."""
+        return stream_table(self._run.spark, self._run.data_dir, table)
+
     def table(self, name: str, key: Sequence[str] = ("msisdn",)) -> KeyedTable:
         return KeyedTable(self._run.spark, f"{self._folder}/{name}", key)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import total
-from callsieve.models.classifier import Learner
+from callsieve.models.classifier import Classifier, Learner
 from callsieve.operators.labels import label_by_rule
 from callsieve.operators.listings import CRITICAL_SCORE
 from callsieve.operators.profiles import build_profiles
@@ -47,14 +47,14 @@ def stream_score_alerts(
     """Rescore, with the saved model, each subscriber that a delivered record touches, and raise alerts.
 
     The call history enters the stream's state once, at the first start. From then on a batch costs
-    only as much as its own lines.
+    only as much as its own lines, and a restart never trains again.
     """
     run = Run(spark, data_dir, workspace)
-    model = RULE_MODEL.saved_model(run, learner)
     stream = Stream(run, "score_alerts", pace)
     scores = stream.table("scores")
+    model = run.load_model(RULE_MODEL.name, Classifier) if scores.exists() else RULE_MODEL.saved_model(run, learner)
 
-    calls = stream.source("cdr").unionByName(accepted_records(stream.source("cdr_uploads")), allowMissingColumns=True)
+    calls = stream.history("cdr").unionByName(accepted_records(stream.source("cdr_uploads")), allowMissingColumns=True)
     profiles = build_profiles(calls, counting={"delivered": F.col("line_id").isNotNull()})
 
     def rescore(changed: DataFrame, batch: int) -> None:

@@ -58,3 +58,9 @@ def test_quantiles_equal_numpy(rows):
     values = rows.fillna(0).toPandas()
     expected = [(name, *np.quantile(values[name], list(fractions.values())).tolist()) for name in ("id", "points")]
     assert_same_rows(exact_quantiles(rows, ["id", "points"], fractions).collect(), expected)
+
+
+def test_the_fifth_percentile_of_a_national_subscriber_base(spark):
+    scores = spark.range(4_282_822)
+    cut = exact_quantiles(scores, ["id"], {"cut": 0.05}).first().cut
+    assert scores.where(F.col("id") < cut).count() == 214_142

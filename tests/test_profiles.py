@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from callsieve.functions.calls import INCOMING, OUTGOING
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES, build_profiles, clean_features
-from callsieve.operators.refresh import Cohort
 from tests.builders import WATCHED, at, by_key, call, frame
 from tests.comparison import assert_same_rows
 

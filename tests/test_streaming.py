@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +122,20 @@ def test_an_older_request_never_replaces_a_newer_one(spark, after, tmp_path, wor
     assert set(by_key(rejected.read(), "request_id")) == {3}
 
 
+def test_with_an_interval_a_stream_keeps_watching(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path, cdr=[call("a")])
+    profiles = Stream(Run(spark, data_dir, workspace), "profiles").table("profiles")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(calls.stream_subscriber_features, spark, data_dir, workspace, pace=Pace("1 second"))
+        while not (profiles.exists() or running.done()):
+            time.sleep(0.2)
+        write_tables(data_dir, cdr=[call("a", peer="another")])
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert by_key(running.result())["a"].out_peers == 2
+
+
 def test_streamed_rejects_reach_the_quarantine_and_the_session_is_left_as_it_was(spark, awkward_dir, workspace):
     before = dict(spark.conf.getAll)
     stream_ingest_uploads(spark, awkward_dir, workspace)
