@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -34,19 +36,23 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request) -> dict[str, Future]:
-    """The outcomes of the selected jobs on one set of tables. Small jobs mostly wait, so several run at once."""
-    data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+def outcomes_on(spark, request) -> Callable[[str], dict[str, Future]]:
+    """Compare all selected jobs on a set of tables, once. Small jobs mostly wait, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if "outcomes_on" in item.fixturenames]
 
-    def compare(name: str) -> None:
+    def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir).drop("detected_at"), data_dir, STATEMENTS[name])
 
-    with settings(spark, CLUSTER_LIKE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
-        names = [case["name"] for case in cases if case["comparisons"] == request.param]
-        return {name: pool.submit(compare, name) for name in names}
+    @cache
+    def outcomes(tables: str) -> dict[str, Future]:
+        data_dir = request.getfixturevalue(tables)
+        names = [case["name"] for case in cases if case["tables"] == tables]
+        with settings(spark, CLUSTER_LIKE if tables == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, name, data_dir) for name in names}
 
+    return outcomes
 
-@pytest.mark.parametrize(("comparisons", "name"), CASES, indirect=["comparisons"], scope="module")
-def test_job_matches_its_statement(comparisons, name):
-    comparisons[name].result()
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_statement(outcomes_on, tables, name):
+    outcomes_on(tables)[name].result()
