@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Sequence
 from functools import cached_property
@@ -21,13 +22,13 @@ CACHE_BYTES = 64 * 2**20
 
 _BYTES_PER_ENTRY = 120
 _MISSES_BEFORE_RESET = 16
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 
 # All ASCII punctuation but the brackets and bars that special tokens are written with.
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@\\^`{}~"
 
-# No word contains this, because texts are cut in the middle of it.
-_DIVIDER = b"\x01! \x02"
+# A space or line end, then Latin-1 letters. The tokens of such a word spell exactly as many bytes as it has.
+_PLAIN_WORD = r"^[ \n](?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 
 # Steps of a tokenizer that never look across the start of white space, or from a letter to punctuation.
 _LOCAL_NORMALIZERS = (
@@ -79,10 +80,15 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
-        if self._by_word:
-            tokenizer.add_tokens([AddedToken(_DIVIDER.decode(), normalized=False)])
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id, how many bytes a token spells. The mark of a word's end stands for one, its white space."""
+        vocabulary, end_mark = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix or " "
+        sizes = [len(token.replace(end_mark, " ")) for token in vocabulary]
+        return np.bincount(list(vocabulary.values()), sizes).astype(np.int64)
+
     def _whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All the ids, and the offset at which each text's begin."""
         strings = [text.decode(errors="replace") for text in texts]
@@ -95,27 +101,28 @@ class TextEncoder:
         words = chunks.distinct.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._cache.get, words), object, len(words))
         missing = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[first : first + _WORDS_PER_CALL]
-            encoded[some] = self._learn(words[some])
+        is_plain = pc.match_substring_regex(chunks.distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for kind, encode in ((missing[is_plain], self._in_a_row), (missing[~is_plain], self._whole)):
+            for first in range(0, len(kind), _WORDS_PER_CALL):
+                some = kind[first : first + _WORDS_PER_CALL]
+                encoded[some] = byte_strings(*encode(words[some])).to_numpy(zero_copy_only=False)
+        self._remember(words[missing], encoded[missing])
         per_chunk = pa.array(encoded, pa.binary()).take(chunks.codes)
         offsets = offsets_of(pc.binary_length(per_chunk).to_numpy())[chunks.offsets] // 4
         return np.frombuffer(per_chunk.buffers()[2], np.int32, offsets[-1]), offsets
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        """The ids of each word as bytes. One call for many words costs half as much as a call for each."""
-        ids, _ = self._whole([_DIVIDER.join(words)])
-        dividers = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER.decode()))
-        ends = np.append(dividers, len(ids)) - np.arange(len(words))
-        encoded = byte_strings(np.delete(ids, dividers), np.append(0, ends)).to_numpy(zero_copy_only=False)
+    def _in_a_row(self, plain_words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_whole`, in half the time: encode the words as one text and part the ids by their lengths."""
+        ids, _ = self._whole([b"".join(plain_words)])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, plain_words))))
 
-        # The first words met are mostly the common ones, so a full cache is kept until it has missed a great many.
+    def _remember(self, words: Sequence[bytes], encoded: Sequence[bytes]) -> None:
+        """The first words met are mostly the common ones, so a full cache is kept until it has missed a great many."""
         if self._learnt_bytes > _MISSES_BEFORE_RESET * self._cache_bytes:
             self._cache, self._learnt_bytes = {}, 0
-        self._learnt_bytes += sum(map(len, words)) + ids.nbytes + _BYTES_PER_ENTRY * len(words)
+        self._learnt_bytes += sum(map(len, words)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(words)
         if self._learnt_bytes <= self._cache_bytes:
             self._cache.update(zip(words, encoded))
-        return encoded
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -124,8 +131,8 @@ def _encodes_words_alone(definition: dict) -> bool:
         return step.get(members, [step]) if step else []
 
     def stays_whole(token: dict) -> bool:
-        is_cut = _between_words(np.frombuffer(token["content"].encode(), np.uint8)).any()
-        return not (is_cut or token["content"][0] in " \n" or token["lstrip"] or token["rstrip"] or token["single_word"])
+        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not reaches_out and re.fullmatch(r"[<\[][\w|]+[>\]]", token["content"], re.ASCII) is not None
 
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
