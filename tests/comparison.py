@@ -10,18 +10,14 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsieve.sources.schemas import INPUT_TABLES
-
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The ``(name, type)`` columns and the rows of a statement over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
