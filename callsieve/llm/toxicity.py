@@ -74,7 +74,7 @@ class ToxicityModel:
         positives = examples.select("draw", _features(terms)).toArrow()
 
         def train(bag: pa.Table) -> pa.Table:
-            weights = minimise_risk(_Matrix.of(positives, len(terms)), _Matrix.of(bag, len(terms)), prior, training)
+            weights = minimise_risk(TermMatrix.of(positives, len(terms)), TermMatrix.of(bag, len(terms)), prior, training)
             return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
         bags = F.pmod("draw", F.lit(math.ceil(corpus_size / training.bag_rows)))
@@ -111,7 +111,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 @dataclass(frozen=True)
-class _Matrix:
+class TermMatrix:
     """A sparse matrix of texts by terms. A last column of ones, for the bias, is implied."""
 
     height: int
@@ -121,7 +121,7 @@ class _Matrix:
     values: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, width: int) -> _Matrix:
+    def of(cls, table: pa.Table, width: int) -> TermMatrix:
         features = table.sort_by("draw")["features"].combine_chunks()
         rows, _ = unrolled(features.value_lengths().to_numpy())
         cells = features.flatten()
@@ -136,7 +136,7 @@ class _Matrix:
         return np.append(sums, factors.sum()) / self.height
 
 
-def minimise_risk(toxic: _Matrix, unlabelled: _Matrix, prior: float, training: ToxicityTraining) -> np.ndarray:
+def minimise_risk(toxic: TermMatrix, unlabelled: TermMatrix, prior: float, training: ToxicityTraining) -> np.ndarray:
     """The weights, bias last, that minimise the logistic loss on toxic and on clean texts.
 
     There are no clean examples, so their loss is that of the unlabelled texts less the part which the toxic
@@ -201,13 +201,13 @@ def _terms(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.counts, np.append(words.text_of, words.text_of[longer]), np.append(words.hashes, ~stems).view(np.int64)
 
 
-def _densities(block: pa.RecordBatch, index: pd.Index) -> _Matrix:
+def _densities(block: pa.RecordBatch, index: pd.Index) -> TermMatrix:
     """Each indexed term's occurrences per hundred words, damped so that no single term decides by sheer repetition."""
     sizes, rows, terms = _terms(block)
     columns = index.get_indexer(terms)
     cells, counts = np.unique(((rows << 32) + columns)[columns >= 0], return_counts=True)
     rows, columns = cells >> 32, cells & 0xFFFFFFFF
-    return _Matrix(len(block), len(index), rows, columns, np.tanh(100 * counts / (sizes[rows] + _SMOOTHING_WORDS)))
+    return TermMatrix(len(block), len(index), rows, columns, np.tanh(100 * counts / (sizes[rows] + _SMOOTHING_WORDS)))
 
 
 def _features(terms: np.ndarray) -> Column:
