@@ -19,8 +19,10 @@ from callsieve.llm.blocks import block_column, in_blocks, lists, offsets_of, tex
 from callsieve.llm.words import LOWER_ALPHANUMERIC, Words
 from callsieve.sources.scratch import scratch_table
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 5, 6, 7)
 _SMOOTHING_WORDS = 50
+_DENSITY_CEILING = 3
+_MILLIONTHS = 10**6
 _CERTAIN = 1e-9
 
 
@@ -31,21 +33,22 @@ class ToxicityTraining:
     ``max_examples`` bounds the confirmed texts that are used; the unlabelled ones all are, in bags of about
     ``bag_rows``. Of the ``max_candidates`` commonest terms in the examples, the model takes at most
     ``max_terms``: those whose excess over the corpus has a log-likelihood ratio of ``min_evidence`` or more.
+    The lasso ``penalty`` falls with the root of the number of examples, and rises for terms that clean texts use too.
     """
 
     max_examples: int = 10_000
     bag_rows: int = 20_000
     max_candidates: int = 2**18
     max_terms: int = 2048
-    min_evidence: float = 5.0
+    min_evidence: float = 1.0
     steps: int = 200
     learning_rate: float = 0.3
-    penalty: float = 1e-4
+    penalty: float = 4e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic weights on how densely certain terms occur. A term is a word or the stem of a long word."""
+    """Logistic weights on how densely certain terms occur. A term is a word or one of its stems."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -74,7 +77,7 @@ class ToxicityModel:
         positives = examples.select("draw", _features(terms)).toArrow()
 
         def train(bag: pa.Table) -> pa.Table:
-            weights = minimise_risk(TermMatrix.of(positives, len(terms)), TermMatrix.of(bag, len(terms)), prior, training)
+            weights = minimise_risk(*[TermMatrix.of(rows, len(terms)) for rows in (positives, bag)], prior, training)
             return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
         bags = F.pmod("draw", F.lit(math.ceil(corpus_size / training.bag_rows)))
@@ -144,13 +147,15 @@ def minimise_risk(toxic: TermMatrix, unlabelled: TermMatrix, prior: float, train
     step then climbs back instead of going further down. Terms can only count against a text.
     """
     weights = np.append(np.zeros(toxic.width), _logit(prior))
+    overall, in_toxic = (texts.mean_row(np.ones(texts.height))[:-1] for texts in (unlabelled, toxic))
+    penalties = training.penalty / math.sqrt(toxic.height) * np.maximum(overall / (prior * in_toxic + _CERTAIN), 0.5)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
         on_toxic, on_unlabelled = toxic.times(weights), unlabelled.times(weights)
         clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_toxic).mean()
         clean_slope = unlabelled.mean_row(_sigmoid(on_unlabelled)) - prior * toxic.mean_row(_sigmoid(on_toxic))
         slope = clean_slope - prior * toxic.mean_row(_sigmoid(-on_toxic)) if clean_risk >= 0 else -clean_slope
-        slope[:-1] += training.penalty
+        slope[:-1] += penalties
         # Adam (Kingma and Ba, ICLR 2015), slowing down towards the end.
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
@@ -160,7 +165,7 @@ def minimise_risk(toxic: TermMatrix, unlabelled: TermMatrix, prior: float, train
 
 
 def _telling_terms(examples: DataFrame, corpus: DataFrame, corpus_size: int, training: ToxicityTraining) -> np.ndarray:
-    """The terms that far more of the examples contain than their share of all documents would suggest."""
+    """The terms that are far denser in the examples than in the whole corpus."""
 
     def distinct_terms(block: pa.RecordBatch) -> pa.Array:
         _, rows, terms = _terms(block)
@@ -169,36 +174,38 @@ def _telling_terms(examples: DataFrame, corpus: DataFrame, corpus_size: int, tra
 
     used = examples.select(F.explode(block_column(distinct_terms, "array<long>", text=text_bytes())).alias("term"))
     common = used.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
-    candidates = common.limit(training.max_candidates).toArrow()
-    terms, observed = candidates["term"].to_numpy(), candidates["count"].to_numpy()
+    terms = common.limit(training.max_candidates).toArrow()["term"].to_numpy()
     if not len(terms) or not corpus_size:
         return terms[:0]
-    expected = np.maximum(_document_counts(corpus, terms), 1) / corpus_size * examples.count()
+    observed = _density_sums(examples, terms)
+    expected = _density_sums(corpus, terms) / corpus_size * examples.count()
     evidence = np.where(observed > expected, observed * np.log(observed / expected) - observed + expected, 0)
     best = np.argsort(-evidence, kind="stable")[: training.max_terms]
     return terms[best[evidence[best] >= training.min_evidence]]
 
 
-def _document_counts(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """How many of all the documents contain each term. A task passes on one count per term."""
+def _density_sums(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Each term's density, summed over all the documents and never quite zero. A task passes on one sum per term."""
     index = pd.Index(terms)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(index), np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(index), np.int64)
         for block in in_blocks(batches):
-            counts += np.bincount(_densities(block, index).columns, minlength=len(index))
-        yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
+            matrix = _densities(block, index)
+            np.add.at(sums, matrix.columns, (matrix.values * _MILLIONTHS).astype(np.int64))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "sum": sums[sums > 0]})
 
-    partial = documents.select(text_bytes().alias("text")).mapInArrow(count, "place long, count long")
-    totals = partial.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["place"].to_numpy(), totals["count"].to_numpy(), len(terms))
+    partial = documents.select(text_bytes().alias("text")).mapInArrow(add_up, "place long, sum long")
+    totals = partial.groupBy("place").agg(F.sum("sum").alias("sum")).toArrow()
+    return (np.bincount(totals["place"].to_numpy(), totals["sum"].to_numpy(), len(terms)) + 1) / _MILLIONTHS
 
 
 def _terms(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of words in each text, and the row and hash of every occurrence of a term."""
     words = Words(block["text"].to_pylist(), LOWER_ALPHANUMERIC)
-    longer, stems = words.stems(_STEM_BYTES)
-    return words.counts, np.append(words.text_of, words.text_of[longer]), np.append(words.hashes, ~stems).view(np.int64)
+    stemmed, stems = map(np.concatenate, zip(*map(words.stems, _STEM_BYTES)))
+    terms = np.append(words.hashes, ~stems).view(np.int64)
+    return words.counts, np.append(words.text_of, words.text_of[stemmed]), terms
 
 
 def _densities(block: pa.RecordBatch, index: pd.Index) -> TermMatrix:
@@ -207,7 +214,8 @@ def _densities(block: pa.RecordBatch, index: pd.Index) -> TermMatrix:
     columns = index.get_indexer(terms)
     cells, counts = np.unique(((rows << 32) + columns)[columns >= 0], return_counts=True)
     rows, columns = cells >> 32, cells & 0xFFFFFFFF
-    return TermMatrix(len(block), len(index), rows, columns, np.tanh(100 * counts / (sizes[rows] + _SMOOTHING_WORDS)))
+    densities = 100 * counts / (sizes[rows] + _SMOOTHING_WORDS)
+    return TermMatrix(len(block), len(index), rows, columns, _DENSITY_CEILING * np.tanh(densities / _DENSITY_CEILING))
 
 
 def _features(terms: np.ndarray) -> Column:
