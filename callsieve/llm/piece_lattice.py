@@ -81,7 +81,8 @@ class Lattice:
         self._first_node = offsets_of(widths)
 
         # Row r is about the piece that begins r bytes back: its trie node, and the log weight of all before it.
-        nodes, before, total = np.empty((0, len(strings)), np.int64), np.empty((0, len(strings))), np.zeros(len(strings))
+        nodes, before = np.empty((0, len(strings)), np.int64), np.empty((0, len(strings)))
+        total = np.zeros(len(strings))
         edges = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0))]
         for depth, width in enumerate(widths):
             nodes = np.vstack([np.full(width, vocabulary.root), nodes[:, :width]])

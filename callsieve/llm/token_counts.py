@@ -62,7 +62,7 @@ def count_tokens(
         F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
     )
-    spans = "transform(ends, (stop, i) -> struct(i AS place, coalesce(get(ends, i - 1), end_before) + 1 AS start, stop))"
+    spans = "transform(ends, (stop, i) -> struct(i, coalesce(get(ends, i - 1), end_before) + 1, stop))"
     return (
         scanned.join(carried, ["path", "first"])
         .selectExpr("path", "size", "documents_before", f"inline({spans}) AS (place, start, stop)")

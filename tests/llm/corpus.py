@@ -50,8 +50,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def odd_rows(long_words: int = 200_000) -> list[tuple[int | None, str | None]]:
     """The odd texts, one longer than a block, a repeated row, two rows that share an id and two without one."""
     texts = [*ODD_TEXTS, prose(900, long_words)]
-    twice, shared, nameless = [(950, prose(901, 80))] * 2, [(951, "left"), (951, "right")], [(None, "no id"), (None, None)]
-    return [*enumerate(texts, 900), *twice, *shared, *nameless]
+    twice = [(950, prose(901, 80))] * 2
+    return [*enumerate(texts, 900), *twice, (951, "left"), (951, "right"), (None, "no id"), (None, None)]
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:

@@ -30,7 +30,8 @@ def test_draws_follow_the_exact_distribution_over_all_segmentations(text, alpha)
     vocabulary, draws = PieceVocabulary(MODEL_FILE, alpha), 40_000
     possible = list(segmentations("▁" + text.replace(" ", "▁")))
     weights = np.exp([vocabulary.log_weights[list(ids)].sum() for ids in possible])
-    seen = Counter(map(tuple, segment(vocabulary, [text.encode()] * draws, np.arange(draws, dtype=np.uint64)).to_pylist()))
+    drawn = segment(vocabulary, [text.encode()] * draws, np.arange(draws, dtype=np.uint64))
+    seen = Counter(map(tuple, drawn.to_pylist()))
     expected = draws * weights / weights.sum()
     assert seen.keys() <= set(possible) and len(seen) > 5
     assert (np.abs([seen[ids] for ids in possible] - expected) < 5 * np.sqrt(expected) + 2).all()

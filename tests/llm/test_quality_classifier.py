@@ -62,8 +62,8 @@ def test_labels_that_allow_no_split_give_a_constant(spark, labels, score):
 
 
 def test_no_documents(spark):
-    nothing = documents(spark, [])
-    assert score_quality(nothing, RuleEnsemble.fit(nothing, small_frame(spark, LABELS, "doc_id long, label int"))).isEmpty()
+    nothing, labels = documents(spark, []), small_frame(spark, LABELS, "doc_id long, label int")
+    assert score_quality(nothing, RuleEnsemble.fit(nothing, labels)).isEmpty()
 
 
 def test_the_lasso_meets_its_optimality_conditions():

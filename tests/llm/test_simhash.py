@@ -62,7 +62,8 @@ def rows():
 
 def test_odd_rows_are_grouped_as_by_brute_force(spark, rows):
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
-    assert_same_rows([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found], expected_components(rows))
+    components = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert_same_rows(components, expected_components(rows))
     assert {row.component_id for row in found if row.doc_id in (5, 6, 7)} == {5}
 
 

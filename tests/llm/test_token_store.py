@@ -23,7 +23,8 @@ ROWS = [*odd_rows(long_words=50_000), *[(number, prose(number, 150)) for number
 
 def tangled_texts():
     """Made-up jumbles of everything at which a text might be cut wrongly."""
-    parts = [*"  \n\n\t\r\x1c\x85\xa0\u2003\u0301.,'!<|>_1éÉÿß×İΣ語", "'s", "'ll", "ab", "The", " word", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r\x1c\x85\xa0\u2003\u0301.,'!<|>_1éÉÿß×İΣ語"]
+    parts += ["'s", "'ll", "ab", "The", " word", "<|endoftext|>"]
     draw = random.Random(6)
     return [text or "" for text in ODD_TEXTS] + ["".join(draw.choices(parts, k=30)) for _ in range(1500)]
 

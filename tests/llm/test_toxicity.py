@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsieve.llm import jobs
-from callsieve.llm.toxicity import TermMatrix, ToxicityModel, ToxicityTraining, drop_toxic, minimise_risk, score_toxicity
+from callsieve.llm.toxicity import (
+    TermMatrix,
+    ToxicityModel,
+    ToxicityTraining,
+    drop_toxic,
+    minimise_risk,
+    score_toxicity,
+)
 from callsieve.sources.tables import small_frame
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
 
