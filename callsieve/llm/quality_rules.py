@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.llm import text_statistics as stats
-from callsieve.llm.rows import fields_once, let, named, packed, unpacked
+from callsieve.llm.rows import fields_once, let, packed, unpacked
 from callsieve.sources.scratch import scratch_table
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -109,7 +109,7 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _measure(words: Column, limits: QualityLimits) -> Column:
     text, has_reference = F.col("text"), F.col("char_shares").isNotNull()
-    word_shares = _shares(_with_rest(_occurrences(F.col("common_words"), words), F.size(words)))
+    word_shares = _shares(_with_rest(stats.occurrences(F.col("common_words"), words), F.size(words)))
     word_distance = jensen_shannon_distance(word_shares, F.col("word_shares"))
 
     def measures(chars: Column) -> Column:
@@ -137,15 +137,6 @@ def _too_far(distance: Column, limit: float, bins: Column, observations: Column)
     return F.coalesce(distance * distance - chance_divergence > limit**2, F.lit(False))
 
 
-def _occurrences(wanted: Column, words: Column) -> Column:
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(wanted, word)), 0)
-
-    def counts(found: Column) -> Column:
-        return F.transform(wanted, lambda _, i: F.size(found) - F.size(F.array_remove(found, (i + 1).cast("long"))))
-
-    return let(places, counts)
-
-
 def _with_rest(counts: Column, total: Column) -> Column:
     return let(counts.cast("array<double>"), lambda each: F.concat(each, F.array(total - stats.array_sum(each))))
 

@@ -1,4 +1,7 @@
-"""Counts over a whole text as built-in column expressions. None takes more than n log n steps."""
+"""Counts over a whole text as built-in column expressions. None takes more than n log n steps.
+
+Spark interprets lambdas, so whatever is done for every word is left to functions that loop by themselves.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsieve.llm.rows import let, named
+from callsieve.llm.rows import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,7 +30,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``, found without a regular expression."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def lines_of(text: Column) -> Column:
@@ -59,8 +65,8 @@ def repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more, the first time included."""
 
     def covered_by_repeats(windows: Column) -> Column:
-        placed = F.sort_array(F.transform(windows, lambda window, i: F.struct(*named(window=window, start=i))))
-        return let(F.sort_array(let(placed, beside_an_equal)["start"]), covered_from)
+        placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
+        return let(F.sort_array(let(F.sort_array(placed), beside_an_equal)["start"]), covered_from)
 
     def beside_an_equal(placed: Column) -> Column:
         return F.filter(
@@ -70,12 +76,24 @@ def repeated_words(words: Column, width: int) -> Column:
     def covered_from(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(width))))
 
-    # Inside a lambda, slice() would copy the whole array for every window.
-    firsts = F.sequence(F.lit(0), F.size(words) - width)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", *[words[first + place] for place in range(width)]))
-    count = let(windows, lambda each: F.when(repeats_in(each) > 0, covered_by_repeats(each)))
-    return F.coalesce(F.when(F.size(words) > width, count), F.lit(0)).cast("long")
+    windows = F.regexp_extract_all(_spaced(words), F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++"))
+    return let(windows, lambda each: F.when(repeats_in(each) > 0, covered_by_repeats(each)).otherwise(0)).cast("long")
+
+
+def occurrences(wanted: Column, words: Column) -> Column:
+    """How often each of a few ``wanted`` words occurs."""
+    choices = F.array_join(F.transform(wanted, lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0")), "|")
+
+    def counts(found: Column) -> Column:
+        return F.transform(wanted, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+
+    return let(F.regexp_extract_all(_spaced(words), F.concat(F.lit(" ("), choices, F.lit(")(?= )"))), counts)
 
 
 def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _spaced(words: Column) -> Column:
+    """The words with one space before, between and after them."""
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
