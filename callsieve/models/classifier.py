@@ -21,16 +21,12 @@ from callsieve.session import materialize
 from callsieve.sources.tables import small_frame
 
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with logistic loss.
-
-    A split must gain at least one row's worth, which keeps late trees from fitting noise.
-    """
+    """Gradient-boosted trees with logistic loss."""
 
     name = "boosted_trees"
     trees: int = 200
@@ -39,13 +35,12 @@ class BoostedTrees:
     bins: int = 256
     seed: int = SEED
 
-    def estimator(self, rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             maxBins=self.bins,
-            minInfoGain=1 / rows,
             seed=self.seed,
         )
 
@@ -60,7 +55,7 @@ class RandomForest:
     bins: int = 256
     seed: int = SEED
 
-    def estimator(self, rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         return RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed)
 
 
@@ -71,7 +66,7 @@ class Logistic:
     name = "logistic"
     penalty: float = 0.05
 
-    def estimator(self, rows: int) -> Estimator:
+    def estimator(self) -> Estimator:
         return LogisticRegression(regParam=self.penalty)
 
 
@@ -104,7 +99,8 @@ class Classifier:
     ) -> Classifier:
         """Learn ``label`` from all rows. Fraud rows weigh ``fraud_weight``, by default enough to balance.
 
-        Rows are laid out by subscriber first, so the model does not depend on how they arrived.
+        Rows are laid out by subscriber first, so the model depends neither on how they arrived
+        nor on the size of the cluster.
         """
         normals, frauds = class_sizes(labelled)
         if normals + frauds == 0:
@@ -113,11 +109,11 @@ class Classifier:
             fraud_weight = balancing_weight(normals, frauds)
         weight = F.when(F.col("label") == 1, float(fraud_weight)).otherwise(1.0).alias("weight")
 
-        tasks = _training_tasks(labelled.sparkSession, normals + frauds)
+        tasks = math.ceil((normals + frauds) / _ROWS_PER_TASK)
         rows = labelled.select("msisdn", "label", *features).repartition(tasks, "msisdn").sortWithinPartitions("msisdn")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         examples = assembler.transform(clean_features(rows, features)).select("features", "label", weight)
-        model = learner.estimator(normals + frauds).setWeightCol("weight").fit(materialize(examples))
+        model = learner.estimator().setWeightCol("weight").fit(materialize(examples))
         return cls(PipelineModel([assembler, model]))
 
     @property
@@ -147,8 +143,3 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         return cls(PipelineModel.read().session(spark).load(folder))
-
-
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(useful, math.ceil(rows / _MAX_ROWS_PER_TASK))
