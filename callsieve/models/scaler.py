@@ -25,12 +25,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, profiles: DataFrame, features: Sequence[str]) -> Scaler:
-        moments = [F.array(*map(moment, features)) for moment in (F.avg, F.stddev_pop)]
-        means, deviations = clean_features(profiles, features).agg(*moments).first()
-        return cls(
-            {feature: mean or 0.0 for feature, mean in zip(features, means)},
-            {feature: deviation or 0.0 for feature, deviation in zip(features, deviations)},
-        )
+        """A constant feature is told by its extremes, since merging partial moments leaves rounding noise."""
+        figures = [F.array(*map(figure, features)) for figure in (F.avg, F.stddev_pop, F.min, F.max)]
+        measured = clean_features(profiles, features).agg(*figures).first()
+        means, deviations = {}, {}
+        for feature, mean, deviation, lowest, highest in zip(features, *measured):
+            means[feature], deviations[feature] = (lowest or 0.0, 0.0) if lowest == highest else (mean, deviation)
+        return cls(means, deviations)
 
     @property
     def features(self) -> list[str]:
