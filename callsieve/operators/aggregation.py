@@ -6,11 +6,10 @@ the values of a key as a set, and every step can spill to disk.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,10 @@ from callsieve.session import shuffle_partitions
 
 _ROWS_PER_TASK = 200_000
 _MAX_EXTRA_TASKS = 2000
+_PARTITIONS_PER_SALT = 4
+
+# Every row has exactly one value of the first kind, null or not, so the totals are taken from those.
+_HOLDS_TOTALS = "_kind = 0"
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,112 @@ class Distinct:
     mark: str = "1"
 
 
+class Aggregation:
+    """The named measures per key.
+
+    Halfway stand the *tallies*, one row per key and value seen. Unlike distinct counts, the tallies of
+    two sets of rows add up to those of both, so they can be stored and merged with later ones.
+    """
+
+    def __init__(self, keys: Sequence[str], measures: Mapping[str, Total | Distinct]):
+        self.keys, self.tally_key = list(keys), [*keys, "_kind", "_value"]
+        self._totals = {name: each for name, each in measures.items() if isinstance(each, Total)}
+        self._distincts = {name: each for name, each in measures.items() if isinstance(each, Distinct)}
+        self._values = list(dict.fromkeys(each.value for each in self._distincts.values()))
+        self._marks = {each.mark: f"_{name}_mark" for name, each in self._distincts.items()}
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """One row per key. A stream must be written in update mode."""
+        if not self._distincts:
+            return rows.selectExpr(*self.keys, *self._amounts()).groupBy(*self.keys).agg(*self._folds())
+        return self._of_stream(rows) if rows.isStreaming else self._of_batch(rows)
+
+    def tallies(self, rows: DataFrame) -> DataFrame:
+        return self.merged(self._split(self._narrow(rows)))
+
+    def merged(self, tallies: DataFrame, *within: str) -> DataFrame:
+        """Tallies in which a key and value may recur, with each once."""
+        marks = [F.expr(f"bit_or({mark}) AS {mark}") for mark in self._marks.values()]
+        return tallies.groupBy(*self.tally_key, *within).agg(*self._folds(), *marks)
+
+    def of_tallies(self, tallies: DataFrame) -> DataFrame:
+        """One row per key from merged tallies."""
+        counts = [F.sum(F.bit_count(marks)).alias(name) for name, marks in self._tallied_marks().items()]
+        return tallies.groupBy(*self.keys).agg(*self._folds(_HOLDS_TOTALS), *counts)
+
+    def _of_batch(self, rows: DataFrame) -> DataFrame:
+        """Read and shuffle each row once, where ``count_distinct`` would shuffle a copy of it for each count.
+
+        The rows of an ordinary key travel to one task and are split into their values only there. Those of
+        a busy key go to a task per input partition, and their tallies then meet by value, all over the cluster.
+        """
+        load, narrow = KeyLoad.estimate(rows, self.keys), self._narrow(rows)
+        if not load.busy_keys:
+            return self.of_tallies(self.merged(self._split(by_key(narrow, self.keys, load.rows))))
+        salted = narrow.withColumn("_salt", F.when(load.is_busy, F.spark_partition_id()).otherwise(0))
+        tallies = self.merged(self._split(by_key(salted, [*self.keys, "_salt"], load.rows)), "_salt")
+        counts = [
+            F.when(load.is_busy, F.bit_count(F.bit_or(marks))).otherwise(F.sum(F.bit_count(marks))).alias(name)
+            for name, marks in self._tallied_marks().items()
+        ]
+        by_value_if_busy = [F.when(load.is_busy, F.col(part)) for part in ("_kind", "_value")]
+        parts = tallies.groupBy(*self.keys, *by_value_if_busy).agg(*self._folds(_HOLDS_TOTALS), *counts)
+        return parts.groupBy(*self.keys).agg(*self._folds(), *[F.sum(name).alias(name) for name in self._distincts])
+
+    def _of_stream(self, rows: DataFrame) -> DataFrame:
+        """Count first sightings. The state has small entries for the values seen, not a growing set per key.
+
+        On a stream, ``dropDuplicates`` shuffles every row, and all calls of a busy number from its one device
+        would land in the same task. So it runs twice, first with a salt that spreads them.
+        """
+        salts = math.ceil(shuffle_partitions(rows.sparkSession) / _PARTITIONS_PER_SALT)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+        sightings = self._split(self._narrow(salted, "_salt")).where("_value IS NOT NULL")
+        thinned = sightings.select(*self.tally_key, *self._marks.values(), "_salt").dropDuplicates()
+
+        per_measure = [
+            f"{position}, if(_kind = {self._values.index(each.value)}, bigint({self._marks[each.mark]}), 0)"
+            for position, each in enumerate(self._distincts.values())
+        ]
+        stacked = f"stack({len(per_measure)}, {', '.join(per_measure)}) AS (_measure, _mark)"
+        firsts = thinned.selectExpr(*self.keys, "_value", stacked).where("_mark <> 0").dropDuplicates()
+        amounts = rows.selectExpr(*self.keys, *self._amounts())
+        both = amounts.unionByName(firsts.select(*self.keys, "_measure"), allowMissingColumns=True)
+        counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(self._distincts)]
+        return both.groupBy(*self.keys).agg(*self._folds(), *counts)
+
+    def _narrow(self, rows: DataFrame, *also: str) -> DataFrame:
+        def where_counted(value: str) -> str:
+            its_marks = [distinct.mark for distinct in self._distincts.values() if distinct.value == value]
+            return f"if(({' | '.join(its_marks)}) <> 0, {value}, NULL)"
+
+        values = [f"{where_counted(value)} AS _value{kind}" for kind, value in enumerate(self._values)]
+        marks = [f"{mark} AS {column}" for mark, column in self._marks.items()]
+        return rows.selectExpr(*self.keys, *self._amounts(), *values, *marks, *also)
+
+    def _split(self, narrow: DataFrame) -> DataFrame:
+        kinds = ", ".join(f"{kind}, string(_value{kind})" for kind in range(len(self._values)))
+        stacked = narrow.selectExpr("*", f"stack({len(self._values)}, {kinds}) AS (_kind, _value)")
+        return stacked.where("_kind = 0 OR _value IS NOT NULL")
+
+    def _tallied_marks(self) -> dict[str, Column]:
+        """For each distinct count, the bits that a tally adds to it."""
+        marks = {}
+        for name, distinct in self._distincts.items():
+            is_its_value = f"_kind = {self._values.index(distinct.value)} AND _value IS NOT NULL"
+            marks[name] = F.expr(f"if({is_its_value}, {self._marks[distinct.mark]}, 0)")
+        return marks
+
+    def _amounts(self) -> list[str]:
+        return [f"{total.value} AS {name}" for name, total in self._totals.items()]
+
+    def _folds(self, where: str = "true") -> list[Column]:
+        return [F.expr(f"{each.fold}({name}) FILTER (WHERE {where}) AS {name}") for name, each in self._totals.items()]
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Total | Distinct]) -> DataFrame:
     """One row per key with the named measures. A stream must be written in update mode."""
-    totals = {name: measure for name, measure in measures.items() if isinstance(measure, Total)}
-    distincts = {name: measure for name, measure in measures.items() if isinstance(measure, Distinct)}
-    if not distincts:
-        return rows.selectExpr(*keys, *_amounts(totals)).groupBy(*keys).agg(*_folds(totals))
-    plan = _aggregate_stream if rows.isStreaming else _aggregate_batch
-    return plan(rows, keys, totals, distincts)
+    return Aggregation(keys, measures).of(rows)
 
 
 def aggregate_to_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
@@ -63,91 +164,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
 
 
-def _amounts(totals: Mapping[str, Total]) -> list[str]:
-    return [f"{total.value} AS {name}" for name, total in totals.items()]
-
-
-def _folds(totals: Mapping[str, Total], where: str = "true") -> list[Column]:
-    return [F.expr(f"{total.fold}({name}) FILTER (WHERE {where}) AS {name}") for name, total in totals.items()]
-
-
-def _aggregate_batch(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], distincts: Mapping[str, Distinct]
-) -> DataFrame:
-    """Shuffle each row once, where ``count_distinct`` would shuffle a copy of it for each count.
-
-    The rows of an ordinary key travel to one task and are split into their values only there. Those
-    of a busy key are split and combined first and travel by value, which spreads them over all tasks.
-    """
-    values = list(dict.fromkeys(distinct.value for distinct in distincts.values()))
-    marks = {distinct.mark: f"_{name}_mark" for name, distinct in distincts.items()}
-
-    def where_counted(value: str) -> str:
-        its_marks = [distinct.mark for distinct in distincts.values() if distinct.value == value]
-        return f"if(({' | '.join(its_marks)}) <> 0, {value}, NULL)"
-
-    def per_value(part: DataFrame) -> DataFrame:
-        kinds = ", ".join(f"{kind}, string(_value{kind})" for kind in range(len(values)))
-        return (
-            part.selectExpr("*", f"stack({len(values)}, {kinds}) AS (_kind, _value)")
-            .where("_kind = 0 OR _value IS NOT NULL")
-            .groupBy(*keys, "_kind", "_value")
-            .agg(*_folds(totals), *[F.expr(f"bit_or({mark}) AS {mark}") for mark in marks.values()])
-        )
-
-    def count(distinct: Distinct) -> str:
-        is_its_value = f"_kind = {values.index(distinct.value)} AND _value IS NOT NULL"
-        return f"sum(if({is_its_value}, bit_count({marks[distinct.mark]}), 0))"
-
-    narrow = rows.selectExpr(
-        *keys,
-        *_amounts(totals),
-        *[f"{where_counted(value)} AS _value{kind}" for kind, value in enumerate(values)],
-        *[f"{mark} AS {column}" for mark, column in marks.items()],
-    )
-    load = KeyLoad.estimate(rows, keys)
-    ordinary, busy = _by_key(narrow.where(~load.is_busy), keys, load.rows), narrow.where(load.is_busy)
-    # Every row has exactly one value of the first kind, null or not, so the totals are taken from those.
-    return (
-        per_value(ordinary)
-        .unionByName(per_value(busy))
-        .groupBy(*keys)
-        .agg(*_folds(totals, "_kind = 0"), *[F.expr(f"{count(each)} AS {name}") for name, each in distincts.items()])
-    )
-
-
-def _by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Partition by key as the session would, or more finely where a low setting would make tasks spill."""
     usual = shuffle_partitions(rows.sparkSession)
     factor = round(min(size / _ROWS_PER_TASK, _MAX_EXTRA_TASKS) / usual)
     return rows.repartition(factor * usual, *keys) if factor > 1 else rows.repartition(*keys)
-
-
-def _aggregate_stream(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], distincts: Mapping[str, Distinct]
-) -> DataFrame:
-    """Count first sightings. The state has one small entry per value seen, not a growing set per key."""
-    sightings = [
-        f"{position}, string({distinct.value}), {distinct.mark}" for position, distinct in enumerate(distincts.values())
-    ]
-    seen = rows.selectExpr(*keys, f"stack({len(sightings)}, {', '.join(sightings)}) AS (_measure, _value, _mark)")
-    seen = _without_nearby_repeats(seen.where("_value IS NOT NULL AND _mark <> 0"))
-    first_sightings = seen.dropDuplicates().select(*keys, "_measure")
-    both = rows.selectExpr(*keys, *_amounts(totals)).unionByName(first_sightings, allowMissingColumns=True)
-    counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(distincts)]
-    return both.groupBy(*keys).agg(*_folds(totals), *counts)
-
-
-def _without_nearby_repeats(rows: DataFrame, batches_at_once: int = 64) -> DataFrame:
-    """Drop repeats inside each task, a bounded stretch of rows at a time.
-
-    On a stream, ``dropDuplicates`` shuffles every row. All calls of a busy number from its one
-    device would then land in the same task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while stretch := list(islice(batches, batches_at_once)):
-            table = pa.Table.from_batches(stretch)
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import total
-from callsieve.operators.joins import join_null_safe
+from callsieve.operators.joins import join_null_safe, salted_lookup
 from callsieve.operators.profiles import build_profiles
 from callsieve.session import materialize
 
@@ -24,15 +24,29 @@ class Cohort:
         size = self._numbers.agg(total(F.octet_length("msisdn")) + F.count("*") * _BYTES_PER_ENTRY).first()[0]
         self._fits_broadcast = size <= max_broadcast_bytes
 
-    def profiles(self, calls: DataFrame, features: Sequence[str]) -> DataFrame:
-        """The cohort's profiles over ``calls``.
+    def profiles(self, calls: DataFrame, features: Sequence[str], per: Mapping[str, Column] | None = None) -> DataFrame:
+        """The cohort's profiles over ``calls``, apart for each of the further keys ``per``.
 
         A cohort of checked size is broadcast, and other subscribers' records end at the scan. A
         larger one is picked out after aggregation, so that raw calls never meet a join on the number.
         """
         if self._fits_broadcast:
-            return build_profiles(join_null_safe(calls, F.broadcast(self._numbers), ["msisdn"], "left_semi"), features)
-        return self.pick(build_profiles(calls, features))
+            own_calls = join_null_safe(calls, F.broadcast(self._numbers), ["msisdn"], "left_semi")
+            return build_profiles(own_calls, features, per)
+        return self.pick(build_profiles(calls, features, per))
+
+    def mark(self, rows: DataFrame, flag: str, spread_by: str) -> DataFrame:
+        """Add a ``flag`` for the cohort's rows to a table in which one number may have a great many.
+
+        Unless the cohort can be broadcast, the rows of such a number are dealt out by their ``spread_by`` value.
+        """
+        members = self._numbers.select(F.struct("msisdn").alias("_number"), F.lit(True).alias(flag))
+        keyed = rows.withColumn("_number", F.struct("msisdn"))
+        if self._fits_broadcast:
+            joined = keyed.join(F.broadcast(members), "_number", "left")
+        else:
+            joined = salted_lookup(keyed, members, "_number", spread_by, how="left")
+        return joined.drop("_number").fillna({flag: False})
 
     def pick(self, profiles: DataFrame) -> DataFrame:
         """The cohort's rows of a table with one row per subscriber."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import number_or_zero, rounded_percent, rounded_quotient
-from callsieve.operators.aggregation import Distinct, Total, aggregate
+from callsieve.operators.aggregation import Aggregation, Distinct, Total, aggregate
 
 # The three feature sets, each in the order in which models take it.
 PROFILE_FEATURES = (
@@ -76,6 +76,7 @@ _MEASURES = {
     "total_duration": Total("seconds"),
     "out_duration": Total("seconds * outgoing"),
     "in_duration": Total("seconds * incoming"),
+    "out_talk_time": Total("greatest(seconds, 0) * outgoing"),
     "first_call": Total("call_time", fold="min"),
     "last_call": Total("call_time", fold="max"),
     "out_peers": Distinct("peer", mark="outgoing"),
@@ -123,16 +124,28 @@ def build_profiles(
     ``counting`` names further conditions whose matching records are counted on the way.
     """
     per, counting = per or {}, counting or {}
-    measures = {name: Total(f"if({name}, 1, 0)") for name in counting}
-    columns = []
-    for feature in features:
-        formula, *inputs = _FORMULAS.get(feature, (None, feature))
-        measures.update({name: _MEASURES[name] for name in inputs})
-        columns.append(formula(*inputs).alias(feature) if formula else feature)
-
-    keys = [*per, "msisdn"]
+    keys, (measures, columns) = [*per, "msisdn"], _recipe(features)
+    counted = {name: Total(f"if({name}, 1, 0)") for name in counting}
     records = _described(calls).withColumns({**per, **counting})
-    return aggregate(records, keys, measures).select(*keys, *columns, *counting)
+    return aggregate(records, keys, {**counted, **measures}).select(*keys, *columns, *counting)
+
+
+class ProfileTallies:
+    """Profiles in a form that can be stored and added to: each subscriber's totals and the values it was seen with."""
+
+    def __init__(self, features: Sequence[str] = PROFILE_FEATURES):
+        measures, self._columns = _recipe(features)
+        self._aggregation = Aggregation(["msisdn"], measures)
+        self.key = self._aggregation.tally_key
+
+    def of(self, calls: DataFrame) -> DataFrame:
+        return self._aggregation.tallies(_described(calls))
+
+    def added(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        return self._aggregation.merged(first.unionByName(second))
+
+    def profiles(self, tallies: DataFrame) -> DataFrame:
+        return self._aggregation.of_tallies(tallies).select("msisdn", *self._columns)
 
 
 def clean_features(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -141,6 +154,16 @@ def clean_features(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     return profiles.select(*others, *[number_or_zero(name).alias(name) for name in features])
 
 
+def _recipe(features: Sequence[str]) -> tuple[dict[str, Total | Distinct], list[Column | str]]:
+    """The measures that ``features`` need, and the features as columns over those measures."""
+    measures, columns = {}, []
+    for feature in features:
+        formula, *inputs = _FORMULAS.get(feature, (None, feature))
+        measures.update({name: _MEASURES[name] for name in inputs})
+        columns.append(formula(*inputs).alias(feature) if formula else feature)
+    return measures, columns
+
+
 def _described(calls: DataFrame) -> DataFrame:
     return calls.withColumns(
         {

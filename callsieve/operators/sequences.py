@@ -7,12 +7,14 @@ subscriber is described by how often it takes each kind of step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import count_true, fingerprint
+from callsieve.operators.aggregation import by_key
 from callsieve.operators.ordering import SortedRows
+from callsieve.operators.skew import KeyLoad
 
 _STATES = ("short_out", "long_out", "in", "other")
 _PAUSE_SECONDS = (60, 600, 3600, 21_600, 86_400)
@@ -28,19 +30,31 @@ _ASPECTS = {
 STEP_FEATURES = tuple(kind for kinds in _ASPECTS.values() for kind in kinds)
 
 
-def call_steps(calls: DataFrame) -> DataFrame:
-    """One row per event, with the code of each aspect of the step that led to it; null for a first event.
+def step_profiles(calls: DataFrame) -> DataFrame:
+    """Per subscriber, its number of ``steps`` and, for each of ``STEP_FEATURES``, the share of that kind.
 
-    A record that was delivered twice is one event.
+    A record that was delivered twice is one event. An ordinary subscriber's events are shuffled once, to the
+    task that does all the rest; only those of a busy one are sorted across the cluster.
     """
     device = F.when(call.has_real_device(), F.col("imei"))
     compared = [fingerprint(value).alias(name) for name, value in zip(_CHANGES, (call.peer(), call.location(), device))]
-    events = calls.select("msisdn", "call_time", _state().alias("state"), *compared).distinct()
-    details = ["call_time", "state", *_CHANGES]
-    steps = SortedRows.of(events, details, by=["msisdn"]).with_previous("before", *details).rows()
+    events = calls.select("msisdn", "call_time", _state().alias("state"), *compared)
+    details, load = ["call_time", "state", *_CHANGES], KeyLoad.estimate(calls, ["msisdn"])
+
+    before = F.lag(F.struct(*details)).over(Window.partitionBy("msisdn").orderBy(*details))
+    ordinary = by_key(events.where(~load.is_busy), ["msisdn"], load.rows).distinct()
+    profiles = _shares(_steps(ordinary.withColumn("before", before)))
+    if load.busy_keys:
+        busy = SortedRows.of(events.where(load.is_busy).distinct(), details, by=["msisdn"])
+        profiles = profiles.unionByName(_shares(_steps(busy.with_previous("before", *details).rows())))
+    return profiles
+
+
+def _steps(events: DataFrame) -> DataFrame:
+    """One row per event, with the code of each aspect of the step that led to it; null for a first event."""
     before = F.col("before")
     pause = (F.col("call_time") - before["call_time"]).cast("long")
-    return steps.select(
+    return events.select(
         "msisdn",
         (before["state"] * len(_STATES) + F.col("state")).alias("transition"),
         F.when(pause.isNotNull(), count_true(pause > bound for bound in _PAUSE_SECONDS)).alias("pause"),
@@ -48,14 +62,13 @@ def call_steps(calls: DataFrame) -> DataFrame:
     )
 
 
-def step_profiles(calls: DataFrame) -> DataFrame:
-    """Per subscriber, its number of ``steps`` and, for each of ``STEP_FEATURES``, the share of that kind."""
+def _shares(steps: DataFrame) -> DataFrame:
     shares = [
         F.expr(f"count_if({aspect} = {code}) / greatest(count(transition), 1) AS {kind}")
         for aspect, kinds in _ASPECTS.items()
         for code, kind in enumerate(kinds)
     ]
-    return call_steps(calls).groupBy("msisdn").agg(F.count("transition").alias("steps"), *shares)
+    return steps.groupBy("msisdn").agg(F.count("transition").alias("steps"), *shares)
 
 
 def _state() -> Column:

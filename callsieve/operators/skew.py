@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.session import shuffle_partitions
+
 BUSY_KEY_ROWS = 20_000
 
 _SAMPLED_SHARE = 0.005
-_MAX_BUSY_KEYS = 10_000
+_BUSY_KEYS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -22,15 +24,22 @@ class KeyLoad:
     """
 
     rows: int
+    busy_keys: int
     is_busy: Column
 
     @classmethod
     def estimate(cls, table: DataFrame, keys: Sequence[str]) -> KeyLoad:
-        """Read just the key columns. A key with about ``BUSY_KEY_ROWS`` rows or more is busy."""
+        """Read just the key columns. A key is busy with ``BUSY_KEY_ROWS`` and a quarter of a partition's rows.
+
+        No more than four keys per partition can be that large, so the list is complete and yet bounded.
+        """
         key = f"xxhash64({', '.join(keys)})"
+        most_keys = _BUSY_KEYS_PER_PARTITION * shuffle_partitions(table.sparkSession)
         sampled = table.select(*keys).sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key} AS key")
         # The rollup adds a row without a key, which counts the whole sample.
         counts = sampled.rollup("key").count().where(f"key IS NULL OR count >= {BUSY_KEY_ROWS * _SAMPLED_SHARE}")
-        busiest = dict(counts.orderBy(F.desc("count")).head(_MAX_BUSY_KEYS + 1))
-        rows = round(busiest.pop(None, 0) / _SAMPLED_SHARE)
-        return cls(rows, F.expr(f"{key} IN ({', '.join(map(str, busiest))})" if busiest else "false"))
+        largest = dict(counts.orderBy(F.desc("count")).head(most_keys + 1))
+        sample_size = largest.pop(None, 0)
+        busy = [str(hashed) for hashed, count in largest.items() if count * most_keys >= sample_size]
+        is_busy = F.expr(f"{key} IN ({', '.join(busy)})" if busy else "false")
+        return cls(round(sample_size / _SAMPLED_SHARE), len(busy), is_busy)

@@ -6,6 +6,7 @@ import pytest
 
 from callsieve.functions.calls import INCOMING, OUTGOING
 from callsieve.operators.sequences import STEP_FEATURES, step_profiles
+from callsieve.operators.skew import KeyLoad
 from callsieve.plans.run import Run
 from callsieve.plans.training import call_sequence_model
 from callsieve.sources.formats import JSON
@@ -29,10 +30,12 @@ def test_steps_follow_the_clock_and_not_the_row_order(spark, cluster_like):
     assert {name: profiles["a"][name] for name in STEP_FEATURES if profiles["a"][name]} == dict.fromkeys(halves, 0.5)
 
 
-def test_no_step_is_lost_where_a_busy_subscriber_is_cut_between_tasks(spark, cluster_like):
+def test_no_step_is_lost_where_a_busy_subscriber_is_cut_between_tasks(spark, cluster_like, monkeypatch):
     calls = frame(spark, "cdr", random_calls(random.Random(1), 1500))
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         in_one_task = by_key(step_profiles(calls))
+    monkeypatch.setattr("callsieve.operators.skew.BUSY_KEY_ROWS", 1)
+    assert KeyLoad.estimate(calls, ["msisdn"]).busy_keys
     assert by_key(step_profiles(calls)) == in_one_task
 
 
