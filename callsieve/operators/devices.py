@@ -7,22 +7,15 @@ linear even if a single IMEI was cloned onto a third of all phones.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
-from callsieve.functions.arithmetic import random_draw
-from callsieve.operators import device_tasks
+from callsieve.operators.graph import connected_components, nearest_sources
 from callsieve.operators.joins import salted_lookup, with_membership
 from callsieve.operators.ordering import with_rank
 from callsieve.session import materialize
 
-# A group with more links than this is searched by the whole cluster rather than inside one task.
-MAX_LINKS_PER_TASK = 200_000
-
 
 def device_links(calls: DataFrame) -> DataFrame:
     """Each ``(msisdn, imei)`` pair that occurs, leaving out blank numbers and placeholder devices."""
@@ -51,105 +44,40 @@ def suspect_devices(links: DataFrame, suspects: DataFrame, confirmed: DataFrame)
     return with_rank(used, [F.desc("confirmed"), F.desc("suspects"), "bystanders", "imei"]).drop("rank_total")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)`` between text keys: each ``node`` and a ``component`` shared by all it reaches.
-
-    Each pass points every edge at its lower end in a fresh random order, and merges what is connected
-    within each batch of edges. The next pass only has to connect those merged pieces. A constant share
-    of the nodes is expected to drop out each time, so even long chains take logarithmically many passes.
-    """
-    passes = []
-    for seed in count():
-        ends = [F.struct(random_draw(seed, end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
-        high, low = F.greatest(*ends), F.least(*ends)
-        pointed = edges.select(high["draw"], high["node"], low["draw"], low["node"])
-        pieces = materialize(
-            pointed.toDF("high_draw", "high", "low_draw", "low")
-            .orderBy("high_draw", "low_draw")
-            .mapInPandas(device_tasks.merge_edges, "node string, piece string")
-        )
-        homes = pieces.groupBy("node").agg(F.min("piece").alias("component"))
-        passes.append(homes)
-        bridges = salted_lookup(pieces, homes, "node", spread_by="piece").where("piece <> component")
-        edges = materialize(bridges.select(F.col("piece").alias("a"), F.col("component").alias("b")).distinct())
-        if edges.isEmpty():
-            return reduce(_relabel, reversed(passes))
-
-
 def device_groups(links: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each subscriber who shares a device, with the key, size, devices and suspects of the whole group."""
     links = materialize(links)
     owners = materialize(_first_users(links))
+    edges = _shared(links, owners).selectExpr("msisdn AS a", "first_user AS b")
+    members = connected_components(edges).toDF("msisdn", "group_key")
     # All users of a device are in one group, so counting it for its first user counts it once.
     owned = owners.groupBy(F.col("first_user").alias("msisdn")).agg(F.count("*").alias("devices"))
-    members = _members(links, owners).join(owned, "msisdn", "left")
-    members = materialize(with_membership(members, suspects, ["msisdn"], "suspect"))
-    groups = members.groupBy("component").agg(
-        F.min("msisdn").alias("group_key"),
+    described = with_membership(members.join(owned, "msisdn", "left"), suspects, ["msisdn"], "suspect")
+    groups = described.groupBy("group_key").agg(
         F.count("*").alias("group_size"),
         F.sum("devices").alias("group_devices"),
         F.count_if("suspect").alias("group_suspects"),
     )
-    return salted_lookup(members.select("msisdn", "component"), groups, "component", "msisdn").drop("component")
+    return salted_lookup(members, groups, "group_key", spread_by="msisdn").select("msisdn", *groups.columns)
 
 
-def hops_from(links: DataFrame, starts: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Everyone whom shared devices connect to a number in ``starts``: ``hops`` and the ``nearest`` start.
 
-    Of equally near starts the smallest is named. Ordinary groups are each searched inside a task,
-    however long their chains are; outsized ones are searched hop by hop with joins.
+    Of equally near starts the smallest is named. SIMs and devices are both nodes, told apart by their
+    first letter, so a hop is two steps.
     """
-    links, starts = materialize(links), materialize(starts.select("msisdn").distinct())
-    members = with_membership(_members(links, _first_users(links)), starts, ["msisdn"], "is_start")
-    grouped = materialize(salted_lookup(links, members, "msisdn", spread_by="imei"))
-    sizes = (
-        grouped.groupBy("component")
-        .agg((F.count("*") > max_links_per_task).alias("outsized"), F.bool_or("is_start").alias("reached"))
-        .where("reached")
-    )
-    grouped = materialize(salted_lookup(grouped, sizes, "component", spread_by="msisdn"))
-
-    found = [
-        starts.select("msisdn", F.lit(0).alias("hops"), F.col("msisdn").alias("nearest")),
-        grouped.where("NOT outsized")
-        .groupBy("component")
-        .applyInPandas(device_tasks.search_group, "msisdn string, hops int, nearest string"),
-        *_search_with_joins(grouped.where("outsized")),
-    ]
-    return reduce(DataFrame.unionByName, found)
+    links = materialize(links)
+    edges = materialize(_shared(links, _first_users(links)).selectExpr("'s' || msisdn AS a", "'d' || imei AS b"))
+    found = nearest_sources(edges, materialize(starts.selectExpr("'s' || msisdn AS node")))
+    sims = found.where(F.col("node").startswith("s"))
+    return sims.selectExpr("substr(node, 2) AS msisdn", "int(steps div 2) AS hops", "substr(source, 2) AS nearest")
 
 
 def _first_users(links: DataFrame) -> DataFrame:
     return links.groupBy("imei").agg(F.min("msisdn").alias("first_user"), F.count("*").alias("users"))
 
 
-def _members(links: DataFrame, first_users: DataFrame) -> DataFrame:
-    """The subscribers who share a device, each with the ``component`` of its group."""
-    shared = salted_lookup(links, first_users.where("users > 1"), "imei", spread_by="msisdn")
-    edges = shared.select(F.col("msisdn").alias("a"), F.col("first_user").alias("b")).where("a <> b")
-    return connected_components(edges).withColumnRenamed("node", "msisdn")
-
-
-def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Carry the components that a later pass gave to pieces over to the nodes inside those pieces."""
-    renames = later.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    joined = salted_lookup(earlier, renames, "component", spread_by="node", how="left")
-    return materialize(joined.select("node", F.coalesce("merged", "component").alias("component")))
-
-
-def _search_with_joins(links: DataFrame) -> list[DataFrame]:
-    """Breadth-first search from the rows marked ``is_start``; one frame per distance from 1 on."""
-    frontier = links.where("is_start").select("msisdn", F.col("msisdn").alias("nearest")).distinct()
-    links, behind, layers = links.select("msisdn", "imei"), frontier, []
-
-    def spread(reached: DataFrame, source: str, target: str) -> DataFrame:
-        touched = salted_lookup(links, reached, source, spread_by=target)
-        return touched.groupBy(target).agg(F.min("nearest").alias("nearest"))
-
-    while not frontier.isEmpty():
-        neighbours = spread(spread(frontier, "msisdn", "imei"), "imei", "msisdn")
-        # Links go both ways, so a neighbour that is not new is in one of the last two layers.
-        new = neighbours.join(frontier.unionByName(behind), "msisdn", "left_anti")
-        behind, frontier = frontier, materialize(new)
-        layers.append(frontier.withColumn("hops", F.lit(len(layers) + 1)))
-    return layers
+def _shared(links: DataFrame, first_users: DataFrame) -> DataFrame:
+    """The links to devices that have several users."""
+    return salted_lookup(links, first_users.where("users > 1"), "imei", spread_by="msisdn")

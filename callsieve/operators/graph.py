@@ -1,12 +1,19 @@
-"""Connected components with joins and aggregates only."""
+"""Connected components and shortest paths with joins and aggregates only."""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsieve.functions.arithmetic import random_draw
 from callsieve.sources.scratch import scratch_table
 
+# Leading past a node with up to this many neighbours takes no more edges than it removes.
+_BYPASSED_DEGREE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``: each ``node`` that has a neighbour, and the smallest node it reaches as ``component``.
@@ -32,7 +39,76 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _downward(edges, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
 
 
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``node`` that edges ``(a, b)`` connect to a ``node`` of ``sources``: ``steps`` to the nearest ``source``.
+
+    Of equally near sources the smallest is named. Each pass takes two kinds of node out of the graph. The
+    nearest ones are settled and hand their distance on, as in any breadth-first search. And a random share of
+    the nodes with few neighbours is replaced by shortcuts, so that a chain takes logarithmically many passes
+    instead of one per link. Those nodes get their distances afterwards, last one first.
+    """
+    arcs = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, next)", "1 AS length")
+    offers = sources.selectExpr("node", "struct(0 AS steps, node AS source) AS reach")
+    reached, detours = [offers], []
+    for seed in count():
+        nodes = _candidates(arcs, offers, seed)
+        horizon = nodes.agg(F.min("reach.steps")).first()[0]
+        if horizon is None:
+            break
+        is_settled = F.col("reach.steps").eqNullSafe(horizon)
+        settled, bypassed = nodes.where(is_settled), nodes.where(~is_settled & F.col("minor"))
+        exits = arcs.join(bypassed.drop("minor"), "node")
+        direct = arcs.join(bypassed, "node", "left_anti").join(_as_next(bypassed), "next", "left_anti")
+        remaining = scratch_table(
+            direct.unionByName(_shortcuts(exits))
+            .join(_as_next(settled), "next", "left_anti")
+            .join(settled, "node", "left")
+            .groupBy("node", "next", "reach")
+            .agg(F.min("length").alias("length"))
+        )
+        leaves = is_settled | F.col("minor")
+        gone, waiting = (nodes.where(which).drop("minor").dropna() for which in (leaves, ~leaves))
+        reached.append(gone)
+        detours.append(exits.drop("reach"))
+        offers = waiting.unionByName(_onward(remaining, to="next")).unionByName(_onward(exits, to="next"))
+        arcs = remaining.where("reach IS NULL").drop("reach")
+
+    known = _best(reduce(DataFrame.unionByName, reached))
+    for exits in reversed(detours):
+        known = _best(known.unionByName(_onward(exits.join(_as_next(known), "next"), to="node")))
+    return known.select("node", "reach.*")
+
+
 def _downward(edges: DataFrame, a: Column, b: Column) -> DataFrame:
     """Each edge once, from its ``high`` to its ``low`` end."""
     pointed = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     return scratch_table(pointed.distinct())
+
+
+def _candidates(arcs: DataFrame, offers: DataFrame, seed: int) -> DataFrame:
+    """Each node's best ``reach`` so far, and whether it is ``minor``: of few neighbours, and drawn before them all."""
+    is_first = random_draw(seed, "node") < random_draw(seed, "next")
+    rows = arcs.select("node", is_first.alias("is_first")).unionByName(offers, allowMissingColumns=True)
+    minor = (F.count("is_first") <= _BYPASSED_DEGREE) & (F.count_if(~F.col("is_first")) == 0)
+    return scratch_table(rows.groupBy("node").agg(F.min("reach").alias("reach"), minor.alias("minor")))
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return scratch_table(offers.groupBy("node").agg(F.min("reach").alias("reach")))
+
+
+def _as_next(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumnRenamed("node", "next")
+
+
+def _shortcuts(exits: DataFrame) -> DataFrame:
+    """Arcs that lead past each node of ``exits``, between every two of its few neighbours."""
+    ends = exits.groupBy("node").agg(F.collect_list(F.struct("next", "length")).alias("ends"))
+    pairs = ends.select(F.explode("ends").alias("a"), "ends").select("a", F.explode("ends").alias("b"))
+    return pairs.selectExpr("a.next AS node", "b.next AS next", "a.length + b.length AS length").where("node <> next")
+
+
+def _onward(arcs: DataFrame, to: str) -> DataFrame:
+    """The ``reach`` that comes with each arc, carried along it to the end ``to``."""
+    further = F.col("reach").withField("steps", F.col("reach.steps") + F.col("length"))
+    return arcs.where("reach IS NOT NULL").select(F.col(to).alias("node"), further.alias("reach"))

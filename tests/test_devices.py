@@ -1,4 +1,4 @@
-"""The device analysis on shapes that strain it, with batches so small that it needs several passes."""
+"""The device analysis on shapes that strain it."""
 
 from __future__ import annotations
 
@@ -10,16 +10,10 @@ from callsieve.operators import devices
 from callsieve.plans import devices_sql
 from callsieve.plans.devices import device_sharing_groups
 from callsieve.sources.tables import read_table, small_frame
-from tests.builders import by_key, call, settings, verdict, write_tables
+from tests.builders import by_key, call, verdict, write_tables
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def small_batches(spark):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        yield
-
-
 @pytest.fixture(scope="module")
 def tangle_dir(tmp_path_factory):
     """Random sharing among 300 SIMs, a third of which also report one cloned IMEI."""
@@ -39,19 +33,18 @@ def numbers(spark, *values):
     return small_frame(spark, [(value,) for value in values], "msisdn STRING")
 
 
-def test_groups_in_a_tangle(spark, small_batches, tangle_dir):
+def test_groups_in_a_tangle(spark, cluster_like, tangle_dir):
     assert_matches_sql(device_sharing_groups(spark, tangle_dir), tangle_dir, devices_sql.DEVICE_SHARING_GROUPS)
 
 
-@pytest.mark.parametrize("max_links_per_task", [4, 10_000])
-def test_hops_are_the_same_inside_a_task_and_with_joins(spark, tangle_dir, max_links_per_task):
+def test_hops_in_a_tangle(spark, tangle_dir):
     links = devices.device_links(read_table(spark, tangle_dir, "cdr"))
-    found = devices.hops_from(links, read_table(spark, tangle_dir, "verdicts"), max_links_per_task)
+    found = devices.hops_from(links, read_table(spark, tangle_dir, "verdicts"))
     found = found.withColumnRenamed("nearest", "nearest_confirmed")
     assert_matches_sql(found, tangle_dir, devices_sql.HOPS_FROM_CONFIRMED_FRAUD)
 
 
-def test_a_long_chain_is_one_group(spark, small_batches):
+def test_a_long_chain_is_one_group(spark):
     members = devices.device_groups(chain(spark, 2000), numbers(spark, "sim 00007")).collect()
     assert len(members) == 2000
     assert {row[1:] for row in members} == {("sim 00000", 2000, 2001, 1)}
@@ -62,3 +55,11 @@ def test_a_long_chain_is_searched_to_its_end_and_ties_go_to_the_smaller_start(sp
     assert len(found) == 3000
     assert found["sim 00005"][1:] == (5, "sim 00000")
     assert found["sim 02999"][1:] == (2989, "sim 00010")
+
+
+def test_a_long_chain_attached_to_a_cloned_device(spark):
+    clones = [(f"phone {number}", "module 0") for number in range(3000)]
+    links = chain(spark, 300).union(small_frame(spark, clones, "msisdn STRING, imei STRING"))
+    found = by_key(devices.hops_from(links, numbers(spark, "sim 00299", "alone")))
+    expected = {f"sim {place:05d}": 299 - place for place in range(300)} | {phone: 300 for phone, _ in clones}
+    assert {msisdn: row.hops for msisdn, row in found.items()} == expected | {"alone": 0}
