@@ -17,11 +17,12 @@ from callsieve.session import materialize
 def upsert_profiles(profiles: DataFrame, all_calls: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The profiles after ``arrivals``, which ``all_calls`` includes, with each one's ``outcome``.
 
-    That is ``inserted`` for a new subscriber, ``updated`` for a known one with arrivals, else ``kept``.
+    That is ``inserted`` for a subscriber whom only arrivals brought, now or earlier, ``updated`` for any
+    other who has had arrivals, and else ``kept``.
     """
-    features = [name for name in profiles.columns if name != "msisdn"]
-    rebuilt = materialize(Cohort(arrivals).profiles(all_calls, features))
-    known = profiles.select("msisdn", F.lit("updated").alias("outcome"))
-    changed = join_null_safe(rebuilt, known, ["msisdn"], "left").fillna({"outcome": "inserted"})
-    kept = join_null_safe(profiles, rebuilt, ["msisdn"], "left_anti").withColumn("outcome", F.lit("kept"))
-    return changed.unionByName(kept)
+    if "outcome" not in profiles.columns:
+        profiles = profiles.withColumn("outcome", F.lit("kept"))
+    rebuilt = materialize(Cohort(arrivals).profiles(all_calls, profiles.drop("msisdn", "outcome").columns))
+    original = profiles.where(F.col("outcome") != "inserted").select("msisdn", F.lit("updated").alias("outcome"))
+    changed = join_null_safe(rebuilt, original, ["msisdn"], "left").fillna({"outcome": "inserted"})
+    return changed.unionByName(join_null_safe(profiles, rebuilt.select("msisdn"), ["msisdn"], "left_anti"))

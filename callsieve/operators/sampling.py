@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,9 @@ def sample_by_class(
     rows: DataFrame, flag: str, sizes: Mapping[int, int], seed: int = SEED, key: str = "msisdn"
 ) -> DataFrame:
     """For each value of ``flag``, as many random rows as ``sizes`` asks for, or all if it has fewer."""
-    wanted = F.coalesce(*[F.when(F.col(flag) == value, size) for value, size in sizes.items()])
-    drawn = with_rank(rows, _shuffled(seed, key), by=[flag], name="place")
-    return drawn.where(F.col("place") <= wanted).select(rows.columns)
+    order = _shuffled(seed, key)
+    drawn = [rows.where(F.col(flag) == value).orderBy(order).limit(size) for value, size in sizes.items()]
+    return reduce(DataFrame.unionByName, drawn)
 
 
 def _shuffled(seed: int, key: str) -> list[Column | str]:

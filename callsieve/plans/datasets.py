@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from callsieve.operators.joins import with_membership
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES
 from callsieve.operators.review import FRAUD, case_kind
 from callsieve.operators.rules import BroadRule, StrictRule, VoteRule, features_for
-from callsieve.operators.sampling import SEED, TEST, TRAIN, Holdout, is_train
+from callsieve.operators.sampling import SEED, Holdout, is_train
 from callsieve.plans.blacklists import STRICT_BLACKLIST, strict_blacklist
 from callsieve.plans.profiles import basic_features, subscriber_features
 from callsieve.plans.run import Run, Workspace
@@ -131,11 +129,10 @@ def blacklist_examples(run: Run) -> DataFrame:
 
 def read_splits(run: Run, name: str) -> DataFrame:
     """A pair of stored training and test files as one frame, with ``split`` after the number."""
-    train, test = (run.table(f"{name}/{split}", CSV).read() for split in (TRAIN, TEST))
-    both = train.withColumn("split", F.lit(TRAIN)).unionByName(test.withColumn("split", F.lit(TEST)))
-    return both.select("msisdn", "split", *train.drop("msisdn").columns)
+    both = run.table(name, CSV).read()
+    return both.select("msisdn", "split", *both.drop("msisdn", "split").columns)
 
 
 def _write_splits(run: Run, name: str, rows: DataFrame) -> None:
-    files = {split: rows.where(F.col("split") == split).drop("split") for split in (TRAIN, TEST)}
-    concurrently(run.spark, *[partial(run.table(f"{name}/{split}", CSV).replace, files[split]) for split in files])
+    """Both files are parts of one version, so a new one is never read beside an old one."""
+    run.table(name, CSV).replace(rows, partition_by=["split"])

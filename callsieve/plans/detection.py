@@ -73,7 +73,7 @@ def _stages(run: Run, learner: Learner) -> list[_Stage]:
     training_set, test_set = run.table(f"{recipe.name}/training_set"), run.table(f"{recipe.name}/test_set")
 
     def split() -> None:
-        examples = recipe.examples(run)
+        examples = recipe.reported_examples(run)
         test_set.replace(examples.where(is_test()))
         training_set.replace(examples.where(is_train()))
 

@@ -15,7 +15,7 @@ from callsieve.operators import labels, sampling, sequences
 from callsieve.operators.evaluation import CONFUSION, QUALITY, Evaluation
 from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES
-from callsieve.operators.sampling import is_test, is_train
+from callsieve.operators.sampling import TEST, TRAIN, is_test, is_train
 from callsieve.plans import datasets
 from callsieve.plans.run import Run, Workspace
 from callsieve.session import concurrently, materialize
@@ -33,6 +33,12 @@ class Recipe:
     learner: BoostedTrees = BoostedTrees()
     score_format: FileFormat = PARQUET
 
+    def reported_examples(self, run: Run) -> DataFrame:
+        """The labelled and split subscribers, after a report on each split's class balance."""
+        examples = self.examples(run)
+        run.report(self.name, class_balance=labels.class_balance(examples, {self.name: "label"}, ["split"]))
+        return examples
+
     def train(self, run: Run, examples: DataFrame, learner: Learner) -> Classifier:
         """Fit on the training rows of ``examples`` and save the model."""
         model = Classifier.fit(examples.where(is_train()), self.features, learner)
@@ -48,6 +54,9 @@ class Recipe:
     def test_scores(self, run: Run) -> SnapshotTable:
         return run.table(f"{self.name}/test_scores", self.score_format)
 
+    def suspects(self, run: Run, split: str) -> SnapshotTable:
+        return run.table(f"{self.name}/{split}_suspects")
+
     def metrics(self, run: Run) -> SnapshotTable:
         return run.table(f"{self.name}/metrics", JSON)
 
@@ -61,8 +70,8 @@ class Recipe:
         flagged = scored.where(F.col("prediction") == 1).select("msisdn", *self.features, "score")
         *_, record = concurrently(
             run.spark,
-            lambda: run.table(f"{self.name}/train_suspects").replace(taught),
-            lambda: run.table(f"{self.name}/test_suspects").replace(flagged),
+            lambda: self.suspects(run, TRAIN).replace(taught),
+            lambda: self.suspects(run, TEST).replace(flagged),
             lambda: Evaluation(self.named(scored)).metrics_record(self.named(training)),
         )
         self.metrics(run).replace(record)
@@ -99,7 +108,7 @@ def train_on_rule_labels(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, learner: Learner = RULE_MODEL.learner
 ) -> DataFrame:
     """Learn the broad rule's label from the stored profiles; publish suspect lists, model and metrics."""
-    return _train_and_publish(Run(spark, data_dir, workspace), RULE_MODEL, learner)
+    return train_and_publish(Run(spark, data_dir, workspace), RULE_MODEL, learner)
 
 
 def train_on_blacklist_labels(
@@ -113,7 +122,7 @@ def train_on_blacklist_labels(
 
     The cell is no feature, so the model can find the same behaviour anywhere in the network.
     """
-    return _train_and_publish(Run(spark, data_dir, workspace), BLACKLIST_MODEL, learner)
+    return train_and_publish(Run(spark, data_dir, workspace), BLACKLIST_MODEL, learner)
 
 
 def feature_importance(
@@ -213,9 +222,8 @@ def call_sequence_model(
     return scored.select("msisdn", "steps", "split", "label", "score", "prediction")
 
 
-def _train_and_publish(run: Run, recipe: Recipe, learner: Learner) -> DataFrame:
-    examples = recipe.examples(run)
-    run.report(recipe.name, class_balance=labels.class_balance(examples, {recipe.name: "label"}, ["split"]))
+def train_and_publish(run: Run, recipe: Recipe, learner: Learner) -> DataFrame:
+    examples = recipe.reported_examples(run)
     scored = recipe.test(run, recipe.train(run, examples, learner), examples)
     recipe.publish(run, examples.where(is_train()), scored)
     return _outcome(examples, scored)

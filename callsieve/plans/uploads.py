@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.operators import blacklists, refresh, uploads
 from callsieve.operators.cohort import Cohort
@@ -56,8 +57,10 @@ def blacklist_changes(
 def around_delivery(run: Run, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The profiles of the subscribers in the delivered files, without and with the delivered records."""
     calls, arrivals = run.calls(), materialize(uploads.accepted_records(run.input("cdr_uploads")).select(CALLS.names))
-    touched = Cohort(arrivals)
-    return touched.profiles(calls, features), touched.profiles(calls.unionByName(arrivals), features)
+    history = calls.withColumn("after", F.explode(F.lit([False, True])))
+    both = history.unionByName(arrivals.withColumn("after", F.lit(True)))
+    profiles = materialize(Cohort(arrivals).profiles(both, features, per={"after": F.col("after")}))
+    return profiles.where("NOT after").drop("after"), profiles.where("after").drop("after")
 
 
 def _catch_up(run: Run, table: SnapshotTable) -> DataFrame:
@@ -66,5 +69,5 @@ def _catch_up(run: Run, table: SnapshotTable) -> DataFrame:
     if applied >= newest:
         return table.read()
     all_calls = run.calls().unionByName(records.read().select(CALLS.names))
-    profiles = refresh.upsert_profiles(table.read().drop("outcome"), all_calls, arrivals=records.read(after=applied))
+    profiles = refresh.upsert_profiles(table.read(), all_calls, arrivals=records.read(after=applied))
     return table.replace(profiles, sort_by="msisdn", last_load=newest)

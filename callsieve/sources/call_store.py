@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +24,28 @@ class CallStore:
 
     def load(self, lines: DataFrame) -> None:
         """Take in delivered lines. One whose ``line_id`` is already here is skipped, so reloading is safe."""
-        records = _unseen(accepted_records(lines), self.records, lines).withColumn("call_date", call_date())
-        rejects = _unseen(rejected_lines(lines), self.quarantine, lines)
-        # Rebalancing gathers the few late records of a day into one file, yet splits a busy day.
+        low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        ids = range(0) if low is None else range(low, high + 1)
+        records = accepted_records(lines).withColumn("call_date", call_date())
         concurrently(
             self._spark,
-            lambda: self.records.append(records.hint("rebalance", "call_date"), partition_by=["call_date"]),
-            lambda: self.quarantine.append(rejects.hint("rebalance")),
+            lambda: _append_unseen(self.records, records, ids, partition_by=["call_date"]),
+            lambda: _append_unseen(self.quarantine, rejected_lines(lines), ids),
         )
 
 
-def _unseen(rows: DataFrame, table: AppendTable, lines: DataFrame) -> DataFrame:
-    """The rows that ``table`` lacks. The delivery's range of ids lets the scan skip older files."""
-    if not table.exists():
-        return rows
-    low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    return rows.join(table.read().where(F.col("line_id").between(low, high)), "line_id", "left_anti")
+def _append_unseen(table: AppendTable, rows: DataFrame, ids: range, partition_by: Sequence[str] = ()) -> None:
+    """Append the rows that ``table`` lacks, all of whose ids lie in ``ids``.
+
+    Each load notes its own range of ids and the highest id so far. The search for repeats goes back only
+    until all older ids are lower, so a delivery of new lines opens no earlier load at all.
+    """
+    recent = list(takewhile(lambda load: load.notes["highest_id"] >= ids.start, table.history()))
+    overlapping = [load for load in recent if load.notes["ids"][0] < ids.stop and ids.start < load.notes["ids"][1]]
+    if overlapping:
+        stored = table.read_versions(overlapping).where(F.col("line_id").between(ids.start, ids.stop - 1))
+        rows = rows.join(stored, "line_id", "left_anti")
+    highest_id = max([ids.stop - 1, *[load.notes["highest_id"] for load in recent]])
+    # Rebalancing gathers the few late records of a day into one file, yet splits a busy day.
+    balanced = rows.hint("rebalance", *partition_by)
+    table.append(balanced, partition_by=partition_by, ids=[ids.start, ids.stop], highest_id=highest_id)

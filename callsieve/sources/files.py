@@ -46,6 +46,15 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of all that a folder holds, fetched from the JVM in one piece however many they are."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("/\n")
+        return [path.rpartition("/")[2] for path in listing.split("/\n") if path]
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

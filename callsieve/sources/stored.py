@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ class _Table(VersionedFolder):
 
         return self.commit(write, number, whole, schema=rows.schema.jsonValue(), **notes)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             raise self._missing()
         schema = StructType.fromJson(versions[0].notes["schema"])
@@ -48,28 +49,31 @@ class _Table(VersionedFolder):
 class SnapshotTable(_Table):
     """A table that is rebuilt in full."""
 
-    def replace(self, rows: DataFrame, sort_by: str | None = None, **notes: Any) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, sort_by: str | None = None, partition_by: Sequence[str] = (), **notes: Any
+    ) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored.
 
         With ``sort_by``, each file holds one range of that column, so a search for a few values
         skips nearly all of the table.
         """
-        return self._scan([self._write(rows.orderBy(sort_by) if sort_by else rows, **notes)])
+        written = self._write(rows.orderBy(sort_by) if sort_by else rows, partition_by=partition_by, **notes)
+        return self.read_versions([written])
 
     def read(self) -> DataFrame:
-        return self._scan([self.latest()])
+        return self.read_versions([self.latest()])
 
 
 class AppendTable(_Table):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Add ``rows``. Appending again under the same ``batch`` number adds nothing."""
-        self._write(rows, batch, partition_by, whole=False)
+        self._write(rows, batch, partition_by, whole=False, **notes)
 
     def read(self, after: int = -1) -> DataFrame:
         """All rows, or those of the appends numbered above ``after``."""
-        return self._scan([version for version in self.in_force() if version.number > after])
+        return self.read_versions(list(takewhile(lambda version: version.number > after, self.history())))
 
 
 class KeyedTable(_Table):
@@ -95,14 +99,14 @@ class KeyedTable(_Table):
         earlier = self.in_force(before=batch)
         compact = len(earlier) >= self._compact_every
         if compact:
-            changes = latest_per_key(self._scan(earlier).unionByName(changes), self.key, [_BATCH])
+            changes = latest_per_key(self.read_versions(earlier).unionByName(changes), self.key, [_BATCH])
             changes = changes.where(~F.col(_DELETED))
         self._write(changes, batch, whole=compact or not earlier)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table now or as batch ``before`` found it; all of it, or just the keys that ``keys_of`` has."""
         versions = self.in_force(before)
-        rows = self._scan(versions)
+        rows = self.read_versions(versions)
         if keys_of is not None:
             rows = join_null_safe(rows, keys_of.select(self.key).distinct(), self.key, "left_semi")
         if len(versions) > 1:
@@ -111,5 +115,5 @@ class KeyedTable(_Table):
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or replaced."""
-        rows = self._scan(self.in_force(before=batch + 1)[:1])
+        rows = self.read_versions(self.in_force(before=batch + 1)[:1])
         return rows.where((F.col(_BATCH) == batch) & ~F.col(_DELETED)).drop(_BATCH, _DELETED)

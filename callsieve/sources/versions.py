@@ -51,7 +51,7 @@ class VersionedFolder:
         Of several commits under one number only one is ever read, so a repeat must hold the same data.
         """
         if number is None:
-            latest = next(self._history(), None)
+            latest = next(self.history(), None)
             number = latest.number + 1 if latest else 0
         folder = f"{self.path}/version={number:09d}-{uuid.uuid4().hex[:12]}"
         write(folder)
@@ -59,24 +59,25 @@ class VersionedFolder:
         return Version(number, folder, whole, notes)
 
     def exists(self, before: int | None = None) -> bool:
-        return next(self._history(before), None) is not None
+        return next(self.history(before), None) is not None
 
     def latest(self) -> Version:
-        for version in self._history():
+        for version in self.history():
             return version
         raise self._missing()
 
     def in_force(self, before: int | None = None) -> list[Version]:
         """The versions that make up the output now, or did before number ``before``; newest first."""
         versions = []
-        for version in self._history(before):
+        for version in self.history(before):
             versions.append(version)
             if version.whole:
                 break
         return versions
 
-    def _history(self, before: int | None = None) -> Iterator[Version]:
-        for name in sorted(self._files.folders_in(self.path), reverse=True):
+    def history(self, before: int | None = None) -> Iterator[Version]:
+        """The finished versions, newest first. A marker is read only when its version is reached."""
+        for name in sorted(self._files.names_in(self.path), reverse=True):
             match = _FOLDER_NAME.fullmatch(name)
             if match and (before is None or int(match[1]) < before):
                 version = self._read_marker(int(match[1]), f"{self.path}/{name}")

@@ -9,7 +9,7 @@ from callsieve.operators.sampling import Holdout, random_split, sample_by_class,
 from callsieve.plans import datasets, datasets_sql, profiles_sql
 from callsieve.plans.run import Run
 from callsieve.sources.files import MissingTableError
-from callsieve.sources.formats import JSON
+from callsieve.sources.formats import JSON, FileFormat
 from tests.builders import by_key
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -99,6 +99,19 @@ def test_profiles_survive_the_files_and_labelling_moves_no_row(spark, awkward_di
     assert run.table("reports/feature_files/class_balance", JSON).read().count() == 4
 
 
+def test_a_stop_between_the_two_files_never_pairs_a_new_one_with_an_old_one(spark, awkward_dir, workspace, monkeypatch):
+    before, write = by_key(datasets.export_train_test_files(spark, awkward_dir, workspace)), FileFormat.write
+
+    def write_only_the_training_file(file_format, rows, *target):
+        write(file_format, rows.where("split = 'train'") if "split" in rows.columns else rows, *target)
+        raise InterruptedError
+
+    monkeypatch.setattr(FileFormat, "write", write_only_the_training_file)
+    with pytest.raises(InterruptedError):
+        datasets.export_train_test_files(spark, awkward_dir, workspace.reused(), holdout=Holdout(seed=7))
+    assert by_key(datasets.read_splits(Run(spark, awkward_dir, workspace), datasets.FEATURE_FILES)) == before
+
+
 def test_exporting_needs_the_stored_profiles(spark, awkward_dir, workspace):
     with pytest.raises(MissingTableError, match="basic_profiles"):
         datasets.export_train_test_files(spark, awkward_dir, workspace.reused())
