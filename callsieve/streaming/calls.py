@@ -87,6 +87,8 @@ def stream_volume_alerts(
     crossed_at = F.get("earliest", rule.calls_above).alias("crossed_at")
 
     def count(calls: DataFrame, batch: int) -> None:
+        # The stream's own session is told to cut windows before the shuffle, however high the limit is.
+        calls.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", rule.calls_above + 1)
         before = counters.read(before=batch, keys_of=calls) if counters.exists(before=batch) else None
         counters.merge(batch, _advance_counters(before, calls, keep=rule.calls_above + 1))
         crossing = counters.written_in(batch).where(rule.matches() & (F.col("calls_before") <= rule.calls_above))

@@ -10,13 +10,15 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from callsieve.models.classifier import Classifier
 from callsieve.plans.run import Run
-from callsieve.sources.stored import AppendTable, KeyedTable
+from callsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from callsieve.sources.tables import stream_table
-from callsieve.sources.versions import CHECKPOINT
+from callsieve.sources.versions import CHECKPOINT, VersionedFolder
 
 # State grows with the distinct values seen, so it is kept on disk rather than on the heap.
 _STATE_STORE_DEFAULTS = {
@@ -52,9 +54,17 @@ class Stream:
         """An input table, taken in at the stream's pace."""
         return stream_table(self._run.spark, self._run.data_dir, table, self._pace.files_per_batch)
 
-    def history(self, table: str) -> DataFrame:
-        """An input table that is taken in whole with the first batch."""
-        return stream_table(self._run.spark, self._run.data_dir, table)
+    def frozen_model(self, obtain: Callable[[], Classifier]) -> Classifier:
+        """The stream's own copy of a model, which is obtained before the first batch and never again."""
+        spark, copy = self._run.spark, VersionedFolder(self._run.spark, f"{self._folder}/model")
+        if not copy.exists():
+            copy.commit(partial(obtain().save, spark))
+        return Classifier.load(spark, copy.latest().folder)
+
+    def frozen_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is built before the stream's first batch and never again."""
+        table = SnapshotTable(self._run.spark, f"{self._folder}/{name}")
+        return table.read() if table.exists() else table.replace(build())
 
     def table(self, name: str, key: Sequence[str] = ("msisdn",)) -> KeyedTable:
         return KeyedTable(self._run.spark, f"{self._folder}/{name}", key)

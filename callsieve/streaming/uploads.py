@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import total
-from callsieve.models.classifier import Classifier, Learner
+from callsieve.models.classifier import Learner
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.labels import label_by_rule
 from callsieve.operators.listings import CRITICAL_SCORE
-from callsieve.operators.profiles import build_profiles
+from callsieve.operators.profiles import ProfileTallies
 from callsieve.operators.uploads import accepted_records
 from callsieve.plans.run import Run, Workspace
 from callsieve.plans.training import RULE_MODEL
@@ -46,20 +47,28 @@ def stream_score_alerts(
 ) -> DataFrame:
     """Rescore, with the saved model, each subscriber that a delivered record touches, and raise alerts.
 
-    The call history enters the stream's state once, at the first start. From then on a batch costs
-    only as much as its own lines, and a restart never trains again.
+    At its first start the stream stores its own copy of the model, and the call history as tallies sorted by
+    number. Later training leaves that copy alone. A batch adds its records to the delivered tallies and
+    merges the two for the subscribers it touches; no one else is shuffled or held in state.
     """
-    run = Run(spark, data_dir, workspace)
+    run, tallies = Run(spark, data_dir, workspace), ProfileTallies()
     stream = Stream(run, "score_alerts", pace)
-    scores = stream.table("scores")
-    model = run.load_model(RULE_MODEL.name, Classifier) if scores.exists() else RULE_MODEL.saved_model(run, learner)
+    scores, delivered = stream.table("scores"), stream.table("delivered", tallies.key)
+    model = stream.frozen_model(lambda: RULE_MODEL.saved_model(run, learner))
+    history = stream.frozen_table("history", lambda: tallies.of(run.calls()).orderBy(tallies.key))
+
+    def rescore(records: DataFrame, batch: int) -> None:
+        touched, so_far = Cohort(records), tallies.of(records)
 
-    calls = stream.history("cdr").unionByName(accepted_records(stream.source("cdr_uploads")), allowMissingColumns=True)
-    profiles = build_profiles(calls, counting={"delivered": F.col("line_id").isNotNull()})
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return touched.mark(rows, "touched", spread_by=tallies.key[-1]).where("touched").drop("touched")
 
-    def rescore(changed: DataFrame, batch: int) -> None:
+        if delivered.exists(before=batch):
+            so_far = tallies.added(so_far, delivered.read(before=batch, keys_of=so_far))
+        delivered.merge(batch, so_far)
+        profiles = tallies.profiles(tallies.added(of_touched(history), of_touched(delivered.read(before=batch + 1))))
         alert = (F.col("score") >= critical_score).alias("alert")
-        scores.merge(batch, label_by_rule(model.score(changed)).select("msisdn", "out_calls", "label", "score", alert))
+        scores.merge(batch, label_by_rule(model.score(profiles)).select("msisdn", "out_calls", "label", "score", alert))
 
-    stream.consume(profiles.where(F.col("delivered") > 0), rescore)
+    stream.consume(accepted_records(stream.source("cdr_uploads")), rescore)
     return scores.read()

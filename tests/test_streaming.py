@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from callsieve.models.classifier import BoostedTrees, Classifier
 from callsieve.plans import uploads_sql
+from callsieve.plans.profiles_sql import BROAD_RULE
 from callsieve.plans.run import Run
+from callsieve.plans.training import train_on_rule_labels
 from callsieve.plans.uploads import refresh_features_with_uploads
 from callsieve.sources.versions import VersionedFolder
 from callsieve.streaming import calls, calls_sql
@@ -21,7 +23,7 @@ from callsieve.streaming.runner import Pace, Stream
 from callsieve.streaming.uploads import stream_ingest_uploads, stream_score_alerts
 from callsieve.streaming.uploads_sql import STREAM_INGEST_UPLOADS
 from tests.awkward import awkward_tables
-from tests.builders import WATCHED, at, box_calls, by_key, call, request, verdict, write_tables
+from tests.builders import WATCHED, as_line, at, box_calls, by_key, call, request, upload, verdict, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -88,6 +90,26 @@ def test_streamed_scores_equal_batch_scores(spark, deliver_roughly, awkward_dir,
     assert {row.alert for row in streamed} == {True, False}
 
 
+def test_streamed_labels_follow_the_rule_and_scores_follow_the_labels(spark, large_sample_dir):
+    streamed = stream_score_alerts(spark, large_sample_dir, learner=BoostedTrees(trees=5))
+    refreshed = uploads_sql.REFRESH_FEATURES_WITH_UPLOADS
+    labels = f"SELECT msisdn, out_calls, {BROAD_RULE}::INT AS label FROM ({refreshed}) WHERE outcome <> 'kept'"
+    assert_matches_sql(streamed.drop("score", "alert"), large_sample_dir, labels)
+    means = dict(streamed.groupBy("label").avg("score").collect())
+    assert means[0] < 0.5 < means[1]
+
+
+def test_retraining_between_two_starts_leaves_the_streams_model_alone(spark, tmp_path, workspace):
+    def delivery(msisdn, first_id):
+        return upload(list(map(as_line, box_calls(msisdn))), f"{msisdn}.csv", first_id)
+
+    data_dir = write_tables(tmp_path, cdr=[*box_calls("box"), call("person")], cdr_uploads=delivery("early", 0))
+    stream_score_alerts(spark, data_dir, workspace, learner=BoostedTrees(trees=2))
+    train_on_rule_labels(spark, data_dir, workspace.reused(), learner=BoostedTrees(trees=8))
+    scores = by_key(stream_score_alerts(spark, write_tables(data_dir, cdr_uploads=delivery("late", 100)), workspace))
+    assert scores["early"][1:] == scores["late"][1:]
+
+
 def test_a_strict_listing_can_be_lost_and_regained_until_another_cell_is_used(after):
     job = calls.stream_strict_blacklist
     assert after(job, cdr=box_calls("a", 3, **WATCHED))["a"].out_calls == 3
