@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from itertools import pairwise
 
@@ -46,19 +46,33 @@ class Database:
                 connection.createStatement().executeUpdate(statement)
 
     def replace(self, table: str, rows: DataFrame, connections: int = 8) -> None:
-        """Make ``rows`` the content of ``table``, creating it if need be.
+        """Make ``rows`` the content of ``table``, creating it if need be."""
+        self.replace_all({table: rows}, connections)
 
-        Executors load a staging table in parallel, and one transaction then swaps the content. The
-        table keeps its indexes and grants, and its readers never see a partial list.
+    def replace_all(self, contents: Mapping[str, DataFrame], connections: int = 8) -> None:
+        """Replace the content of several tables at once.
+
+        Executors load staging tables in parallel, and one transaction then swaps all the content. The
+        tables keep their indexes and grants, and readers never see a partial list or a mix of two runs.
         """
-        rows, names = materialize(rows), ", ".join(map(self._quoted, rows.columns))
-        self._append(_checked(table), rows.limit(0), connections)
+        swaps = []
+        with ExitStack() as staging_tables:
+            for table, rows in contents.items():
+                staging = staging_tables.enter_context(self._staged(_checked(table), materialize(rows), connections))
+                names = ", ".join(map(self._quoted, rows.columns))
+                swaps += [f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"]
+            self.execute(*swaps)
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame, connections: int) -> Iterator[str]:
+        """The name of a staging table that holds exactly ``rows``, beside a ``table`` that exists."""
+        self._append(table, rows.limit(0), connections)
         for _ in range(_STAGING_ATTEMPTS):
             with self._staging_table(table, rows) as staging:
                 self._append(staging, rows, connections)
                 # A task that is lost just after its commit runs again and stages its rows twice.
                 if self._count(staging) == rows.count():
-                    self.execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+                    yield staging
                     return
         raise RuntimeError(f"Rows for {table} were staged twice in every attempt; is speculation switched on?")
 

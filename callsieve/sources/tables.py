@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from callsieve.sources.database import Database
 from callsieve.sources.files import Files, MissingTableError, escape_glob
 from callsieve.sources.schemas import INPUT_TABLES
 
 CATALOG_PREFIX = "catalog:"
+JDBC_SETTINGS = "spark.callsieve.jdbc"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -22,10 +23,16 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
     ``source`` is a folder that holds ``<name>.parquet``, be it a file or a folder of files; or
     ``catalog:<database>`` for tables registered in the session's catalog; or a JDBC url.
+
+    A database table is read over ``spark.callsieve.jdbc.connections`` connections, in ranges of its first
+    id or time column, or of the column that ``spark.callsieve.jdbc.splitOn.<name>`` names.
     """
     schema = INPUT_TABLES[name]
     if source.startswith("jdbc:"):
-        return conform(Database(spark, source).read(name, split_on="call_time" if name == "cdr" else None), schema)
+        ranged = [field.name for field in schema if field.dataType in (LongType(), TimestampNTZType())]
+        split_on = spark.conf.get(f"{JDBC_SETTINGS}.splitOn.{name}", next(iter(ranged), None))
+        connections = int(spark.conf.get(f"{JDBC_SETTINGS}.connections", "8"))
+        return conform(Database(spark, source).read(name, split_on, connections), schema)
     if source.startswith(CATALOG_PREFIX):
         table = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
         if not spark.catalog.tableExists(table):
