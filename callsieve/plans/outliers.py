@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsieve.models.isolation_forest import ForestSettings, IsolationForest
 from callsieve.models.scaler import Scaler
 from callsieve.operators import outliers, sampling, sketches, statistics
+from callsieve.operators.clustering import CLUSTERED_FEATURES, Density, density_clusters
 from callsieve.operators.profiles import BASIC_FEATURES, OUTLIER_FEATURES
 from callsieve.operators.sampling import is_test, is_train
 from callsieve.plans import datasets
@@ -81,6 +82,14 @@ def abnormal_features(
     return outliers.abnormal_features(profiles, Scaler.fit(profiles, BASIC_FEATURES), deviations)
 
 
+def behaviour_clusters(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, density: Density = Density()
+) -> DataFrame:
+    """Group subscribers into dense clusters of like behaviour; those who join none are the anomalies."""
+    profiles = Run(spark, data_dir, workspace).settled_profiles(CLUSTERED_FEATURES)
+    return density_clusters(profiles.dropna(subset=["msisdn"]), density)
+
+
 def outlier_consensus(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:

@@ -59,3 +59,29 @@ SELECT msisdn,
     (iqr_count >= 3)::INT AS iqr_outlier
 FROM readings JOIN quartiles USING (feature) GROUP BY msisdn
 """
+
+BEHAVIOUR_CLUSTERS = f"""
+WITH RECURSIVE points AS (
+    SELECT msisdn, calls_per_day, out_call_pct, devices, round(calls_per_day * 500)::BIGINT AS x,
+        round(out_call_pct * 200)::BIGINT AS y, devices * 500 AS z
+    FROM ({BASIC_FEATURES}) WHERE msisdn IS NOT NULL
+), pairs AS (
+    SELECT a.msisdn, b.msisdn AS neighbour
+    FROM points a JOIN points b ON (a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2 <= 1000000
+), cores AS (
+    SELECT msisdn FROM pairs GROUP BY msisdn HAVING count(*) >= 10
+), keyed (msisdn, cluster_key) USING KEY (msisdn) AS (
+    SELECT msisdn, msisdn FROM cores
+    UNION ALL
+    SELECT neighbour, min(k.cluster_key)
+    FROM keyed k JOIN pairs USING (msisdn) JOIN recurring.keyed held ON held.msisdn = neighbour
+    WHERE k.cluster_key < held.cluster_key GROUP BY neighbour
+), members AS (
+    SELECT *, count(*) OVER (PARTITION BY cluster_key) AS cluster_size
+    FROM (SELECT neighbour AS msisdn, min(cluster_key) AS cluster_key FROM keyed JOIN pairs USING (msisdn) GROUP BY 1)
+)
+SELECT msisdn, calls_per_day, out_call_pct, devices,
+    CASE WHEN msisdn IN (FROM cores) THEN 'core' WHEN cluster_key IS NULL THEN 'noise' ELSE 'border' END AS role,
+    cluster_key, cluster_size
+FROM points LEFT JOIN members USING (msisdn)
+"""
