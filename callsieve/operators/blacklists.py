@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import rounded_percent, total
 from callsieve.functions.calls import WATCHED_CELL, Cell
+from callsieve.functions.text import stripped
 from callsieve.operators.joins import join_null_safe, salted_lookup, with_membership
 from callsieve.operators.ordering import with_rank
 from callsieve.operators.profiles import build_profiles
@@ -94,16 +95,23 @@ def list_changes(old: DataFrame, new: DataFrame, rule: Rule = BroadRule()) -> Da
     )
 
 
-def known_target_callers(calls: DataFrame, targets: DataFrame, suspects: DataFrame, min_targets: int = 2) -> DataFrame:
+def known_target_callers(
+    calls: DataFrame, targets: DataFrame, suspects: DataFrame, min_targets: int = 2, max_callers: int = 25
+) -> DataFrame:
     """Everyone who called a number in ``targets``, with the weight of that evidence.
 
+    The list is typed by hand, so white space and a leading ``+`` are ignored on both sides. A listed number
+    with more than ``max_callers`` callers is a public one, there by mistake, and counts for nothing.
+
     One target may be an acquaintance, so below ``min_targets`` different ones the ``finding`` is
     ``incidental``. From there on it is ``corroborated`` for one of ``suspects``, else ``new_lead``.
     """
-    dialled = calls.where(call.is_outgoing()).groupBy("msisdn", "called_number").agg(F.count("*").alias("calls"))
-    listed = targets.select("called_number", F.lit(True).alias("target")).distinct()
+    number = F.regexp_replace(stripped("called_number"), r"^\+", "").alias("number")
+    dialled = materialize(calls.where(call.is_outgoing()).groupBy("msisdn", number).agg(F.count("*").alias("calls")))
+    private = dialled.groupBy("number").count().where((F.col("count") <= max_callers) & (F.col("number") != ""))
+    telling = private.join(targets.select(number), "number", "left_semi").select("number", F.lit(True).alias("target"))
     callers = (
-        salted_lookup(materialize(dialled), listed, "called_number", spread_by="msisdn", how="left")
+        salted_lookup(dialled, telling, "number", spread_by="msisdn", how="left")
         .groupBy("msisdn")
         .agg(
             F.sum("calls").alias("out_calls"),

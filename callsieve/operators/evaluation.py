@@ -97,6 +97,21 @@ class Evaluation:
             F.struct(*CONFUSION).alias("confusion"),
         )
 
+    def operating_points(self) -> DataFrame:
+        """Per run and ``score``: the ``tpr``, ``fpr`` and ``precision`` of flagging every row that reaches it."""
+        sums = self._levels.with_running_sums(tp=col("frauds"), fp=col("normals")).rows()
+        rates = ["try_divide(tp, tp_total) AS tpr", "try_divide(fp, fp_total) AS fpr", "tp / (tp + fp) AS precision"]
+        return sums.selectExpr(self._by, "score", *rates)
+
+    def charts(self) -> dict[str, DataFrame]:
+        """The data behind the four charts of a results page, by name."""
+        return {
+            "confusion_matrix": self.summary().select(self._by, *CONFUSION),
+            "roc_curve": self.roc_curve(),
+            "precision_recall_curve": self.precision_recall_curve(),
+            "score_histogram": self.score_histogram(),
+        }
+
     def roc_curve(self, drop_intermediate: bool = True) -> DataFrame:
         """The ROC points by falling threshold, after a starting point that flags nobody.
 

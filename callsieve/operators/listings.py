@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import ceiling_quotient, hundredths
@@ -53,6 +54,11 @@ def busiest_first() -> list[Column]:
     return [F.desc("out_calls"), F.asc_nulls_last("msisdn")]
 
 
+def likeliest_first() -> list[Column]:
+    """The order of a list of scored subscribers."""
+    return [F.desc("score"), F.asc_nulls_last("msisdn")]
+
+
 def top_suspects(suspects: DataFrame, count: int) -> DataFrame:
     """The busiest suspects, with the last six characters of each number for screens that hide the rest."""
     return top_ranked(suspects, busiest_first(), count).select(
@@ -66,24 +72,54 @@ def top_suspects(suspects: DataFrame, count: int) -> DataFrame:
     )
 
 
-def rank_suspects(suspects: DataFrame, orders: Sequence[str] = SORT_ORDERS, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every suspect once per ``sort_order``, with ``rank``, ``page``, ``total`` and ``pages``.
+def rank_suspects(
+    suspects: DataFrame, orders: Sequence[str] = SORT_ORDERS, page: int | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Every suspect, or those on one ``page``, once per ``sort_order``, with the columns that :func:`paged` adds.
 
     A missing value sorts as the largest, and is shown as 0 only afterwards.
     """
+    if page is not None:
+        total = suspects.count()
+        pages = {order: one_page(suspects, in_order(order), page, page_size, total) for order in orders}
+        labelled = [rows.withColumn("sort_order", F.lit(order)) for order, rows in pages.items()]
+        return reduce(DataFrame.unionByName, labelled).fillna(0)
     keys = [F.struct(F.lit(order).alias("sort_order"), _sort_key(order).alias("sort_key")) for order in orders]
     keyed = suspects.select(F.inline(F.array(*keys)), "*")
     return paged(keyed, ["sort_key", *busiest_first()], ["sort_order"], page_size).drop("sort_key").fillna(0)
 
 
+def in_order(sort_order: str) -> list[Column]:
+    """One of the ``SORT_ORDERS``, with its tie-breaks."""
+    return [_sort_key(sort_order), *busiest_first()]
+
+
+def one_page(rows: DataFrame, order: Sequence[Column | str], page: int, page_size: int, total: int) -> DataFrame:
+    """One page of a list of ``total`` rows, with the columns that :func:`paged` adds. Nothing is sorted in full."""
+    if page < 1 or page_size < 1:
+        raise ValueError("Pages and page sizes count from 1")
+    skipped = min((page - 1) * page_size, total)
+    rank = F.row_number().over(Window.orderBy(*order)) + skipped
+    place = {"rank": rank, "total": F.lit(total), "page": F.lit(page), "pages": F.lit(-(-total // page_size))}
+    shown = rows.orderBy(*order).offset(skipped).limit(page_size)
+    return shown.withColumns({name: value.cast("long") for name, value in place.items()})
+
+
+def count_matches(rows: DataFrame, texts: Sequence[str]) -> dict[str, int]:
+    """How many rows match each search text, from one pass."""
+    counts = rows.agg(F.array(*[F.count_if(matches_search(F.col("msisdn"), text)) for text in texts])).first()[0]
+    return dict(zip(texts, counts))
+
+
 def search_pages(suspects: DataFrame, requests: Sequence[tuple[str, int]], page_size: int = PAGE_SIZE) -> DataFrame:
-    """Serve a batch of ``(search text, page)`` requests in one pass over the list."""
-    texts = dict.fromkeys(text for text, _ in requests)
-    hits = F.array(*[F.when(matches_search(F.col("msisdn"), text), text) for text in texts])
-    matched = suspects.select(F.explode(hits).alias("search_text"), "*").dropna(subset=["search_text"])
-    wanted = [F.struct(F.lit(text), F.lit(page).cast("long")) for text, page in requests]
-    ranked = paged(matched, busiest_first(), ["search_text"], page_size)
-    return ranked.where(F.struct("search_text", "page").isin(wanted))
+    """Serve a batch of ``(search text, page)`` requests, busiest first."""
+    totals = count_matches(suspects, [text for text, _ in requests])
+
+    def serve(text: str, page: int) -> DataFrame:
+        shown = one_page(searched(suspects, text), busiest_first(), page, page_size, totals[text])
+        return shown.withColumn("search_text", F.lit(text))
+
+    return reduce(DataFrame.unionByName, [serve(*request) for request in dict.fromkeys(map(tuple, requests))])
 
 
 def paged(
@@ -120,11 +156,13 @@ def flagged_suspects(test_rows: DataFrame, threshold: float = THRESHOLD) -> Data
     )
 
 
-def rank_per_run(listed: DataFrame, profiles: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def rank_per_run(
+    listed: DataFrame, profiles: DataFrame, order: Sequence[Column | str], page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Each run's ``listed`` subscribers that still have a profile, with that profile, ranked and paged."""
     shown = listed.join(profiles.select("msisdn", *SHOWN_FEATURES).fillna(0), "msisdn")
     details = [*listed.drop("run_name", "msisdn").columns, *SHOWN_FEATURES]
-    return paged(shown, order, by=["run_name"]).select("run_name", "msisdn", "rank", "page", "total", *details)
+    return paged(shown, order, ["run_name"], page_size).select("run_name", "msisdn", "rank", "page", "total", *details)
 
 
 def severity_bands(suspects: DataFrame) -> DataFrame:

@@ -45,16 +45,29 @@ def call_defects(calls: DataFrame) -> DataFrame:
     )
 
 
+def median_hour(calls: DataFrame) -> int:
+    """The calendar hour by whose end half of the records have been made. Stray old records hardly move it."""
+    # There is one row per hour, so the calendar bounds the window.
+    hours = calls.groupBy(call.calendar_hour().alias("hour")).count()
+    is_past_half = 2 * F.sum("count").over(Window.orderBy("hour")) >= F.sum("count").over(Window.partitionBy())
+    return hours.withColumn("is_past_half", is_past_half).where("is_past_half").agg(F.min("hour")).first()[0] or 0
+
+
 def feature_drift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, the population stability index of ``current`` over the deciles of ``baseline``."""
-    deciles = {f"decile_{step}": step / _BINS for step in range(1, _BINS)}
+    """Per feature, the population stability index of ``current`` over the deciles of ``baseline``.
+
+    Values below the baseline's lowest have a bin of their own, and so has a value that fills a whole decile.
+    """
+    deciles = {f"decile_{step}": step / _BINS for step in range(_BINS)}
     cuts = exact_quantiles(baseline, features, deciles).select("feature", F.array(*deciles).alias("cuts"))
     values = feature_values(baseline, features).withColumn("is_current", F.lit(False))
     values = values.unionByName(feature_values(current, features).withColumn("is_current", F.lit(True)))
-    # The cuts have one row per feature, and the bins ten.
+    passed, reached = "size(filter(cuts, cut -> value > cut + 1e-9))", "size(filter(cuts, cut -> value > cut - 1e-9))"
+    bin_no = f"CASE WHEN {reached} - {passed} > 1 THEN {passed} + 0.5 WHEN {reached} > 0 THEN greatest({passed}, 1) END"
+    # The cuts have one row per feature, and the bins about ten.
     bins = (
         values.join(F.broadcast(cuts), "feature")
-        .groupBy("feature", F.expr("size(filter(cuts, cut -> value > cut + 1e-9))"))
+        .groupBy("feature", F.expr(bin_no))
         .agg(F.count_if(~F.col("is_current")).alias("before"), F.count_if("is_current").alias("now"))
     )
     before, now = (
@@ -72,8 +85,11 @@ def feature_drift(baseline: DataFrame, current: DataFrame, features: Sequence[st
 
 
 def revenue_at_risk(suspects: DataFrame, verdicts: DataFrame, loss_per_minute: float) -> DataFrame:
-    """Per review status, the suspects' outgoing traffic and what it costs if it is bypassed traffic."""
-    minutes = F.sum("out_duration") / 60
+    """Per review status, the suspects' outgoing traffic and what it costs if it is bypassed traffic.
+
+    ``loss_per_day`` is what a further day costs while they keep calling as on their active days so far.
+    """
+    minutes, minutes_per_day = F.sum("out_talk_time") / 60, F.sum(F.col("out_talk_time") / F.col("active_days")) / 60
     return (
         suspects.join(verdicts.select("msisdn", "status"), "msisdn", "left")
         .fillna({"status": PENDING})
@@ -83,5 +99,6 @@ def revenue_at_risk(suspects: DataFrame, verdicts: DataFrame, loss_per_minute: f
             F.sum("out_calls").alias("out_calls"),
             minutes.alias("out_minutes"),
             (minutes * loss_per_minute).alias("estimated_loss"),
+            (minutes_per_day * loss_per_minute).alias("loss_per_day"),
         )
     )

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import count_true, hundredths, rounded_percent, rounded_quotient, total
-from callsieve.operators.joins import join_null_safe
-from callsieve.operators.rules import BroadRule, Rule
+from callsieve.operators.cohort import Cohort
 
 # The profile features that each summary is made from.
 SUMMARY_FEATURES = ("calls", "total_duration", "timed_calls", "first_call", "last_call")
@@ -45,57 +44,58 @@ def with_total_row(days: DataFrame, *totals: Column) -> DataFrame:
     return daily.unionByName(overall, allowMissingColumns=True)
 
 
-def hourly_traffic(calls: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Records and talk time per date, hour and direction, and the part that ``suspects`` cause.
-
-    Calls are totalled per subscriber and hour before the join, so the calendar bounds the rows
-    that even the busiest number brings to it.
-    """
+def hourly_traffic(calls: DataFrame, suspects: Cohort) -> DataFrame:
+    """Records and talk time per date, hour and direction, and the part that ``suspects`` cause."""
     slot = {"call_date": call.call_date(), "hour_of_day": F.hour("call_time"), "direction": call.direction()}
-    per_subscriber = (
-        calls.withColumns(slot)
-        .groupBy("msisdn", *slot)
-        .agg(F.count("*").alias("calls"), F.sum("duration_seconds").alias("seconds"))
-    )
-    flags = suspects.select("msisdn", F.lit(True).alias("suspect"))
     return (
-        join_null_safe(per_subscriber, flags, ["msisdn"], "left")
+        suspects.mark(calls, "suspect", spread_by="call_time")
+        .withColumns(slot)
         .groupBy(*slot)
         .agg(
-            total("calls").alias("calls"),
-            total("seconds").alias("total_duration"),
-            total(F.when(F.col("suspect"), F.col("calls"))).alias("suspect_calls"),
-            total(F.when(F.col("suspect"), F.col("seconds"))).alias("suspect_duration"),
+            F.count("*").alias("calls"),
+            total("duration_seconds").alias("total_duration"),
+            F.count_if("suspect").alias("suspect_calls"),
+            total(F.when(F.col("suspect"), F.col("duration_seconds"))).alias("suspect_duration"),
         )
     )
 
 
-def fraud_kpis(profiles: DataFrame, rule: Rule = BroadRule()) -> DataFrame:
+def volume_buckets(profiles: DataFrame, *sums: Column, bounds: Sequence[int] = VOLUME_BUCKETS) -> DataFrame:
+    """Per bucket of ``out_calls``, its subscribers and any further ``sums``. Those in bucket 0 make no calls."""
+    bucket_no = count_true(F.col("out_calls") > bound for bound in (0, *bounds))
+    names = [f"{low + 1}-{high}" for low, high in zip([0, *bounds], bounds)] + [f"{bounds[-1]}+"]
+    buckets = profiles.groupBy(bucket_no.alias("bucket_no")).agg(F.count("*").alias("subscribers"), *sums)
+    return buckets.withColumn("bucket", F.get(F.lit(names), F.col("bucket_no") - 1))
+
+
+def usage_by_volume(profiles: DataFrame) -> DataFrame:
+    """The volume buckets with the sums from which the whole dashboard follows."""
+    return volume_buckets(
+        profiles,
+        *[F.sum(name).alias(name) for name in ("out_calls", "in_calls", "locations")],
+        F.sum(hundredths("out_avg_duration")).alias("centiseconds"),
+        F.count("out_avg_duration").alias("timed_subscribers"),
+    )
+
+
+def fraud_kpis(usage: DataFrame, suspects: int) -> DataFrame:
     """One row: population, suspects, fraud rate and the typical subscriber's usage."""
-    rows = profiles.withColumns({"suspect": rule.matches(), "centiseconds": hundredths("out_avg_duration")})
 
     def whole_mean(value: str) -> Column:
-        return rounded_quotient(f"sum({value})", "count(*)", decimals=0)
+        return rounded_quotient(f"sum({value})", "sum(subscribers)", decimals=0)
 
-    return rows.agg(
-        F.count("*").alias("subscribers"),
-        F.count_if("suspect").alias("suspects"),
-        rounded_percent("count_if(suspect)", "count(*)", decimals=4).alias("fraud_rate_pct"),
+    return usage.agg(
+        total("subscribers").alias("subscribers"),
+        F.lit(suspects).cast("long").alias("suspects"),
+        rounded_percent(str(suspects), "sum(subscribers)", decimals=4).alias("fraud_rate_pct"),
         whole_mean("out_calls + in_calls").alias("avg_calls"),
         whole_mean("out_calls").alias("avg_out_calls"),
         whole_mean("in_calls").alias("avg_in_calls"),
-        rounded_quotient("sum(centiseconds)", "100 * count(centiseconds)", decimals=1).alias("avg_out_duration"),
+        rounded_quotient("sum(centiseconds)", "100 * sum(timed_subscribers)", decimals=1).alias("avg_out_duration"),
         whole_mean("locations").alias("avg_locations"),
     ).fillna(0)
 
 
-def call_volume_distribution(profiles: DataFrame, bounds: Sequence[int] = VOLUME_BUCKETS) -> DataFrame:
+def call_volume_distribution(buckets: DataFrame) -> DataFrame:
     """How many of the subscribers who make calls fall in each bucket of ``out_calls``."""
-    names = [f"{low + 1}-{high}" for low, high in zip([0, *bounds], bounds)] + [f"{bounds[-1]}+"]
-    bucket_no = count_true(F.col("out_calls") > bound for bound in (0, *bounds))
-    return (
-        profiles.where(F.col("out_calls") > 0)
-        .groupBy(bucket_no.alias("bucket_no"))
-        .agg(F.count("*").alias("subscribers"))
-        .select(F.element_at(F.lit(names), F.col("bucket_no")).alias("bucket"), "bucket_no", "subscribers")
-    )
+    return buckets.where(F.col("bucket_no") > 0).select("bucket", "bucket_no", "subscribers")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.functions.calls import WATCHED_CELL, Cell
-from callsieve.operators import blacklists, traffic
-from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
+from callsieve.operators import blacklists, replay, traffic
+from callsieve.operators.joins import join_null_safe
+from callsieve.operators.profiles import build_profiles
 from callsieve.operators.rules import (
     SCREENING_RULES,
     BroadRule,
@@ -24,9 +25,9 @@ from callsieve.operators.rules import (
 from callsieve.plans.profiles import subscriber_features
 from callsieve.plans.run import Run, Workspace
 from callsieve.session import concurrently, materialize
-from callsieve.sources.database import Database
 
-STRICT_BLACKLIST = "blacklists/strict"
+BROAD, STRICT = "broad", "strict"
+STRICT_BLACKLIST = f"blacklists/{STRICT}"
 
 _VOLUME_FEATURES = ("calls", "total_duration", "avg_duration", "short_call_pct", "callees")
 
@@ -64,7 +65,7 @@ def broad_blacklist(
     run = Run(spark, data_dir, workspace)
     run.require(subscriber_features)
     suspects = run.stored_profiles().where(rule.matches())
-    return run.table("blacklists/broad").replace(blacklists.stamped(suspects, as_of))
+    return run.table(f"blacklists/{BROAD}").replace(blacklists.stamped(suspects, as_of))
 
 
 def exclusive_cell_subscribers(
@@ -106,11 +107,11 @@ def hotlist_blacklist(
 
 
 def suspect_cells(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Rank cells by the suspects who never leave them, to find the next ones to watch."""
     run = Run(spark, data_dir, workspace)
-    return blacklists.suspect_cells(run.calls(), run.suspects(rule), run.input("hotlist_cells"))
+    return blacklists.suspect_cells(run.calls(), listed(run, blacklist), run.input("hotlist_cells"))
 
 
 def weekly_blacklist(
@@ -142,30 +143,39 @@ def known_target_callers(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
-    rule: BroadRule = BroadRule(),
+    blacklist: str = BROAD,
     min_targets: int = 2,
+    max_callers: int = 25,
 ) -> DataFrame:
     """Back up blacklist entries and find new leads among the callers of known bypass targets."""
     run = Run(spark, data_dir, workspace)
-    return blacklists.known_target_callers(run.calls(), run.input("known_targets"), run.suspects(rule), min_targets)
+    targets, suspects = run.input("known_targets"), listed(run, blacklist)
+    return blacklists.known_target_callers(run.calls(), targets, suspects, min_targets, max_callers)
 
 
-def publish_blacklist_to_database(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: Workspace | None = None,
-    *,
-    url: str | None = None,
-    table: str = "blacklist",
-    rule: BroadRule = BroadRule(),
+def detection_delay(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
 ) -> DataFrame:
-    """Replace the database table from which the analysts' site reads the blacklist, and read it back.
+    """Replay hourly detection: when each suspect is first listed, and what barring it then would have stopped."""
+    return replay.detection_delays(Run(spark, data_dir, workspace).calls(), rule)
+
+
+def listed(run: Run, blacklist: str, *features: str) -> DataFrame:
+    """The suspects on the ``broad`` or the ``strict`` list, with the broad rule's features and ``features``.
 
-    Without a JDBC ``url``, a local session rehearses this on a database inside its own process.
+    A reused workspace gives the list as it was stored, under whatever thresholds; no rule is applied again.
     """
-    database = Database(spark, url) if url else Database.in_process(spark)
-    database.replace(table, Run(spark, data_dir, workspace).suspects(rule, *PROFILE_FEATURES))
-    return database.read(table, split_on="active_days")
+    if blacklist not in (BROAD, STRICT):
+        raise ValueError(f"Unknown blacklist {blacklist!r}; choose {BROAD} or {STRICT}")
+    features = features_for([BroadRule()], *features)
+    if blacklist == BROAD and not run.workspace.reuse:
+        return run.profiles(features).where(BroadRule().matches())
+    run.require(strict_blacklist)
+    suspects = run.table(f"blacklists/{blacklist}").read()
+    lacking = [feature for feature in features if feature not in suspects.columns]
+    if lacking:
+        suspects = join_null_safe(suspects, run.profiles(lacking), ["msisdn"], "left")
+    return suspects.select("msisdn", *features)
 
 
 def cell_list_name(cell: Cell) -> str:

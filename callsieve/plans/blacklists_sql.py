@@ -3,11 +3,13 @@
 from callsieve.plans.profiles_sql import (
     BASIC_FEATURES,
     BROAD_RULE,
+    LOCATION,
     OUTGOING,
     SUBSCRIBER_FEATURES,
     SUSPECTS,
     profiles_of,
     rounded,
+    stripped,
 )
 from callsieve.plans.traffic_sql import FLAGGED_CALLS
 
@@ -32,7 +34,6 @@ SELECT msisdn, calls, total_duration, avg_duration, short_call_pct, callees FROM
 """
 
 BROAD_BLACKLIST = SUSPECTS
-PUBLISH_BLACKLIST_TO_DATABASE = SUSPECTS
 
 EXCLUSIVE_CELL_SUBSCRIBERS = f"""
 SELECT msisdn, count(*) AS out_calls FROM cdr WHERE {OUTGOING}
@@ -86,21 +87,45 @@ FROM ({BASIC_FEATURES})
 WHERE avg_duration < 30 AND devices >= 3 AND (by_total OR by_day)
 """
 
+_NUMBER = f"regexp_replace({stripped('called_number')}, '^[+]', '')"
 
-def callers_of(targets: str) -> str:
-    """The callers of the numbers in the table or subquery ``targets``."""
-    return f"""
+KNOWN_TARGET_CALLERS = f"""
+WITH dialled AS (
+    SELECT msisdn, suspect, {_NUMBER} AS number FROM ({FLAGGED_CALLS}) WHERE {OUTGOING}
+), telling AS (
+    SELECT number FROM dialled WHERE number <> '' AND number IN (SELECT {_NUMBER} FROM known_targets)
+    GROUP BY number HAVING count(DISTINCT [msisdn]) <= 25
+)
 SELECT *, CASE WHEN targets_called < 2 THEN 'incidental' WHEN on_blacklist THEN 'corroborated' ELSE 'new_lead' END
     AS finding
 FROM (
     SELECT msisdn, count(*) AS out_calls, count(*) FILTER (is_target) AS target_calls,
-        count(DISTINCT called_number) FILTER (is_target) AS targets_called,
+        count(DISTINCT number) FILTER (is_target) AS targets_called,
         {rounded("100 * count(*) FILTER (is_target)", "count(*)")} AS target_call_pct, suspect AS on_blacklist
-    FROM (SELECT *, called_number IN (SELECT called_number FROM {targets}) AS is_target FROM ({FLAGGED_CALLS}))
-    WHERE {OUTGOING} GROUP BY msisdn, suspect
+    FROM (SELECT *, number IN (FROM telling) AS is_target FROM dialled) GROUP BY msisdn, suspect
 )
 WHERE target_calls > 0
 """
 
-
-KNOWN_TARGET_CALLERS = callers_of("known_targets")
+DETECTION_DELAY = f"""
+WITH so_far AS (
+    SELECT msisdn, date_trunc('hour', call_time) + INTERVAL 1 HOUR AS rebuilt_at,
+        count(*) FILTER ({OUTGOING}) OVER earlier AS out_calls,
+        count(DISTINCT called_number) FILTER ({OUTGOING}) OVER earlier AS out_peers,
+        count(DISTINCT imei) OVER earlier AS devices, count(DISTINCT {LOCATION}) OVER earlier AS locations
+    FROM cdr WINDOW earlier AS (PARTITION BY msisdn ORDER BY date_trunc('hour', call_time))
+), listings AS (
+    SELECT msisdn, min(rebuilt_at) AS first_listed_at
+    FROM (SELECT *, {rounded("100 * out_peers", "out_calls")} AS out_diversity FROM so_far)
+    WHERE {BROAD_RULE} GROUP BY msisdn
+)
+SELECT l.msisdn, min(call_time) AS first_call, first_listed_at,
+    (epoch_us(first_listed_at) - epoch_us(first_call)) / 3600000000 AS delay_hours,
+    count(*) FILTER (call_time < first_listed_at) AS calls_before,
+    count(*) FILTER (call_time >= first_listed_at) AS calls_after,
+    coalesce(sum(duration_seconds) FILTER (call_time >= first_listed_at AND duration_seconds > 0), 0)::BIGINT
+        AS duration_after,
+    suspect AS still_listed
+FROM listings l JOIN ({FLAGGED_CALLS}) c ON l.msisdn IS NOT DISTINCT FROM c.msisdn
+WHERE {OUTGOING} GROUP BY l.msisdn, first_listed_at, suspect
+"""

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from callsieve.operators import devices
 from callsieve.operators.review import CONFIRMED
-from callsieve.operators.rules import BroadRule
+from callsieve.plans.blacklists import BROAD, listed
 from callsieve.plans.run import Run, Workspace
 from callsieve.session import materialize
 
 
 def device_sharing_groups(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Group the SIMs that pass through the same devices, so that a whole box can be blocked at once."""
     run = Run(spark, data_dir, workspace)
-    return devices.device_groups(devices.device_links(run.calls()), run.suspects(rule))
+    return devices.device_groups(devices.device_links(run.calls()), listed(run, blacklist))
 
 
 def hops_from_confirmed_fraud(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -29,11 +29,11 @@ def hops_from_confirmed_fraud(spark: SparkSession, data_dir: str, workspace: Wor
 
 
 def suspect_devices(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Rank the devices worth barring, since a box outlives the SIMs that are blocked in it."""
     run = Run(spark, data_dir, workspace)
-    return devices.suspect_devices(devices.device_links(run.calls()), run.suspects(rule), _confirmed(run))
+    return devices.suspect_devices(devices.device_links(run.calls()), listed(run, blacklist), _confirmed(run))
 
 
 def _confirmed(run: Run) -> DataFrame:

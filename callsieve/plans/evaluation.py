@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import evaluation, sketches
-from callsieve.operators.evaluation import CONFUSION, THRESHOLD, Evaluation
+from callsieve.operators.evaluation import THRESHOLD, Evaluation
 from callsieve.operators.sampling import is_test, is_train
 from callsieve.plans.run import Run, Workspace
-from callsieve.session import concurrently
 from callsieve.sources.formats import JSON
 
 _METRICS = "evaluation/metrics"
@@ -22,13 +19,7 @@ def evaluate_scored_runs(
     """Give each run's per-class quality report, and store the data behind its four charts."""
     run = Run(spark, data_dir, workspace)
     results = Evaluation(_test_rows(run), threshold=threshold)
-    charts = {
-        "confusion_matrix": results.summary().select("run_name", *CONFUSION),
-        "roc_curve": results.roc_curve(),
-        "precision_recall_curve": results.precision_recall_curve(),
-        "score_histogram": results.score_histogram(),
-    }
-    concurrently(spark, *[partial(run.table(f"evaluation/{name}").replace, rows) for name, rows in charts.items()])
+    run.store_all("evaluation", results.charts())
     return results.classification_report()
 
 

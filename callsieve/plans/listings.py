@@ -1,6 +1,7 @@
 """Jobs that serve the lists that analysts page through.
 
-A ``search`` text narrows a list before it is ranked, and ``page`` then picks one page of it.
+``blacklist`` names the broad or the strict list. A ``search`` text narrows a list before it is ranked,
+and ``page`` then picks one page of it.
 """
 
 from __future__ import annotations
@@ -8,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsieve.operators import listings
-from callsieve.operators.rules import BroadRule
+from callsieve.operators.listings import PAGE_SIZE
 from callsieve.operators.sampling import is_test, is_train
+from callsieve.plans.blacklists import BROAD, listed
 from callsieve.plans.run import Run, Workspace
 
 # The (search text, page) requests that are served when none are given.
@@ -24,16 +25,16 @@ def rank_blacklist(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
-    rule: BroadRule = BroadRule(),
+    blacklist: str = BROAD,
     orders: Sequence[str] = listings.SORT_ORDERS,
     search: str = "",
     page: int | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Rank the whole blacklist by volume, by shortest calls, by diversity, and by the last two together."""
-    suspects = Run(spark, data_dir, workspace).suspects(rule, *listings.SORT_FEATURES)
-    shown = ["msisdn", *listings.SORT_FEATURES]
-    ranked = listings.rank_suspects(listings.searched(suspects, search).select(shown), orders)
-    return listings.on_page(ranked, page).select("sort_order", "rank", "page", *shown)
+    run, shown = Run(spark, data_dir, workspace), ["msisdn", *listings.SORT_FEATURES]
+    suspects = run.settled(listings.searched(listed(run, blacklist, *listings.SORT_FEATURES), search).select(shown))
+    return listings.rank_suspects(suspects, orders, page, page_size).select("sort_order", "rank", "page", *shown)
 
 
 def search_blacklist(
@@ -41,49 +42,57 @@ def search_blacklist(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
-    rule: BroadRule = BroadRule(),
+    blacklist: str = BROAD,
     searches: Sequence[tuple[str, int]] = DEFAULT_SEARCHES,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Serve pages of the blacklist, each narrowed to the numbers that contain a search text."""
-    suspects = Run(spark, data_dir, workspace).suspects(rule).select("msisdn", "out_calls")
-    pages = listings.search_pages(suspects, searches)
+    run = Run(spark, data_dir, workspace)
+    pages = listings.search_pages(run.settled(listed(run, blacklist)), searches, page_size)
     return pages.select("search_text", "page", "rank", "msisdn", "out_calls", "total", "pages")
 
 
 def review_suggestions(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: Workspace | None = None,
-    *,
-    rule: BroadRule = BroadRule(),
-    count: int = 50,
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD, count: int = 50
 ) -> DataFrame:
     """Suggest the busiest blacklisted subscribers for review."""
-    return listings.top_suspects(Run(spark, data_dir, workspace).suspects(rule), count)
+    return listings.top_suspects(listed(Run(spark, data_dir, workspace), blacklist), count)
 
 
 def severity_bands(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Grade eight indicators of every blacklisted subscriber as high, medium or none."""
-    return listings.severity_bands(Run(spark, data_dir, workspace).suspects(rule, *listings.SEVERITY_BOUNDS))
+    return listings.severity_bands(listed(Run(spark, data_dir, workspace), blacklist, *listings.SEVERITY_BOUNDS))
 
 
 def rank_train_suspects(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, search: str = "", page: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    search: str = "",
+    page: int | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """List whom each past model run was taught as fraud, with today's profiles, busiest first."""
     run = Run(spark, data_dir, workspace)
     taught = listings.searched(listings.taught_suspects(run.input("past_scores").where(is_train())), search)
     profiles = run.profiles_of(taught, listings.SHOWN_FEATURES)
-    return listings.on_page(listings.rank_per_run(taught, profiles, listings.busiest_first()), page)
+    return listings.on_page(listings.rank_per_run(taught, profiles, listings.busiest_first(), page_size), page)
 
 
 def rank_test_suspects(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, search: str = "", page: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    search: str = "",
+    page: int | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """List whom each past model run flagged among its held-out subscribers, highest score first."""
     run = Run(spark, data_dir, workspace)
     flagged = listings.searched(listings.flagged_suspects(run.input("past_scores").where(is_test())), search)
     profiles = run.profiles_of(flagged, listings.SHOWN_FEATURES)
-    return listings.on_page(listings.rank_per_run(flagged, profiles, [F.desc("score"), "msisdn"]), page)
+    return listings.on_page(listings.rank_per_run(flagged, profiles, listings.likeliest_first(), page_size), page)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from callsieve.functions.calls import calendar_hour
 from callsieve.operators import monitoring
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
-from callsieve.operators.rules import BroadRule
+from callsieve.plans.blacklists import BROAD, listed
 from callsieve.plans.run import Run, Workspace
 from callsieve.session import materialize
 
@@ -18,14 +19,20 @@ def call_data_quality(spark: SparkSession, data_dir: str, workspace: Workspace |
     return monitoring.call_defects(Run(spark, data_dir, workspace).calls())
 
 
-def feature_drift(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Compare the profiles of the later half of the period with those of the earlier half, by feature.
+def feature_drift(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, since: str | None = None
+) -> DataFrame:
+    """Compare the profiles of the later half of the records with those of the earlier half, by feature.
 
-    Marked drift is the cue to revisit the rules' thresholds and to retrain.
+    Give a time as ``since`` to part the records there instead. Marked drift is the cue to revisit the
+    rules' thresholds and to retrain.
     """
     calls = Run(spark, data_dir, workspace).calls()
-    midpoint = calls.agg((F.min(calendar_hour()) + F.max(calendar_hour())) / 2).first()[0] or 0
-    halves = materialize(build_profiles(calls, per={"is_later": calendar_hour() > midpoint}))
+    if since:
+        is_later = F.col("call_time") >= F.lit(since).cast("timestamp_ntz")
+    else:
+        is_later = calendar_hour() > monitoring.median_hour(calls)
+    halves = materialize(build_profiles(calls, per={"is_later": is_later}))
     return monitoring.feature_drift(halves.where("NOT is_later"), halves.where("is_later"), PROFILE_FEATURES)
 
 
@@ -34,12 +41,14 @@ def revenue_at_risk(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
-    rule: BroadRule = BroadRule(),
-    loss_per_minute: float = 1.0,
+    blacklist: str = BROAD,
+    loss_per_minute: float = 0.15,
 ) -> DataFrame:
     """Put a price on the blacklist's traffic, by review status.
 
     ``loss_per_minute`` is the international termination rate less the local one, in any currency.
+    Negative durations are faults of the feed and count as 0.
     """
     run = Run(spark, data_dir, workspace)
-    return monitoring.revenue_at_risk(run.suspects(rule, "out_calls", "out_duration"), run.verdicts(), loss_per_minute)
+    usage = Cohort(listed(run, blacklist)).profiles(run.calls(), ["out_calls", "out_talk_time", "active_days"])
+    return monitoring.revenue_at_risk(usage, run.verdicts(), loss_per_minute)

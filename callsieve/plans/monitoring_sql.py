@@ -18,7 +18,7 @@ GROUP BY 1
 """
 
 _HALVED_CALLS = """(
-    SELECT *, 2 * hours > min(hours) OVER () + max(hours) OVER () AS is_later
+    SELECT *, hours > quantile_disc(hours, 0.5) OVER () AS is_later
     FROM (SELECT *, epoch(date_trunc('hour', call_time)) / 3600 AS hours FROM cdr)
 )"""
 
@@ -29,11 +29,13 @@ WITH readings AS (
         FROM ({profiles_of(_HALVED_CALLS, "is_later, msisdn")})
     ) ON COLUMNS(* EXCLUDE is_later) INTO NAME feature VALUE x
 ), deciles AS (
-    SELECT feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
+    SELECT feature, quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
     FROM readings WHERE NOT is_later GROUP BY feature
 ), bins AS (
     SELECT feature, count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later
-    FROM readings JOIN deciles USING (feature) GROUP BY feature, len([cut FOR cut IN cuts IF x > cut + 1e-9])
+    FROM readings JOIN deciles USING (feature)
+    GROUP BY feature, x < cuts[1] - 1e-9, len([cut FOR cut IN cuts[2:] IF x > cut + 1e-9]),
+        len([cut FOR cut IN cuts IF abs(x - cut) < 1e-9]) > 1
 ), shares AS (
     SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY feature) AS p,
         (later + 0.5) / sum(later + 0.5) OVER (PARTITION BY feature) AS q
@@ -47,7 +49,10 @@ FROM shares GROUP BY feature
 
 REVENUE_AT_RISK = f"""
 SELECT coalesce(v.status, 'pending') AS status, count(*) AS suspects, sum(s.out_calls)::BIGINT AS out_calls,
-    sum(out_duration) / 60 AS out_minutes, out_minutes AS estimated_loss
+    sum(seconds) / 60 AS out_minutes, out_minutes * 0.15 AS estimated_loss,
+    sum(seconds / active_days) / 60 * 0.15 AS loss_per_day
 FROM ({SUSPECTS}) s LEFT JOIN verdicts v USING (msisdn)
+JOIN (SELECT msisdn, sum(greatest(duration_seconds, 0)) AS seconds FROM cdr WHERE {OUTGOING} GROUP BY msisdn) t
+    ON s.msisdn IS NOT DISTINCT FROM t.msisdn
 GROUP BY 1
 """

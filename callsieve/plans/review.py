@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import review
 from callsieve.operators.rules import SCREENING_RULES, BroadRule, Rule, features_for
+from callsieve.plans.blacklists import BROAD, listed
 from callsieve.plans.run import Run, Workspace
 
 
@@ -42,11 +43,11 @@ def review_counts(spark: SparkSession, data_dir: str, workspace: Workspace | Non
 
 
 def review_queue(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Show where the review of each blacklisted subscriber stands, and queue those still pending."""
     run = Run(spark, data_dir, workspace)
-    return review.review_queue(run.suspects(rule), run.verdicts(), run.cases())
+    return review.review_queue(listed(run, blacklist), run.verdicts(), run.cases())
 
 
 def rule_precision_from_verdicts(

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypeVar
@@ -17,10 +16,10 @@ from callsieve.models.scaler import Scaler
 from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import join_null_safe
 from callsieve.operators.profiles import BASIC_FEATURES, PROFILE_FEATURES, build_profiles
-from callsieve.operators.rules import Rule, features_for
-from callsieve.session import concurrently, materialize, shared_folder
+from callsieve.session import concurrently, materialize
 from callsieve.sources.call_store import CallStore
 from callsieve.sources.formats import JSON, PARQUET, FileFormat
+from callsieve.sources.scratch import scratch_path
 from callsieve.sources.stored import SnapshotTable
 from callsieve.sources.tables import read_table
 from callsieve.sources.versions import VersionedFolder
@@ -49,7 +48,7 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """A new, empty workspace inside the session's shared folder."""
-        return cls(f"{shared_folder(spark)}/callsieve-{uuid.uuid4().hex}")
+        return cls(scratch_path(spark))
 
     def reused(self) -> Workspace:
         """The same folder, for a job that is to build on what is there."""
@@ -122,9 +121,14 @@ class Run:
         cohort = Cohort(subscribers)
         return cohort.pick(self.profiles(features)) if self.workspace.reuse else cohort.profiles(self.calls(), features)
 
-    def suspects(self, rule: Rule, *also: str) -> DataFrame:
-        """The profiles that meet ``rule``, with its own features and those in ``also``."""
-        return self.profiles(features_for([rule], *also)).where(rule.matches())
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Rows that a job goes over several times: as they are if they come from stored tables, else computed once."""
+        return rows if self.workspace.reuse else materialize(rows)
+
+    def store_all(self, folder: str, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables under ``folder``, side by side."""
+        writes = [partial(self.table(f"{folder}/{name}").replace, rows) for name, rows in tables.items()]
+        concurrently(self.spark, *writes)
 
     def report(self, topic: str, **reports: DataFrame) -> None:
         """Store side results as JSON under ``reports/<topic>/<name>``, and log their first rows."""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.operators import listings, sketches, traffic
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.profiles import build_profiles
 from callsieve.operators.rules import BroadRule, features_for
+from callsieve.plans.blacklists import BROAD, listed
 from callsieve.plans.run import Run, Workspace
+from callsieve.session import concurrently, materialize
 
 
 def preview_calls(
@@ -29,30 +32,34 @@ def traffic_summary(spark: SparkSession, data_dir: str, workspace: Workspace | N
 
 
 def hourly_traffic(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Chart traffic by date, hour and direction, with the part caused by blacklisted subscribers."""
     run = Run(spark, data_dir, workspace)
-    return traffic.hourly_traffic(run.calls(), run.suspects(rule))
+    return traffic.hourly_traffic(run.calls(), Cohort(listed(run, blacklist)))
 
 
 def call_volume_distribution(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Count subscribers by how many calls they make."""
-    return traffic.call_volume_distribution(Run(spark, data_dir, workspace).profiles(["out_calls"]))
+    profiles = Run(spark, data_dir, workspace).profiles(["out_calls"])
+    return traffic.call_volume_distribution(traffic.volume_buckets(profiles))
 
 
 def dashboard_kpis(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, rule: BroadRule = BroadRule()
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, blacklist: str = BROAD
 ) -> DataFrame:
     """Give the dashboard's headline figures, and store the data of its two charts beside them."""
     run = Run(spark, data_dir, workspace)
-    profiles = run.settled_profiles(features_for([rule], *traffic.KPI_FEATURES))
+    profiles = run.settled_profiles(features_for([BroadRule()], *traffic.KPI_FEATURES))
+    from_profiles = blacklist == BROAD and not run.workspace.reuse
+    suspects = profiles.where(BroadRule().matches()) if from_profiles else listed(run, blacklist)
+    usage, count = concurrently(spark, lambda: materialize(traffic.usage_by_volume(profiles)), suspects.count)
     run.report(
         "dashboard",
-        call_volumes=traffic.call_volume_distribution(profiles),
-        top_suspects=listings.top_suspects(profiles.where(rule.matches()), 10).drop("msisdn"),
+        call_volumes=traffic.call_volume_distribution(usage),
+        top_suspects=listings.top_suspects(suspects, 10).drop("msisdn"),
     )
-    return traffic.fraud_kpis(profiles, rule)
+    return traffic.fraud_kpis(usage, count)
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def test_jobs_build_on_each_other_through_a_workspace(spark, awkward_dir, tmp_pa
     common = ["--data", awkward_dir, "--workspace", str(tmp_path / "workspace")]
     search = ["search_blacklist", *common, "--reuse", "--set", 'searches=[["bo_", 1]]']
     assert cli.main(search) == 1
-    assert cli.main(["subscriber_features", *common]) == 0
+    assert cli.main(["broad_blacklist", *common]) == 0
     assert cli.main(["dashboard_kpis", *common, "--reuse"]) == 0
     assert cli.main([*search, "--output", str(tmp_path / "page"), "--format", "csv"]) == 0
     schema = "search_text STRING, page INT, rank INT, msisdn STRING, out_calls INT, total INT, pages INT"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from callsieve.plans import blacklists, profiles, profiles_sql
+from callsieve.plans import profiles, profiles_sql, serving
 from callsieve.sources.database import Database
 from callsieve.sources.tables import read_table, small_frame
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -22,16 +22,18 @@ def listing(spark):
 
 def test_publishing_twice_leaves_one_copy(spark, awkward_dir, database):
     for _ in range(2):
-        published = blacklists.publish_blacklist_to_database(spark, awkward_dir, url=database.url, table="suspects")
+        published = serving.publish_blacklist_to_database(spark, awkward_dir, url=database.url, table="suspects")
     assert_matches_sql(published, awkward_dir, profiles_sql.SUSPECTS)
 
 
-def test_a_swap_that_fails_leaves_the_old_list(database, listing):
+def test_a_swap_that_fails_leaves_all_the_old_lists(database, listing):
     database.replace("suspects", listing(("old", 1)))
     database.execute('ALTER TABLE suspects ADD CHECK ("calls" > 0)')
+    database.replace("others", listing(("old", 1)))
     with pytest.raises(Exception, match="check constraint"):
-        database.replace("suspects", listing(("new", 2), ("refused", -1)))
-    assert_same_rows(database.read("suspects").collect(), [("old", 1)])
+        database.replace_all({"others": listing(("new", 2)), "suspects": listing(("new", 2), ("refused", -1))})
+    for table in ("others", "suspects"):
+        assert_same_rows(database.read(table).collect(), [("old", 1)])
 
 
 def test_rows_that_a_retried_task_staged_twice_are_published_once(database, listing, monkeypatch):
@@ -54,6 +56,15 @@ def test_jobs_read_their_calls_from_a_database_in_parallel(spark, sample_dir, da
     assert_matches_sql(profiles.subscriber_features(spark, database.url), sample_dir, profiles_sql.SUBSCRIBER_FEATURES)
 
 
+def test_any_input_table_is_read_over_as_many_connections_as_are_set(spark, sample_dir, database):
+    database.replace("verdicts", read_table(spark, sample_dir, "verdicts"))
+    session = spark.newSession()
+    session.conf.set("spark.callsieve.jdbc.connections", "3")
+    verdicts = read_table(session, database.url, "verdicts")
+    assert verdicts.rdd.getNumPartitions() == 3
+    assert_matches_sql(verdicts, sample_dir, "FROM verdicts")
+
+
 def test_only_plain_table_names_are_accepted(database, listing):
     with pytest.raises(ValueError, match="plain table"):
         database.replace("suspects; DROP TABLE users", listing())

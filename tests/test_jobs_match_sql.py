@@ -26,13 +26,7 @@ def _statements() -> dict[str, str]:
 
 JOBS, STATEMENTS = find_jobs(), _statements()
 
-# The sample tables have no list of known targets.
-CASES = [
-    (tables, name)
-    for tables in ("sample_dir", "awkward_dir", "empty_dir")
-    for name in STATEMENTS
-    if (tables, name) != ("sample_dir", "known_target_callers")
-]
+CASES = [(tables, name) for tables in ("sample_dir", "awkward_dir", "empty_dir") for name in STATEMENTS]
 
 
 @pytest.fixture(scope="module")

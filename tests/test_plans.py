@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from callsieve.operators import blacklists
 from callsieve.operators.profiles import build_profiles
-from callsieve.plans import evaluation, listings, review, traffic
+from callsieve.operators.replay import detection_delays
+from callsieve.operators.sequences import step_profiles
+from callsieve.operators.skew import KeyLoad
+from callsieve.plans import datasets, evaluation, listings, review, traffic
 from callsieve.session import shared_folder
 from callsieve.sources.tables import read_table
 
@@ -34,7 +38,10 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_profiles_shuffle_the_calls_once_and_gather_no_sets(calls, plan_of):
+@pytest.mark.parametrize(("tables", "busy_keys"), [("sample_dir", 0), ("large_sample_dir", 1)])
+def test_profiles_shuffle_the_calls_once_and_gather_no_sets(spark, request, plan_of, tables, busy_keys):
+    calls = read_table(spark, request.getfixturevalue(tables), "cdr")
+    assert KeyLoad.estimate(calls, ["msisdn"]).busy_keys == busy_keys
     names = [name for name in steps(plan_of(build_profiles(calls))) if name not in ("Project", "Filter")]
     assert names[:5] == ["Scan", "Exchange", "Generate", "HashAggregate", "HashAggregate"]
     assert names.count("Scan") == 1
@@ -49,15 +56,29 @@ def test_the_cell_list_filters_at_the_scan(calls, plan_of):
     assert re.search(r"PushedFilters: .*call_type,mSOriginating", plan_of(blacklists.exclusive_cell_subscribers(calls)))
 
 
+def test_hourly_traffic_shuffles_only_its_totals(spark, sample_dir, plan_of):
+    names = steps(plan_of(traffic.hourly_traffic(spark, sample_dir)))
+    assert names.count("Exchange") == 1 and names[names.index("Exchange") - 1] == "HashAggregate"
+
+
+def test_call_sequences_are_shuffled_once(calls, plan_of):
+    assert steps(plan_of(step_profiles(calls))).count("Exchange") == 1
+
+
+def test_a_replay_shuffles_the_calls_once(calls, plan_of):
+    assert steps(plan_of(detection_delays(calls))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [listings.search_blacklist, partial(listings.rank_blacklist, page=2), datasets.sample_by_class]
+)
+def test_a_page_or_a_sample_takes_the_top_rows_without_a_full_sort(spark, sample_dir, plan_of, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 @pytest.mark.parametrize(
-    "job",
-    [
-        listings.rank_blacklist,
-        review.list_cases,
-        evaluation.roc_curve,
-        evaluation.score_histogram,
-        traffic.hourly_traffic,
-    ],
+    "job", [listings.rank_blacklist, review.list_cases, evaluation.roc_curve, evaluation.score_histogram]
 )
 def test_nothing_funnels_through_one_task_or_pairs_all_rows(spark, awkward_dir, plan_of, job):
     plan = plan_of(job(spark, awkward_dir))

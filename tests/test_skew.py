@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsieve.operators.aggregation import Distinct, Total, aggregate
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import salted_lookup
 from callsieve.operators.skew import KeyLoad
-from callsieve.plans import profiles, profiles_sql
+from callsieve.operators.traffic import hourly_traffic
+from callsieve.plans import blacklists, blacklists_sql, profiles, profiles_sql, traffic_sql
+from callsieve.plans.run import Run
 from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -52,6 +55,18 @@ def test_profiles_beside_a_service_line(spark, large_sample_dir):
     assert_matches_sql(result, large_sample_dir, profiles_sql.SUBSCRIBER_FEATURES)
 
 
+def test_a_replay_is_the_same_when_keys_are_busy(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("callsieve.operators.skew.BUSY_KEY_ROWS", 1)
+    assert KeyLoad.estimate(Run(spark, sample_dir).calls(), ["msisdn"]).busy_keys
+    assert_matches_sql(blacklists.detection_delay(spark, sample_dir), sample_dir, blacklists_sql.DETECTION_DELAY)
+
+
+def test_a_cohort_too_large_to_broadcast_marks_the_same_calls(spark, awkward_dir):
+    run = Run(spark, awkward_dir)
+    suspects = Cohort(blacklists.listed(run, blacklists.BROAD), max_broadcast_bytes=0)
+    assert_matches_sql(hourly_traffic(run.calls(), suspects), awkward_dir, traffic_sql.HOURLY_TRAFFIC)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(rows, how):
     table = rows.where("key <> '1'").groupBy("key").count()

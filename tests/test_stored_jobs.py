@@ -27,7 +27,7 @@ from callsieve.plans.run import Run
 from callsieve.sources.files import MissingTableError
 from callsieve.sources.formats import JSON
 from callsieve.sources.stored import AppendTable
-from tests.builders import as_line, at, box_calls, by_key, call, upload, write_tables
+from tests.builders import as_line, at, box_calls, by_key, call, frame, upload, write_tables
 from tests.comparison import assert_matches_sql
 
 NO_INPUT = "/no/such/folder"
@@ -60,10 +60,10 @@ def test_the_strict_rule_can_be_retuned_without_the_calls(spark, awkward_dir, wo
         blacklists.strict_blacklist(spark, NO_INPUT, workspace.reused(), cell=Cell("7", "7"))
 
 
-def test_lists_are_served_from_stored_profiles(spark, awkward_dir, workspace):
+def test_lists_are_served_from_stored_tables(spark, awkward_dir, workspace):
     with pytest.raises(MissingTableError, match="profiles"):
         profiles.clean_feature_matrix(spark, awkward_dir, workspace.reused())
-    profiles.subscriber_features(spark, awkward_dir, workspace)
+    blacklists.broad_blacklist(spark, awkward_dir, workspace)
     profiles.basic_features(spark, awkward_dir, workspace)
     for job, sql in [
         (listings.rank_blacklist, listings_sql.RANK_BLACKLIST),
@@ -93,6 +93,14 @@ def test_a_list_is_searched_first_and_paged_after(spark, sample_dir, job, per_li
     assert_matches_sql(page, sample_dir, expected)
 
 
+@pytest.mark.parametrize(("tables", "size"), [("sample_dir", 100), ("empty_dir", 0)])
+def test_a_preview_is_a_hundred_unchanged_records(spark, request, tables, size):
+    data_dir = request.getfixturevalue(tables)
+    preview, calls = traffic.preview_calls(spark, data_dir), spark.read.parquet(f"{data_dir}/cdr.parquet")
+    assert (preview.count(), preview.dtypes) == (size, calls.dtypes)
+    assert preview.exceptAll(calls).isEmpty()
+
+
 def test_the_volume_list_comes_busiest_first_with_a_traffic_report(spark, awkward_dir, workspace, run):
     volumes = [row.calls for row in blacklists.volume_blacklist(spark, awkward_dir, workspace).collect()]
     assert volumes == sorted(volumes, reverse=True)
@@ -160,6 +168,21 @@ def test_a_load_that_stopped_halfway_is_completed_without_repeats(spark, awkward
     assert list(Path(run.call_store().records.path).glob("*/call_date=2025-03-09"))
 
 
+def test_a_load_opens_only_the_earlier_loads_whose_ids_it_could_repeat(spark, run, monkeypatch):
+    store, read_versions, opened = run.call_store(), AppendTable.read_versions, set()
+
+    def noting(table, versions):
+        opened.update(version.number for version in versions)
+        return read_versions(table, versions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "read_versions", noting)
+        for first_id in (10, 30, 20, 40, 31):
+            store.load(frame(spark, "cdr_uploads", upload([as_line(call("a"))] * 2, first_id=first_id)))
+    assert opened == {1}
+    assert sorted(by_key(store.records.read(), "line_id")) == [12, 13, 22, 23, 32, 33, 34, 42, 43]
+
+
 def test_each_refresh_takes_in_only_the_loads_it_has_not_seen(spark, tmp_path, workspace):
     data_dir = write_tables(
         tmp_path,
@@ -176,10 +199,12 @@ def test_each_refresh_takes_in_only_the_loads_it_has_not_seen(spark, tmp_path, w
     untouched = (1, 1, 1, "kept")
     assert first == {"a": (4, 3, 1, "updated"), "b": untouched, "c": untouched, "new": (1, 1, 1, "inserted")}
     assert refresh(workspace.reused()) == refresh(workspace) == first
+    uploads.ingest_call_uploads(spark, data_dir, workspace)
+    assert refresh(workspace.reused()) == first
 
     write_tables(data_dir, cdr_uploads=upload([as_line(call("b", call_time=at(days=-30)))], "b.csv", first_id=10))
     uploads.ingest_call_uploads(spark, data_dir, workspace)
     second = refresh(workspace.reused())
-    assert second == {"a": (4, 3, 1, "kept"), "b": (2, 1, 2, "updated"), "c": untouched, "new": untouched}
+    assert second == {**first, "b": (2, 1, 2, "updated")}
     basic = Run(spark, data_dir, workspace).stored_basic_profiles()
     assert dict(basic.select("msisdn", "calls").collect()) == {"a": 4, "b": 2, "c": 1, "new": 1}

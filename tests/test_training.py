@@ -1,8 +1,9 @@
-"""The training jobs, judged on held-out subscribers. Short ensembles keep the suite quick."""
+"""The training jobs, judged on held-out subscribers. Most tests take short ensembles, to be quick."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from statistics import mean, pstdev
 
 import pytest
@@ -11,9 +12,20 @@ from pyspark.sql import functions as F
 from callsieve.models.classifier import BoostedTrees, Classifier, RandomForest
 from callsieve.operators.profiles import PROFILE_FEATURES
 from callsieve.operators.rules import VoteRule
-from callsieve.plans import blacklists_sql, datasets_sql, detection, profiles_sql, scoring, training, uploads_sql
+from callsieve.plans import (
+    blacklists_sql,
+    datasets_sql,
+    detection,
+    profiles_sql,
+    scoring,
+    serving,
+    training,
+    uploads_sql,
+)
 from callsieve.plans.run import Run, Workspace
 from callsieve.plans.training import BLACKLIST_MODEL, RULE_MODEL, VOTE_MODEL
+from callsieve.session import concurrently
+from callsieve.sources.database import Database
 from callsieve.sources.files import MissingTableError
 from callsieve.sources.formats import JSON
 from tests.builders import box_calls, by_key, verdict, write_tables
@@ -56,10 +68,11 @@ def blacklist_run(spark, large_sample_dir, tmp_path_factory):
     return run, training.train_on_blacklist_labels(spark, large_sample_dir, run.workspace, learner=SHORT)
 
 
-def test_default_ensembles():
-    settings = [recipe.learner.estimator(rows=1000) for recipe in (VOTE_MODEL, RULE_MODEL, BLACKLIST_MODEL)]
+def test_default_ensembles(spark):
+    settings = [recipe.learner.estimator() for recipe in (VOTE_MODEL, RULE_MODEL, BLACKLIST_MODEL)]
     assert [each.getMaxIter() for each in settings] == [200, 200, 300]
     assert {(each.getMaxDepth(), each.getStepSize(), each.getLossType()) for each in settings} == {(6, 0.1, "logistic")}
+    assert {each.getMinInfoGain() for each in settings} == {0}
 
 
 def test_a_model_finds_the_features_that_matter(spark, examples, model):
@@ -180,6 +193,60 @@ def test_a_resumed_run_stores_what_an_unbroken_one_does(spark, blacklist_run, wo
     resumed = Run(spark, unbroken.data_dir, workspace)
     for output in (BLACKLIST_MODEL.test_scores, BLACKLIST_MODEL.metrics):
         assert_same_rows(output(resumed).read().collect(), output(unbroken).read().collect())
+    balances = [run.table("reports/blacklist_model/class_balance", JSON).read() for run in (resumed, unbroken)]
+    assert_same_rows(*[balance.collect() for balance in balances])
+
+
+def test_a_stored_run_is_reported_without_calls_or_training(spark, blacklist_run):
+    run, result = blacklist_run
+    rows = by_key(serving.report_trained_model(spark, "/no/such/folder", run.workspace.reused()))
+    assert {key: row[:4] for key, row in rows.items()} == {key: row[:4] for key, row in by_key(result).items()}
+
+    tested = [row for row in rows.values() if row.split == "test"]
+    taught = [(-row.out_calls, row.msisdn) for row in rows.values() if row.split == "train" and row.label]
+    flagged = [(-row.score, row.msisdn) for row in tested if row.score > 0.5]
+    ranks = {key: rank for listed in (taught, flagged) for rank, (_, key) in enumerate(sorted(listed), start=1)}
+    assert {key: row.list_rank for key, row in rows.items() if row.list_rank} == ranks
+    assert all(row.page == (row.list_rank and math.ceil(row.list_rank / 20)) for row in rows.values())
+
+    frauds = sum(row.label for row in tested)
+    for row in {row.score: row for row in tested}.values():
+        alerts = [other.label for other in tested if other.score >= row.score]
+        expected = sum(alerts) / frauds, alerts.count(0) / (len(tested) - frauds), mean(alerts)
+        assert (row.tpr, row.fpr, row.precision) == pytest.approx(expected)
+    assert {row.f1 for row in rows.values()} == {round(f1(held_out(result)), 4)}
+    assert run.table("blacklist_model/score_histogram").read().count() == 100
+    assert run.table("reports/blacklist_model/summary", JSON).read().first().test_positives == frauds
+
+    page = serving.search_model_suspects(spark, "/no/such/folder", run.workspace.reused(), page=2, page_size=5)
+    assert dict(page.select("msisdn", "rank").collect()) == {key: rank for key, rank in ranks.items() if 5 < rank <= 10}
+
+
+def test_a_stored_run_is_published_under_an_account_given_apart_from_the_address(spark, blacklist_run):
+    run, _ = blacklist_run
+    # The account is made up for the test.
+    site = {"url": Database.in_process(spark).url, "properties": {"user": "desk", "password": "not a secret"}}
+    for _ in range(2):
+        published = serving.publish_detection_results(spark, "/no/such/folder", run.workspace.reused(), **site)
+    strict = published.where("list_name = 'strict' AND score IS NULL").drop("list_name", "score")
+    assert_matches_sql(strict, run.data_dir, blacklists_sql.STRICT_BLACKLIST)
+    for split in ("train", "test"):
+        stored = BLACKLIST_MODEL.suspects(run, split).read()
+        assert by_key(published.where(F.col("list_name") == split).select(stored.columns)) == by_key(stored)
+    assert "detected_at" in Database(spark, site["url"]).read("desk.strict_blacklist").columns
+
+
+@pytest.mark.parametrize("job", [serving.report_trained_model, serving.publish_detection_results])
+def test_a_run_that_is_not_stored_cannot_be_served(spark, awkward_dir, workspace, job):
+    with pytest.raises(MissingTableError, match="blacklist"):
+        job(spark, awkward_dir, workspace.reused())
+
+
+def test_the_full_ensembles_reach_their_standards(spark, large_sample_dir):
+    jobs = training.train_on_blacklist_labels, training.retrain_with_feedback
+    strict, retrained = concurrently(spark, *[partial(job, spark, large_sample_dir) for job in jobs])
+    assert f1(held_out(strict)) > 0.8
+    assert f1(retrained.where("split = 'test'").collect(), lambda row: row.new_score > 0.5) > 0.7
 
 
 def test_a_stage_that_was_cut_short_is_built_again(spark, awkward_dir, workspace):
