@@ -71,7 +71,7 @@ class ToxicityModel:
         examples = toxic.select(draw, "text").distinct().orderBy("draw").limit(training.max_examples)
         examples = scratch_table(examples.repartition("draw"))
         corpus_size = unlabelled.count()
-        terms = _telling_terms(examples, unlabelled, corpus_size, training)
+        terms = _telling_terms(examples, unlabelled, corpus_size, prior, training)
         if not len(terms):
             return cls(terms, np.zeros(0), _logit(prior))
         positives = examples.select("draw", _features(terms)).toArrow()
@@ -126,9 +126,9 @@ class TermMatrix:
     @classmethod
     def of(cls, table: pa.Table, width: int) -> TermMatrix:
         features = table.sort_by("draw")["features"].combine_chunks()
-        rows, _ = unrolled(features.value_lengths().to_numpy())
-        cells = features.flatten()
-        return cls(len(table), width, rows, cells.field("term").to_numpy(), cells.field("density").to_numpy())
+        columns, values = features.field("terms"), features.field("densities")
+        rows, _ = unrolled(columns.value_lengths().to_numpy())
+        return cls(len(table), width, rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height) + weights[-1]
@@ -164,8 +164,10 @@ def minimise_risk(toxic: TermMatrix, unlabelled: TermMatrix, prior: float, train
     return weights
 
 
-def _telling_terms(examples: DataFrame, corpus: DataFrame, corpus_size: int, training: ToxicityTraining) -> np.ndarray:
-    """The terms that are far denser in the examples than in the whole corpus."""
+def _telling_terms(
+    examples: DataFrame, corpus: DataFrame, corpus_size: int, prior: float, training: ToxicityTraining
+) -> np.ndarray:
+    """The terms that are at least twice as dense in the examples as in the clean part of the corpus."""
 
     def distinct_terms(block: pa.RecordBatch) -> pa.Array:
         _, rows, terms = _terms(block)
@@ -179,7 +181,8 @@ def _telling_terms(examples: DataFrame, corpus: DataFrame, corpus_size: int, tra
         return terms[:0]
     observed = _density_sums(examples, terms)
     expected = _density_sums(corpus, terms) / corpus_size * examples.count()
-    evidence = np.where(observed > expected, observed * np.log(observed / expected) - observed + expected, 0)
+    is_denser = (1 - prior) * observed > 2 * (expected - prior * observed)
+    evidence = np.where(is_denser, observed * np.log(observed / expected) - observed + expected, 0)
     best = np.argsort(-evidence, kind="stable")[: training.max_terms]
     return terms[best[evidence[best] >= training.min_evidence]]
 
@@ -223,10 +226,11 @@ def _features(terms: np.ndarray) -> Column:
 
     def features(block: pa.RecordBatch) -> pa.Array:
         matrix = _densities(block, index)
-        cells = pa.StructArray.from_arrays([matrix.columns, matrix.values], ["term", "density"])
-        return lists(cells, offsets_of(np.bincount(matrix.rows, minlength=len(block))))
+        offsets = offsets_of(np.bincount(matrix.rows, minlength=len(block)))
+        cells = matrix.columns.astype(np.int32), matrix.values.astype(np.float32)
+        return pa.StructArray.from_arrays([lists(each, offsets) for each in cells], ["terms", "densities"])
 
-    return block_column(features, "array<struct<term:long,density:double>>", text=text_bytes()).alias("features")
+    return block_column(features, "terms array<int>, densities array<float>", text=text_bytes()).alias("features")
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
