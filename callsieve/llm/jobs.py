@@ -18,6 +18,7 @@ from callsieve.llm.quality_rules import judge_quality, language_references
 from callsieve.llm.rows import labelled_sample
 from callsieve.llm.simhash import near_duplicate_groups
 from callsieve.llm.suffix_dedup import cut_repeated_passages
+from callsieve.llm.token_counts import count_tokens, token_files
 from callsieve.llm.token_store import TokenStore
 from callsieve.llm.toxicity import ToxicityModel, ToxicityTraining, score_toxicity
 from callsieve.llm.url_filter import filter_urls
@@ -44,7 +45,10 @@ BLOCKED_DOMAINS = (
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+
+# What follows each document in a token store, and in flat files: there, an id that ordinary text never yields.
 END_ID = 2
+END_OF_TEXT = 49407
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,6 +136,13 @@ def sampled_pieces(spark: SparkSession, data_dir: str, seed: int = 0, tokenizer_
     return sample_pieces(documents, vocabulary_path(PIECE_MODEL, tokenizer_dir), seed=seed).drop("text")
 
 
+def flat_file_token_counts(
+    spark: SparkSession, folder: str, separator_id: int = END_OF_TEXT, id_type: str = "<u2"
+) -> DataFrame:
+    """Find every document, with its place and length, in a folder of flat token files."""
+    return count_tokens(token_files(spark, folder), separator_id, id_type)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every document, the words that it shares with benchmark items, and digest those items' ids."""
     found = find_contamination(*[read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")])

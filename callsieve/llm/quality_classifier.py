@@ -16,16 +16,19 @@ import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.llm import text_statistics as stats
 from callsieve.llm.rows import fields_once, labelled_sample, let, named, packed, unpacked
 from callsieve.session import materialize
+from callsieve.sources.formats import PARQUET
+from callsieve.sources.tables import small_frame
 
 _SHORT_WORD = 3
 _MAX_STEPS = 3000
 _TOLERANCE = 1e-5
+_SAVED = "conditions array<struct<statistic:string,comparison:string,threshold:double>>, weight double"
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,20 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The model as an expression over the fields of :func:`document_statistics`."""
-        terms = [F.when(F.expr(str(rule)), weight).otherwise(0.0) for rule, weight in self.weights.items()]
+        terms = [F.when(F.expr(str(rule)), weight).otherwise(0.0) for rule, weight in sorted(self.weights.items())]
         return 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(self.intercept))))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """One row per rule. The intercept is the weight of the rule without conditions."""
+        rows = [(rule.conditions, weight) for rule, weight in {Rule(): self.intercept, **self.weights}.items()]
+        PARQUET.write(small_frame(spark, rows, _SAVED), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RuleEnsemble:
+        rows = PARQUET.read(spark, _SAVED, folder).collect()
+        weights = {Rule(tuple(map(tuple, conditions))): weight for conditions, weight in rows}
+        return cls(weights.pop(Rule()), weights)
+
 
 def score_quality(documents: DataFrame, model: RuleEnsemble, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for better texts, and ``predicted``, which is 1 from ``threshold`` on.

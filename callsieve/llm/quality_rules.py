@@ -43,7 +43,7 @@ def language_references(documents: DataFrame, common_words: int = 20, min_words:
 
     Words are taken as written, and of equally frequent ones the alphabetically first. The last word share
     is that of all other words. Documents without a language form one named ''. A language with fewer than
-    ``min_words`` words in all gets no reference.
+    ``min_words`` words in all gets no reference. If junk fills much of a corpus, count a trusted one instead.
     """
     words = documents.select(_language().alias("lang"), F.explode(stats.words_of(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", "word").count()

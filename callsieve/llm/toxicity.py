@@ -12,18 +12,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsieve.llm.blocks import block_column, in_blocks, lists, offsets_of, text_bytes, unrolled
 from callsieve.llm.words import LOWER_ALPHANUMERIC, Words
+from callsieve.sources.formats import PARQUET
 from callsieve.sources.scratch import scratch_table
+from callsieve.sources.tables import small_frame
 
 _STEM_BYTES = (4, 5, 6, 7)
 _SMOOTHING_WORDS = 50
 _DENSITY_CEILING = 3
 _MILLIONTHS = 10**6
 _CERTAIN = 1e-9
+_SAVED = "terms array<long>, weights array<double>, bias double"
 
 
 @dataclass(frozen=True)
@@ -90,13 +93,21 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher if the whole text is likelier toxic. Null and empty texts score as one without terms."""
-        index = pd.Index(self.terms)
+        index, weights = pd.Index(self.terms), np.append(self.weights, self.bias)
 
         def scores(block: pa.RecordBatch) -> pa.Array:
-            return pa.array(_sigmoid(_densities(block, index).times(np.append(self.weights, self.bias))))
+            return pa.array(_sigmoid(_densities(block, index).times(weights)))
 
         return block_column(scores, "double", text=text_bytes(text))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        PARQUET.write(small_frame(spark, [(self.terms.tolist(), self.weights.tolist(), self.bias)], _SAVED), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        terms, weights, bias = PARQUET.read(spark, _SAVED, folder).first()
+        return cls(np.array(terms, np.int64), np.array(weights), bias)
+
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, and ``predicted``, which is 1 from ``threshold`` on.

@@ -33,7 +33,7 @@ def filter_urls(
     ``keys_per_cascade`` keys is divided by hash and takes a pass per part, which bounds what a task holds.
 
     A null url, or one without ``://``, has an empty host and path and is allowed. Repeated rows are all
-    judged, a url of any length is read whole, and no pages give no rows. Entries without a host, and rules
+    judged, a url of any length is read whole, and no pages give no rows. Entries that no url can fit, and rules
     with another verdict than ``allow`` or ``block``, are ignored; a null path fits every page. Other columns
     stay, unless they have a result's name.
     """
@@ -68,7 +68,7 @@ def _listed_keys(rules: DataFrame, blocked_domains: DataFrame) -> DataFrame:
     entries = rules.select("host", *named(mark=mark, path=F.coalesce("path", F.lit("")))).unionByName(
         blocked_domains.select("host", F.lit(_DOMAIN).alias("mark")), allowMissingColumns=True
     )
-    return entries.where("host <> '' AND mark IS NOT NULL").select(
+    return entries.where("mark IS NOT NULL AND host RLIKE '^[^/]+$' AND coalesce(path, '') RLIKE '^(/|$)'").select(
         F.concat_ws("", "mark", ascii_lower(F.col("host")), "path").alias("key"),
         F.size(F.split("host", r"\.")).alias("labels"),
         F.length("path").alias("path_length"),

@@ -41,6 +41,11 @@ def test_the_model_does_not_depend_on_the_layout_of_its_rows(spark, model):
     assert fit(spark, LABELS[::-1], partitions=5) == model
 
 
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    assert RuleEnsemble.load(spark, str(tmp_path / "model")) == model
+
+
 def test_odd_rows_are_scored_by_plain_column_expressions(spark):
     rule = Rule().narrowed("n_words", ">", 0.0).narrowed("n_words", ">", 1.0).narrowed("upper_share", "<=", 0.0)
     assert str(rule) == "n_words > 1.0D AND upper_share <= 0.0D"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callsieve.llm import jobs
 from callsieve.llm.quality_rules import judge_quality, language_references
-from callsieve.llm.text_statistics import WORD
+from callsieve.llm.text_statistics import WORD, occurrences
 from tests.builders import by_key
 from tests.llm.corpus import (
     COMMON_WORDS,
@@ -75,6 +75,11 @@ def test_distances_equal_their_definition(spark, references):
     assert row.char_distance == pytest.approx(distance(char_bins(text), char_bins(whole)))
 
 
+def test_common_words_are_matched_literally(spark):
+    wanted, words = ["a.", "|", "\\E", "é", "a"], ["a.", "ab", "|", "|", "\\E", "a", "é", "aé", "a"]
+    assert spark.range(1).select(occurrences(F.lit(wanted), F.lit(words))).first()[0] == [1, 2, 1, 1, 2]
+
+
 def test_divergent_texts_go_unless_they_are_too_short_to_tell_or_lack_a_reference(spark, references):
     # Deliberately corrupted texts, made up for the test.
     shouting, keywords = prose(40, 200).upper(), " ".join(RARE_WORDS[:200])

@@ -57,6 +57,12 @@ def test_the_model_depends_neither_on_held_out_labels_nor_on_partitions(corpus,
     assert (again.bias, dict(zip(again.terms, again.weights))) == (model.bias, dict(zip(model.terms, model.weights)))
 
 
+def test_a_saved_model_scores_as_before(spark, corpus, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    assert corpus.where(loaded.score(F.col("text")) != model.score(F.col("text"))).isEmpty()
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     given = [*odd_rows(), (1, "GROBNAKS! " * 2000 + "Snork? " * 2000 + prose(1, 100_000))]
     texts = with_clashing_columns(documents(spark, given), "score", "predicted")

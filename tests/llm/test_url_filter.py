@@ -17,6 +17,7 @@ RULES = [
     ("tie.org", "/x", "block"),
     ("whole.org", None, "block"),
     (None, "/", "block"),
+    ("bad.co", "m/", "block"),
     ("org", "/", "unsure"),
 ]
 
