@@ -104,9 +104,9 @@ class Aggregation:
         would land in the same task. So it runs twice, first with a salt that spreads them.
         """
         salts = math.ceil(shuffle_partitions(rows.sparkSession) / _PARTITIONS_PER_SALT)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-        sightings = self._split(self._narrow(salted, "_salt")).where("_value IS NOT NULL")
-        thinned = sightings.select(*self.tally_key, *self._marks.values(), "_salt").dropDuplicates()
+        salt = (F.spark_partition_id() % salts).alias("_salt")
+        sightings = self._split(self._narrow(rows)).where("_value IS NOT NULL")
+        thinned = sightings.select(*self.tally_key, *self._marks.values(), salt).dropDuplicates()
 
         per_measure = [
             f"{position}, if(_kind = {self._values.index(each.value)}, bigint({self._marks[each.mark]}), 0)"
@@ -119,14 +119,14 @@ class Aggregation:
         counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(self._distincts)]
         return both.groupBy(*self.keys).agg(*self._folds(), *counts)
 
-    def _narrow(self, rows: DataFrame, *also: str) -> DataFrame:
+    def _narrow(self, rows: DataFrame) -> DataFrame:
         def where_counted(value: str) -> str:
             its_marks = [distinct.mark for distinct in self._distincts.values() if distinct.value == value]
             return f"if(({' | '.join(its_marks)}) <> 0, {value}, NULL)"
 
         values = [f"{where_counted(value)} AS _value{kind}" for kind, value in enumerate(self._values)]
         marks = [f"{mark} AS {column}" for mark, column in self._marks.items()]
-        return rows.selectExpr(*self.keys, *self._amounts(), *values, *marks, *also)
+        return rows.selectExpr(*self.keys, *self._amounts(), *values, *marks)
 
     def _split(self, narrow: DataFrame) -> DataFrame:
         kinds = ", ".join(f"{kind}, string(_value{kind})" for kind in range(len(self._values)))
