@@ -71,9 +71,9 @@ class ToxicityModel:
         if not 0 <= prior <= 1:
             raise ValueError("prior must be a share between 0 and 1")
         draw = F.xxhash64("doc_id", "text").alias("draw")
-        examples = toxic.select(draw, "text").distinct().orderBy("draw").limit(training.max_examples)
-        examples = scratch_table(examples.repartition("draw"))
-        corpus_size = unlabelled.count()
+        confirmed = scratch_table(toxic.select(draw, "text").distinct())
+        last_draw = confirmed.select("draw").orderBy("draw").limit(training.max_examples).agg(F.max("draw")).first()[0]
+        examples, corpus_size = confirmed.where(F.col("draw") <= last_draw), unlabelled.count()
         terms = _telling_terms(examples, unlabelled, corpus_size, prior, training)
         if not len(terms):
             return cls(terms, np.zeros(0), _logit(prior))

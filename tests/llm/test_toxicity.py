@@ -88,6 +88,12 @@ def test_without_examples_or_without_a_corpus_every_text_gets_the_prior(spark, c
         assert [row.score for row in scored.collect()] == pytest.approx([0.2, 0.2])
 
 
+def test_no_more_examples_are_used_than_the_bound_allows(corpus):
+    """A term must occur in two examples, so a single one teaches nothing."""
+    toxic = corpus.where("doc_id < 500 AND doc_id % 5 = 0")
+    assert len(ToxicityModel.fit(toxic, corpus, 0.2, ToxicityTraining(max_examples=1)).terms) == 0
+
+
 def test_the_job_predicts_held_out_labels(spark, large_sample_dir):
     scored = jobs.toxicity_scores(spark, large_sample_dir).where("held_out")
     rows = scored.join(jobs.read_corpus_table(spark, large_sample_dir, "labels"), "doc_id").collect()
