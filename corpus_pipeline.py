@@ -41,7 +41,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = cut_repeated_passages(docs.select("doc_id", "text", without_text))
     untouched = F.col("n_removed_words") == 0
     n_chars = F.when(untouched, F.col(ROW)["n_chars"]).otherwise(F.length("text"))
-    return unpacked(cut.where(untouched | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)
+    remaining = cut.where(untouched | F.col("text").rlike(WORD))
+    return unpacked(remaining, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=n_chars)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
