@@ -132,7 +132,7 @@ def cut_repeated_passages(documents: DataFrame, search: SuffixArray = SuffixArra
     """
     others = [f"column{place}" for place in range(len(documents.columns))]
     others[[name.lower() for name in documents.columns].index("text")] = "text"
-    # Both joins below read these same columns, so Spark shuffles the texts once and reads that shuffle twice.
+    # While the caller keeps all columns, both joins need the same rows, and Spark shuffles the texts only once.
     rows = documents.select("*", *identity().values()).toDF(*others, *IDENTITY)
     anchored = rows.join(search.shared_anchors(documents).hint("shuffle_hash"), IDENTITY)
     marked = rows.join(search.repeats(anchored).hint("shuffle_hash"), IDENTITY, "left")

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from callsieve.llm.encoding import vocabulary_path
-from callsieve.llm.jobs import PIECE_MODEL
+from callsieve.llm.jobs import PIECE_MODEL, read_corpus_table
 from callsieve.sources.tables import small_frame
 from tests.builders import by_key
-from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import assert_other_columns_kept, documents, final_plan, odd_rows, prose, with_clashing_columns
 
 PASSAGE, QUESTION = prose(700, 60), prose(701, 15)
 CLEAN = {**{number: prose(number, 100) for number in range(200)}, 200: f"{prose(200, 3000)} {PASSAGE}"}
@@ -40,6 +42,12 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, data_dir
     assert all(model.decode(row.ids) == row.text and row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_cutting_passages_shuffles_the_texts_once(spark, data_dir):
+    cut = corpus_pipeline.remove_repeated_passages(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    cut.collect()
+    assert re.search(r"ReusedExchange \[[^\]]*text#", final_plan(cut))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_no_rows(spark, data_dir, name):
     stage, rows = dict(corpus_pipeline.STAGES)[name], odd_rows(long_words=20_000)
