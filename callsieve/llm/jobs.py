@@ -50,9 +50,16 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 END_OF_TEXT = 49407
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``.
+
+    Texts make large rows, so unless the session has chosen a size, Python gets them in smaller batches than usual.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(escape_glob(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
