@@ -23,6 +23,9 @@ from callsieve.sources.tables import small_frame
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor too large to cache.
 _ROWS_PER_TASK = 200_000
 
+# Floating point gives a split of identical rows a gain just above zero. Below this, a gain is zero.
+_ROUNDING_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -41,6 +44,7 @@ class BoostedTrees:
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             maxBins=self.bins,
+            minInfoGain=_ROUNDING_NOISE,
             seed=self.seed,
         )
 

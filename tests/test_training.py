@@ -72,7 +72,7 @@ def test_default_ensembles(spark):
     settings = [recipe.learner.estimator() for recipe in (VOTE_MODEL, RULE_MODEL, BLACKLIST_MODEL)]
     assert [each.getMaxIter() for each in settings] == [200, 200, 300]
     assert {(each.getMaxDepth(), each.getStepSize(), each.getLossType()) for each in settings} == {(6, 0.1, "logistic")}
-    assert {each.getMinInfoGain() for each in settings} == {0}
+    assert max(each.getMinInfoGain() for each in settings) <= 1e-12
 
 
 def test_a_model_finds_the_features_that_matter(spark, examples, model):
