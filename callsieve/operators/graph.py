@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsieve.functions.arithmetic import random_draw
-from callsieve.sources.scratch import scratch_table
+from callsieve.sources.scratch import ScratchChain, scratch_table
 
 # Leading past a node with up to this many neighbours takes no more edges than it removes.
 _BYPASSED_DEGREE = 3
@@ -23,20 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That halves chains, so logarithmically many passes leave nothing but stars. No neighbours are
     gathered: a hub costs one partial minimum per task, and its edges meet one row in a join that can be split.
     """
-    edges = _downward(edges, F.col("a"), F.col("b"))
+    passes = ScratchChain(edges.sparkSession)
+    with passes.step():
+        edges = _downward(edges, F.col("a"), F.col("b"))
     while True:
-        ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
-        below = F.count_if(F.col("neighbour") < F.col("node"))
-        nodes = scratch_table(
-            ends.groupBy("node").agg(
-                F.min("neighbour").alias("parent"), ((below == 0) | (F.count("*") == 1)).alias("in_star")
-            )
-        )
-        if nodes.where("NOT in_star").isEmpty():
-            return nodes.select("node", F.col("parent").alias("component"))
-        for end in ("high", "low"):
-            edges = edges.join(nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
-        edges = _downward(edges, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
+        with passes.step():
+            nodes = _parents(edges)
+            if nodes.where("NOT in_star").isEmpty():
+                return nodes.select("node", F.col("parent").alias("component"))
+            for end in ("high", "low"):
+                edges = edges.join(nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
+            edges = _downward(edges, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -85,6 +82,13 @@ def _downward(edges: DataFrame, a: Column, b: Column) -> DataFrame:
     return scratch_table(pointed.distinct())
 
 
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's ``parent``, and whether it is ``in_star``: a centre, or a leaf with no other edge."""
+    ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
+    in_star = (F.count_if(F.col("neighbour") < F.col("node")) == 0) | (F.count("*") == 1)
+    return scratch_table(ends.groupBy("node").agg(F.min("neighbour").alias("parent"), in_star.alias("in_star")))
+
+
 def _candidates(arcs: DataFrame, offers: DataFrame, seed: int) -> DataFrame:
     """Each node's best ``reach`` so far, and whether it is ``minor``: of few neighbours, and drawn before them all."""
     is_first = random_draw(seed, "node") < random_draw(seed, "next")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,28 +28,29 @@ class Files:
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The file system that holds a path, and the path as that system takes it."""
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getFileStatus(location).isDirectory()
 
     def folders_in(self, folder: str) -> list[str]:
         """The names of a folder's subfolders; none if it does not exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
     def names_in(self, folder: str) -> list[str]:
         """The names of all that a folder holds, fetched from the JVM in one piece however many they are."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
@@ -56,7 +58,7 @@ class Files:
         return [path.rpartition("/")[2] for path in listing.split("/\n") if path]
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -65,7 +67,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        system, draft = self._locate(f"{path}.draft")
+        system, draft = self.locate(f"{path}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())

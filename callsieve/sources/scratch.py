@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsieve.session import shared_folder
+from callsieve.sources.files import Files
 from callsieve.sources.formats import PARQUET
 
+_WRITTEN_IN_STEP: ContextVar[list[str]] = ContextVar("written_in_step")
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing uses yet."""
@@ -23,4 +29,36 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession)
     PARQUET.write(rows, path)
+    _WRITTEN_IN_STEP.get([]).append(path)
     return PARQUET.read(rows.sparkSession, rows.schema, path)
+
+
+class ScratchChain:
+    """Steps that each hand one scratch table to the next, so that the shared folder does not fill up with their number.
+
+    Only folders that :func:`scratch_table` itself created during these steps are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._files, self._handed_on = Files(spark), []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """The table written last in the block is its result, and all earlier ones of the chain then go.
+
+        A step that fails or writes no table removes nothing.
+        """
+        written = []
+        outer = _WRITTEN_IN_STEP.set(written)
+        try:
+            yield
+        finally:
+            _WRITTEN_IN_STEP.reset(outer)
+        if not written:
+            return
+        *spent, result = *self._handed_on, *written
+        for own_folder in spent:
+            system, location = self._files.locate(own_folder)
+            system.delete(location, True)
+        self._handed_on = [result]
+        _WRITTEN_IN_STEP.get([]).append(result)
