@@ -47,10 +47,9 @@ def language_references(documents: DataFrame, common_words: int = 20, min_words:
     """
     words = documents.select(_language().alias("lang"), F.explode(stats.words_of(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", "word").count()
-    class_sums = [F.sum(F.col("count") * F.col("chars")[place]) for place in range(len(stats.CHARACTER_CLASSES))]
+    class_sums = [F.sum(F.col("count") * chars) for chars in stats.word_character_counts(F.col("word"))]
     totals = (
-        counts.select("*", fields_once(F.struct(stats.character_counts(F.col("word")).alias("chars"))))
-        .groupBy("lang")
+        counts.groupBy("lang")
         .agg(F.sum("count").alias("words"), F.array(*class_sums).alias("chars"))
         .where(F.col("words") >= min_words)
     )

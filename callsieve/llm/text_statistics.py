@@ -1,16 +1,18 @@
 """Counts over a whole text as built-in column expressions. None takes more than n log n steps.
 
-Spark interprets lambdas, so whatever is done for every word is left to functions that loop by themselves.
+Spark interprets lambdas, so those that run for every word do no more than hash or compare it.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsieve.llm.rows import let
+from callsieve.llm.rows import let, named
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,6 +26,8 @@ _CLASS_PATTERNS = {
 }
 CHARACTER_CLASSES = (*_CLASS_PATTERNS, "other")
 
+_START_BITS = 31
+
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -47,7 +51,7 @@ def repeats_in(values: Column) -> Column:
 
 
 def character_counts(words: Column) -> Column:
-    """The number of characters in each of ``CHARACTER_CLASSES``, in one word or an array of them.
+    """The number of characters in each of ``CHARACTER_CLASSES``, in an array of words.
 
     The classes are removed one after the other, commonest first, so most characters are read once.
     """
@@ -61,39 +65,58 @@ def character_counts(words: Column) -> Column:
     return let(F.concat_ws("", words), lambda text: peel(text, list(_CLASS_PATTERNS.values())))
 
 
+def word_character_counts(word: Column) -> list[Column]:
+    """The same counts for a column of single words, without lambdas, so that Spark compiles them."""
+    patterns = _CLASS_PATTERNS.values()
+    rests = accumulate(patterns, lambda rest, pattern: F.regexp_replace(rest, pattern, ""), initial=word)
+    return [before - after for before, after in pairwise([*map(F.length, rests), 0])]
+
+
 def repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more, the first time included."""
+    """How many words lie in a window of ``width`` words that occurs twice or more, the first time included.
+
+    Hashes rule out most texts and most windows of the others. What is left is compared word for word.
+    """
 
-    def covered_by_repeats(windows: Column) -> Column:
-        placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
-        return let(F.sort_array(let(F.sort_array(placed), beside_an_equal)["start"]), covered_from)
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(width)]
 
-    def beside_an_equal(placed: Column) -> Column:
-        return F.filter(
-            placed, lambda one, i: one["window"].isin(F.get(placed, i - 1)["window"], F.get(placed, i + 1)["window"])
-        )
+    def covered_by_repeats(hashes: Column) -> Column:
+        # With its start in the low bits, a hash sorts as a plain number.
+        placed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, _START_BITS) + start)
+        likely = _beside_an_equal(placed, lambda one: F.shiftright(one, _START_BITS))
+        starts = F.transform(likely, lambda one: one.bitwiseAND(2**_START_BITS - 1).cast("int"))
+        spelt = F.transform(starts, lambda at: F.struct(*named(window=F.concat_ws(" ", *window_at(at)), start=at)))
+        return let(F.sort_array(_beside_an_equal(spelt, lambda one: one["window"])["start"]), covered_from)
 
     def covered_from(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(width))))
 
-    windows = F.regexp_extract_all(_spaced(words), F.lit(f" (?=({'[^ ]++ ' * width}))[^ ]++"))
-    return let(windows, lambda each: F.when(repeats_in(each) > 0, covered_by_repeats(each)).otherwise(0)).cast("long")
+    # The windows that run past the last word all differ in length, so none of them repeats.
+    hashes = F.transform(words, lambda word, start: F.xxhash64(word, *window_at(start)[1:]))
+    return let(hashes, lambda each: F.when(repeats_in(each) > 0, covered_by_repeats(each)).otherwise(0)).cast("long")
 
 
 def occurrences(wanted: Column, words: Column) -> Column:
     """How often each of a few ``wanted`` words occurs."""
-    choices = F.array_join(F.transform(wanted, lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0")), "|")
+
+    def found_up_to(longest: Column) -> Column:
+        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(wanted, word))
 
     def counts(found: Column) -> Column:
         return F.transform(wanted, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    return let(F.regexp_extract_all(_spaced(words), F.concat(F.lit(" ("), choices, F.lit(")(?= )"))), counts)
+    return let(let(F.array_max(F.transform(wanted, F.octet_length)), found_up_to), counts)
 
 
 def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _spaced(words: Column) -> Column:
-    """The words with one space before, between and after them."""
-    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+def _beside_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, by which they must sort, with another one."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(values), among)

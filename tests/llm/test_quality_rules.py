@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -9,10 +10,18 @@ from pyspark.sql import functions as F
 
 from callsieve.llm import jobs
 from callsieve.llm.quality_rules import judge_quality, language_references
-from callsieve.llm.text_statistics import WORD, occurrences
+from callsieve.llm.text_statistics import (
+    WORD,
+    character_counts,
+    occurrences,
+    repeated_words,
+    word_character_counts,
+    words_of,
+)
 from tests.builders import by_key
 from tests.llm.corpus import (
     COMMON_WORDS,
+    ODD_TEXTS,
     RARE_WORDS,
     assert_other_columns_kept,
     documents,
@@ -62,6 +71,26 @@ def test_counts_of_odd_texts_equal_a_plain_count(spark, references):
     assert not re.search("Python|Arrow|Pandas", final_plan(judged))
 
 
+def test_repeated_windows_in_texts_of_three_different_words(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["a", "b", "ab"], k=draw.randrange(40))) for _ in range(300)]
+    split = documents(spark, enumerate(texts)).select("text", words_of(F.col("text")).alias("words"))
+    for text, repeats in split.select("text", repeated_words(F.col("words"), 5)).collect():
+        assert repeats == base_counts(text)[BASE.index("n_repeat_words")]
+
+
+def test_windows_whose_shortened_hashes_collide_are_no_repeats(spark, references):
+    # Among this many windows, some twenty pairs agree in the 33 bits that are sorted.
+    text = " ".join(map(str, [*range(600_000), *range(5)]))
+    assert judge_quality(documents(spark, [(1, text)]), references).first().n_repeat_words == 10
+
+
+def test_references_and_texts_classify_characters_alike(spark):
+    words = documents(spark, enumerate(ODD_TEXTS)).select(F.explode(words_of(F.col("text"))).alias("word"))
+    both = words.select(F.array(*word_character_counts(F.col("word"))), character_counts(F.array("word"))).collect()
+    assert both and all(one == other for one, other in both)
+
+
 def test_distances_equal_their_definition(spark, references):
     def word_bins(text):
         return Counter(word if word in COMMON_WORDS else None for word in text.split())
