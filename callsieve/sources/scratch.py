@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,8 @@ from callsieve.session import shared_folder
 from callsieve.sources.files import Files
 from callsieve.sources.formats import PARQUET
 
-_WRITTEN_IN_STEP: ContextVar[list[str]] = ContextVar("written_in_step")
+# By thread, the tables of the step it is in. A plain dictionary, since this module may be pickled for tasks.
+_WRITTEN_IN_STEP: dict[int, list[str] | None] = {}
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -29,7 +30,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession)
     PARQUET.write(rows, path)
-    _WRITTEN_IN_STEP.get([]).append(path)
+    _note(path)
     return PARQUET.read(rows.sparkSession, rows.schema, path)
 
 
@@ -48,12 +49,12 @@ class ScratchChain:
 
         A step that fails or writes no table removes nothing.
         """
-        written = []
-        outer = _WRITTEN_IN_STEP.set(written)
+        outer = _WRITTEN_IN_STEP.get(get_ident())
+        written = _WRITTEN_IN_STEP[get_ident()] = []
         try:
             yield
         finally:
-            _WRITTEN_IN_STEP.reset(outer)
+            _WRITTEN_IN_STEP[get_ident()] = outer
         if not written:
             return
         *spent, result = *self._handed_on, *written
@@ -61,4 +62,9 @@ class ScratchChain:
             system, location = self._files.locate(own_folder)
             system.delete(location, True)
         self._handed_on = [result]
-        _WRITTEN_IN_STEP.get([]).append(result)
+        _note(result)
+
+
+def _note(path: str) -> None:
+    if (written := _WRITTEN_IN_STEP.get(get_ident())) is not None:
+        written.append(path)
