@@ -19,7 +19,7 @@ from callsieve.llm.simhash import drop_near_duplicates
 from callsieve.llm.suffix_dedup import cut_repeated_passages
 from callsieve.llm.text_statistics import WORD
 from callsieve.llm.toxicity import drop_toxic
-from callsieve.sources.scratch import scratch_table
+from callsieve.sources.scratch import ScratchChain, scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, each written as Parquet to the shared folder and read back for the next.
+
+    Once a stage is written, its working tables and its predecessor's output go, so at most two copies of the
+    corpus lie in the shared folder at any time.
+    """
+    docs, outputs = read_corpus_table(spark, sf_dir, "documents"), ScratchChain(spark)
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        with outputs.step():
+            docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
