@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -17,11 +18,12 @@ from callsieve.sources.scratch import scratch_table
 BLOCK_TOKENS = 2**22
 
 _BYTES_PER_TASK = 128 * 2**20
+_BLOCK = ["path", "size", "first"]
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of the files in a folder, without reading them."""
-    return spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "length")
+    """The ``path``, ``length`` and ``content`` of the files in a folder. Only asking for the last reads them."""
+    return spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "length", "content")
 
 
 def count_tokens(
@@ -34,6 +36,9 @@ def count_tokens(
     independently, so one huge file is scanned by the whole cluster. A prefix scan over two numbers per block
     then tells each block how many documents came before it and where its first one began.
 
+    If PyArrow cannot open the store, the blocks are cut from the column ``content`` of :func:`token_files`
+    instead. Spark reads that a file at a time, so there each file must fit into a task's memory.
+
     A document may span any number of blocks. Two separators in a row enclose an empty document, and tokens after
     a file's last separator are an unterminated one. Empty files, rows with a null and no files give no rows. A
     file listed twice is counted once, and other columns are ignored. A file that ends within an id is an error.
@@ -45,15 +50,16 @@ def count_tokens(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
-                ids = _read_ids(block["path"], kind, block["first"], min(block_tokens, block["size"] - block["first"]))
+                ids = np.frombuffer(block.get("data") or _read(block["path"], block["offset"], block["bytes"]), kind)
                 ends = np.flatnonzero(ids == separator_id) + block["first"]
                 if block["first"] + len(ids) == block["size"] and ids[-1] != separator_id:
                     ends = np.append(ends, block["size"])
-                yield batch.slice(row, 1).append_column("ends", pa.array([ends], pa.list_(pa.int64())))
+                yield batch.select(_BLOCK).slice(row, 1).append_column("ends", pa.array([ends], pa.list_(pa.int64())))
 
     blocks = _blocks(files, kind.itemsize, block_tokens)
     scanned = blocks.mapInArrow(scan, "path string, size long, first long, ends array<long>").where("size(ends) > 0")
-    scanned = scratch_table(scanned.withColumns({"documents": F.size("ends"), "last_end": F.element_at("ends", -1)}))
+    summary = {"documents": F.size("ends"), "last_end": F.element_at("ends", -1)}
+    scanned = scratch_table(scanned.dropDuplicates(_BLOCK).withColumns(summary))
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select(
@@ -77,20 +83,39 @@ def count_tokens(
 
 
 def _blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
-    """Each block's file, that file's ``size`` in tokens and the block's ``first`` token, dealt evenly to tasks."""
-    listed = scratch_table(files.select("path", "length").dropna().where("length > 0").distinct())
-    total, torn = listed.agg(F.sum("length"), F.min(F.when(F.col("length") % id_bytes != 0, F.col("path")))).first()
+    """Each block's file, that file's ``size`` in tokens, its ``first`` token, and its byte range or ``data``."""
+
+    def cut(whole: DataFrame) -> DataFrame:
+        return (
+            whole.selectExpr("*", f"length div {id_bytes} AS size")
+            .selectExpr("*", f"explode(sequence(0L, size - 1, {block_tokens}L)) AS first")
+            .withColumn("offset", F.col("first") * id_bytes)
+            .withColumn("bytes", F.least(F.col("size") - F.col("first"), F.lit(block_tokens)) * id_bytes)
+        )
+
+    files = files.where("path IS NOT NULL AND length > 0")
+    listed = scratch_table(files.select("path", "length").distinct())
+    is_torn = F.col("length") % id_bytes != 0
+    total, any_path, torn = listed.agg(F.sum("length"), F.min("path"), F.min(F.when(is_torn, F.col("path")))).first()
     if torn:
         raise ValueError(f"{torn} does not hold a whole number of {id_bytes}-byte ids")
+    if any_path and ("content", "binary") in files.dtypes and not _has_range_reads(any_path):
+        data = F.expr("substring(content, int(offset) + 1, int(bytes)) AS data")
+        return cut(files.select("path", "length", "content")).select(*_BLOCK, data)
     tasks = max((total or 0) // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
-    return (
-        listed.selectExpr("path", f"length div {id_bytes} AS size")
-        .selectExpr("*", f"explode(sequence(0L, size - 1, {block_tokens}L)) AS first")
-        .repartition(tasks, "path", "first")
-    )
+    return cut(listed).repartition(tasks, "path", "first")
+
+
+def _has_range_reads(path: str) -> bool:
+    try:
+        _read(path, 0, 1)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
-def _read_ids(path: str, kind: np.dtype, first: int, count: int) -> np.ndarray:
-    system, location = FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+def _read(path: str, offset: int, count: int) -> bytes:
+    uri = path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+    system, location = FileSystem.from_uri(uri)
     with system.open_input_file(location) as file:
-        return np.frombuffer(file.read_at(count * kind.itemsize, first * kind.itemsize), kind, count)
+        return file.read_at(count, offset)

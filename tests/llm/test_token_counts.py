@@ -43,12 +43,28 @@ def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, id_type, bloc
     assert_same_rows(counted(token_files(spark, str(tmp_path)), id_type, block_tokens), expected)
 
 
+def test_a_store_that_only_spark_can_open(spark, tmp_path):
+    for name, ids in FILES.items():
+        np.array(ids, "<u2").tofile(tmp_path / name)
+    # A mount table under a scheme that is made up for the test.
+    mount = {
+        "fs.vault.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+        "fs.viewfs.mounttable.store.link./tokens": tmp_path.as_uri(),
+    }
+    session = spark.newSession()
+    for name, value in mount.items():
+        session.conf.set(name, value)
+    files = token_files(session, "vault://store/tokens")
+    expected = [row for name, ids in FILES.items() for row in plain_count(name, ids)]
+    assert_same_rows(counted(files.union(files), "<u2", 7), expected)
+
+
 def test_odd_lists_of_files(spark, tmp_path):
     assert counted(token_files(spark, str(tmp_path))) == []
     path = str(tmp_path / "a.bin")
     np.array([5, SEPARATOR], "<u2").tofile(path)
     files = small_frame(spark, [(path, 4), (path, 4), (None, 4), (path, None)], "path string, length long")
-    assert counted(with_clashing_columns(files, "size", "first")) == [("a.bin", 0, 0, 1, True)]
+    assert counted(with_clashing_columns(files, "size", "first", "content")) == [("a.bin", 0, 0, 1, True)]
 
 
 def test_a_torn_file_and_an_impossible_separator_are_errors(spark, tmp_path):
