@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import exp, log1p
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,10 @@ _NONE = -1
 # So unlikely that bytes are spelt out only where no piece covers them.
 _FALLBACK_LOG_WEIGHT = -1e4
 
+# A step over many strings at once costs as much as dozens of steps over one, so longer strings go alone.
+_LONGEST_IN_STEP = 1024
+_STRETCH_BYTES = 2**14
+
 
 class PieceVocabulary:
     """The pieces of a model with byte fallback, as UTF-8 with plain spaces, in a trie.
@@ -57,6 +62,14 @@ class PieceVocabulary:
         reached[alive] = self._branches.get_indexer((nodes * 256 + data)[alive])
         return reached
 
+    def pieces_ending(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the pieces of 1, 2, ... bytes that end with it, or -1."""
+        nodes, by_length = np.full(len(data), self.root), []
+        while ((nodes := self.follow(nodes, data)) != _NONE).any():
+            by_length.append(self.piece_at[nodes])
+            nodes = np.append(_NONE, nodes[:-1])
+        return np.column_stack(by_length)
+
     def cuts_before(self, data: np.ndarray) -> np.ndarray:
         """Where two bytes meet that no piece has side by side. Every segmentation has a boundary there."""
         cuts = np.ones(len(data), bool)
@@ -68,15 +81,17 @@ class Lattice:
     """The forward pass over some strings, all advancing a byte at a time.
 
     A node is a string's first so many bytes. Its edges are the pieces that can end there, each with its
-    share of the weight of all segmentations of those bytes.
+    share of the weight of all segmentations of those bytes. A long string, which would keep the pass going
+    for itself alone, is left to :func:`sample_unbroken`.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, strings: Sequence[bytes]):
-        self._piece_lengths = vocabulary.lengths
-        self._lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self._vocabulary, self._strings = vocabulary, strings
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self._lengths = np.where(lengths > _LONGEST_IN_STEP, 0, lengths)
         longest_first = np.argsort(-self._lengths, kind="stable")
         self._column = np.argsort(longest_first)
-        data, starts = np.frombuffer(b"".join(strings), np.uint8), offsets_of(self._lengths)[longest_first]
+        data, starts = np.frombuffer(b"".join(strings), np.uint8), offsets_of(lengths)[longest_first]
         widths = len(strings) - np.cumsum(np.bincount(self._lengths))[:-1]
         self._first_node = offsets_of(widths)
 
@@ -105,11 +120,15 @@ class Lattice:
 
         Returns all the piece ids in order, and the offsets at which the segmentations begin.
         """
-        active, remaining, column = np.arange(len(strings)), self._lengths[strings], self._column[strings]
+        lengths = self._lengths[strings]
+        active, alone = np.flatnonzero(lengths), np.flatnonzero(lengths == 0)
+        unbroken = [sample_unbroken(self._vocabulary, self._strings[strings[each]], seeds[each]) for each in alone]
+        remaining, column, seeds = lengths[active], self._column[strings[active]], seeds[active]
         steps, sizes = [], np.zeros(len(strings), np.int64)
+        sizes[alone] = list(map(len, unbroken))
         while len(active):
             seeds = mix(seeds + GOLDEN)
-            draws = (seeds >> np.uint64(11)).view(np.int64) * 2.0**-53
+            draws = _uniform(seeds)
             edge = self._first_edge[self._first_node[remaining - 1] + column]
             behind = np.flatnonzero(self._cumulative[edge] <= draws)
             while len(behind):
@@ -118,7 +137,7 @@ class Lattice:
             pieces = self._pieces[edge]
             steps.append((active, pieces))
             sizes[active] = len(steps)
-            remaining = remaining - self._piece_lengths[pieces]
+            remaining = remaining - self._vocabulary.lengths[pieces]
             unfinished = np.flatnonzero(remaining)
             active, remaining, column, seeds = (each[unfinished] for each in (active, remaining, column, seeds))
 
@@ -126,9 +145,45 @@ class Lattice:
         ids = np.empty(offsets[-1], np.int32)
         for from_end, (active, pieces) in enumerate(steps, 1):
             ids[offsets[1:][active] - from_end] = pieces
+        for start, pieces in zip(offsets[alone], unbroken):
+            ids[start : start + len(pieces)] = pieces
         return ids, offsets
 
 
+def sample_unbroken(
+    vocabulary: PieceVocabulary, string: bytes, seed: np.uint64, stretch_bytes: int = _STRETCH_BYTES
+) -> np.ndarray:
+    """Both passes over one string without a sure boundary, such as a long ruler or a run of one letter.
+
+    Edges exist for one stretch at a time. Each node draws the piece that ends there as soon as its weight is
+    known, so the backward pass only follows those draws.
+    """
+    data, reach = np.frombuffer(string, np.uint8), vocabulary.lengths.max()
+    totals, last_pieces = np.append(0, np.full(len(data), -np.inf)), np.zeros(len(data) + 1, np.int32)
+    total = memoryview(totals)
+    for first in range(0, len(data), stretch_bytes):
+        ends = np.arange(first, min(first + stretch_bytes, len(data))) + 1
+        pieces = vocabulary.pieces_ending(data[max(first - reach, 0) : ends[-1]])[-len(ends) :]
+        begins, weights = np.maximum(ends[:, None] - np.arange(pieces.shape[1]) - 1, 0), vocabulary.log_weights[pieces]
+        edges = np.nonzero(pieces != _NONE)
+        for begin, end, weight in zip(begins[edges].tolist(), ends[edges[0]].tolist(), weights[edges].tolist()):
+            one, other = total[begin] + weight, total[end]
+            total[end] = max(one, other) + log1p(exp(-abs(one - other)))
+        running = np.exp(totals[begins] + weights - totals[ends, None]).cumsum(axis=1)
+        draws = _uniform(mix(seed + ends.view(np.uint64) * GOLDEN))
+        last_pieces[ends] = pieces[np.arange(len(ends)), (running / running[:, -1:] <= draws[:, None]).sum(axis=1)]
+
+    on_path, lengths, end = np.zeros(len(totals), bool), memoryview(vocabulary.lengths[last_pieces]), len(data)
+    while end:
+        on_path[end] = True
+        end -= lengths[end]
+    return last_pieces[on_path]
+
+
+def _uniform(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
 def _spelling(model: SentencePieceProcessor, piece_id: int) -> bytes:
     piece = model.id_to_piece(piece_id)
     if model.is_byte(piece_id):

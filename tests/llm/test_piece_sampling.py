@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from callsieve.llm import jobs
 from callsieve.llm.encoding import vocabulary_path
-from callsieve.llm.piece_lattice import PieceVocabulary
+from callsieve.llm.piece_lattice import PieceVocabulary, sample_unbroken
 from callsieve.llm.piece_sampling import decode_pieces, sample_pieces, segment
 from callsieve.sources.tables import small_frame
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
@@ -25,16 +25,33 @@ def segmentations(text):
             yield from ((piece, *rest) for rest in segmentations(text[end:]))
 
 
+def assert_exactly_distributed(drawn, text, vocabulary):
+    possible, seen = list(segmentations("▁" + text.replace(" ", "▁"))), Counter(map(tuple, drawn))
+    weights = np.exp([vocabulary.log_weights[list(ids)].sum() for ids in possible])
+    expected = len(drawn) * weights / weights.sum()
+    assert seen.keys() <= set(possible) and len(seen) > 5
+    assert (np.abs([seen[ids] for ids in possible] - expected) < 5 * np.sqrt(expected) + 2).all()
+
+
 @pytest.mark.parametrize(("text", "alpha"), [("there", 0.0), ("unité a", 0.2), ("так  to", 0.5)])
 def test_draws_follow_the_exact_distribution_over_all_segmentations(text, alpha):
     vocabulary, draws = PieceVocabulary(MODEL_FILE, alpha), 40_000
-    possible = list(segmentations("▁" + text.replace(" ", "▁")))
-    weights = np.exp([vocabulary.log_weights[list(ids)].sum() for ids in possible])
     drawn = segment(vocabulary, [text.encode()] * draws, np.arange(draws, dtype=np.uint64))
-    seen = Counter(map(tuple, drawn.to_pylist()))
-    expected = draws * weights / weights.sum()
-    assert seen.keys() <= set(possible) and len(seen) > 5
-    assert (np.abs([seen[ids] for ids in possible] - expected) < 5 * np.sqrt(expected) + 2).all()
+    assert_exactly_distributed(drawn.to_pylist(), text, vocabulary)
+
+
+def test_a_string_taken_in_stretches_follows_the_same_distribution():
+    vocabulary = PieceVocabulary(MODEL_FILE, alpha=0.1)
+    drawn = [sample_unbroken(vocabulary, b" there", seed, stretch_bytes=4) for seed in np.arange(3000, dtype=np.uint64)]
+    assert_exactly_distributed(drawn, "there", vocabulary)
+
+
+def test_long_runs_without_a_boundary_decode_and_do_not_depend_on_their_neighbours():
+    vocabulary, keys = PieceVocabulary(MODEL_FILE, alpha=0.5), np.arange(4, dtype=np.uint64)
+    texts = ["x" * 100_000, "", f"a {'=' * 20_000} b {'─' * 2000}{' ' * 3000}c", "x" * 100_000]
+    drawn = segment(vocabulary, [text.encode() for text in texts], keys).to_pylist()
+    assert list(map(MODEL.decode, drawn)) == texts
+    assert segment(vocabulary, [texts[0].encode()], keys[:1]).to_pylist() == drawn[:1] != drawn[3:]
 
 
 def test_odd_rows_decode_to_their_text_here_and_in_the_library(spark):
