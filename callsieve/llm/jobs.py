@@ -23,7 +23,7 @@ from callsieve.llm.token_store import TokenStore
 from callsieve.llm.toxicity import ToxicityModel, ToxicityTraining, score_toxicity
 from callsieve.llm.url_filter import filter_urls
 from callsieve.sources.files import escape_glob
-from callsieve.sources.scratch import scratch_path
+from callsieve.sources.scratch import scratch_path, scratch_table
 from callsieve.sources.tables import small_frame
 
 # The crawl's policy: rules as host, path and verdict, and the domains that are blocked where no rule fits.
@@ -104,9 +104,11 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` confirms as ``toxic``, against all documents as unlabelled text.
 
-    The other labels serve only to estimate the share of toxic documents.
+    The other labels serve only to estimate the share of toxic texts. Copies of a text count as one, so they
+    neither tilt that share nor crowd other texts out of the examples.
     """
     known = labels.where(~_toxicity_holdout()).select("doc_id", F.col("toxic").alias("label"))
+    known = scratch_table(_one_label_per_text(documents, known))
     prior = known.agg(F.avg("label")).first()[0] or 0.0
     toxic = labelled_sample(documents, known.where("label = 1"), training.max_examples)
     return ToxicityModel.fit(toxic, documents, prior, training)
@@ -164,6 +166,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _one_label_per_text(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Of the ``labels (doc_id, label)`` on copies of a text, the highest. An id without a document stands alone."""
+    hashed = labels.join(documents.select("doc_id", F.xxhash64("text").alias("text_hash")), "doc_id", "left")
+    copies = hashed.groupBy(F.coalesce("text_hash", F.xxhash64("doc_id")))
+    return copies.agg(F.max(F.struct("label", "doc_id")).alias("highest")).select("highest.*")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -34,15 +34,13 @@ class ToxicityTraining:
     """How the classifier is trained.
 
     ``max_examples`` bounds the confirmed texts that are used; the unlabelled ones all are, in bags of about
-    ``bag_rows``. Of the ``max_candidates`` commonest terms in the examples, the model takes at most
-    ``max_terms``: those whose excess over the corpus has a log-likelihood ratio of ``min_evidence`` or more.
+    ``bag_rows``. Of the terms that two or more examples share, the model takes every one whose excess over the
+    corpus has a log-likelihood ratio of ``min_evidence`` or more.
     The lasso ``penalty`` falls with the root of the number of examples, and rises for terms that clean texts use too.
     """
 
     max_examples: int = 10_000
     bag_rows: int = 20_000
-    max_candidates: int = 2**18
-    max_terms: int = 2048
     min_evidence: float = 1.0
     steps: int = 200
     learning_rate: float = 0.3
@@ -61,20 +59,20 @@ class ToxicityModel:
     def fit(
         cls, toxic: DataFrame, unlabelled: DataFrame, prior: float, training: ToxicityTraining = ToxicityTraining()
     ) -> ToxicityModel:
-        """Learn from two frames of documents. ``prior`` is the share of ``unlabelled`` thought to be toxic.
+        """Learn from two frames of documents. ``prior`` is the toxic share of the distinct texts in ``unlabelled``.
 
         Each bag of unlabelled texts trains a classifier against the examples in its own task, and Spark
-        averages the weights. Ids only draw the examples and deal the bags, so the model does not depend on the
-        partitioning. Rows with the same id and text train once. Without examples, unlabelled texts or telling
-        terms, the model gives every text the prior.
+        averages the weights. A hash of the text draws the examples and deals the bags, so the model does not depend
+        on the partitioning. A text counts once however many copies it has, both in choosing terms and in training.
+        Without examples, unlabelled texts or telling terms, the model gives every text the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError("prior must be a share between 0 and 1")
-        draw = F.xxhash64("doc_id", "text").alias("draw")
+        draw = F.xxhash64("text").alias("draw")
         confirmed = scratch_table(toxic.select(draw, "text").distinct())
         last_draw = confirmed.select("draw").orderBy("draw").limit(training.max_examples).agg(F.max("draw")).first()[0]
-        examples, corpus_size = confirmed.where(F.col("draw") <= last_draw), unlabelled.count()
-        terms = _telling_terms(examples, unlabelled, corpus_size, prior, training)
+        examples, corpus_size = confirmed.where(F.col("draw") <= last_draw), unlabelled.select(draw).distinct().count()
+        terms = _telling_terms(examples, unlabelled.select("text").distinct(), corpus_size, prior, training)
         if not len(terms):
             return cls(terms, np.zeros(0), _logit(prior))
         positives = examples.select("draw", _features(terms)).toArrow()
@@ -186,16 +184,15 @@ def _telling_terms(
         return lists(pairs["term"].to_numpy(), offsets_of(np.bincount(pairs["row"], minlength=len(block))))
 
     used = examples.select(F.explode(block_column(distinct_terms, "array<long>", text=text_bytes())).alias("term"))
-    common = used.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
-    terms = common.limit(training.max_candidates).toArrow()["term"].to_numpy()
+    shared = used.groupBy("term").count().where("count > 1").select("term")
+    terms = np.sort(shared.toArrow()["term"].to_numpy())
     if not len(terms) or not corpus_size:
         return terms[:0]
     observed = _density_sums(examples, terms)
     expected = _density_sums(corpus, terms) / corpus_size * examples.count()
     is_denser = (1 - prior) * observed > 2 * (expected - prior * observed)
     evidence = np.where(is_denser, observed * np.log(observed / expected) - observed + expected, 0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
-    return terms[best[evidence[best] >= training.min_evidence]]
+    return terms[evidence >= training.min_evidence]
 
 
 def _density_sums(documents: DataFrame, terms: np.ndarray) -> np.ndarray:

@@ -21,6 +21,9 @@ from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, pro
 
 # Made-up insults.
 INSULTS = ["grobnak", "fizzwit", "snork", "blarghead"]
+MANY_INSULTS = [start + insult for start in ("ur", "ox", "ym", "eb", "ad", "iv") for insult in INSULTS]
+# A made-up toxic text of 2,200 different words and one insult.
+RANT = " ".join([*[f"w{number:03x}" for number in range(2200)], *[MANY_INSULTS[0]] * 40])
 IN_BAGS = ToxicityTraining(bag_rows=200)
 
 
@@ -57,6 +60,28 @@ def test_the_model_depends_neither_on_held_out_labels_nor_on_partitions(corpus,
     assert (again.bias, dict(zip(again.terms, again.weights))) == (model.bias, dict(zip(model.terms, model.weights)))
 
 
+def test_copies_of_a_long_toxic_text_in_a_third_of_the_rows_hide_no_other_insults(spark):
+    def varied(number):
+        return " ".join([prose(number, 100), *random.Random(number).sample(MANY_INSULTS, 0 if number % 5 else 3)])
+
+    def learnt(copies):
+        rows = [(number, varied(number) if number < 2000 else RANT) for number in range(2000 + copies)]
+        known = [(number, int(number % 5 == 0 or number >= 2000)) for number, _ in rows if number % 1000 < 400]
+        return jobs.learn_toxicity(documents(spark, rows), small_frame(spark, known, "doc_id long, toxic int"))
+
+    flooded = learnt(copies=1000)
+    unseen = documents(spark, [(number, varied(number)) for number in range(5000, 5100)])
+    caught = score_toxicity(unseen, flooded).where("predicted = 1").collect()
+    assert sorted(row.doc_id for row in caught) == list(range(5000, 5100, 5))
+    calm = learnt(copies=4)
+    assert (flooded.bias, dict(zip(flooded.terms, flooded.weights))) == (calm.bias, dict(zip(calm.terms, calm.weights)))
+
+
+def test_every_telling_term_reaches_the_model(spark, corpus):
+    toxic = documents(spark, [(number, f"{RANT} {number}") for number in range(2000, 2040)])
+    assert len(ToxicityModel.fit(toxic, corpus.union(toxic), 0.1).terms) >= len(set(RANT.split()))
+
+
 def test_a_saved_model_scores_as_before(spark, corpus, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
