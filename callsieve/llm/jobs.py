@@ -34,13 +34,10 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-BLOCKED_DOMAINS = (
-    "ads-track.example.com",
-    "adult-x.example.com",
-    "casino-win.example.net",
-    "cheap-pills.example.net",
-    "free-bets.example.net",
-    "spam-farm.example.org",
+BLOCKED_DOMAINS = tuple(
+    f"{name}.example.{ending}"
+    for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for ending in ("com", "net", "org")
 )
 
 WORD_TOKENIZER = "word_bpe_49k.json"

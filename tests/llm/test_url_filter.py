@@ -73,5 +73,15 @@ def test_no_pages_and_no_rules(spark):
     assert judge(spark, ["http://bad.org/"], rules=[], domains=[]).first().verdict == "allow"
 
 
+def test_the_job_blocks_spam_domains_under_every_ending_where_no_rule_fits(spark, tmp_path):
+    # Made-up addresses. They have no path, so no rule fits them.
+    names = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm", "garden")
+    hosts = [f"www.{name}.example.{ending}" for name in names for ending in ("com", "net", "org")]
+    pages = [(number, f"https://{host}") for number, host in enumerate(hosts)]
+    small_frame(spark, pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = {row.host: (row.rule, row.verdict) for row in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert verdicts == {host: (None, "allow" if "garden" in host else "block") for host in hosts}
+
+
 def test_the_job_matches_its_statement(spark, sample_dir):
     assert_matches_sql(jobs.url_verdicts(spark, sample_dir), sample_dir, jobs_sql.URL_VERDICTS)
