@@ -101,29 +101,31 @@ def known_target_callers(
     """Everyone who called a number in ``targets``, with the weight of that evidence.
 
     The list is typed by hand, so white space and a leading ``+`` are ignored on both sides. A listed number
-    with more than ``max_callers`` callers is a public one, there by mistake, and counts for nothing.
+    with more than ``max_callers`` callers may be a public one, there by mistake. Its callers are all listed, but
+    those calls count only in ``busy_target_calls``, which has no bearing on the ``finding``.
 
     One target may be an acquaintance, so below ``min_targets`` different ones the ``finding`` is
     ``incidental``. From there on it is ``corroborated`` for one of ``suspects``, else ``new_lead``.
     """
     number = F.regexp_replace(stripped("called_number"), r"^\+", "").alias("number")
     dialled = materialize(calls.where(call.is_outgoing()).groupBy("msisdn", number).agg(F.count("*").alias("calls")))
-    private = dialled.groupBy("number").count().where((F.col("count") <= max_callers) & (F.col("number") != ""))
-    telling = private.join(targets.select(number), "number", "left_semi").select("number", F.lit(True).alias("target"))
+    called = dialled.where(F.col("number") != "").groupBy("number").agg((F.count("*") > max_callers).alias("busy"))
+    listed = called.join(targets.select(number), "number", "left_semi")
     callers = (
-        salted_lookup(dialled, telling, "number", spread_by="msisdn", how="left")
+        salted_lookup(dialled, listed, "number", spread_by="msisdn", how="left")
         .groupBy("msisdn")
         .agg(
             F.sum("calls").alias("out_calls"),
-            total(F.when(F.col("target"), F.col("calls"))).alias("target_calls"),
-            F.count("target").alias("targets_called"),
+            total(F.when(~F.col("busy"), F.col("calls"))).alias("target_calls"),
+            F.count_if(~F.col("busy")).alias("targets_called"),
+            total(F.when(F.col("busy"), F.col("calls"))).alias("busy_target_calls"),
         )
-        .where(F.col("targets_called") > 0)
+        .where("target_calls > 0 OR busy_target_calls > 0")
         .withColumn("target_call_pct", rounded_percent("target_calls", "out_calls"))
     )
     flags = suspects.select("msisdn", F.lit(True).alias("on_blacklist"))
     finding = (
-        F.when(F.col("targets_called") < min_targets, "incidental")
+        F.when(F.col("targets_called") < max(min_targets, 1), "incidental")
         .when(F.col("on_blacklist"), "corroborated")
         .otherwise("new_lead")
     )

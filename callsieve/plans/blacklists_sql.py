@@ -92,19 +92,19 @@ _NUMBER = f"regexp_replace({stripped('called_number')}, '^[+]', '')"
 KNOWN_TARGET_CALLERS = f"""
 WITH dialled AS (
     SELECT msisdn, suspect, {_NUMBER} AS number FROM ({FLAGGED_CALLS}) WHERE {OUTGOING}
-), telling AS (
-    SELECT number FROM dialled WHERE number <> '' AND number IN (SELECT {_NUMBER} FROM known_targets)
-    GROUP BY number HAVING count(DISTINCT [msisdn]) <= 25
+), targets AS (
+    SELECT number, count(DISTINCT [msisdn]) > 25 AS busy
+    FROM dialled WHERE number <> '' AND number IN (SELECT {_NUMBER} FROM known_targets) GROUP BY number
 )
 SELECT *, CASE WHEN targets_called < 2 THEN 'incidental' WHEN on_blacklist THEN 'corroborated' ELSE 'new_lead' END
     AS finding
 FROM (
-    SELECT msisdn, count(*) AS out_calls, count(*) FILTER (is_target) AS target_calls,
-        count(DISTINCT number) FILTER (is_target) AS targets_called,
-        {rounded("100 * count(*) FILTER (is_target)", "count(*)")} AS target_call_pct, suspect AS on_blacklist
-    FROM (SELECT *, number IN (FROM telling) AS is_target FROM dialled) GROUP BY msisdn, suspect
+    SELECT msisdn, count(*) AS out_calls, count(*) FILTER (NOT busy) AS target_calls,
+        count(DISTINCT number) FILTER (NOT busy) AS targets_called, count(*) FILTER (busy) AS busy_target_calls,
+        {rounded("100 * count(*) FILTER (NOT busy)", "count(*)")} AS target_call_pct, suspect AS on_blacklist
+    FROM dialled LEFT JOIN targets USING (number) GROUP BY msisdn, suspect
 )
-WHERE target_calls > 0
+WHERE target_calls > 0 OR busy_target_calls > 0
 """
 
 DETECTION_DELAY = f"""

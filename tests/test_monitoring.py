@@ -39,4 +39,15 @@ def test_mistyped_targets_count_and_public_numbers_do_not(spark):
     suspects = small_frame(spark, [("box",), ("person 1",)], "msisdn STRING")
     tables = frame(spark, "cdr", calls), frame(spark, "known_targets", targets)
     findings = dict(blacklists.known_target_callers(*tables, suspects).select("msisdn", "finding").collect())
-    assert findings == {"box": "corroborated", "unlisted": "new_lead", "friend": "incidental"}
+    bystanders = {f"person {number}": "incidental" for number in range(30)}
+    assert findings == {"box": "corroborated", "unlisted": "new_lead", "friend": "incidental", **bystanders}
+
+
+def test_callers_of_a_busy_target_are_listed_with_those_calls_counted_apart(spark):
+    calls = [call(f"sim {number}", peer="+1") for number in range(26) for _ in range(2)]
+    calls += [call(f"sim {number}", peer="+2") for number in range(25)] + [call("stranger", peer="+3")]
+    tables = frame(spark, "cdr", calls), frame(spark, "known_targets", [{"called_number": n} for n in ("+1", "+2")])
+    rows = blacklists.known_target_callers(*tables, small_frame(spark, [("sim 0",)], "msisdn STRING")).collect()
+    found = {row.msisdn: (row.target_calls, row.targets_called, row.finding) for row in rows}
+    assert found == {**{f"sim {number}": (1, 1, "incidental") for number in range(25)}, "sim 25": (0, 0, "incidental")}
+    assert {row.busy_target_calls for row in rows} == {2}
