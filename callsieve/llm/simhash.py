@@ -57,7 +57,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     linked = distinct.join(components, "fingerprint")
     leaders = scratch_table(linked.groupBy("component").agg(F.min("first").alias("leader")))
     led = distinct.join(salted_lookup(components, leaders, "component", "fingerprint"), "fingerprint", "left")
-    firsts = led.select("fingerprint", F.coalesce("leader", "first").alias("first"))
+    # Both sides of the lookup grow with the corpus, and are far larger in memory than their files suggest.
+    firsts = led.select("fingerprint", F.coalesce("leader", "first").alias("first")).hint("merge")
     return salted_lookup(prints, firsts, "fingerprint", spread_by="doc").select(
         "doc_id",
         "text_hash",
@@ -87,6 +88,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
     a table, every fingerprint probes the small Hamming ball around its own key, and the members it finds are
     checked on all bits. A bucket with more than ``bucket_size`` members is not read but indexed again in the
     same way, on the bits its key leaves open. No probe meets more candidates than that, and no link is lost.
+
+    Probes and buckets always meet in a shuffle. Spark takes the probes to be no larger than the fingerprints
+    they come from, though they are dozens of times as many, and would gather them for a broadcast.
     """
     probes = fingerprints.selectExpr("fingerprint", "0 AS open_bit", "0L AS key", "0 AS flipped")
     found, width = [], _BITS
@@ -96,7 +100,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
         close = f"bit_count(other ^ fingerprint) <= {max_distance} AND (flipped > 0 OR other < fingerprint)"
         fetched = scratch_table(
             _probe_halves(probes, width, max_distance, radius=max_distance // 2)
-            .join(table, _BUCKET)
+            .join(table.hint("merge"), _BUCKET)
             .withColumn("members", F.expr(f"filter(members, other -> {close})"))
             .where("members IS NULL OR size(members) > 0")
         )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from callsieve.plans.run import Workspace
 from callsieve.session import build_session
+from callsieve.sources.formats import FileFormat
 from callsieve.sources.schemas import INPUT_TABLES
 from tests.awkward import awkward_tables
 from tests.builders import CLUSTER_LIKE, settings, write_tables
@@ -63,3 +64,17 @@ def workspace(tmp_path) -> Workspace:
 def cluster_like(spark) -> Iterator[None]:
     with settings(spark, CLUSTER_LIKE):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The physical plan of each table that is written during the test."""
+    plans, write = [], FileFormat.write
+
+    def explain_and_write(self, rows, *where):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(self, rows, *where)
+
+    monkeypatch.setattr(FileFormat, "write", explain_and_write)
+    return plans

@@ -42,6 +42,11 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, data_dir
     assert all(model.decode(row.ids) == row.text and row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_removing_near_duplicates_gathers_no_probes_for_a_broadcast(spark, data_dir, written_plans):
+    corpus_pipeline.remove_near_duplicates(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert set(re.findall(r"(\w+Join) \[open_bit.*, Inner", "".join(written_plans))) == {"SortMergeJoin"}
+
+
 def test_cutting_passages_shuffles_the_texts_once(spark, data_dir):
     cut = corpus_pipeline.remove_repeated_passages(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
     cut.collect()
