@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import xxhash
 
 from callsieve.llm import jobs
 from callsieve.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from callsieve.sources.scratch import scratch_table
 from callsieve.sources.tables import small_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
@@ -74,6 +76,12 @@ def test_one_row_of_each_group_stays(spark, rows, cluster_like):
     assert_other_columns_kept(kept)
 
 
+def test_neither_probes_nor_documents_are_gathered_for_a_broadcast(spark, sample_dir, written_plans):
+    scratch_table(jobs.near_duplicates(spark, sample_dir))
+    assert set(re.findall(r"(\w+Join) \[open_bit.*, Inner", "".join(written_plans))) == {"SortMergeJoin"}
+    assert re.findall(r"(\w+Join) \[fingerprint#\w+, _salt", written_plans[-1]) == ["SortMergeJoin"]
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     texts = jobs.read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in expected_components(texts)]
