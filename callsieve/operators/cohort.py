@@ -24,16 +24,22 @@ class Cohort:
         size = self._numbers.agg(total(F.octet_length("msisdn")) + F.count("*") * _BYTES_PER_ENTRY).first()[0]
         self._fits_broadcast = size <= max_broadcast_bytes
 
-    def profiles(self, calls: DataFrame, features: Sequence[str], per: Mapping[str, Column] | None = None) -> DataFrame:
-        """The cohort's profiles over ``calls``, apart for each of the further keys ``per``.
+    def profiles(
+        self,
+        calls: DataFrame,
+        features: Sequence[str],
+        per: Mapping[str, Column] | None = None,
+        counting: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """The cohort's profiles over ``calls``, with the options of :func:`build_profiles`.
 
         A cohort of checked size is broadcast, and other subscribers' records end at the scan. A
         larger one is picked out after aggregation, so that raw calls never meet a join on the number.
         """
         if self._fits_broadcast:
             own_calls = join_null_safe(calls, F.broadcast(self._numbers), ["msisdn"], "left_semi")
-            return build_profiles(own_calls, features, per)
-        return self.pick(build_profiles(calls, features, per))
+            return build_profiles(own_calls, features, per, counting)
+        return self.pick(build_profiles(calls, features, per, counting))
 
     def mark(self, rows: DataFrame, flag: str, spread_by: str) -> DataFrame:
         """Add a ``flag`` for the cohort's rows to a table in which one number may have a great many.

@@ -37,8 +37,7 @@ def refresh_features_with_uploads(spark: SparkSession, data_dir: str, workspace:
     A profile table notes the last load it has seen, in the same commit as its rows. A rerun thus
     finds nothing left to do, and a restart repeats only work that never took effect.
 
-    The history of the touched subscribers is read again. To refresh more often than daily, use
-    ``stream_subscriber_features``, whose cost depends on the new records alone.
+    The history of the touched subscribers is read again.
     """
     run = Run(spark, data_dir, workspace)
     concurrently(spark, lambda: run.require(subscriber_features), lambda: run.require(ingest_call_uploads))

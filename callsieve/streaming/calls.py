@@ -6,17 +6,19 @@ equal those of the batch jobs, whatever the order of arrival.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.calls import WATCHED_CELL, Cell
+from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import join_null_safe
-from callsieve.operators.profiles import build_profiles
+from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
 from callsieve.operators.rules import SCREENING_RULES, Rule, StrictRule, VolumeRule, features_for, match_rules
 from callsieve.plans.run import Run, Workspace
+from callsieve.session import materialize
 from callsieve.streaming.runner import Pace, Stream, keep_matching
 
 
@@ -26,7 +28,7 @@ def stream_subscriber_features(
     """Keep every subscriber's 16-feature profile current as calls arrive."""
     stream = Stream(Run(spark, data_dir, workspace), "profiles", pace)
     profiles = stream.table("profiles")
-    stream.consume(build_profiles(stream.source("cdr")), lambda changed, batch: profiles.merge(batch, changed))
+    _follow_profiles(stream, lambda changed, batch: profiles.merge(batch, changed), PROFILE_FEATURES)
     return profiles.read()
 
 
@@ -45,9 +47,12 @@ def stream_daily_rule_alerts(
     stream = Stream(Run(spark, data_dir, workspace), "daily_rule_alerts", pace)
     alerts = stream.table("alerts", key=["call_date", "msisdn"])
     shown = ["out_calls", "out_diversity"]
-    days = build_profiles(stream.source("cdr"), features_for(rules, *shown), per={"call_date": call.call_date()})
-    flagged = match_rules(days, rules).select(*alerts.key, *shown, *[rule.name for rule in rules], "rules_matched")
-    stream.consume(flagged, lambda changed, batch: keep_matching(alerts, changed, batch, F.col("rules_matched") > 0))
+
+    def judge(days: DataFrame, batch: int) -> None:
+        flagged = match_rules(days, rules).select(*alerts.key, *shown, *[rule.name for rule in rules], "rules_matched")
+        keep_matching(alerts, flagged, batch, F.col("rules_matched") > 0)
+
+    _follow_profiles(stream, judge, features_for(rules, *shown), per={"call_date": call.call_date()})
     return alerts.read().drop("rules_matched")
 
 
@@ -64,9 +69,13 @@ def stream_strict_blacklist(
     stream = Stream(Run(spark, data_dir, workspace), f"strict_blacklist/{cell}", pace)
     blacklist = stream.table("blacklist")
     elsewhere = call.is_outgoing() & ~cell.carried_call()
-    profiles = build_profiles(stream.source("cdr"), rule.features, counting={"calls_elsewhere": elsewhere})
     listed = rule.matches() & (F.col("calls_elsewhere") == 0) & (F.col("out_calls") > 0)
-    stream.consume(profiles, lambda changed, batch: keep_matching(blacklist, changed, batch, listed))
+    _follow_profiles(
+        stream,
+        lambda changed, batch: keep_matching(blacklist, changed, batch, listed),
+        rule.features,
+        counting={"calls_elsewhere": elsewhere},
+    )
     return blacklist.read().drop("calls_elsewhere")
 
 
@@ -100,6 +109,37 @@ def stream_volume_alerts(
     return join_null_safe(busy, sent, ["msisdn"], "left").fillna({"notices": 0})
 
 
+def _follow_profiles(
+    stream: Stream,
+    handle: Callable[[DataFrame, int], None],
+    features: Sequence[str],
+    per: Mapping[str, Column] | None = None,
+    counting: Mapping[str, Column] | None = None,
+) -> None:
+    """Pass the profiles that each batch of calls touches to ``handle``, counted over all calls so far.
+
+    Exact distinct counts would cost several look-ups in a state store for every call. So the calls are logged
+    as Parquet instead, and a batch profiles its subscribers again. It skips the row groups of the log that hold
+    none of its periods in ``per``.
+    """
+    per, seen = per or {}, stream.log("calls")
+
+    def profile(calls: DataFrame, batch: int) -> None:
+        seen.append(calls.withColumns(dict(per)), batch)
+        arrivals = seen.read(after=batch - 1)
+        if not seen.exists(before=batch):
+            handle(build_profiles(arrivals, features, per, counting), batch)
+            return
+        so_far = seen.read()
+        for period in per:
+            # The calendar bounds this list.
+            touched = arrivals.agg(F.collect_set(period)).first()[0]
+            so_far = so_far.where(F.col(period).isin(touched) | F.col(period).isNull())
+        handle(materialize(Cohort(arrivals).profiles(so_far, features, per, counting)), batch)
+
+    stream.consume(stream.source("cdr"), profile, cache=False)
+
+
 def _advance_counters(before: DataFrame | None, calls: DataFrame, keep: int) -> DataFrame:
     """Add ``calls`` to their subscribers' counters: records before and after, and the ``keep`` earliest times.
 

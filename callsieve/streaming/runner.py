@@ -72,12 +72,16 @@ class Stream:
     def log(self, name: str) -> AppendTable:
         return AppendTable(self._run.spark, f"{self._folder}/{name}")
 
-    def consume(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch of new or changed rows to ``handle``, with its number counted from 1."""
+    def consume(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], cache: bool = True) -> None:
+        """Pass each batch of new or changed rows to ``handle``, with its number counted from 1.
+
+        A handler that reads its whole batch exactly once needs no ``cache``.
+        """
 
         def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
             # Computing the batch is what advances the state, so it must happen once and in full.
-            batch.persist().count()
+            if cache:
+                batch.persist().count()
             try:
                 handle(batch, batch_id + 1)
             finally:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from callsieve.models.classifier import BoostedTrees, Classifier
+from callsieve.operators.profiles import build_profiles
 from callsieve.plans import uploads_sql
 from callsieve.plans.profiles_sql import BROAD_RULE
 from callsieve.plans.run import Run
@@ -125,6 +128,22 @@ def test_a_late_record_withdraws_a_daily_alert(after):
     assert after(job, cdr=[call("a", peer="callee 0")]) == {}
 
 
+def test_daily_alerts_need_no_state_store_and_read_only_the_days_of_a_batch(after, workspace, monkeypatch, capsys):
+    job, materialize = calls.stream_daily_rule_alerts, calls.materialize
+    monkeypatch.setattr(calls, "materialize", lambda rows: rows.explain("formatted") or materialize(rows))
+    assert after(job, cdr=[*box_calls("a", 4), call("a", call_time=at(days=1))]) == {}
+    assert not list(Path(workspace.folder).glob("streams/*/checkpoint/state"))
+    assert after(job, cdr=box_calls("a", 3, first=4))["a"].out_calls == 7
+    assert re.search(r"PushedFilters: .*call_date,2025-03-03", capsys.readouterr().out)
+
+
+def test_profiles_can_be_kept_in_a_state_store_too(spark, awkward_dir, workspace):
+    stream = Stream(Run(spark, awkward_dir, workspace), "stateful")
+    profiles = stream.table("profiles")
+    stream.consume(build_profiles(stream.source("cdr")), lambda changed, batch: profiles.merge(batch, changed))
+    assert_matches_sql(profiles.read(), awkward_dir, calls_sql.STREAM_SUBSCRIBER_FEATURES)
+
+
 def test_one_notice_is_logged_in_the_batch_that_passes_the_limit(spark, after, tmp_path, workspace):
     job = calls.stream_volume_alerts
     assert after(job, cdr=box_calls("a", 50)) == {}
