@@ -165,7 +165,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Partition by key as the session would, or more finely where a low setting would make tasks spill."""
-    usual = shuffle_partitions(rows.sparkSession)
-    factor = round(min(size / _ROWS_PER_TASK, _MAX_EXTRA_TASKS) / usual)
-    return rows.repartition(factor * usual, *keys) if factor > 1 else rows.repartition(*keys)
+    """Partition about ``size`` rows by key, into more tasks rather than larger ones as they grow.
+
+    The number is stated, as Spark would otherwise merge partitions by their compressed bytes, which say little
+    about the memory it takes to group them. It fills all cores evenly. A high session setting lifts its ceiling.
+    """
+    if size <= _ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size / _ROWS_PER_TASK, max(_MAX_EXTRA_TASKS, shuffle_partitions(rows.sparkSession)))
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)

@@ -22,6 +22,13 @@ WATCHED = {"lac": "412", "cell_id": "54312"}
 # Under these settings small inputs take the paths of large ones: several partitions and no automatic broadcasts.
 CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Under these Spark merges small partitions as it does when there are far more of them than cores.
+MERGING = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.shuffle.partitions": "200",
+}
+
 
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)

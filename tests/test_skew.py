@@ -12,6 +12,7 @@ from callsieve.operators.skew import KeyLoad
 from callsieve.operators.traffic import hourly_traffic
 from callsieve.plans import blacklists, blacklists_sql, profiles, profiles_sql, traffic_sql
 from callsieve.plans.run import Run
+from tests.builders import MERGING, settings
 from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -50,6 +51,12 @@ def test_aggregation_equals_count_distinct(rows):
     assert_same_rows(aggregate(rows, ["key"], measures).collect(), expected.collect())
 
 
+def test_tasks_stay_small_where_spark_would_merge_them(spark):
+    many = spark.range(1_000_000).selectExpr("id AS key", "id % 3 AS value")
+    with settings(spark, MERGING):
+        assert largest_partition(aggregate(many, ["key"], {"different": Distinct("value")})) < 250_000
+
+
 def test_profiles_beside_a_service_line(spark, large_sample_dir):
     result = profiles.subscriber_features(spark, large_sample_dir)
     assert_matches_sql(result, large_sample_dir, profiles_sql.SUBSCRIBER_FEATURES)
