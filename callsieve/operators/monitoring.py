@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import total
+from callsieve.operators.aggregation import by_key
 from callsieve.operators.review import PENDING
+from callsieve.operators.skew import KeyLoad
 from callsieve.operators.statistics import exact_quantiles, feature_values
 
 KNOWN_CALL_TYPES = (call.OUTGOING, call.INCOMING, "sms", "callForwarding")
@@ -34,8 +36,7 @@ def call_defects(calls: DataFrame) -> DataFrame:
     }
     copies = F.col("copies")
     return (
-        calls.groupBy(calls.columns)
-        .agg(F.count("*").alias("copies"))
+        _distinct_records(calls)
         .groupBy(call.call_date().alias("call_date"))
         .agg(
             total(copies).alias("records"),
@@ -45,6 +46,19 @@ def call_defects(calls: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_records(calls: DataFrame) -> DataFrame:
+    """Each record once, with its number of ``copies``.
+
+    Nearly all records are unique, so counting before the shuffle would only hold each input split in memory.
+    That is done just for a number that is busy at a single instant, as when a feed repeats a record endlessly.
+    """
+    load, copies = KeyLoad.estimate(calls, ["msisdn", "call_time"]), F.count("*").alias("copies")
+    counted = by_key(calls.where(~load.is_busy), calls.columns, load.rows).groupBy(calls.columns).agg(copies)
+    if load.busy_keys:
+        counted = counted.unionByName(calls.where(load.is_busy).groupBy(calls.columns).agg(copies))
+    return counted
+
+
 def median_hour(calls: DataFrame) -> int:
     """The calendar hour by whose end half of the records have been made. Stray old records hardly move it."""
     # There is one row per hour, so the calendar bounds the window.

@@ -18,6 +18,12 @@ def test_a_stray_old_record_changes_no_drift_grade(spark, sample_dir, tmp_path):
     assert len(grades) == 16 and dict(after.collect()) == grades
 
 
+def test_an_endlessly_repeated_record_is_counted_like_any_other(spark):
+    stuck = spark.range(60_000).crossJoin(frame(spark, "cdr", [call(None)])).drop("id")
+    day = monitoring.call_defects(stuck.unionByName(frame(spark, "cdr", box_calls("a", 5) * 2))).first()
+    assert (day.records, day.repeats, day.missing_subscriber) == (60_010, 60_004, 60_000)
+
+
 def test_a_fall_is_caught_like_a_rise(spark):
     baseline = spark.range(500).selectExpr("100 AS falls", "100 AS rises", "if(id < 9, 0, 100) AS sinks", "id AS stays")
     current = spark.range(500).selectExpr("1 AS falls", "200 AS rises", "if(id < 9, 0, 1) AS sinks", "id AS stays")

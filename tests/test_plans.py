@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from callsieve.operators import blacklists
+from callsieve.operators.monitoring import call_defects
 from callsieve.operators.profiles import build_profiles
 from callsieve.operators.replay import detection_delays
 from callsieve.operators.sequences import step_profiles
@@ -61,6 +62,10 @@ def test_hourly_traffic_shuffles_only_its_totals(spark, sample_dir, plan_of):
     assert names.count("Exchange") == 1 and names[names.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_repeats_are_counted_after_the_shuffle_not_in_the_scanning_tasks(calls, plan_of):
+    assert steps(plan_of(call_defects(calls)))[:3] == ["Scan", "Exchange", "HashAggregate"]
+
+
 def test_call_sequences_are_shuffled_once(calls, plan_of):
     assert steps(plan_of(step_profiles(calls))).count("Exchange") == 1
 
