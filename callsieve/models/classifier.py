@@ -21,7 +21,10 @@ from callsieve.session import materialize
 from callsieve.sources.tables import small_frame
 
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor too large to cache.
+# Every task also sends a full set of histograms, so past ``_SMALL_TASKS`` they grow before they multiply.
 _ROWS_PER_TASK = 200_000
+_ROWS_PER_SMALL_TASK = 50_000
+_SMALL_TASKS = 24
 
 # Floating point gives a split of identical rows a gain just above zero. Below this, a gain is zero.
 _ROUNDING_NOISE = 1e-12
@@ -113,7 +116,8 @@ class Classifier:
             fraud_weight = balancing_weight(normals, frauds)
         weight = F.when(F.col("label") == 1, float(fraud_weight)).otherwise(1.0).alias("weight")
 
-        tasks = math.ceil((normals + frauds) / _ROWS_PER_TASK)
+        size = normals + frauds
+        tasks = math.ceil(max(min(size / _ROWS_PER_SMALL_TASK, _SMALL_TASKS), size / _ROWS_PER_TASK))
         rows = labelled.select("msisdn", "label", *features).repartition(tasks, "msisdn").sortWithinPartitions("msisdn")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         examples = assembler.transform(clean_features(rows, features)).select("features", "label", weight)

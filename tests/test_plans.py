@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from callsieve.models import classifier
 from callsieve.operators import blacklists
 from callsieve.operators.monitoring import call_defects
 from callsieve.operators.profiles import build_profiles
@@ -90,6 +91,14 @@ def test_nothing_funnels_through_one_task_or_pairs_all_rows(spark, awkward_dir,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BroadcastExchange|EvalPython", plan)
 
 
+def test_a_middling_table_is_not_trained_in_a_single_task(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(classifier, "materialize", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or rows)
+    labelled = spark.range(150_000).selectExpr("string(id) AS msisdn", "int(id % 2) AS label", "id % 2 AS calls")
+    classifier.Classifier.fit(labelled, ["calls"], classifier.BoostedTrees(trees=1))
+    assert tasks == [3]
+
+
 def cluster_session(checkpoint_dir):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoint_dir and f"{checkpoint_dir}/app")
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
