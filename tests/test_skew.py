@@ -68,6 +68,14 @@ def test_a_replay_is_the_same_when_keys_are_busy(spark, sample_dir, monkeypatch)
     assert_matches_sql(blacklists.detection_delay(spark, sample_dir), sample_dir, blacklists_sql.DETECTION_DELAY)
 
 
+def test_a_replay_gets_more_tasks_as_the_calls_grow(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("callsieve.operators.aggregation._ROWS_PER_TASK", 2000)
+    with settings(spark, MERGING):
+        delays = blacklists.detection_delay(spark, sample_dir)
+        assert delays.rdd.getNumPartitions() >= Run(spark, sample_dir).calls().count() / 2500
+        assert_matches_sql(delays, sample_dir, blacklists_sql.DETECTION_DELAY)
+
+
 def test_a_cohort_too_large_to_broadcast_marks_the_same_calls(spark, awkward_dir):
     run = Run(spark, awkward_dir)
     suspects = Cohort(blacklists.listed(run, blacklists.BROAD), max_broadcast_bytes=0)
