@@ -66,7 +66,20 @@ class Aggregation:
         return self._of_stream(rows) if rows.isStreaming else self._of_batch(rows)
 
     def tallies(self, rows: DataFrame) -> DataFrame:
-        return self.merged(self._split(self._narrow(rows)))
+        """The rows of an ordinary key are shuffled whole and split in their task; those of a busy one go by value."""
+        load, narrow = KeyLoad.estimate(rows, self.keys), self._narrow(rows)
+        tallies = self.merged(self._split(by_key(narrow.where(~load.is_busy), self.keys, load.rows)))
+        if load.busy_keys:
+            tallies = tallies.unionByName(self.merged(self._split(narrow.where(load.is_busy))))
+        return tallies
+
+    def added(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        """Two sets of tallies merged. Those of an ordinary key end up in one task, where they fold to one row."""
+        both = first.unionByName(second)
+        load = KeyLoad.estimate(both, self.keys)
+        salted = both.withColumn("_salt", F.when(load.is_busy, F.hash("_kind", "_value")).otherwise(0))
+        within = ["_salt"] if load.busy_keys else []
+        return self.merged(by_key(salted, [*self.keys, *within], load.rows), *within).drop("_salt")
 
     def merged(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Tallies in which a key and value may recur, with each once."""

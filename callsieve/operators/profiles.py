@@ -142,7 +142,7 @@ class ProfileTallies:
         return self._aggregation.tallies(_described(calls))
 
     def added(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        return self._aggregation.merged(first.unionByName(second))
+        return self._aggregation.added(first, second)
 
     def profiles(self, tallies: DataFrame) -> DataFrame:
         return self._aggregation.of_tallies(tallies).select("msisdn", *self._columns)

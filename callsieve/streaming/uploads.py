@@ -47,7 +47,7 @@ def stream_score_alerts(
 ) -> DataFrame:
     """Rescore, with the saved model, each subscriber that a delivered record touches, and raise alerts.
 
-    At its first start the stream stores its own copy of the model, and the call history as tallies sorted by
+    At its first start the stream stores its own copy of the model, and the call history as tallies grouped by
     number. Later training leaves that copy alone. A batch adds its records to the delivered tallies and
     merges the two for the subscribers it touches; no one else is shuffled or held in state.
     """
@@ -55,7 +55,7 @@ def stream_score_alerts(
     stream = Stream(run, "score_alerts", pace)
     scores, delivered = stream.table("scores"), stream.table("delivered", tallies.key)
     model = stream.frozen_model(lambda: RULE_MODEL.saved_model(run, learner))
-    history = stream.frozen_table("history", lambda: tallies.of(run.calls()).orderBy(tallies.key))
+    history = stream.frozen_table("history", lambda: tallies.of(run.calls()).sortWithinPartitions(tallies.key))
 
     def rescore(records: DataFrame, batch: int) -> None:
         touched, so_far = Cohort(records), tallies.of(records)

@@ -11,12 +11,13 @@ import pytest
 from callsieve.models import classifier
 from callsieve.operators import blacklists
 from callsieve.operators.monitoring import call_defects
-from callsieve.operators.profiles import build_profiles
+from callsieve.operators.profiles import ProfileTallies, build_profiles
 from callsieve.operators.replay import detection_delays
 from callsieve.operators.sequences import step_profiles
 from callsieve.operators.skew import KeyLoad
 from callsieve.plans import datasets, evaluation, listings, review, traffic
 from callsieve.session import shared_folder
+from callsieve.sources.scratch import scratch_table
 from callsieve.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -50,6 +51,14 @@ def test_profiles_shuffle_the_calls_once_and_gather_no_sets(spark, request, plan
     assert {name for name in names if name.endswith("Aggregate")} == {"HashAggregate"}
 
 
+def test_tallying_takes_one_shuffle_and_so_does_adding_tallies_up_to_profiles(calls, plan_of):
+    tallies = ProfileTallies()
+    names = steps(plan_of(tallies.of(calls)))
+    assert names.count("Exchange") == 1 and names.index("Exchange") < names.index("Generate")
+    stored = scratch_table(tallies.of(calls))
+    assert steps(plan_of(tallies.profiles(tallies.added(stored, stored)))).count("Exchange") == 1
+
+
 def test_only_the_columns_a_feature_needs_are_read(calls, plan_of):
     assert "ReadSchema: struct<imei:string,msisdn:string>" in plan_of(build_profiles(calls, ["devices"]))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callsieve.operators.aggregation import Distinct, Total, aggregate
 from callsieve.operators.cohort import Cohort
 from callsieve.operators.joins import salted_lookup
+from callsieve.operators.profiles import ProfileTallies
 from callsieve.operators.skew import KeyLoad
 from callsieve.operators.traffic import hourly_traffic
 from callsieve.plans import blacklists, blacklists_sql, profiles, profiles_sql, traffic_sql
@@ -76,6 +77,14 @@ def test_a_replay_gets_more_tasks_as_the_calls_grow(spark, sample_dir, monkeypat
         assert_matches_sql(delays, sample_dir, blacklists_sql.DETECTION_DELAY)
 
 
+def test_tallies_add_up_to_the_same_profiles_when_keys_are_busy(spark, sample_dir, monkeypatch):
+    busy = KeyLoad(rows=ROWS, busy_keys=1, is_busy=F.expr("msisdn IS NULL OR hash(msisdn) % 2 = 0"))
+    monkeypatch.setattr(KeyLoad, "estimate", lambda *_: busy)
+    calls, tallies, is_early = Run(spark, sample_dir).calls(), ProfileTallies(), F.hour("call_time") < 12
+    added = tallies.added(tallies.of(calls.where(is_early)), tallies.of(calls.where(~is_early)))
+    assert_matches_sql(tallies.profiles(added), sample_dir, profiles_sql.SUBSCRIBER_FEATURES)
+
+
 def test_a_cohort_too_large_to_broadcast_marks_the_same_calls(spark, awkward_dir):
     run = Run(spark, awkward_dir)
     suspects = Cohort(blacklists.listed(run, blacklists.BROAD), max_broadcast_bytes=0)
