@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from callsieve.operators.skew import KeyLoad
 from callsieve.session import shuffle_partitions
@@ -50,6 +51,8 @@ class Aggregation:
 
     Halfway stand the *tallies*, one row per key and value seen. Unlike distinct counts, the tallies of
     two sets of rows add up to those of both, so they can be stored and merged with later ones.
+
+    A key may be given as an array. The row then counts under each element, and is still shuffled only once.
     """
 
     def __init__(self, keys: Sequence[str], measures: Mapping[str, Total | Distinct]):
@@ -62,7 +65,8 @@ class Aggregation:
     def of(self, rows: DataFrame) -> DataFrame:
         """One row per key. A stream must be written in update mode."""
         if not self._distincts:
-            return rows.selectExpr(*self.keys, *self._amounts()).groupBy(*self.keys).agg(*self._folds())
+            amounts = self._under_each_key(rows).selectExpr(*self.keys, *self._amounts())
+            return amounts.groupBy(*self.keys).agg(*self._folds())
         return self._of_stream(rows) if rows.isStreaming else self._of_batch(rows)
 
     def tallies(self, rows: DataFrame) -> DataFrame:
@@ -97,11 +101,12 @@ class Aggregation:
         The rows of an ordinary key travel to one task and are split into their values only there. Those of
         a busy key go to a task per input partition, and their tallies then meet by value, all over the cluster.
         """
-        load, narrow = KeyLoad.estimate(rows, self.keys), self._narrow(rows)
+        route = [key for key in self.keys if key not in self._array_keys(rows)] or self.keys
+        load, narrow = KeyLoad.estimate(rows, route), self._narrow(rows)
         if not load.busy_keys:
-            return self.of_tallies(self.merged(self._split(by_key(narrow, self.keys, load.rows))))
+            return self.of_tallies(self.merged(self._split(by_key(narrow, route, load.rows))))
         salted = narrow.withColumn("_salt", F.when(load.is_busy, F.spark_partition_id()).otherwise(0))
-        tallies = self.merged(self._split(by_key(salted, [*self.keys, "_salt"], load.rows)), "_salt")
+        tallies = self.merged(self._split(by_key(salted, [*route, "_salt"], load.rows)), "_salt")
         counts = [
             F.when(load.is_busy, F.bit_count(F.bit_or(marks))).otherwise(F.sum(F.bit_count(marks))).alias(name)
             for name, marks in self._tallied_marks().items()
@@ -127,7 +132,7 @@ class Aggregation:
         ]
         stacked = f"stack({len(per_measure)}, {', '.join(per_measure)}) AS (_measure, _mark)"
         firsts = thinned.selectExpr(*self.keys, "_value", stacked).where("_mark <> 0").dropDuplicates()
-        amounts = rows.selectExpr(*self.keys, *self._amounts())
+        amounts = self._under_each_key(rows).selectExpr(*self.keys, *self._amounts())
         both = amounts.unionByName(firsts.select(*self.keys, "_measure"), allowMissingColumns=True)
         counts = [F.expr(f"count_if(_measure = {position}) AS {name}") for position, name in enumerate(self._distincts)]
         return both.groupBy(*self.keys).agg(*self._folds(), *counts)
@@ -144,7 +149,15 @@ class Aggregation:
     def _split(self, narrow: DataFrame) -> DataFrame:
         kinds = ", ".join(f"{kind}, string(_value{kind})" for kind in range(len(self._values)))
         stacked = narrow.selectExpr("*", f"stack({len(self._values)}, {kinds}) AS (_kind, _value)")
-        return stacked.where("_kind = 0 OR _value IS NOT NULL")
+        return self._under_each_key(stacked.where("_kind = 0 OR _value IS NOT NULL"))
+
+    def _array_keys(self, rows: DataFrame) -> list[str]:
+        return [key for key in self.keys if isinstance(rows.schema[key].dataType, ArrayType)]
+
+    def _under_each_key(self, rows: DataFrame) -> DataFrame:
+        for key in self._array_keys(rows):
+            rows = rows.withColumn(key, F.explode(key))
+        return rows
 
     def _tallied_marks(self) -> dict[str, Column]:
         """For each distinct count, the bits that a tally adds to it."""

@@ -120,7 +120,8 @@ def build_profiles(
 ) -> DataFrame:
     """One row per subscriber with ``features``. Only what they need is computed.
 
-    ``calls`` may be a stream. ``per`` names further keys, such as the week, to profile apart.
+    ``calls`` may be a stream. ``per`` names further keys, such as the week, to profile apart; where one is
+    an array, the record counts under each of its elements.
     ``counting`` names further conditions whose matching records are counted on the way.
     """
     per, counting = per or {}, counting or {}

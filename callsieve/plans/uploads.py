@@ -56,8 +56,8 @@ def blacklist_changes(
 def around_delivery(run: Run, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The profiles of the subscribers in the delivered files, without and with the delivered records."""
     calls, arrivals = run.calls(), materialize(uploads.accepted_records(run.input("cdr_uploads")).select(CALLS.names))
-    history = calls.withColumn("after", F.explode(F.lit([False, True])))
-    both = history.unionByName(arrivals.withColumn("after", F.lit(True)))
+    history = calls.withColumn("after", F.lit([False, True]))
+    both = history.unionByName(arrivals.withColumn("after", F.lit([True])))
     profiles = materialize(Cohort(arrivals).profiles(both, features, per={"after": F.col("after")}))
     return profiles.where("NOT after").drop("after"), profiles.where("after").drop("after")
 

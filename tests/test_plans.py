@@ -15,7 +15,8 @@ from callsieve.operators.profiles import ProfileTallies, build_profiles
 from callsieve.operators.replay import detection_delays
 from callsieve.operators.sequences import step_profiles
 from callsieve.operators.skew import KeyLoad
-from callsieve.plans import datasets, evaluation, listings, review, traffic
+from callsieve.plans import datasets, evaluation, listings, review, traffic, uploads
+from callsieve.plans.run import Run
 from callsieve.session import shared_folder
 from callsieve.sources.scratch import scratch_table
 from callsieve.sources.tables import read_table
@@ -59,6 +60,14 @@ def test_tallying_takes_one_shuffle_and_so_does_adding_tallies_up_to_profiles(ca
     assert steps(plan_of(tallies.profiles(tallies.added(stored, stored)))).count("Exchange") == 1
 
 
+def test_profiles_before_and_after_a_delivery_shuffle_each_call_once(spark, sample_dir, plan_of, monkeypatch):
+    computed = []
+    monkeypatch.setattr(uploads, "materialize", lambda rows: computed.append(rows) or scratch_table(rows))
+    uploads.around_delivery(Run(spark, sample_dir), ["out_calls", "devices"])
+    names = steps(plan_of(computed[-1]))
+    assert names.count("Exchange") == 1 and names.index("Exchange") < names.index("Generate")
+
+
 def test_only_the_columns_a_feature_needs_are_read(calls, plan_of):
     assert "ReadSchema: struct<imei:string,msisdn:string>" in plan_of(build_profiles(calls, ["devices"]))
 
