@@ -54,10 +54,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("first")))
     components = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
 
-    linked = distinct.join(components, "fingerprint")
+    # Both sides of these joins grow with the corpus, and are far larger in memory than their files suggest.
+    linked = distinct.join(components.hint("merge"), "fingerprint")
     leaders = scratch_table(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    led = distinct.join(salted_lookup(components, leaders, "component", "fingerprint"), "fingerprint", "left")
-    # Both sides of the lookup grow with the corpus, and are far larger in memory than their files suggest.
+    followers = salted_lookup(components, leaders.hint("merge"), "component", spread_by="fingerprint")
+    led = distinct.join(followers.hint("merge"), "fingerprint", "left")
     firsts = led.select("fingerprint", F.coalesce("leader", "first").alias("first")).hint("merge")
     return salted_lookup(prints, firsts, "fingerprint", spread_by="doc").select(
         "doc_id",
@@ -78,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     rows = packed(documents, **identity()).withColumn("row_hash", F.xxhash64(F.col(ROW).cast("string")))
     once = rows.withColumn("copy", copy).where("copy = 1")
     kept = firsts.select(identity()["doc"].alias("doc"), "text_hash").distinct()
-    return unpacked(once.join(kept, IDENTITY, "left_semi"))
+    return unpacked(once.join(kept.hint("merge"), IDENTITY, "left_semi"))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -22,6 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge to the parent jumps on to the grandparent, and any other edge moves to the parents of its ends.
     That halves chains, so logarithmically many passes leave nothing but stars. No neighbours are
     gathered: a hub costs one partial minimum per task, and its edges meet one row in a join that can be split.
+
+    The joins are always shuffles. Spark would judge the graph by its compressed files, and broadcast it in every pass.
     """
     passes = ScratchChain(edges.sparkSession)
     with passes.step():
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if nodes.where("NOT in_star").isEmpty():
                 return nodes.select("node", F.col("parent").alias("component"))
             for end in ("high", "low"):
-                edges = edges.join(nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
+                edges = edges.join(nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent").hint("merge"), end)
             edges = _downward(edges, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
 
 

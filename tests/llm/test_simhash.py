@@ -11,6 +11,7 @@ from callsieve.llm import jobs
 from callsieve.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from callsieve.sources.scratch import scratch_table
 from callsieve.sources.tables import small_frame
+from tests.builders import settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
 
@@ -82,6 +83,19 @@ def test_neither_probes_nor_documents_are_gathered_for_a_broadcast(spark, sample
     assert re.findall(r"(\w+Join) \[fingerprint#\w+, _salt", written_plans[-1]) == ["SortMergeJoin"]
 
 
+def test_only_crowded_keys_are_broadcast_along_a_chain_of_near_copies(spark, written_plans):
+    """The chain spans many batches, so that it takes joins to follow it."""
+    words = prose(1, 450).split()
+    near_copies = [(first, " ".join(words[first : first + 400])) for first in range(40)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        kept = scratch_table(drop_near_duplicates(documents(spark, near_copies)))
+    joins = set(re.findall(r"(\w+Join) \[(\w+)", "".join(written_plans)))
+    assert {key for join, key in joins if join.startswith("Broadcast")} == {"open_bit"}
+    assert {"high", "low", "component", "fingerprint", "doc"} <= {key for _, key in joins}
+    firsts = {(component,) for _, _, component in expected_components(near_copies)}
+    assert_same_rows(kept.select("doc_id").collect(), firsts)
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     texts = jobs.read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in expected_components(texts)]
