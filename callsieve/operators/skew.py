@@ -15,6 +15,10 @@ BUSY_KEY_ROWS = 20_000
 _SAMPLED_SHARE = 0.005
 _BUSY_KEYS_PER_PARTITION = 4
 
+# A key of this many rows fills a task by itself, in a table that has room for up to this many such keys.
+_FILLING_KEY_ROWS = 200_000
+_MAX_FILLING_KEYS = 2000
+
 
 @dataclass(frozen=True)
 class KeyLoad:
@@ -31,15 +35,18 @@ class KeyLoad:
     def estimate(cls, table: DataFrame, keys: Sequence[str]) -> KeyLoad:
         """Read just the key columns. A key is busy with ``BUSY_KEY_ROWS`` and a quarter of a partition's rows.
 
-        No more than four keys per partition can be that large, so the list is complete and yet bounded.
+        So is a key that would fill a task by itself, however few partitions the session has. Either way it holds
+        a share of the rows that only so many keys can hold, so the list is complete and yet bounded.
         """
         key = f"xxhash64({', '.join(keys)})"
         most_keys = _BUSY_KEYS_PER_PARTITION * shuffle_partitions(table.sparkSession)
         sampled = table.select(*keys).sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key} AS key")
         # The rollup adds a row without a key, which counts the whole sample.
         counts = sampled.rollup("key").count().where(f"key IS NULL OR count >= {BUSY_KEY_ROWS * _SAMPLED_SHARE}")
-        largest = dict(counts.orderBy(F.desc("count")).head(most_keys + 1))
+        largest = dict(counts.orderBy(F.desc("count")).head(max(most_keys, _MAX_FILLING_KEYS) + 1))
         sample_size = largest.pop(None, 0)
+        rows = round(sample_size / _SAMPLED_SHARE)
+        most_keys = max(most_keys, min(rows / _FILLING_KEY_ROWS, _MAX_FILLING_KEYS))
         busy = [str(hashed) for hashed, count in largest.items() if count * most_keys >= sample_size]
         is_busy = F.expr(f"{key} IN ({', '.join(busy)})" if busy else "false")
-        return cls(round(sample_size / _SAMPLED_SHARE), len(busy), is_busy)
+        return cls(rows, len(busy), is_busy)

@@ -34,6 +34,14 @@ def test_the_busy_keys_are_found(rows):
     assert load.rows == pytest.approx(ROWS, rel=0.15)
 
 
+def test_a_key_that_fills_a_task_is_busy_however_few_the_partitions(spark):
+    """One key has 300,000 rows, which is only a fiftieth of them all, and another has 60,000."""
+    many = spark.range(15_000_000).selectExpr("CASE WHEN id % 50 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        load = KeyLoad.estimate(many, ["key"])
+    assert [row.key for row in many.where(load.is_busy).distinct().collect()] == [-1]
+
+
 def test_aggregation_equals_count_distinct(rows):
     measures = {
         "amount": Total("value"),
