Toxicity scores (op4): shuffle only the texts that may have a copy

Symptom: Training the toxicity model, alone or as the pipeline's first stage, shuffled 1.46 times its input.
Evidence: On 0.51 GB, 554 of 742 shuffled MB were whole texts, moved only to drop copies before their term densities were summed.
Fix: The pass that counts text hashes now also fills a Bloom filter of bounded size with the repeated ones. Texts outside it are summed where they are read; the others are still deduplicated exactly, so the model is unchanged.
Effect: at 0.6 GB of input CPU 571 -> 458 s, shuffle 0.80 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 110 -> 77 MB; at 6 GB of input CPU 2645 -> 2126 s, shuffle 7.72 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 36.27 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 203 -> 118 MB; with hot keys, at 0.6 GB of input CPU 313 -> 338 s, shuffle 0.26 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 72 MB.

@@ -6,7 +6,7 @@ It minimises the non-negative positive-unlabelled risk (Kiryo et al., NeurIPS 20
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsieve.functions.arithmetic import total
 from callsieve.llm.blocks import block_column, in_blocks, lists, offsets_of, text_bytes, unrolled
+from callsieve.llm.bloom import BloomFilter
+from callsieve.llm.rows import named
 from callsieve.llm.words import LOWER_ALPHANUMERIC, Words
 from callsieve.sources.formats import PARQUET
 from callsieve.sources.scratch import scratch_table
@@ -26,7 +29,9 @@ _SMOOTHING_WORDS = 50
 _DENSITY_CEILING = 3
 _MILLIONTHS = 10**6
 _CERTAIN = 1e-9
+_FALSE_REPEAT_RATE = 0.002
 _SAVED = "terms array<long>, weights array<double>, bias double"
+_TEXT_OR_SUM = pa.schema({"draw": pa.int64(), "text": pa.binary(), "place": pa.int64(), "sum": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,9 @@ class ToxicityModel:
         draw = F.xxhash64("text").alias("draw")
         confirmed = scratch_table(toxic.select(draw, "text").distinct())
         last_draw = confirmed.select("draw").orderBy("draw").limit(training.max_examples).agg(F.max("draw")).first()[0]
-        examples, corpus_size = confirmed.where(F.col("draw") <= last_draw), unlabelled.select(draw).distinct().count()
-        terms = _telling_terms(examples, unlabelled.select("text").distinct(), corpus_size, prior, training)
+        examples, corpus = confirmed.where(F.col("draw") <= last_draw), unlabelled.select(draw, "text")
+        corpus_size, repeated = _size_and_repeats(corpus)
+        terms = _telling_terms(examples, corpus, corpus_size, repeated, prior, training)
         if not len(terms):
             return cls(terms, np.zeros(0), _logit(prior))
         positives = examples.select("draw", _features(terms)).toArrow()
@@ -173,8 +179,22 @@ def minimise_risk(toxic: TermMatrix, unlabelled: TermMatrix, prior: float, train
     return weights
 
 
+def _size_and_repeats(corpus: DataFrame) -> tuple[int, BloomFilter]:
+    """The number of different text hashes in ``draw``, and a filter of bounded size for those that recur."""
+    copies = corpus.groupBy("draw").count()
+    # The hashes that occur once need only be counted, so they share a row without a hash.
+    hashes = scratch_table(copies.groupBy(F.when(F.col("count") > 1, F.col("draw")).alias("draw")).count())
+    size, repeats = hashes.agg(total("count"), F.count("draw")).first()
+    return size, BloomFilter.build(hashes.select("draw").dropna(), repeats, _FALSE_REPEAT_RATE)
+
+
 def _telling_terms(
-    examples: DataFrame, corpus: DataFrame, corpus_size: int, prior: float, training: ToxicityTraining
+    examples: DataFrame,
+    corpus: DataFrame,
+    corpus_size: int,
+    repeated: BloomFilter,
+    prior: float,
+    training: ToxicityTraining,
 ) -> np.ndarray:
     """The terms that are at least twice as dense in the examples as in the clean part of the corpus."""
 
@@ -189,28 +209,56 @@ def _telling_terms(
     if not len(terms) or not corpus_size:
         return terms[:0]
     observed = _density_sums(examples, terms)
-    expected = _density_sums(corpus, terms) / corpus_size * examples.count()
+    expected = _density_sums(corpus, terms, repeated) / corpus_size * examples.count()
     is_denser = (1 - prior) * observed > 2 * (expected - prior * observed)
     evidence = np.where(is_denser, observed * np.log(observed / expected) - observed + expected, 0)
     return terms[evidence >= training.min_evidence]
 
 
-def _density_sums(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """Each term's density, summed over all the documents and never quite zero. A task passes on one sum per term."""
-    index = pd.Index(terms)
+def _density_sums(documents: DataFrame, terms: np.ndarray, repeated: BloomFilter | None = None) -> np.ndarray:
+    """Each term's density, summed over the distinct texts and never quite zero.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(index), np.int64)
-        for block in in_blocks(batches):
-            matrix = _densities(block, index)
-            np.add.at(sums, matrix.columns, (matrix.values * _MILLIONTHS).astype(np.int64))
-        yield pa.record_batch({"place": np.flatnonzero(sums), "sum": sums[sums > 0]})
+    If texts recur, ``repeated`` must hold their hashes. Only the texts that pass it are shuffled to meet their
+    copies; all others are added up where they are read. A false positive travels in vain but still counts once.
+    """
+
+    def is_unique(batch: pa.RecordBatch) -> np.ndarray:
+        draws = batch["draw"].to_numpy().view(np.uint64)
+        return np.isin(np.arange(len(batch)), repeated.passing(draws), invert=True)
+
+    def is_text(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["text"].is_valid().to_numpy(zero_copy_only=False)
 
-    partial = documents.select(text_bytes().alias("text")).mapInArrow(add_up, "place long, sum long")
-    totals = partial.groupBy("place").agg(F.sum("sum").alias("sum")).toArrow()
+    index, missing = pd.Index(terms), F.lit(None).cast("long")
+    rows = documents.select("draw", *named(text=text_bytes(), place=missing, sum=missing))
+    if repeated is not None:
+        rows = _texts_to_sums(rows, index, is_unique)
+    totals = _texts_to_sums(rows, index, is_text).select("place", "sum").toArrow()
     return (np.bincount(totals["place"].to_numpy(), totals["sum"].to_numpy(), len(terms)) + 1) / _MILLIONTHS
 
 
+def _texts_to_sums(rows: DataFrame, index: pd.Index, is_ready: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Add the texts that are ready to the sums, and keep one copy of each other text.
+
+    A row is either a ``text`` with its ``draw``, or a term's ``place`` in the index with a ``sum`` of its densities.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(index), np.int64)
+        for batch in batches:
+            ready = is_ready(batch)
+            yield batch.filter(~ready).cast(_TEXT_OR_SUM)
+            for block in in_blocks([batch.filter(ready)]):
+                matrix = _densities(block, index)
+                np.add.at(sums, matrix.columns, (matrix.values * _MILLIONTHS).astype(np.int64))
+        places = np.flatnonzero(sums)
+        missing = pa.nulls(len(places))
+        yield pa.record_batch({"draw": missing, "text": missing, "place": places, "sum": sums[places]}, _TEXT_OR_SUM)
+
+    partial = rows.mapInArrow(add_up, "draw long, text binary, place long, sum long")
+    return partial.groupBy("draw", "text", "place").agg(F.sum("sum").alias("sum"))
+
+
 def _terms(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of words in each text, and the row and hash of every occurrence of a term."""
     words = Words(block["text"].to_pylist(), LOWER_ALPHANUMERIC)

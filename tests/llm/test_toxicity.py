@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callsieve.llm import jobs
+from callsieve.llm import bloom, jobs, toxicity
 from callsieve.llm.toxicity import (
     TermMatrix,
     ToxicityModel,
@@ -16,7 +16,10 @@ from callsieve.llm.toxicity import (
     minimise_risk,
     score_toxicity,
 )
+from callsieve.llm.words import LOWER_ALPHANUMERIC, Words
+from callsieve.sources.scratch import scratch_table
 from callsieve.sources.tables import small_frame
+from tests.costs import shuffled_bytes
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
 
 # Made-up insults.
@@ -77,6 +80,27 @@ def test_copies_of_a_long_toxic_text_in_a_third_of_the_rows_hide_no_other_insult
     assert (flooded.bias, dict(zip(flooded.terms, flooded.weights))) == (calm.bias, dict(zip(calm.terms, calm.weights)))
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark, monkeypatch):
+    rows = [(number, " ".join(map(text, range(number, 10_000, 500)))) for number in range(500)]
+    stored = scratch_table(documents(spark, [*rows, *rows[:5] * 20]))
+    collected, to_arrow = [], type(stored).toArrow
+    monkeypatch.setattr(type(stored), "toArrow", lambda frame: collected.append(frame) or to_arrow(frame))
+    assert len(ToxicityModel.fit(stored.where("doc_id < 100 AND doc_id % 5 = 0"), stored, 0.2).terms)
+    assert 0 < sum(map(shuffled_bytes, collected)) < sum(len(each) for _, each in rows) / 5
+
+
+@pytest.mark.parametrize("filter_bytes", [8, 64, bloom.MAX_FILTER_BYTES])
+def test_each_odd_or_repeated_text_is_summed_once_however_crowded_the_filter(corpus, monkeypatch, filter_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    copied = corpus.union(corpus.where("doc_id % 3 = 0")).select(F.xxhash64("text").alias("draw"), "text")
+    texts = {row.text for row in corpus.collect()}
+    terms = np.unique(Words([each.encode() for each in texts if each], LOWER_ALPHANUMERIC).hashes).view(np.int64)
+    size, repeated = toxicity._size_and_repeats(copied)
+    assert size == len(texts)
+    sums = toxicity._density_sums(copied, terms, repeated)
+    assert sums.tolist() == toxicity._density_sums(copied.distinct(), terms).tolist()
+
+
 def test_every_telling_term_reaches_the_model(spark, corpus):
     toxic = documents(spark, [(number, f"{RANT} {number}") for number in range(2000, 2040)])
     assert len(ToxicityModel.fit(toxic, corpus.union(toxic), 0.1).terms) >= len(set(RANT.split()))
