Quality rules (op2): keep rare words out of the shuffle

Symptom: Building the language references wrote 0.65 times the input to the shuffle and read it back twice, to find twenty words a language.
Evidence: On 0.51 GB the scan shuffled 17.4 M per-task word counts (329 MB), which both the ranking and the character totals fetched.
Fix: Count likely words by name, all others by hash bucket, and characters once per text. The buckets prove the list exact, or else that language is counted again word by word, so the references are unchanged.
Effect: at 0.6 GB of input CPU 810 -> 661 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 4661 -> 4185 s, shuffle 1.83 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 18.09 GB, longest task 72 -> 68 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 354 -> 422 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 84 -> 67 MB.

@@ -20,6 +20,13 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 _REPEAT_WINDOW = 5
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# These choose how words are counted, never the result.
+_WORD_BUCKETS = 4096
+_PREVIEWED_SHARE = 0.005
+_CANDIDATES_PER_COMMON_WORD = 100
+_MAX_CANDIDATE_BYTES = 100
+_MAX_LISTED_LANGUAGES = 10_000
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -44,23 +51,28 @@ def language_references(documents: DataFrame, common_words: int = 20, min_words:
     Words are taken as written, and of equally frequent ones the alphabetically first. The last word share
     is that of all other words. Documents without a language form one named ''. A language with fewer than
     ``min_words`` words in all gets no reference. If junk fills much of a corpus, count a trusted one instead.
+
+    Most of a vocabulary is rare, so only likely candidates are counted by name, and all other words by hash bucket.
+    No word occurs more often than its bucket: if a language's last common word beats its fullest bucket, the list
+    is exact. Any other language is counted again, word by word.
     """
-    words = documents.select(_language().alias("lang"), F.explode(stats.words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    class_sums = [F.sum(F.col("count") * chars) for chars in stats.word_character_counts(F.col("word"))]
+    texts = documents.select(_language().alias("lang"), "text")
+    tallies = scratch_table(_tallies(texts, _candidates(texts, _CANDIDATES_PER_COMMON_WORD * common_words)))
     totals = (
-        counts.groupBy("lang")
-        .agg(F.sum("count").alias("words"), F.array(*class_sums).alias("chars"))
+        tallies.groupBy("lang")
+        .agg(
+            F.sum("count").alias("words"),
+            F.array(*map(F.sum, stats.CHARACTER_CLASSES)).alias("chars"),
+            F.max(F.when(F.col("word").isNull(), F.col("count")).otherwise(0)).alias("fullest_bucket"),
+        )
         .where(F.col("words") >= min_words)
     )
-    # Spark applies the limit in every task before the shuffle, so no task gets a language's whole vocabulary.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-    )
+    common = _commonest(tallies.dropna(subset=["word"]), common_words)
+    last_count = F.coalesce(F.get("common.count", common_words - 1), F.lit(0))
+    in_doubt = totals.join(common, "lang", "left").where(last_count <= F.col("fullest_bucket"))
+    if hashes := [hashed for (hashed,) in in_doubt.select(F.xxhash64("lang")).head(_MAX_LISTED_LANGUAGES + 1)]:
+        again = F.xxhash64("lang").isin(hashes) if len(hashes) <= _MAX_LISTED_LANGUAGES else F.lit(True)
+        common = common.where(~again).union(_commonest(_word_counts(texts.where(again)), common_words))
     return scratch_table(
         totals.join(common, "lang").select(
             "lang",
@@ -106,6 +118,43 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
+def _candidates(texts: DataFrame, words: int) -> list[str]:
+    """The most frequent words of a sample, as a guess at those of all the texts."""
+    counts = _word_counts(texts.sample(_PREVIEWED_SHARE, seed=0)).where(F.octet_length("word") <= _MAX_CANDIDATE_BYTES)
+    return counts.orderBy(F.desc("count"), "word").limit(words).agg(F.collect_set("word")).first()[0]
+
+
+def _tallies(texts: DataFrame, candidates: list[str]) -> DataFrame:
+    """Per ``lang``, the ``count`` of each candidate ``word`` and of each bucket of other words, whose word is null.
+
+    A text's characters are counted once, along with its first word, into a column for each class.
+    """
+    split = texts.select("lang", stats.words_of(F.col("text")).alias("words"))
+    classes = dict(zip(stats.CHARACTER_CLASSES, stats.word_character_counts(F.concat_ws("", "words"))))
+    words = split.withColumns(classes).select("lang", *classes, F.posexplode_outer("words").alias("place", "word"))
+    candidate = F.when(F.col("word").isin(candidates), F.col("word")).alias("word")
+    bucket = F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
+    class_sums = [F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in classes]
+    return words.groupBy("lang", candidate, bucket).agg(F.count("place").alias("count"), *class_sums)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    words = texts.select("lang", F.explode(stats.words_of(F.col("text"))).alias("word"))
+    return words.groupBy("lang", "word").count()
+
+
+def _commonest(counts: DataFrame, words: int) -> DataFrame:
+    """Per ``lang``, its most frequent words in order, as ``common``."""
+    # Spark applies the limit in every task before the shuffle, so no task gets a language's whole vocabulary.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return (
+        counts.withColumn("rank", rank)
+        .where(F.col("rank") <= words)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+    )
+
+
 def _measure(words: Column, limits: QualityLimits) -> Column:
     text, has_reference = F.col("text"), F.col("char_shares").isNotNull()
     word_shares = _shares(_with_rest(stats.occurrences(F.col("common_words"), words), F.size(words)))

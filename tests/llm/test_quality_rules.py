@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from callsieve.llm import jobs
+from callsieve.llm import jobs, quality_rules
 from callsieve.llm.quality_rules import judge_quality, language_references
 from callsieve.llm.text_statistics import (
     WORD,
@@ -18,7 +18,10 @@ from callsieve.llm.text_statistics import (
     word_character_counts,
     words_of,
 )
+from callsieve.sources.scratch import scratch_table
+from callsieve.sources.tables import small_frame
 from tests.builders import by_key
+from tests.costs import shuffled_bytes
 from tests.llm.corpus import (
     COMMON_WORDS,
     ODD_TEXTS,
@@ -91,6 +94,44 @@ def test_references_and_texts_classify_characters_alike(spark):
     assert both and all(one == other for one, other in both)
 
 
+def test_rare_words_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts: the common words, and 200 that no other text has.
+    rare = F.expr("concat_ws(' ', transform(sequence(1, 200), place -> md5(concat(id, '-', place))))")
+    text = F.concat(F.lit(" ".join(COMMON_WORDS) + " "), rare).alias("text")
+    texts, written = spark.range(2000, numPartitions=2).select(text, F.lit("en").alias("lang")), []
+    monkeypatch.setattr(quality_rules, "scratch_table", lambda rows: written.append(rows) or scratch_table(rows))
+    assert language_references(texts, common_words=10).first().common_words == sorted(COMMON_WORDS)
+    assert all(rows.collect() for rows in written)
+    assert 0 < sum(map(shuffled_bytes, written)) < texts.agg(F.sum(F.length("text"))).first()[0] / 20
+
+
+@pytest.mark.parametrize(
+    ("candidates", "max_listed"), [([], 1), (COMMON_WORDS[1:], 100), ([*COMMON_WORDS, *"bcdefghijk"], 100)]
+)
+def test_references_equal_a_plain_count_whatever_the_candidates(spark, monkeypatch, candidates, max_listed):
+    """In the tied language, the word that comes first is no candidate."""
+    monkeypatch.setattr(quality_rules, "_candidates", lambda *_: candidates)
+    monkeypatch.setattr(quality_rules, "_MAX_LISTED_LANGUAGES", max_listed)
+    given = [("en", text) for text in [*CORPUS, CORPUS[0], None, " "]]
+    given += [(lang, text) for lang in (None, "") for text in ODD_TEXTS]
+    given += [("tied", "k j i h g f e d c b a"), ("few", "of of the"), ("blank", None), ("blank", "")]
+    expected = {}
+    for lang, text in given:
+        for word in re.findall(WORD, text or ""):
+            expected.setdefault(lang or "", Counter())[word] += 1
+
+    texts = small_frame(spark, given, "lang string, text string").repartition(3)
+    found = by_key(language_references(texts, common_words=10, min_words=0), "lang")
+    assert found.keys() == expected.keys()
+    for lang, counts in expected.items():
+        common = sorted(counts, key=lambda word: (-counts[word], word))[:10]
+        bins = [counts[word] for word in common]
+        assert found[lang].common_words == common
+        assert found[lang].word_shares == [count / counts.total() for count in [*bins, counts.total() - sum(bins)]]
+        chars = spark.range(1).select(character_counts(F.lit(["".join(counts.elements())]))).first()[0]
+        assert found[lang].char_shares == [count / sum(chars) for count in chars]
+
+
 def test_distances_equal_their_definition(spark, references):
     def word_bins(text):
         return Counter(word if word in COMMON_WORDS else None for word in text.split())
