@@ -46,6 +46,22 @@ class Distinct:
     mark: str = "1"
 
 
+@dataclass(frozen=True)
+class Subtotal:
+    """The part of the summed measure ``total`` from the rows where a distinct count's ``value`` equals ``text``.
+
+    It is read off the tallies, all of which a ``Total`` of its own would widen. So it needs both those
+    measures beside it, and rows at rest.
+    """
+
+    total: str
+    value: str
+    text: str
+
+
+Measure = Total | Distinct | Subtotal
+
+
 class Aggregation:
     """The named measures per key.
 
@@ -55,10 +71,11 @@ class Aggregation:
     A key may be given as an array. The row then counts under each element, and is still shuffled only once.
     """
 
-    def __init__(self, keys: Sequence[str], measures: Mapping[str, Total | Distinct]):
+    def __init__(self, keys: Sequence[str], measures: Mapping[str, Measure]):
         self.keys, self.tally_key = list(keys), [*keys, "_kind", "_value"]
         self._totals = {name: each for name, each in measures.items() if isinstance(each, Total)}
         self._distincts = {name: each for name, each in measures.items() if isinstance(each, Distinct)}
+        self._subtotals = {name: each for name, each in measures.items() if isinstance(each, Subtotal)}
         self._values = list(dict.fromkeys(each.value for each in self._distincts.values()))
         self._marks = {each.mark: f"_{name}_mark" for name, each in self._distincts.items()}
 
@@ -93,7 +110,7 @@ class Aggregation:
     def of_tallies(self, tallies: DataFrame) -> DataFrame:
         """One row per key from merged tallies."""
         counts = [F.sum(F.bit_count(marks)).alias(name) for name, marks in self._tallied_marks().items()]
-        return tallies.groupBy(*self.keys).agg(*self._folds(_HOLDS_TOTALS), *counts)
+        return tallies.groupBy(*self.keys).agg(*self._folds(_HOLDS_TOTALS), *counts, *self._subtotal_sums())
 
     def _of_batch(self, rows: DataFrame) -> DataFrame:
         """Read and shuffle each row once, where ``count_distinct`` would shuffle a copy of it for each count.
@@ -112,8 +129,11 @@ class Aggregation:
             for name, marks in self._tallied_marks().items()
         ]
         by_value_if_busy = [F.when(load.is_busy, F.col(part)) for part in ("_kind", "_value")]
-        parts = tallies.groupBy(*self.keys, *by_value_if_busy).agg(*self._folds(_HOLDS_TOTALS), *counts)
-        return parts.groupBy(*self.keys).agg(*self._folds(), *[F.sum(name).alias(name) for name in self._distincts])
+        parts = tallies.groupBy(*self.keys, *by_value_if_busy).agg(
+            *self._folds(_HOLDS_TOTALS), *counts, *self._subtotal_sums()
+        )
+        sums = [F.sum(name).alias(name) for name in (*self._distincts, *self._subtotals)]
+        return parts.groupBy(*self.keys).agg(*self._folds(), *sums)
 
     def _of_stream(self, rows: DataFrame) -> DataFrame:
         """Count first sightings. The state has small entries for the values seen, not a growing set per key.
@@ -167,6 +187,13 @@ class Aggregation:
             marks[name] = F.expr(f"if({is_its_value}, {self._marks[distinct.mark]}, 0)")
         return marks
 
+    def _subtotal_sums(self) -> list[Column]:
+        sums = []
+        for name, subtotal in self._subtotals.items():
+            is_its_tally = (F.col("_kind") == self._values.index(subtotal.value)) & (F.col("_value") == subtotal.text)
+            sums.append(F.sum(F.when(is_its_tally, F.col(subtotal.total)).otherwise(0)).alias(name))
+        return sums
+
     def _amounts(self) -> list[str]:
         return [f"{total.value} AS {name}" for name, total in self._totals.items()]
 
@@ -174,7 +201,7 @@ class Aggregation:
         return [F.expr(f"{each.fold}({name}) FILTER (WHERE {where}) AS {name}") for name, each in self._totals.items()]
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Total | Distinct]) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row per key with the named measures. A stream must be written in update mode."""
     return Aggregation(keys, measures).of(rows)
 

@@ -26,15 +26,19 @@ def stamped(suspects: DataFrame, as_of: datetime | str | None = None) -> DataFra
     return suspects.withColumn("detected_at", moment)
 
 
-def exclusive_cell_subscribers(calls: DataFrame, cell: Cell = WATCHED_CELL) -> DataFrame:
-    """Subscribers who make calls, and every one of them from ``cell``, with their ``out_calls``."""
-    return (
-        calls.where(call.is_outgoing())
-        .groupBy("msisdn")
-        .agg(F.count("*").alias("out_calls"), F.bool_and(cell.carried_call()).alias("exclusive"))
-        .where("exclusive")
-        .drop("exclusive")
-    )
+def exclusive_cell_subscribers(
+    calls: DataFrame, cell: Cell = WATCHED_CELL, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Subscribers who make calls, and every one of them from ``cell``, with their ``out_calls``.
+
+    For the watched cell, ``profiles`` of these calls that include ``watched_cell_calls`` spare reading them again.
+    """
+    if profiles is None or cell != WATCHED_CELL:
+        outgoing = calls.where(call.is_outgoing()).groupBy("msisdn")
+        callers = outgoing.agg(F.count("*").alias("out_calls"), F.bool_and(cell.carried_call()).alias("exclusive"))
+    else:
+        callers = profiles.where("out_calls > 0").withColumn("exclusive", F.expr("watched_cell_calls = out_calls"))
+    return callers.where("exclusive").select("msisdn", "out_calls")
 
 
 def strict_suspects(profiles: DataFrame, cell_list: DataFrame, rule: Rule = StrictRule()) -> DataFrame:

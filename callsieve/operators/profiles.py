@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callsieve.functions import calls as call
 from callsieve.functions.arithmetic import number_or_zero, rounded_percent, rounded_quotient
-from callsieve.operators.aggregation import Aggregation, Distinct, Total, aggregate
+from callsieve.operators.aggregation import Aggregation, Distinct, Measure, Subtotal, Total, aggregate
 
 # The three feature sets, each in the order in which models take it.
 PROFILE_FEATURES = (
@@ -90,6 +90,7 @@ _MEASURES = {
     "devices": Distinct("imei"),
     "active_days": Distinct("day"),
     "active_hours": Distinct("day", mark="shiftleft(outgoing, hour(call_time))"),
+    "watched_cell_calls": Subtotal("out_calls", "location", str(call.WATCHED_CELL)),
 }
 
 
@@ -155,7 +156,7 @@ def clean_features(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     return profiles.select(*others, *[number_or_zero(name).alias(name) for name in features])
 
 
-def _recipe(features: Sequence[str]) -> tuple[dict[str, Total | Distinct], list[Column | str]]:
+def _recipe(features: Sequence[str]) -> tuple[dict[str, Measure], list[Column | str]]:
     """The measures that ``features`` need, and the features as columns over those measures."""
     measures, columns = {}, []
     for feature in features:

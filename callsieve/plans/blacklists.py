@@ -69,11 +69,19 @@ def broad_blacklist(
 
 
 def exclusive_cell_subscribers(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, cell: Cell = WATCHED_CELL
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    profiles: DataFrame | None = None,
+    *,
+    cell: Cell = WATCHED_CELL,
 ) -> DataFrame:
-    """Rebuild a cell's list of the subscribers who make all their calls from it."""
+    """Rebuild a cell's list of the subscribers who make all their calls from it.
+
+    A caller that has just built ``profiles`` with ``watched_cell_calls`` can pass them to spare a scan.
+    """
     run = Run(spark, data_dir, workspace)
-    return run.table(cell_list_name(cell)).replace(blacklists.exclusive_cell_subscribers(run.calls(), cell))
+    return run.table(cell_list_name(cell)).replace(blacklists.exclusive_cell_subscribers(run.calls(), cell, profiles))
 
 
 def strict_blacklist(

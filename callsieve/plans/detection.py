@@ -7,14 +7,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsieve.functions.calls import WATCHED_CELL
 from callsieve.models.classifier import Learner
+from callsieve.operators.profiles import PROFILE_FEATURES, build_profiles
 from callsieve.operators.sampling import is_test, is_train
 from callsieve.plans.blacklists import STRICT_BLACKLIST, cell_list_name, exclusive_cell_subscribers, strict_blacklist
 from callsieve.plans.profiles import subscriber_features
 from callsieve.plans.run import PROFILES, Run, Workspace, log
 from callsieve.plans.training import BLACKLIST_MODEL
+from callsieve.session import materialize
 from callsieve.sources.stored import SnapshotTable
 from callsieve.sources.tables import small_frame
 
@@ -50,8 +53,8 @@ def detection_run(
         log.info("Stage %d, %s: %s", number, stage.name, "already finished" if reused else "building")
         if not reused:
             stage.build()
-        progress.append((number, stage.name, stage.output.read().count(), reused))
-    return small_frame(spark, progress, "stage_no INT, stage STRING, row_count BIGINT, reused BOOLEAN")
+        progress.append((number, stage.name, stage.output.read(), reused))
+    return _report(spark, progress)
 
 
 def resumable_detection_run(
@@ -68,9 +71,30 @@ def resumable_detection_run(
     return detection_run(spark, data_dir, workspace, learner=learner)
 
 
+def _report(spark: SparkSession, progress: list[tuple[int, str, DataFrame, bool]]) -> DataFrame:
+    """One row per stage. The outputs are counted in one query, and only if the report is read."""
+    empty = [(number, name, 0, reused) for number, name, _, reused in progress]
+    rows = small_frame(spark, empty, "stage_no INT, stage STRING, row_count BIGINT, reused BOOLEAN")
+    for number, name, output, reused in progress:
+        rows = rows.union(output.select(*map(F.lit, (number, name, 1, reused))))
+    counted = rows.groupBy("stage_no", "stage", "reused").agg(F.sum("row_count").alias("row_count"))
+    return counted.select(rows.columns).coalesce(1).sortWithinPartitions("stage_no")
+
+
 def _stages(run: Run, learner: Learner) -> list[_Stage]:
     recipe, inputs = BLACKLIST_MODEL, (run.spark, run.data_dir, run.workspace)
     training_set, test_set = run.table(f"{recipe.name}/training_set"), run.table(f"{recipe.name}/test_set")
+    profiles = None
+
+    def profile() -> None:
+        # Computed once for three readers: the sort's search for its ranges, the sort, and the cell list.
+        nonlocal profiles
+        profiles = materialize(build_profiles(run.calls(), [*PROFILE_FEATURES, "watched_cell_calls"]))
+        subscriber_features(*inputs, profiles)
+
+    def list_cell() -> None:
+        # A run that resumes here has built no profiles, and reads the calls.
+        exclusive_cell_subscribers(*inputs, profiles)
 
     def split() -> None:
         examples = recipe.reported_examples(run)
@@ -84,8 +108,8 @@ def _stages(run: Run, learner: Learner) -> list[_Stage]:
         recipe.publish(run, training_set.read(), recipe.test_scores(run).read())
 
     return [
-        _Stage("profiles", run.table(PROFILES), partial(subscriber_features, *inputs)),
-        _Stage("cell_list", run.table(cell_list_name(WATCHED_CELL)), partial(exclusive_cell_subscribers, *inputs)),
+        _Stage("profiles", run.table(PROFILES), profile),
+        _Stage("cell_list", run.table(cell_list_name(WATCHED_CELL)), list_cell),
         _Stage("blacklist", run.table(STRICT_BLACKLIST), partial(strict_blacklist, *inputs)),
         _Stage("training_set", training_set, split),
         _Stage("test_scores", recipe.test_scores(run), train_and_test),

@@ -19,10 +19,17 @@ from callsieve.plans.run import BASIC_PROFILES, PROFILES, Run, Workspace
 from callsieve.sources.tables import small_frame
 
 
-def subscriber_features(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Rebuild the stored 16-feature profile of every subscriber, laid out for look-ups by number."""
+def subscriber_features(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Rebuild the stored 16-feature profile of every subscriber, laid out for look-ups by number.
+
+    A caller that has just built ``profiles`` from the calls can pass them; their further columns are not stored.
+    """
     run = Run(spark, data_dir, workspace)
-    return run.table(PROFILES).replace(build_profiles(run.calls(), PROFILE_FEATURES), sort_by="msisdn")
+    if profiles is None:
+        profiles = build_profiles(run.calls(), PROFILE_FEATURES)
+    return run.table(PROFILES).replace(profiles.select("msisdn", *PROFILE_FEATURES), sort_by="msisdn")
 
 
 def basic_features(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

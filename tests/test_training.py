@@ -9,6 +9,7 @@ from statistics import mean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
+from callsieve.functions.calls import INCOMING
 from callsieve.models.classifier import BoostedTrees, Classifier, RandomForest
 from callsieve.operators.profiles import PROFILE_FEATURES
 from callsieve.operators.rules import VoteRule
@@ -28,7 +29,7 @@ from callsieve.session import concurrently
 from callsieve.sources.database import Database
 from callsieve.sources.files import MissingTableError
 from callsieve.sources.formats import JSON
-from tests.builders import box_calls, by_key, verdict, write_tables
+from tests.builders import WATCHED, box_calls, by_key, call, verdict, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 SHORT = BoostedTrees(trees=5)
@@ -257,6 +258,36 @@ def test_a_stage_that_was_cut_short_is_built_again(spark, awkward_dir, workspace
     assert stages[0].reused
 
 
+@pytest.mark.parametrize("box_size", [20, 40_000])
+def test_profiles_and_cell_list_come_from_one_pass_over_the_calls(spark, tmp_path, workspace, written_plans, box_size):
+    """The larger box is a busy number, whose calls are spread over several tasks."""
+    numbers = [None, "", "twice", "twice", "called elsewhere", "moved", "no area", "no cell"]
+    calls = [
+        *box_calls("box", box_size, **WATCHED),
+        *[call(number, **WATCHED) for number in numbers],
+        call("called elsewhere", INCOMING),
+        call("moved", peer="412-54312", imei="412-54312"),
+        call("no area", lac=None, cell_id="54312"),
+        call("no cell", lac="412-54312", cell_id=None),
+        call("only called", INCOMING, **WATCHED),
+        call("no type", None, **WATCHED),
+    ]
+    write_tables(tmp_path, cdr=calls[::2])
+    run = Run(spark, write_tables(tmp_path, cdr=calls[1::2]), workspace)
+    stages = detection.detection_run(spark, run.data_dir, workspace, stop_after=2)
+    assert len(written_plans) == 2 and not any("FileScan" in plan or "Aggregate" in plan for plan in written_plans)
+    assert stages.collect() == [(1, "profiles", 10, False), (2, "cell_list", 5, False)]
+    listed = dict(run.table("cell_lists/412-54312").read().collect())
+    assert listed == {"box": box_size, None: 1, "": 1, "twice": 2, "called elsewhere": 1}
+    assert_matches_sql(run.table("profiles").read(), run.data_dir, profiles_sql.SUBSCRIBER_FEATURES)
+
+
+def test_stages_without_rows_are_reported(spark, empty_dir):
+    stages = detection.detection_run(spark, empty_dir, stop_after=3)
+    assert stages.dtypes == [("stage_no", "int"), ("stage", "string"), ("row_count", "bigint"), ("reused", "boolean")]
+    assert stages.collect() == [(1, "profiles", 0, False), (2, "cell_list", 0, False), (3, "blacklist", 0, False)]
+
+
 def test_a_run_without_calls_says_so(spark, tmp_path):
     with pytest.raises(MissingTableError, match="'cdr' is missing"):
         detection.detection_run(spark, str(tmp_path))
